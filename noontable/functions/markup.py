@@ -5,6 +5,7 @@ This is the only per-page Python. Numbers, slugs, filters and defaults are left
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
 from html import unescape
@@ -82,17 +83,19 @@ class Page:
         self.tags = list(map(read_tag, parts[1::2]))
         self._text_after = parts[2::2]
         self._ends: dict[int, int] = {}
-        open_names, open_positions = [], []
+        unclosed, unclosed_by_name = [], defaultdict(list)
         for position, (opens, closes, _, _) in enumerate(self.tags):
             if opens:
-                open_names.append(opens)
-                open_positions.append(position)
-            elif closes and open_names and (open_names[-1] == closes or closes in open_names):
-                while True:
-                    self._ends[open_positions.pop()] = position
-                    if open_names.pop() == closes:
-                        break
-        self._ends.update(dict.fromkeys(open_positions, len(self.tags)))
+                unclosed.append(position)
+                unclosed_by_name[opens].append(position)
+            elif namesakes := unclosed_by_name[closes]:
+                # A closing tag also ends whatever was left open inside its element.
+                closed = namesakes[-1]
+                while closed not in self._ends:
+                    element = unclosed.pop()
+                    unclosed_by_name[self.tags[element].opens].pop()
+                    self._ends[element] = position
+        self._ends.update(dict.fromkeys(unclosed, len(self.tags)))
 
     def inside(self, element: int) -> range:
         return range(element + 1, self._ends.get(element, element))

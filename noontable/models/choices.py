@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from noontable.domain import POLL
 from noontable.models.holdout import HOLDOUT_START, is_training_day
-from noontable.operators.polls import collected_polls, unnest_votes
+from noontable.operators.polls import collected_ballots, collected_polls, unnest_votes
 from noontable.operators.skew import lookup_join
 from noontable.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def recommend_dishes(polls: DataFrame, holdout_start: dt.date = HOLDOUT_START, t
     Within a branch and menu type, everyone ranks the dishes alike. A person's best new dishes are
     therefore among the first `top` plus as many as they have tried, and only those are scored.
     """
-    training = materialize(collected_polls(polls.where(is_training_day(holdout_start)), _FIELDS))
+    training = materialize(collected_ballots(polls.where(is_training_day(holdout_start)), _FIELDS))
     votes = unnest_votes(training).select("user_id", "branch_id", "entry.main_name")
 
     shelf = ["branch_id", "menu_slug"]

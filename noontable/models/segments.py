@@ -37,7 +37,7 @@ def voter_segments(
     if seen["people"]:
         # Equal profiles become one weighted point. Seeding samples rows by position, hence the sort.
         points = profiles.groupBy("profile").count().sortWithinPartitions("profile").withColumn("features", features)
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3).fit(points)
+        model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(points)
         members = model.transform(profiles.withColumn("features", features))
     else:
         members = profiles.withColumn("prediction", F.lit(0))

@@ -58,19 +58,24 @@ def count_responses(polls: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return with_votes(unpacked, "size(voters) - size(array_remove(voters.choice_index, e.menu_index))")
 
 
-def _readable_results(polls: DataFrame, fields: Iterable[str]) -> DataFrame:
+def _collected_rows(polls: DataFrame, fields: Iterable[str]) -> DataFrame:
     stored = polls.where("updated_at IS NOT NULL").select(*POLL, "menu_date", "menus", "responses")
-    return count_responses(stored, fields).where("responses IS NOT NULL AND size(ballot) > 0").drop("responses")
+    return count_responses(stored, fields).where("size(ballot) > 0")
+
+
+def collected_ballots(polls: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+    """One counted row per distinct collected poll that has a ballot. Unreadable responses are no votes."""
+    return distinct_polls(_collected_rows(polls, fields).drop("responses"))
 
 
 def collected_polls(polls: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """One counted row per distinct collected poll whose ballot and responses are readable."""
-    return distinct_polls(_readable_results(polls, fields))
+    """The `collected_ballots` whose responses are readable, so that their outcome is known."""
+    return distinct_polls(_collected_rows(polls, fields).where("responses IS NOT NULL").drop("responses"))
 
 
 def order_history(polls: DataFrame) -> DataFrame:
     """What was ordered in every collected poll. The poll table stores votes but no winner."""
-    return distinct_polls(orders(_readable_results(polls, ORDER_FIELDS)))
+    return distinct_polls(orders(_collected_rows(polls, ORDER_FIELDS).where("responses IS NOT NULL")))
 
 
 def unnest_votes(collected: DataFrame) -> DataFrame:

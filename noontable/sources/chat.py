@@ -57,6 +57,11 @@ class ChatClient:
 Connect = Callable[[dict], ChatClient]
 
 
+def one_workspace(api_url: str, token: str) -> Connect:
+    """Reach every channel with the same token."""
+    return lambda _row: ChatClient(api_url, token)
+
+
 def _post(client: ChatClient, row: dict) -> str | None:
     answer = client.call(
         "chat.postMessage",
