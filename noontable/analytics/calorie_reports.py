@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import BRANCH_DAY
 from noontable.functions.calorie_rules import RULES, rule_matches
 from noontable.functions.text import words
 from noontable.operators import calories
 from noontable.operators.calories import DISH_GROUP
-from noontable.operators.offers import offered_dishes
+from noontable.operators.offers import offer_calendars
 
 
 def lookup_drift(menus: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -62,11 +61,11 @@ def rule_coverage(menus: DataFrame) -> DataFrame:
 
 def unmatched_words(menus: DataFrame) -> DataFrame:
     """The words of the dishes that no rule matches, weighted by branch-days on offer."""
-    offers = offered_dishes(menus).select("dish", *BRANCH_DAY).distinct().groupBy("dish").count()
+    offers = offer_calendars(menus).groupBy("dish").agg(F.sum(F.size("days")).alias("offers"))
     return (
         calories.with_components(offers)
         .where("protein_kcal + carb_kcal + standalone_kcal = 0")
-        .select(F.explode(words("dish")).alias("word"), "count")
+        .select(F.explode(words("dish")).alias("word"), "offers")
         .groupBy("word")
-        .agg(F.count("*").alias("dish_count"), F.sum("count").alias("offer_count"))
+        .agg(F.count("*").alias("dish_count"), F.sum("offers").alias("offer_count"))
     )

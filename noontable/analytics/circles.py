@@ -34,14 +34,18 @@ def _codes(values: np.ndarray) -> np.ndarray:
 
 
 def _items_in_common(person: np.ndarray, item: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many items each of the `left` people shares with each of the `right` people."""
-    common = np.zeros((len(left), len(right)))
-    items = item.max() + 1
+    """How many items each of the `left` people shares with each other one of the `right` people."""
+    on_both_sides = np.intersect1d(item[np.isin(person, left)], item[np.isin(person, right)])
+    matters = np.isin(item, on_both_sides) & (np.bincount(item)[item] > 1)
+    people, person, item = person.max() + 1, person[matters], _codes(item[matters])
+    items = item.max(initial=-1) + 1
+
+    common = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, items, _MATRIX_COLUMNS):
-        held = np.zeros((person.max() + 1, min(_MATRIX_COLUMNS, items - start)), np.float32)
+        held = np.zeros((people, min(_MATRIX_COLUMNS, items - start)), np.float32)
         here = (item >= start) & (item < start + _MATRIX_COLUMNS)
         held[person[here], item[here] - start] = 1
-        common += held[left] @ held[right].T
+        common += (held[left] @ held[right].T).astype(np.int32)
     return common
 
 

@@ -11,7 +11,7 @@ from noontable.domain import BRANCH_DAY, MENU_DAY
 from noontable.functions.dates import week_start
 from noontable.functions.numbers import to_two_decimals
 from noontable.operators.calories import with_calories
-from noontable.operators.offers import offered_dishes
+from noontable.operators.offers import COURSES, offered_dishes
 from noontable.operators.quantiles import quantile, with_ranks
 from noontable.operators.skew import lookup_join, tiled_join
 from noontable.sources.scratch import materialize
@@ -124,7 +124,7 @@ def price_calorie_frontier(menus: DataFrame, calorie_lookup: DataFrame) -> DataF
         }
     )
     frontier = _unbeaten(lunches, BRANCH_DAY, "total_price")
-    for course, belongs in (("main", "is_main"), ("side", "NOT is_main")):
+    for course, belongs in COURSES.items():
         names = dishes.where(belongs).selectExpr(
             *MENU_DAY, f"struct(surcharge, kcal) AS {course}", f"dish AS {course}_name"
         )
@@ -142,7 +142,7 @@ def price_quantiles(menus: DataFrame) -> DataFrame:
     base_prices = levels.groupBy(*MENU_DAY).agg(F.min("base_price").alias("base_price")).dropna()
     mains, sides = (
         levels.where(belongs).selectExpr(*MENU_DAY, f"surcharge AS {course}_surcharge", f"dishes AS {course}s")
-        for course, belongs in (("main", "is_main"), ("side", "NOT is_main"))
+        for course, belongs in COURSES.items()
     )
     week = ["menu_slug", "week_start"]
     histogram = (

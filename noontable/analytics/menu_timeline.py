@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, MENU_DAY
 from noontable.functions.dates import workday_date, workday_number
-from noontable.operators.offers import menu_days, offered_dishes
+from noontable.operators.offers import menu_days, offer_calendars, offered_dishes
 from noontable.operators.skew import lookup_join
+from noontable.sources.scratch import materialize
 
 MENU = ["branch_id", "menu_slug"]
 
@@ -144,12 +145,9 @@ def daily_changes(menus: DataFrame) -> DataFrame:
 
 def dish_rotation(menus: DataFrame) -> DataFrame:
     """How widely each dish is offered, and how many days pass until a branch offers it again."""
-    gap = F.datediff("menu_date", F.lag("menu_date").over(_by_date("dish", "branch_id")))
     return (
-        offered_dishes(menus)
-        .select("dish", *BRANCH_DAY)
-        .distinct()
-        .withColumn("gap", gap.cast("bigint"))
+        offer_calendars(menus)
+        .selectExpr("dish", "explode(transform(days, (day, i) -> bigint(datediff(day, get(days, i - 1))))) AS gap")
         .groupBy("dish")
         .agg(
             F.count("*").alias("offer_count"),
@@ -164,7 +162,7 @@ def dish_rotation(menus: DataFrame) -> DataFrame:
 
 def rescrape_changes(menus: DataFrame, snapshot: DataFrame) -> DataFrame:
     """What loading `snapshot` would change in `menus`, per menu of the branch-days that both have."""
-    stored = lookup_join(menus, snapshot.select(*BRANCH_DAY).distinct(), BRANCH_DAY, "left_semi")
+    stored = menus.join(materialize(snapshot.select(*BRANCH_DAY).distinct()), BRANCH_DAY, "left_semi")
     both = stored.withColumn("side", F.lit("old")).unionByName(snapshot.withColumn("side", F.lit("new")))
 
     def per_side(*templates: str) -> list:

@@ -8,7 +8,7 @@ from noontable.functions.dates import week_start
 from noontable.operators.cities import with_city
 from noontable.operators.offers import menu_days
 from noontable.operators.quantiles import median, with_ranks
-from noontable.operators.skew import lookup_join
+from noontable.sources.scratch import materialize
 
 
 def weekly_prices(menus: DataFrame, branches: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def surcharge_outliers(
         *MENU_DAY, "option_name", "option_extra_price"
     )
     histogram = seen.distinct().groupBy("option_name", "option_extra_price").agg(F.count("*").alias("frequency"))
-    usual = (
+    usual = materialize(
         with_ranks(histogram, ["option_name"], "option_extra_price")
         .groupBy("option_name")
         .agg(
@@ -51,4 +51,5 @@ def surcharge_outliers(
         .where(f"observation_count >= {min_observations}")
     )
     is_outlier = f"round(option_extra_price - {factor} * median_extra_price, 3) > {margin}"
-    return lookup_join(seen, usual, "option_name").where(is_outlier).select(*seen.columns, *usual.columns[1:]).distinct()
+    outliers = seen.join(usual, "option_name").where(is_outlier)
+    return outliers.select(*seen.columns, "median_extra_price", "observation_count").distinct()

@@ -91,12 +91,12 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
         )
         .selectExpr("name_id", "xxhash64(before, after) AS forward", "xxhash64(1, after, before) AS backward")
     )
-    shared = (
+    shared = materialize(
         contexts.groupBy(*context)
         .agg(F.min("name_id").alias("first_id"), F.max("name_id").alias("last_id"))
         .where("first_id < last_id")
     )
-    return lookup_join(contexts, shared, context).select("name_id", "first_id")
+    return contexts.join(shared, context).select("name_id", "first_id")
 
 
 def name_clusters(menus: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import MENU_DAY
-from noontable.operators.offers import offered_dishes
+from noontable.operators.offers import COURSES, offered_dishes
 from noontable.operators.skew import lookup_join, tiled_join
 from noontable.sources.scratch import materialize, materialize_measured
 
@@ -30,27 +30,32 @@ def dish_pairings(menus: DataFrame, min_baskets: int = 5) -> DataFrame:
         items.groupBy(*MENU_DAY).agg(F.expr("min(is_main) != max(is_main) AS has_both")).where("has_both"),
         baskets=F.count("*"),
     )
-    support = materialize(
-        items.join(baskets, MENU_DAY, "left_semi").groupBy("is_main", "dish").count().where(f"count >= {min_baskets}")
+    frequent = materialize(
+        items.join(baskets, MENU_DAY, "left_semi")
+        .groupBy("is_main", "dish")
+        .count()
+        .where(f"count >= {min_baskets}")
+        .withColumn("item_id", F.monotonically_increasing_id())
     )
     mains, sides = (
-        items.join(support, ["is_main", "dish"])
-        .where(belongs)
-        .selectExpr(*MENU_DAY, f"dish AS {course}_name", f"count AS {course}_baskets")
-        for course, belongs in (("main", "is_main"), ("side", "NOT is_main"))
+        items.join(frequent, ["is_main", "dish"]).where(belongs).selectExpr(*MENU_DAY, f"item_id AS {course}_id")
+        for course, belongs in COURSES.items()
     )
-    return (
+    pairs = (
         tiled_join(mains, sides, MENU_DAY)
-        .groupBy("main_name", "side_name", "main_baskets", "side_baskets")
+        .groupBy("main_id", "side_id")
         .agg(F.count("*").alias("pair_baskets"))
         .where(f"pair_baskets >= {min_baskets}")
-        .selectExpr(
-            "main_name",
-            "side_name",
-            "pair_baskets",
-            "main_baskets",
-            "side_baskets",
-            "pair_baskets / main_baskets AS confidence",
-            f"pair_baskets / main_baskets * {totals['baskets']} / side_baskets AS lift",
-        )
+    )
+    for course in COURSES:
+        names = frequent.selectExpr(f"item_id AS {course}_id", f"dish AS {course}_name", f"count AS {course}_baskets")
+        pairs = pairs.join(names, f"{course}_id")
+    return pairs.selectExpr(
+        "main_name",
+        "side_name",
+        "pair_baskets",
+        "main_baskets",
+        "side_baskets",
+        "pair_baskets / main_baskets AS confidence",
+        f"pair_baskets / main_baskets * {totals['baskets']} / side_baskets AS lift",
     )

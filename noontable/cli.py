@@ -24,6 +24,12 @@ from noontable.streaming import polls as poll_streams
 
 CHAT_TOKEN_VARIABLE = "NOONTABLE_CHAT_TOKEN"
 
+COLLECTORS = {
+    "newest-open": polls.collect_latest,
+    "newest": partial(polls.collect_latest, recount=True),
+    "all-open": polls.collect_backlog,
+}
+
 # Each stream: how it starts, the source tables that it streams, and those that it reads once.
 STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[str], list[str]]] = {
     "snapshot-ingest": (menu_streams.start_snapshot_ingest, ["page_captures"], ["branches", "menu_types"]),
@@ -50,7 +56,8 @@ _OPTIONS = {
     "--at": {"type": dt.time.fromisoformat, "default": polls.COMPOSE_TIME, "help": "UTC time of new polls"},
     "--seed": {"type": int, "default": 0, "help": "seed for drawing the dishes"},
     "--run-id": {"help": "a restart under the same id skips the finished stages"},
-    "--backlog": {"action": "store_true", "help": "every open poll, not just each branch's newest"},
+    "--polls": {"choices": COLLECTORS, "default": "newest-open", "help": "which polls of each branch to count"},
+    "--drop-multi-voters": {"action": "store_true", "help": "leave out people who chose several menus"},
     "--sessions": {"type": int, "help": "how many branches to scrape at once"},
     "--chat-url": {"required": True, "help": f"the chat's web API; its token is read from {CHAT_TOKEN_VARIABLE}"},
     "stream": {"choices": STREAMS},
@@ -130,8 +137,8 @@ class Commands:
 
     def collect(self) -> None:
         """Count the landed reactions, write the results back and queue their messages."""
-        collect = polls.collect_backlog if self.args.backlog else polls.collect_latest
-        collect(self.store, *map(self._table, ("reaction_payloads", "bots", "chat_users")), self.args.clock)
+        tables = map(self._table, ("reaction_payloads", "bots", "chat_users"))
+        COLLECTORS[self.args.polls](self.store, *tables, self.args.clock, self.args.drop_multi_voters)
 
     def results(self) -> None:
         """Post the queued result messages."""
@@ -173,7 +180,7 @@ _COMMANDS = {
     Commands.announce: "--data --store --chat-url --clock",
     Commands.attach: "--data --store",
     Commands.reactions: "--data --store --chat-url --clock",
-    Commands.collect: "--data --store --clock --backlog",
+    Commands.collect: "--data --store --clock --polls --drop-multi-voters",
     Commands.results: "--data --store --chat-url --clock",
     Commands.daily: "--data --store --day --at --seed --run-id",
     Commands.stream: "stream --data --store --every --files-per-batch --max-lateness --closes --zone",

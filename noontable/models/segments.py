@@ -10,6 +10,8 @@ from noontable.sources.scratch import materialize_measured
 
 # A profile has one dimension per tracked menu, so the menu types must be a short list.
 MAX_MENU_TYPES = 256
+MIN_PARTITIONS = 4
+PARTITION_PEOPLE = 500_000
 
 
 def _tracked_slugs(menu_types: DataFrame) -> list[str]:
@@ -35,8 +37,14 @@ def voter_segments(
     )
     features = array_to_vector(F.col("profile"))
     if seen["people"]:
-        # Equal profiles become one weighted point. Seeding samples rows by position, hence the sort.
-        points = profiles.groupBy("profile").count().sortWithinPartitions("profile").withColumn("features", features)
+        # Equal profiles become one weighted point. Seeding samples by position, so the layout is fixed.
+        points = (
+            profiles.groupBy("profile")
+            .count()
+            .repartition(MIN_PARTITIONS + seen["people"] // PARTITION_PEOPLE, "profile")
+            .sortWithinPartitions("profile")
+            .withColumn("features", features)
+        )
         model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(points)
         members = model.transform(profiles.withColumn("features", features))
     else:

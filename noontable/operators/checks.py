@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import MENU_DAY
-from noontable.operators.skew import lookup_join
+from noontable.sources.scratch import materialize
 
 MENU_REQUIRED = ("menu_date", "menu_id", "menu_slug")
 CALORIES_REQUIRED = ("menu_date", "dish", "approx_calories")
@@ -59,7 +59,7 @@ def option_id_conflicts(menus: DataFrame) -> DataFrame:
     """Option ids that occur more than once in a menu-day, and whether their rows disagree."""
     option = [*MENU_DAY, "option_id"]
     identified = menus.where("option_id IS NOT NULL")
-    repeated = identified.groupBy(*option).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    repeated = materialize(identified.groupBy(*option).agg(F.count("*").alias("row_count")).where("row_count > 1"))
 
     def varies(column: str) -> str:
         return f"(min({column}) != max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1)"
@@ -69,7 +69,7 @@ def option_id_conflicts(menus: DataFrame) -> DataFrame:
              WHEN {varies("option_extra_price")} OR {varies("menu_base_price")} THEN 'price'
              ELSE 'repeat' END"""
     return (
-        lookup_join(identified, repeated, option)
+        identified.join(repeated, option)
         .groupBy(*option, "row_count")
         .agg(F.count_distinct("scraped_at").alias("load_count"), F.expr(conflict).alias("conflict"))
     )

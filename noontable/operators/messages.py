@@ -18,6 +18,7 @@ CALORIE_NOTE = "(Kaloriler yemek adından hesaplanan yaklaşık değerlerdir.)"
 DEADLINE = "⏰ Oylama 11:30'da kapanır. O saate kadar oy vermeyenler için %s seçilir."
 SUMMARY = "%s — %s votes\n%s"
 NO_VOTES = "No votes — defaulting to the general menu (%s)"
+DROPPED_VOTERS = "Not counted for choosing several menus: %s"
 RESULT = "🍽️ Öğle Yemeği sonuçları — %s  (%s oy)\n%s\nKazanan: %s"
 SHORTEST_LEADER = 7
 
@@ -61,9 +62,7 @@ def announcements(ballots: DataFrame, branches: DataFrame) -> DataFrame:
     lines = [
         "heading",
         motivation,
-        F.lit(""),
         "menu_lines",
-        F.lit(""),
         F.concat_ws(" ", F.lit(INVITATION), "link"),
         F.lit(CALORIE_NOTE),
         F.format_string(DEADLINE, "default_menu"),
@@ -82,6 +81,12 @@ def summary() -> Column:
     )
 
 
+def summary_with_dropped_voters() -> Column:
+    """The `summary`, with one more line if the poll has `dropped_voters`."""
+    note = F.when(F.expr("dropped_voters > 0"), F.format_string(DROPPED_VOTERS, "dropped_voters"))
+    return F.concat_ws("\n", summary(), note)
+
+
 def result_message() -> Column:
     """The result message of a counted poll that has its `winner`, with the counts aligned by dots."""
     width = f"array_max(transform(ballot, e -> length({_CAPTION}))) + {SHORTEST_LEADER}"

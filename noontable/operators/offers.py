@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, MAIN_GROUP, MENU_DAY, SIDE_GROUP
 
+# The two courses of a lunch, each with its filter on `mains_and_sides`.
+COURSES = {"main": "is_main", "side": "NOT is_main"}
+
 
 def mains_and_sides(menus: DataFrame) -> DataFrame:
     """The main and side rows of offered menus, with `is_main` and the option's name as `dish`."""
@@ -19,6 +22,12 @@ def offered_dishes(menus: DataFrame) -> DataFrame:
     return named.selectExpr("*", "coalesce(option_extra_price, 0) AS surcharge")
 
 
+def offer_calendars(menus: DataFrame) -> DataFrame:
+    """One row per dish and branch, with the ascending `days` on which any of its menus offered it."""
+    days = F.sort_array(F.collect_set("menu_date")).alias("days")
+    return offered_dishes(menus).groupBy("dish", "branch_id").agg(days)
+
+
 def menu_days(menus: DataFrame) -> DataFrame:
     """One row per menu-day: its lowest `base_price` and whether any row says that it `is_available`."""
     return menus.groupBy(*MENU_DAY).agg(

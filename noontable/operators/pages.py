@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import BREAD_GROUP
+from noontable.domain import BREAD_GROUP, RUN
 from noontable.functions.markup import page_cards, page_groups
 from noontable.functions.numbers import plain_count, plain_decimal
 
@@ -21,6 +21,15 @@ def with_branch_check(captures: DataFrame, branches: DataFrame) -> DataFrame:
     return landing.unionByName(captures.where("page_kind != 'landing'"), allowMissingColumns=True)
 
 
+def wrong_branch_pages(captures: DataFrame, branches: DataFrame) -> DataFrame:
+    """The landing pages that were served without error but lack their branch's token, retries included."""
+    return (
+        with_branch_check(captures, branches)
+        .where("http_status < 400 AND NOT shows_branch")
+        .select("capture_id", *RUN, "final_url")
+    )
+
+
 def parse_pages(captures: DataFrame) -> DataFrame:
     """Replace each capture's HTML and status by `usable`, `cards` and `groups`, bread left out.
 

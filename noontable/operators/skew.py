@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noontable.sources.scratch import materialize_measured
+
 TILE_ROWS = 1_000
 
 
@@ -31,7 +33,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
     Such a key can be small in bytes and still produce most of the output, which adaptive execution
     cannot see. Every matching pair meets in exactly one tile. Both inputs are read twice.
     """
-    crowded = (
+    crowded, seen = materialize_measured(
         left.selectExpr(*keys, "true AS is_left")
         .union(right.selectExpr(*keys, "false AS is_left"))
         .groupBy(*keys)
@@ -39,16 +41,25 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
             F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS left_tiles"),
             F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS right_tiles"),
         )
-        .where("left_tiles * right_tiles > 1")
+        .where("left_tiles * right_tiles > 1"),
+        keys=F.count("*"),
     )
+    if not seen["keys"]:
+        return left.join(right, keys)
+
+    tile = [*keys, "left_tile", "right_tile"]
+    # A fixed number of partitions, which adaptive execution does not merge again for being small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        columns = ", ".join(rows.columns)
-        return lookup_join(rows, crowded, keys, "left").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64({columns}), coalesce({own}_tiles, 1)) AS {own}_tile",
-            f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
+        return (
+            rows.join(crowded, keys, "left")
+            .selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_tiles, 1)) AS {own}_tile",
+                f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
+            )
+            .repartition(partitions, *tile)
         )
 
-    tile = ["left_tile", "right_tile"]
-    return place(left, "left", "right").join(place(right, "right", "left"), [*keys, *tile]).drop(*tile)
+    return place(left, "left", "right").join(place(right, "right", "left"), tile).drop("left_tile", "right_tile")

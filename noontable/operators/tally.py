@@ -13,6 +13,7 @@ from noontable.domain import MESSAGE, POLL
 from noontable.functions.json import once
 from noontable.operators.ballots import poll_ballots
 from noontable.operators.reactions import READ
+from noontable.operators.skew import lookup_join
 
 # What is needed to place the order for a ballot entry.
 ORDER_FIELDS = (
@@ -73,14 +74,13 @@ def orders(counted: DataFrame) -> DataFrame:
     return with_winner(counted).selectExpr(*POLL, "menu_date", *winner, "total_votes", "decided_by")
 
 
-def number_patterns(taps: DataFrame, keys: list[str], name_multi_voters: bool = False) -> DataFrame:
+def number_patterns(taps: DataFrame, keys: list[str], **measures: str) -> DataFrame:
     """Condense people's `numbers` to one row per key, with `patterns`: how many tapped each set.
 
-    Nine numbers make at most 512 sets, so the row stays small however large the team.
+    Nine numbers make at most 512 sets, so the row stays small however large the team. `measures` are
+    further SQL aggregates over the people of each set.
     """
-    measures = {"people": "count(user_id)"}
-    if name_multi_voters:
-        measures["users"] = "collect_list(user_id) FILTER (WHERE size(numbers) > 1)"
+    measures = {"people": "count(user_id)", **measures}
     return (
         taps.groupBy(*keys, "numbers")
         .agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
@@ -90,17 +90,20 @@ def number_patterns(taps: DataFrame, keys: list[str], name_multi_voters: bool =
 
 
 def _count_patterns(polls: DataFrame, counts_for_entry: str) -> DataFrame:
-    """Count the `patterns` whose numbers on the ballot, `p.chosen`, meet a condition on the entry `e`."""
-    choices = "transform(patterns, p -> struct(array_intersect(p.numbers, ballot.menu_index) AS chosen, p AS by))"
+    """Count polls that have `patterns`, by a condition on a choice `c` and an entry `e`.
+
+    Adds `choices`: each `pattern` with its numbers that are on the ballot, as `chosen`.
+    """
+    choices = "transform(patterns, p -> struct(p AS pattern, array_intersect(p.numbers, ballot.menu_index) AS chosen))"
     return with_votes(
         polls.withColumn("choices", once(choices)),
-        f"aggregate(choices, 0L, (total, p) -> total + if({counts_for_entry}, p.by.people, 0))",
+        f"aggregate(choices, 0L, (total, c) -> total + if({counts_for_entry}, c.pattern.people, 0))",
     )
 
 
 def count_lowest(polls: DataFrame) -> DataFrame:
     """Count polls that have `patterns`: each person votes for the lowest number they chose on the ballot."""
-    return _count_patterns(polls, "array_min(p.chosen) = e.menu_index")
+    return _count_patterns(polls, "array_min(c.chosen) = e.menu_index")
 
 
 def count_reactions(ballots: DataFrame, taps: DataFrame) -> DataFrame:
@@ -123,13 +126,14 @@ def tally_rows(counted: DataFrame) -> DataFrame:
 
 def tally_without_multi_voters(ballots: DataFrame, taps: DataFrame) -> DataFrame:
     """The tally under the stricter policy: whoever chose several menus is named but not counted."""
-    polls = ballots.join(number_patterns(taps, READ, name_multi_voters=True), MESSAGE)
+    multi_voters = "collect_list(user_id) FILTER (WHERE size(numbers) > 1)"
+    polls = ballots.join(number_patterns(taps, READ, users=multi_voters), MESSAGE)
     by_lowest = with_winner(count_lowest(polls)).withColumn("lowest_winner", F.col("winner.menu_index"))
-    strict = with_winner(_count_patterns(by_lowest, "p.chosen = array(e.menu_index)"))
-    dropped = "flatten(filter(choices, p -> size(p.chosen) > 1 AND array_contains(p.chosen, menu_index)).by.users)"
+    strict = with_winner(_count_patterns(by_lowest, "c.chosen = array(e.menu_index)"))
+    uncounted = "filter(choices, c -> size(c.chosen) > 1 AND array_contains(c.chosen, menu_index))"
     return (
         strict.selectExpr("*", "inline_outer(ballot)")
-        .withColumn("dropped", F.expr(dropped))
+        .withColumn("dropped", F.expr(f"flatten({uncounted}.pattern.users)"))
         .selectExpr(
             *POLL,
             "menu_index",
@@ -142,6 +146,31 @@ def tally_without_multi_voters(ballots: DataFrame, taps: DataFrame) -> DataFrame
     )
 
 
+def portion_plan(ballots: DataFrame, taps: DataFrame, team_members: DataFrame) -> DataFrame:
+    """Portions per entry if everyone gets their own choice, and team members who did not vote the default.
+
+    Needs `menu_slug` and `total_price`. Entries without portions are left out.
+    """
+    members = team_members.selectExpr("branch_id", "user_id", "true AS is_member")
+    patterns = number_patterns(taps.join(members, ["branch_id", "user_id"], "left"), READ, members="count(is_member)")
+    team_sizes = members.groupBy("branch_id").agg(F.count("*").alias("team_size"))
+    voting_members = "aggregate(choices, 0L, (total, c) -> total + if(size(c.chosen) > 0, c.pattern.members, 0))"
+    return (
+        lookup_join(count_lowest(ballots.join(patterns, MESSAGE)), team_sizes, "branch_id", "left")
+        .selectExpr(*POLL, f"coalesce(team_size, 0) - {voting_members} AS silent_members", "inline_outer(ballot)")
+        .selectExpr("*", "if(is_default, silent_members, 0) AS default_portions")
+        .where("votes + default_portions > 0")
+        .selectExpr(
+            *POLL,
+            "menu_index",
+            "menu_slug",
+            "votes AS chosen_portions",
+            "default_portions",
+            "round((votes + default_portions) * total_price, 2) AS cost",
+        )
+    )
+
+
 def _personal_choices(ballots: DataFrame, taps: DataFrame) -> DataFrame:
     """One row per poll and person, with the ballot entries that they chose, in index order."""
     return (
@@ -161,6 +190,16 @@ def reaction_choices(ballots: DataFrame, taps: DataFrame) -> DataFrame:
     )
 
 
+def single_choice_votes(ballots: DataFrame, taps: DataFrame) -> DataFrame:
+    """One row per poll and person under the stricter policy: several choices give a null `choice_index`."""
+    return _personal_choices(ballots, taps).selectExpr(
+        *POLL,
+        "user_id",
+        "if(size(chosen) = 1, chosen[0].menu_index, NULL) AS choice_index",
+        "bigint(size(chosen)) AS choice_count",
+    )
+
+
 def with_display_name(people: DataFrame, chat_users: DataFrame) -> DataFrame:
     """Add `name`: the real name, else the handle, else the user id."""
     names = chat_users.selectExpr("user_id", "coalesce(nullif(real_name, ''), nullif(name, '')) AS name")
@@ -179,30 +218,42 @@ def responses(ballots: DataFrame, taps: DataFrame, chat_users: DataFrame) -> Dat
     )
 
 
-def count_with_responses(ballots: DataFrame, taps: DataFrame, chat_users: DataFrame) -> DataFrame:
+def count_with_responses(
+    ballots: DataFrame, taps: DataFrame, chat_users: DataFrame, drop_multi_voters: bool = False
+) -> DataFrame:
     """Counted polls with the JSON arrays `responses` and `tally` to store. Needs `label`.
 
-    The poll table keeps a poll's responses in one cell, so this is the one step that gathers a team's
-    voters in a row. Use `count_reactions` where the counts are enough.
+    People who chose several menus vote for the lowest, or with `drop_multi_voters` are only counted in
+    `dropped_voters`. The poll table keeps a poll's responses in one cell, so this step has to gather a
+    team's voters in a row. Use `count_reactions` where the counts are enough.
     """
-    voters = (
+    people = (
         with_display_name(taps, chat_users)
         .groupBy(*MESSAGE)
-        .agg(F.expr("sort_array(collect_list(struct(user_id, name, numbers))) AS voters"))
+        .agg(F.expr("sort_array(collect_list(struct(user_id, name, numbers))) AS people"))
     )
-    voted = """filter(
-        transform(voters, v -> struct(v.user_id, v.name,
-                                      array_min(array_intersect(v.numbers, ballot.menu_index)) AS menu_index)),
-        v -> v.menu_index IS NOT NULL)"""
-    captions = f"map_from_arrays(ballot.menu_index, transform(ballot, e -> {choice_text_sql('e')}))"
-    polls = ballots.join(voters, MESSAGE).withColumn("voters", once(voted)).withColumn("captions", once(captions))
-    arrays = {
-        "responses": """transform(voters, v -> struct(v.user_id, v.name, v.menu_index AS choice_index,
-                                                      captions[v.menu_index] AS choice))""",
-        "tally": "transform(ballot, e -> struct(e.menu_index AS index, captions[e.menu_index] AS label, e.votes))",
-    }
+    choosers = """filter(
+        transform(people, p -> struct(p.user_id, p.name, array_intersect(p.numbers, ballot.menu_index) AS chosen)),
+        p -> size(p.chosen) > 0)"""
+    voters = "filter(choosers, p -> size(p.chosen) = 1)" if drop_multi_voters else "choosers"
+    labels = f"map_from_arrays(ballot.menu_index, transform(ballot, e -> {choice_text_sql('e')}))"
+    response = "struct(p.user_id, p.name, array_min(p.chosen) AS choice_index, labels[array_min(p.chosen)] AS choice)"
+    polls = (
+        ballots.join(people, MESSAGE)
+        .withColumn("labels", once(labels))
+        .withColumn("choosers", once(choosers))
+        .withColumn("responses", once(f"transform({voters}, p -> {response})"))
+    )
+    counts = "transform(ballot, e -> struct(e.menu_index AS index, labels[e.menu_index] AS label, e.votes))"
+    keep_nulls = {"ignoreNullFields": "false"}
     return (
-        with_votes(polls, "size(filter(voters, v -> v.menu_index = e.menu_index))")
-        .withColumns({name: F.to_json(F.expr(sql), {"ignoreNullFields": "false"}) for name, sql in arrays.items()})
-        .drop("voters", "captions")
+        with_votes(polls, "size(filter(responses, r -> r.choice_index = e.menu_index))")
+        .withColumns(
+            {
+                "dropped_voters": F.expr("size(choosers) - size(responses)"),
+                "responses": F.to_json("responses", keep_nulls),
+                "tally": F.to_json(F.expr(counts), keep_nulls),
+            }
+        )
+        .drop("people", "labels", "choosers")
     )

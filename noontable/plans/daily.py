@@ -74,7 +74,7 @@ class DailyRun:
     def collect_votes(self) -> None:
         closed_at = at_time("menu_date", CLOSING_TIME, CLOSING_ZONE)
         reactions = self._read("reaction_payloads", "bots", "chat_users")
-        polls.collect_polls(self.store, self._own_polls(), *reactions, closed_at)
+        polls.collect_polls(self.store, self._own_polls().where("updated_at IS NULL"), *reactions, closed_at)
 
     def place_orders(self) -> None:
         """Order each poll's winner. A poll whose reactions could not be read orders its default."""

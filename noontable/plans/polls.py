@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import POLL
+from noontable.domain import MESSAGE, POLL
 from noontable.functions.dates import at_time, on_days
 from noontable.operators import messages, reactions, tally
 from noontable.operators.ballots import ballots_to_json, distinct_polls, poll_ballots
@@ -63,21 +63,23 @@ def collect_polls(
     bots: DataFrame,
     chat_users: DataFrame,
     clock: dt.datetime | Column,
+    drop_multi_voters: bool = False,
 ) -> DataFrame:
-    """Count the open ones among some stored `polls`, and write their results back into the same rows.
+    """Count some stored `polls`, and write their results back into the same rows.
 
-    A poll without a ballot or a good read stays open. Returns one row per collected poll, with its
+    A poll without a ballot or a good read is left as it is. Returns one row per collected poll, with its
     stored results, `total_votes`, `winner_index` and result `message`.
     """
-    ballots = tally.open_ballots(polls, (*messages.RESULT_FIELDS, "label"))
-    counted = tally.count_with_responses(ballots, reactions.current_taps(payloads, bots), chat_users)
+    ballots = poll_ballots(polls, (*messages.RESULT_FIELDS, "label"))
+    taps = reactions.current_taps(payloads.join(materialize(polls.select(*MESSAGE)), MESSAGE, "left_semi"), bots)
+    counted = tally.count_with_responses(ballots, taps, chat_users, drop_multi_voters)
     results = materialize(
         tally.with_winner(counted).select(
             *POLL,
             "menu_date",
             "responses",
             "tally",
-            messages.summary().alias("summary"),
+            messages.summary_with_dropped_voters().alias("summary"),
             F.lit(clock).alias("updated_at"),
             "total_votes",
             F.col("winner.menu_index").alias("winner_index"),
@@ -91,33 +93,52 @@ def collect_polls(
 
 
 def collect_backlog(
-    store: Store, payloads: DataFrame, bots: DataFrame, chat_users: DataFrame, clock: dt.datetime
+    store: Store,
+    payloads: DataFrame,
+    bots: DataFrame,
+    chat_users: DataFrame,
+    clock: dt.datetime,
+    drop_multi_voters: bool = False,
 ) -> DataFrame:
     """Collect every open poll."""
-    return collect_polls(store, store.polls.read(), payloads, bots, chat_users, clock)
+    open_polls = store.polls.read().where("updated_at IS NULL")
+    return collect_polls(store, open_polls, payloads, bots, chat_users, clock, drop_multi_voters)
 
 
 def collect_latest(
-    store: Store, payloads: DataFrame, bots: DataFrame, chat_users: DataFrame, clock: dt.datetime
+    store: Store,
+    payloads: DataFrame,
+    bots: DataFrame,
+    chat_users: DataFrame,
+    clock: dt.datetime,
+    drop_multi_voters: bool = False,
+    recount: bool = False,
 ) -> DataFrame:
-    """Collect each branch's newest open poll, and report per branch how that went."""
-    open_polls = store.polls.read().where("updated_at IS NULL")
+    """Collect each branch's newest open poll, and report per branch how that went.
+
+    With `recount`, take the branch's newest poll even if it has been collected before.
+    """
+    candidates = store.polls.read().where("true" if recount else "updated_at IS NULL")
     newest = materialize(
-        open_polls.groupBy("branch_id").agg(F.max("created_at").alias("created_at"), F.count("*").alias("were_open"))
+        candidates.groupBy("branch_id").agg(
+            F.max("created_at").alias("created_at"),
+            F.expr("count_if(updated_at IS NULL) - int(max_by(updated_at IS NULL, created_at)) AS older_open"),
+        )
     )
-    results = collect_polls(store, open_polls.join(newest, POLL, "left_semi"), payloads, bots, chat_users, clock)
+    chosen = candidates.join(newest, POLL, "left_semi")
+    results = collect_polls(store, chosen, payloads, bots, chat_users, clock, drop_multi_voters)
     return (
         newest.join(store.polls.read(), POLL)
         .join(results.select(*POLL, "total_votes", "winner_index", "message"), POLL, "left")
         .selectExpr(
             *POLL,
             "menu_date",
-            "updated_at IS NOT NULL AS collected",
+            "total_votes IS NOT NULL AS collected",
             "summary",
             "updated_at",
             "total_votes",
             "winner_index",
             "message",
-            "were_open - int(updated_at IS NOT NULL) AS open_polls_left",
+            "older_open + int(updated_at IS NULL) AS open_polls_left",
         )
     )

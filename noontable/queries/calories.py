@@ -16,6 +16,11 @@ def calories_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.calories.read()
 
 
+def dish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every main and side ever offered, with the last day on which it was."""
+    return calories.dish_catalog(read_table(spark, data_dir, "menu_history"))
+
+
 def dish_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protein, carb and standalone scores of every dish name."""
     return calories.with_components(calories.dish_names(read_table(spark, data_dir, "menu_history")))

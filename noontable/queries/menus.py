@@ -56,6 +56,11 @@ def snapshot_replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.menus.read()
 
 
+def check_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing pages on which pinning the session to its branch failed."""
+    return pages.wrong_branch_pages(*read_tables(spark, data_dir, "page_captures", "branches"))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null checks on the menu history and the calorie lookup."""
     menus, lookup = read_tables(spark, data_dir, "menu_history", "calorie_lookup")

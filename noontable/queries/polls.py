@@ -30,6 +30,11 @@ def ballot_compose(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     return compose.compose_ballots(*read_tables(spark, data_dir, *_COMPOSER_TABLES), seed)
 
 
+def ballot_to_json(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The JSON ballot that the composer would store for each branch-day, as a dry run."""
+    return ballots.ballots_to_json(ballot_compose(spark, data_dir, seed))
+
+
 def ballot_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ballots as one typed row per entry."""
     return ballots.ballot_entries(read_table(spark, data_dir, "polls"))

@@ -17,7 +17,8 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu table after streaming the captures into an empty one."""
     store = Store.temporary(spark)
     captures = stream_table(spark, data_dir, "page_captures")
-    menus.start_snapshot_ingest(store, captures, *read_tables(spark, data_dir, "branches", "menu_types")).awaitTermination()
+    branches, menu_types = read_tables(spark, data_dir, "branches", "menu_types")
+    menus.start_snapshot_ingest(store, captures, branches, menu_types).awaitTermination()
     return store.menus.read()
 
 

@@ -44,6 +44,24 @@ def vote_tally_drop_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally.tally_without_multi_voters(*_ballots_and_taps(spark, data_dir, ()))
 
 
+def one_vote_drop_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's vote per open poll if choosing several menus forfeits it."""
+    return tally.single_choice_votes(*_ballots_and_taps(spark, data_dir, ()))
+
+
+def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses and tally that collecting each open poll would store, as a dry run."""
+    ballots, taps = _ballots_and_taps(spark, data_dir, ("label",))
+    counted = tally.count_with_responses(ballots, taps, read_table(spark, data_dir, "chat_users"))
+    return counted.select(*POLL, "responses", "tally")
+
+
+def portion_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portions and cost per menu if voters get their own choice and the rest of the team the default."""
+    members = reactions.without_bots(*read_tables(spark, data_dir, "chat_users", "bots"))
+    return tally.portion_plan(*_ballots_and_taps(spark, data_dir, ("menu_slug", "total_price")), members)
+
+
 def poll_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each open poll orders."""
     return tally.orders(_counted(spark, data_dir, tally.ORDER_FIELDS))

@@ -58,8 +58,15 @@ Connect = Callable[[dict], ChatClient]
 
 
 def one_workspace(api_url: str, token: str) -> Connect:
-    """Reach every channel with the same token."""
-    return lambda _row: ChatClient(api_url, token)
+    """Reach every channel with the same token. Each task builds one client, on its first row."""
+    clients: list[ChatClient] = []
+
+    def connect(_row: dict) -> ChatClient:
+        if not clients:
+            clients.append(ChatClient(api_url, token))
+        return clients[0]
+
+    return connect
 
 
 def _post(client: ChatClient, row: dict) -> str | None:

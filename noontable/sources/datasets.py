@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from noontable.sources.files import Folder
+from noontable.sources.files import Folder, append_parquet
 from noontable.sources.schemas import SOURCE_TABLES
 
+# A stream works through a backlog in batches of this size, so that a failure costs only one of them.
+BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema."""
@@ -17,13 +20,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SOURCE_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(SOURCE_TABLES[name]).options(**batch_size)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
@@ -53,4 +53,4 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def land(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add rows to a source table that is a folder, as new files that its streams pick up."""
-    rows.to(StructType.fromDDL(SOURCE_TABLES[name])).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    append_parquet(rows.to(StructType.fromDDL(SOURCE_TABLES[name])).write, f"{data_dir}/{name}.parquet")

@@ -1,8 +1,18 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+import secrets
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Append under an attempt number of its own.
+
+    By default all appends to a folder share one working directory, and the next would commit the
+    finished tasks of a killed one along with its own.
+    """
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").parquet(path)
 
 
 class Folder:

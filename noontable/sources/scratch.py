@@ -1,12 +1,17 @@
 """Working space in the cluster's shared checkpoint folder, so that results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from noontable.sources.files import NewFolder
 
+_scope: ContextVar[NewFolder | None] = ContextVar("scope", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
@@ -20,12 +25,26 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """Make a new folder under the shared one. It is removed when the application ends."""
+    """Make a new folder under the shared one. It lasts until its `scratch_scope` or the application ends."""
+    if scope := _scope.get():
+        return NewFolder(spark, scope.path).path
     folder = NewFolder(spark, shared_dir(spark))
     folder.discard_on_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block, so that a long-lived job does not pile them up."""
+    folder = NewFolder(spark, shared_dir(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, write them to the shared folder and read them back without their lineage.
 

@@ -9,11 +9,11 @@ rewrite that it finds staged. A table has one writer at a time.
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from noontable.sources.files import Folder, NewFolder
+from noontable.sources.files import Folder, NewFolder, append_parquet
 from noontable.sources.scratch import materialize_measured
 
 _SCHEMA_FILE = "schema.json"
@@ -57,13 +57,13 @@ class Table:
         """The rows as of now, optionally of some partitions only."""
         if self.is_unwritten():
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return self.spark.range(1).selectExpr(*nulls).where("false")
         rows = self.spark.read.schema(self.schema).parquet(self.data_path).selectExpr(*self.schema.names)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored files."""
-        self._writer(self._arrange(rows)).mode("append").parquet(self.data_path)
+        append_parquet(self._writer(self._arrange(rows)), self.data_path)
 
     def insert_missing(self, rows: DataFrame, keys: list[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose keys are not stored yet, looking only in `partitions` if they are given."""
@@ -119,7 +119,7 @@ class Table:
         rows = rows.to(self.schema)
         return rows.hint("rebalance", self.partition) if self.partition else rows
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.partition) if self.partition else rows.write
 
     def _rewrite(self, rows: DataFrame, may_vanish: Iterable = ()) -> None:
@@ -135,7 +135,7 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
         # A dynamic overwrite skips partitions that get no rows, so those are emptied beforehand.
         for value in json.loads(staged.read_text(_READY_FILE))["may_vanish"]:
-            nothing = rows.drop(self.partition).limit(0)
+            nothing = rows.drop(self.partition).where("false")
             nothing.write.mode("overwrite").parquet(f"{self.data_path}/{self.partition}={value}")
         self._overwrite(rows)
 

@@ -64,7 +64,11 @@ def start_live_votes(
     votes = (
         human_actions(_number_reactions(events), bots, max_lateness)
         .groupBy(*VOTER)
-        .agg(F.expr(f"array({stands}) AS stands"), F.count("*").alias("event_count"), F.max("ts").alias("last_event_at"))
+        .agg(
+            F.expr(f"array({stands})").alias("stands"),
+            F.count("*").alias("event_count"),
+            F.max("ts").alias("last_event_at"),
+        )
         .selectExpr(
             *VOTER,
             "nullif(array_position(stands, true), 0) AS current_index",
@@ -138,12 +142,11 @@ def start_voter_sessions(
 
 def voter_sessions(store: Store) -> DataFrame:
     """One row per run of a person's events that follow each other within the session gap."""
+    slot_ends = "stack(2, first_ts, event_count, remove_count, last_ts, 0L, 0L) AS (ts, events, removes)"
     return (
         _activity_slots(store)
         .read()
-        .selectExpr(
-            "branch_id", "user_id", "stack(2, first_ts, event_count, remove_count, last_ts, 0L, 0L) AS (ts, events, removes)"
-        )
+        .selectExpr("branch_id", "user_id", slot_ends)
         .groupBy("branch_id", "user_id", F.session_window("ts", SESSION_GAP))
         .agg(
             F.min("ts").alias("session_start"),

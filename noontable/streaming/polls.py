@@ -53,7 +53,8 @@ def _tally_actions(ballots: DataFrame, actions: DataFrame) -> DataFrame:
     return (
         tally.with_winner(tally.count_lowest(polls))
         .selectExpr(*POLL, "menu_date", "winner", "inline_outer(ballot)")
-        .selectExpr(*POLL, "menu_date", "menu_index", "menu_slug", "votes", "menu_index = winner.menu_index AS is_winner")
+        .withColumn("is_winner", F.expr("menu_index = winner.menu_index"))
+        .select(*POLL, "menu_date", "menu_index", "menu_slug", "votes", "is_winner")
     )
 
 
@@ -68,13 +69,13 @@ def start_poll_close(
 ) -> StreamingQuery:
     """Keep `closed_tallies` at the reactions that stand just before `closing_time` on each poll's day.
 
-    Every open, posted poll starts with a tally of zeros. Events from the deadline on change nothing.
+    The first batch also tallies the open, posted polls that have no events, as zeros. Events from the
+    deadline on change nothing.
     """
     tallies = closed_tallies(store)
     timely_actions = store.table("timely_actions", TIMELY_ACTIONS, "menu_date")
     ballots = materialize(tally.open_ballots(polls, ("menu_slug",)))
-    tallies.insert_missing(_tally_actions(ballots, timely_actions.read([])), [*POLL, "menu_index"])
-
+    untallied = ballots.join(tallies.read(), POLL, "left_anti").select(*MESSAGE_DAY)
     timely = (
         reactions.feed_actions(reactions.without_bots(events, bots))
         .withColumn("number", reactions.emoji_number())
@@ -85,13 +86,13 @@ def start_poll_close(
     )
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        arrived, days = timely_actions.pin(batch)
+        nonlocal untallied
+        arrived = materialize(batch)
         timely_actions.append(arrived)
-        touched, actions = (
-            rows.where(on_days(list(days))).join(arrived.select(*MESSAGE_DAY).distinct(), MESSAGE_DAY, "left_semi")
-            for rows in (ballots, timely_actions.read())
-        )
-        tallies.replace(_tally_actions(touched, actions), POLL)
+        due, days = tallies.pin(arrived.select(*MESSAGE_DAY).union(untallied).distinct())
+        actions = timely_actions.read(days).join(due, MESSAGE_DAY, "left_semi")
+        tallies.replace(_tally_actions(ballots.join(due, MESSAGE_DAY, "left_semi"), actions), POLL)
+        untallied = ballots.select(*MESSAGE_DAY).where("false")
 
     return start(store, "poll_close", timely, write_batch, every=every)
 

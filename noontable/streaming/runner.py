@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from noontable.operators.reactions import feed_actions, without_bots
+from noontable.sources.scratch import scratch_scope
 from noontable.sources.store import Store
 
 
@@ -22,12 +23,17 @@ def start(
     It runs a batch `every` interval, such as '1 minute', or else stops when its input is used up. A
     batch that was cut short is replayed on restart, so `write_batch` must be safe to repeat.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", store.stream_checkpoint(name))
         .trigger(**trigger)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_tidy)
         .start()
     )
 

@@ -105,7 +105,9 @@ def group_html(title: str, *dishes: str, choose: str = "1", price: str = "0") ->
     )
 
 
-def capture(capture_id: int, html: str | None, slug: str | None = None, on: int = 0, at: str = "06:00", **columns) -> dict:
+def capture(
+    capture_id: int, html: str | None, slug: str | None = None, on: int = 0, at: str = "06:00", **columns
+) -> dict:
     """A product page if it has a slug, else a landing page."""
     return {
         "capture_id": capture_id,

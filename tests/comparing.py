@@ -21,14 +21,16 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(plain_sql(name)).to_arrow_table()
 
 
+def _sort_key(row: tuple) -> list[tuple]:
+    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+
+
 def sorted_rows(rows: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = list(zip(*(column.to_pylist() for column in rows.columns)))
-    return sorted(
-        rows, key=lambda row: [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
-    )
+    return sorted(rows, key=_sort_key)
 
 
 def _same_value(left: object, right: object) -> bool:
@@ -46,5 +48,5 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataF
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(name, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)

@@ -129,7 +129,9 @@ def _poll(rng: Random, branch_id: int, on: int, at: str) -> dict:
 def _payloads(rng: Random) -> list[dict]:
     rows = []
     for branch_id, on, _ in product(BRANCHES, OPEN_DAYS, range(3)):
-        reactions = [{"name": rng.choice(EMOJI), "users": _often(rng, rng.sample(USERS, 3), None, [])} for _ in range(4)]
+        reactions = [
+            {"name": rng.choice(EMOJI), "users": _often(rng, rng.sample(USERS, 3), None, [])} for _ in range(4)
+        ]
         answer = {"ok": _often(rng, True, False, "true"), "reactions": _often(rng, reactions, None, [3, *reactions])}
         read = make.read(on, rng.choice(["08:31", "08:31", "08:40"]))
         rows.append(read | {"branch_id": branch_id, "payload": _json(rng, answer)})

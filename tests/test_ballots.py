@@ -28,7 +28,8 @@ def test_every_entry_follows_from_its_menu(spark, request, folder):
     for e in entries:
         rows = menus[e[:3]]
         options = {
-            (r["group_name"] == MAIN_GROUP, r["option_name"], r["option_id"], r["option_extra_price"] or 0) for r in rows
+            (r["group_name"] == MAIN_GROUP, r["option_name"], r["option_id"], r["option_extra_price"] or 0)
+            for r in rows
         }
         assert {(True, *e[7:10]), (False, *e[10:13])} <= options
         base = min({r["menu_base_price"] for r in rows} - {None}, default=None)
@@ -45,8 +46,9 @@ def test_labels(spark, make_dir):
     unpriced = {"menu_slug": SLUGS[1], "menu_base_price": None}
     history = [main("Mantı", 765.5), side("%s Ayran", None), main("Tavuk", **unpriced), side("", **unpriced)]
     lookup = [{"dish": "Mantı", "group_name": group, "approx_calories": kcal} for group, kcal in (("a", 1), ("b", 480))]
+    ballot = polls.ballot_compose(spark, make_dir(menu_history=history, calorie_lookup=lookup))
     assert_same_rows(
-        polls.ballot_compose(spark, make_dir(menu_history=history, calorie_lookup=lookup)).select("label", "is_default"),
+        ballot.select("label", "is_default"),
         [
             ("1. 🍗 Chicken — Tavuk +  (?₺ · ~600 kcal)", False),
             ("2. 👨‍🍳 Chef's Choice — Mantı + %s Ayran (1040.5₺ · ~780 kcal)", True),
@@ -57,7 +59,8 @@ def test_labels(spark, make_dir):
 def test_draws_are_uniform_and_independent_despite_repeated_rows(spark, make_dir):
     menu = [main("A"), main("A"), main("A", None), main("B"), main("C"), side("X"), side("Y")]
     history = [row | {"branch_id": branch_id} for branch_id in range(3_000) for row in menu]
-    drawn = Counter(polls.ballot_compose(spark, make_dir(menu_history=history)).select("main_name", "side_name").collect())
+    ballots = polls.ballot_compose(spark, make_dir(menu_history=history))
+    drawn = Counter(ballots.select("main_name", "side_name").collect())
     assert len(drawn) == 6 and all(430 < count < 570 for count in drawn.values())
 
 

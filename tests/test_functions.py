@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from noontable.functions import dates, numbers, text
 from noontable.functions.json import json_objects_sql
 from noontable.operators.calories import estimate_calories
+from noontable.sources.schemas import CALORIES
 
 
 def assert_maps(spark, function, cases: dict, data_type: str = "string") -> None:
@@ -30,7 +31,8 @@ def test_lira_amounts(spark):
 
 def test_plain_numbers(spark):
     assert_maps(spark, numbers.plain_integer, {" +7 ": 7, "-0": 0, "1.0": None, "9" * 19: None, "٣": None})
-    assert_maps(spark, numbers.plain_decimal, {" 7.5 ": 7.5, "-.5": -0.5, "7.": 7.0, ".": None, "1e3": None, "12d": None})
+    assert_maps(spark, numbers.plain_decimal, {" 7.5 ": 7.5, "-.5": -0.5, "7.": 7.0})
+    assert_maps(spark, numbers.plain_decimal, dict.fromkeys([".", "1e3", "12d", "12,5", "nan"]))
     assert_maps(spark, numbers.plain_count, {"0": 0, "02": 2, "-1": None, " 2": None, "2\n": None, "1" * 19: None})
 
 
@@ -103,5 +105,5 @@ def test_calorie_rules(spark):
         "x" * 20_000 + " humus": 200,
         "": 300,
     }
-    catalog = spark.createDataFrame([(None, dish, None) for dish in cases], "menu_date date, dish string, group_name string")
+    catalog = spark.createDataFrame([{"dish": dish} for dish in cases], CALORIES)
     assert dict(estimate_calories(catalog).select("dish", "approx_calories").collect()) == cases

@@ -161,7 +161,8 @@ def test_turnout_forecast_beats_the_branch_mean(spark, sample_dir):
 
 
 def test_a_branch_without_history_gets_the_chain_mean(spark, make_dir):
-    polls = [poll([entry(1)], 0, {"A": 1, "B": 1}), poll([entry(1)], 1, {"A": 1}), poll([entry(1)], 40, {}, branch_id=2)]
+    polls = [poll([entry(1)], 0, {"A": 1, "B": 1}), poll([entry(1)], 1, {"A": 1})]
+    polls.append(poll([entry(1)], 40, {}, branch_id=2))
     forecast = predictions.turnout_forecast(spark, make_dir(polls=polls))
     assert forecast.select("baseline_votes", "predicted_votes").collect() == [(1.5, 1.5)]
 
@@ -170,9 +171,10 @@ def test_availability_forecast_beats_the_overall_share(spark, sample_dir):
     days = [row for row in run_sql("menu_days", sample_dir).to_pylist() if row["is_available"] is not None]
     share = fmean(row["is_available"] for row in days if row["menu_date"] < HOLDOUT_START)
     rows = predictions.availability_forecast(spark, sample_dir).collect()
+    held_out = [row for row in days if row["menu_date"] >= HOLDOUT_START]
     assert_same_rows(
         [row[:4] for row in rows],
-        [(d["branch_id"], d["menu_date"], d["menu_slug"], d["is_available"]) for d in days if d["menu_date"] >= HOLDOUT_START],
+        [(row["branch_id"], row["menu_date"], row["menu_slug"], row["is_available"]) for row in held_out],
     )
     errors = [((row.probability - row.was_available) ** 2, (share - row.was_available) ** 2) for row in rows]
     assert sum(own for own, _ in errors) < 0.7 * sum(plain for _, plain in errors)

@@ -7,7 +7,7 @@ import pytest
 from noontable.domain import NUMBER_EMOJI
 from noontable.plans import polls as jobs
 from noontable.plans.daily import STAGES, DailyRun
-from noontable.queries import polls
+from noontable.queries import polls, votes
 from noontable.sources.datasets import read_table, read_tables
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
@@ -106,6 +106,27 @@ def test_a_collection_that_stopped_is_finished_by_the_next_and_then_left_alone(s
     assert store.result_messages.read().count() == 1
 
 
+def test_a_recount_under_the_stricter_policy_replaces_the_newest_result(spark, store, make_dir):
+    ballot = [entry(1), entry(2)]
+    data_dir = make_dir(
+        polls=[poll(ballot, 0), poll(ballot, 1, votes={"A": 1, "B": 2})],
+        reaction_payloads=[read(0, one=["A"]), read(1, one=["A"], two=["A", "B"])],
+    )
+    jobs.import_polls(store, read_table(spark, data_dir, "polls"))
+    tables = read_tables(spark, data_dir, *COLLECTOR_TABLES)
+    report = jobs.collect_latest(store, *tables, instant(2), drop_multi_voters=True, recount=True)
+    summary = "2025-03-04 — 1 votes\n🍲 Type 2 1\nNot counted for choosing several menus: 1"
+    assert report.select("summary", "winner_index", "open_polls_left").collect() == [(summary, 2, 1)]
+
+
+def test_the_dry_runs_show_what_the_jobs_store(spark, messy_dir):
+    collected = polls.poll_collect_backlog(spark, messy_dir)
+    results = votes.results_to_json(spark, messy_dir)
+    assert_same_rows(results, collected.where(collected.updated_at == polls.COLLECTED_AT).select(results.columns))
+    appended = polls.poll_append(spark, messy_dir, clock=dt.time(5)).where("hour(created_at) = 5")
+    assert_same_rows(polls.ballot_to_json(spark, messy_dir), appended.select("branch_id", "menu_date", "menus"))
+
+
 class TestDailyRun:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -130,13 +151,12 @@ class TestDailyRun:
             for e in reversed(ballot):
                 wanted = (row.branch_id, row.message_ts, NUMBER_EMOJI[e["index"] - 1])
                 choice_of |= {r["user_id"]: e["index"] for r in reactions if tuple(r.values())[:3] == wanted}
-            votes = Counter(index for user, index in choice_of.items() if user != BOT)
-            e = max(ballot, key=lambda e: (votes[e["index"]], "default" in e, -e["index"]))
-            expected.append(
-                (row.branch_id, row.menu_date, len(ballot), votes.total(), e["index"], e["menu_slug"], "default" in e)
-                + (votes[e["index"]], e["menu_url"], *(e[c][f] for c in ("main", "side") for f in ("name", "option_id")))
-                + (e["total_price"], e["approx_calories"])
-            )
+            counts = Counter(index for user, index in choice_of.items() if user != BOT)
+            e = max(ballot, key=lambda e: (counts[e["index"]], "default" in e, -e["index"]))
+            winner = e["index"], e["menu_slug"], "default" in e, counts[e["index"]], e["menu_url"]
+            dishes = [e[course][field] for course in ("main", "side") for field in ("name", "option_id")]
+            totals = e["total_price"], e["approx_calories"]
+            expected.append((row.branch_id, row.menu_date, len(ballot), counts.total(), *winner, *dishes, *totals))
         assert {bool(order[3]) for order in expected} == {True, False}
         assert_same_rows(unbroken.orders.read(), expected)
         assert unbroken.announcements.read().count() == unbroken.result_messages.read().count() == len(expected)

@@ -58,14 +58,19 @@ def test_rescrape_changes_match_brute_force(spark, data_dir):
     def by_menu(rows):
         grouped = defaultdict(list)
         for row in rows:
-            grouped[row[0], row[1], row[3]].append(row)
+            grouped[row["branch_id"], row["menu_date"], row["menu_slug"]].append(row)
         return {
-            key: (min({r[6] for r in rows} - {None}, default=None), any(r[8] for r in rows), {r[14] for r in rows} - {None})
+            key: (
+                min({row["menu_base_price"] for row in rows} - {None}, default=None),
+                any(row["is_available"] for row in rows),
+                {row["option_id"] for row in rows} - {None},
+            )
             for key, rows in grouped.items()
         }
 
-    stored = by_menu(tuple(row.values()) for row in load_rows(data_dir, "menu_history"))
-    fresh = by_menu(expected_results(data_dir)["menu_snapshot"])
+    history = load_rows(data_dir, "menu_history")
+    stored = by_menu(history)
+    fresh = by_menu(dict(zip(history[0], row)) for row in expected_results(data_dir)["menu_snapshot"])
     shared_days = {key[:2] for key in stored} & {key[:2] for key in fresh}
     expected = []
     for key in filter(lambda key: key[:2] in shared_days, stored | fresh):

@@ -33,7 +33,9 @@ def test_the_newest_good_read_counts_with_all_of_its_rows(spark, make_dir):
         read(on=1, payload='{"ok":false}'),
     ]
     tally = votes.vote_tally(spark, make_dir(polls=[poll(BALLOT), poll(BALLOT, on=1)], reaction_payloads=payloads))
-    assert_same_rows(tally.select("label", "votes", "total_votes"), [("Lunch 1", 2, 3), ("Lunch 2", 0, 3), ("Lunch 3", 1, 3)])
+    assert_same_rows(
+        tally.select("label", "votes", "total_votes"), [("Lunch 1", 2, 3), ("Lunch 2", 0, 3), ("Lunch 3", 1, 3)]
+    )
 
 
 def test_dropping_people_with_several_choices_can_change_the_winner(spark, make_dir):
@@ -51,7 +53,10 @@ def test_summary_and_result_texts(spark, make_dir):
     )
     assert_same_rows(
         votes.poll_summary(spark, data_dir).select("summary"),
-        [("2025-03-03 — 3 votes\n👨‍🍳 Type 3 2 | 🍲 Type 1 1",), ("No votes — defaulting to the general menu (🍲 Type 2)",)],
+        [
+            ("2025-03-03 — 3 votes\n👨‍🍳 Type 3 2 | 🍲 Type 1 1",),
+            ("No votes — defaulting to the general menu (🍲 Type 2)",),
+        ],
     )
     assert votes.result_text(spark, data_dir).orderBy("menu_date").first().message.split("\n") == [
         "🍽️ Öğle Yemeği sonuçları — 2025-03-03  (3 oy)",
