@@ -61,8 +61,8 @@ def ballot_prices(polls: DataFrame, menus: DataFrame) -> DataFrame:
 
 def stored_results(polls: DataFrame) -> DataFrame:
     """Check that each collected poll's tally agrees with its responses and counts nobody twice."""
-    counted = count_responses(polls.where("updated_at IS NOT NULL"))
-    checked = counted.withColumn("tally", once(json_objects_sql("tally", "index: bigint, votes: bigint"))).selectExpr(
+    counted = count_responses(distinct_polls(polls.where("updated_at IS NOT NULL"), "menus", "responses", "tally"))
+    return counted.withColumn("tally", once(json_objects_sql("tally", "index: bigint, votes: bigint"))).selectExpr(
         *POLL,
         "bigint(array_size(responses)) AS response_count",
         "aggregate(tally, 0L, (total, t) -> total + coalesce(t.votes, 0)) AS tally_total",
@@ -75,7 +75,6 @@ def stored_results(polls: DataFrame) -> DataFrame:
                  WHEN exists(tally, t -> coalesce(t.votes, 0) != {entry_sql("t.index")}.votes) THEN 'tally_differs'
                  ELSE 'ok' END AS status""",
     )
-    return distinct_polls(checked)
 
 
 def reconcile_reactions(payloads: DataFrame, events: DataFrame) -> DataFrame:

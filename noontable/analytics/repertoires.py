@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.operators.offers import offered_dishes
-from noontable.operators.skew import lookup_join, tiled_join
+from noontable.operators.skew import lookup_join, spread, tiled_join
 from noontable.sources.scratch import materialize, materialize_measured
 
 # The similarity that two unrelated branches reach through chain-wide dishes, on the generous side.
 BACKGROUND_SIMILARITY = 0.15
+# Dishes of one branch that are hashed in the same task, and so reduced before the shuffle.
+SHARD_DISHES = 10_000
 
 
 def band_layout(repertoires: int, min_similarity: float, miss_chance: float) -> tuple[int, int]:
@@ -26,7 +28,8 @@ def band_layout(repertoires: int, min_similarity: float, miss_chance: float) ->
 def _candidate_pairs(dishes: DataFrame, hashes: int, bands: int) -> DataFrame:
     minima = ", ".join(f"min(xxhash64(dish_hash, band * {hashes} + {i}))" for i in range(hashes))
     buckets = materialize(
-        dishes.selectExpr("repertoire", "xxhash64(dish) AS dish_hash")
+        spread(dishes, "repertoire", F.expr(f"pmod(xxhash64(dish), ceil(size / {SHARD_DISHES}))"))
+        .selectExpr("repertoire", "xxhash64(dish) AS dish_hash")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .groupBy("repertoire", "band")
         .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"), F.count("*").alias("size"))
@@ -54,12 +57,12 @@ def similar_branches(menus: DataFrame, min_similarity: float = 0.5, miss_chance:
     members, seen = materialize_measured(
         _repertoire_members(served), repertoires=F.expr("count_if(branch_id = repertoire)")
     )
-    dishes = served.join(members.where("branch_id = repertoire"), "branch_id").select("repertoire", "dish")
+    dishes = served.join(members.where("branch_id = repertoire"), "branch_id")
     similar = (
         _candidate_pairs(dishes, *band_layout(seen["repertoires"], min_similarity, miss_chance))
         .where(f"least(size_a, size_b) >= {min_similarity} * greatest(size_a, size_b)")
-        .join(dishes.toDF("a", "dish"), "a")
-        .join(dishes.toDF("b", "dish"), ["b", "dish"])
+        .join(dishes.selectExpr("repertoire AS a", "dish"), "a")
+        .join(dishes.selectExpr("repertoire AS b", "dish"), ["b", "dish"])
         .groupBy("a", "b")
         .agg(F.expr("count(*) AS shared_dishes"), F.expr("count(*) / (max(size_a + size_b) - count(*)) AS similarity"))
         .where(f"similarity >= {min_similarity}")

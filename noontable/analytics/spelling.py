@@ -13,7 +13,7 @@ from noontable.functions.text import fold_spelling
 from noontable.operators.calories import calories_by_dish, dish_names
 from noontable.operators.graph import connected_components
 from noontable.operators.offers import offered_dishes
-from noontable.operators.skew import lookup_join, tiled_join
+from noontable.operators.skew import lookup_join, spread, tiled_join
 from noontable.sources.scratch import materialize
 
 BLOCKS = 6
@@ -36,7 +36,8 @@ def _two_edit_keys(names: DataFrame, column: str, shifts: tuple[int, ...]) -> Da
         return f"int(size * ({block}) DIV {BLOCKS})"
 
     return (
-        names.selectExpr("*", f"length({column}) AS own_size")
+        spread(names, column)
+        .selectExpr("*", f"length({column}) AS own_size")
         .selectExpr("*", f"inline(array({plans}))")
         .selectExpr("*", "own_size - early - late AS size")
         .selectExpr(
@@ -82,7 +83,7 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     """
     context = ["forward", "backward"]
     contexts = (
-        names.where("folded != ''")
+        spread(names.where("folded != ''"), "name_id")
         .selectExpr("name_id", "folded", "explode(sequence(0, 2 * length(folded))) AS gap")
         .selectExpr(
             "name_id",

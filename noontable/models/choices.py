@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from noontable.domain import POLL
 from noontable.models.holdout import HOLDOUT_START, is_training_day
 from noontable.operators.polls import collected_ballots, collected_polls, unnest_votes
-from noontable.operators.skew import lookup_join
+from noontable.operators.skew import lookup_join, spread
 from noontable.sources.scratch import materialize
 
 TASTE_PRIOR_VOTES = 1
@@ -88,9 +88,10 @@ def recommend_dishes(polls: DataFrame, holdout_start: dt.date = HOLDOUT_START, t
     )
     reach = lookup_join(votes.select("user_id", "branch_id").distinct(), votes.groupBy("user_id").count(), "user_id")
     reach = reach.join(shelves.groupBy(*shelf).agg(F.max("place").alias("places")), "branch_id")
+    reach = lookup_join(reach, fit_tastes(training), ["user_id", "menu_slug"], "left")
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "main_name")
     return (
-        lookup_join(reach, fit_tastes(training), ["user_id", "menu_slug"], "left")
+        spread(reach, "user_id", "branch_id")
         .selectExpr("user_id", *shelf, "taste", f"explode(sequence(1, int(least(places, count + {top})))) AS place")
         .join(shelves, [*shelf, "place"])
         .selectExpr("user_id", "main_name", "coalesce(taste, 1) * appeal AS score", "false AS is_tried")

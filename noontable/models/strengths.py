@@ -18,6 +18,7 @@ from noontable.operators.polls import collected_polls
 from noontable.sources.scratch import materialize, materialize_measured
 
 MIXED_PASSES = 8
+MIN_PARTITION_ENTRIES = 20_000
 
 
 def _contested_entries(polls: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def dish_strengths(polls: DataFrame, tolerance: float = 1e-7, max_passes: int =
         return dishes.withColumn("strength", F.lit(1.0))
 
     # Cached in poll order, so that a pass whose strengths are small enough to broadcast needs no sort.
-    entries = entries.repartition(*POLL).sortWithinPartitions(*POLL).persist()
+    most_partitions = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, 2 + seen["entries"] // MIN_PARTITION_ENTRIES)
+    entries = entries.repartition(partitions, *POLL).sortWithinPartitions(*POLL).persist()
     try:
         return _solve(entries, dishes, tolerance, max_passes)
     finally:

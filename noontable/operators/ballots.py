@@ -28,9 +28,13 @@ ENTRY_FIELDS = {
 }
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Drop repeated poll rows. Call it after parsing, so that the raw JSON is not shuffled."""
-    return polls.dropDuplicates(POLL)
+def distinct_polls(polls: DataFrame, *columns: str) -> DataFrame:
+    """Each poll once, with its key and `columns`.
+
+    This comes before any parsing. Copies compress to nothing, so one input split can hold any number of
+    them, and hashing a copy away costs far less than parsing it.
+    """
+    return polls.select(*POLL, *columns).distinct()
 
 
 def with_ballot(polls: DataFrame, fields: Iterable[str] = tuple(ENTRY_FIELDS)) -> DataFrame:
@@ -59,8 +63,7 @@ def with_ballot(polls: DataFrame, fields: Iterable[str] = tuple(ENTRY_FIELDS)) -
 
 def poll_ballots(polls: DataFrame, fields: Iterable[str] = tuple(ENTRY_FIELDS)) -> DataFrame:
     """One row per distinct poll that has a readable ballot: its key, date, message and `ballot`."""
-    stored = polls.select(*POLL, "menu_date", "message_ts", "menus")
-    return distinct_polls(with_ballot(stored, fields).where("size(ballot) > 0"))
+    return with_ballot(distinct_polls(polls, "menu_date", "message_ts", "menus"), fields).where("size(ballot) > 0")
 
 
 def ballot_entries(polls: DataFrame) -> DataFrame:

@@ -58,24 +58,21 @@ def count_responses(polls: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return with_votes(unpacked, "size(voters) - size(array_remove(voters.choice_index, e.menu_index))")
 
 
-def _collected_rows(polls: DataFrame, fields: Iterable[str]) -> DataFrame:
-    stored = polls.where("updated_at IS NOT NULL").select(*POLL, "menu_date", "menus", "responses")
-    return count_responses(stored, fields).where("size(ballot) > 0")
-
-
 def collected_ballots(polls: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """One counted row per distinct collected poll that has a ballot. Unreadable responses are no votes."""
-    return distinct_polls(_collected_rows(polls, fields).drop("responses"))
+    """One counted row per distinct collected poll with a ballot. It has no votes unless it `is_readable`."""
+    stored = distinct_polls(polls.where("updated_at IS NOT NULL"), "menu_date", "menus", "responses")
+    counted = count_responses(stored, fields).where("size(ballot) > 0")
+    return counted.withColumn("is_readable", F.isnotnull("responses")).drop("responses")
 
 
 def collected_polls(polls: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The `collected_ballots` whose responses are readable, so that their outcome is known."""
-    return distinct_polls(_collected_rows(polls, fields).where("responses IS NOT NULL").drop("responses"))
+    return collected_ballots(polls, fields).where("is_readable").drop("is_readable")
 
 
 def order_history(polls: DataFrame) -> DataFrame:
     """What was ordered in every collected poll. The poll table stores votes but no winner."""
-    return distinct_polls(orders(_collected_rows(polls, ORDER_FIELDS).where("responses IS NOT NULL")))
+    return orders(collected_polls(polls, ORDER_FIELDS))
 
 
 def unnest_votes(collected: DataFrame) -> DataFrame:

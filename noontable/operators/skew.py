@@ -1,5 +1,8 @@
 """Joins and per-key choices that stay parallel when one key holds a large share of the rows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +11,11 @@ from noontable.sources.scratch import materialize_measured
 TILE_ROWS = 1_000
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would merge them for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order.
 
@@ -17,6 +25,23 @@ def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> Dat
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
+def drop_streamed_copies(rows: DataFrame, keys: list[str], time: str, max_lateness: str | None) -> DataFrame:
+    """Keep each row of a stream once. Copies share their `keys` and their event `time`.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so a storm of redeliveries would all go
+    to one task. Copies within each Arrow batch are therefore dropped where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    rows = rows.mapInArrow(thin_out, rows.schema)
+    if max_lateness:
+        rows = rows.withWatermark(time, max_lateness)
+    return rows.dropDuplicates([*keys, time])
+
+
 def lookup_join(rows: DataFrame, summary: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key and grows with the data.
 
@@ -48,18 +73,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
         return left.join(right, keys)
 
     tile = [*keys, "left_tile", "right_tile"]
-    # A fixed number of partitions, which adaptive execution does not merge again for being small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(crowded, keys, "left")
-            .selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_tiles, 1)) AS {own}_tile",
-                f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
-            )
-            .repartition(partitions, *tile)
+        placed = rows.join(crowded, keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_tiles, 1)) AS {own}_tile",
+            f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
         )
+        return spread(placed, *tile)
 
     return place(left, "left", "right").join(place(right, "right", "left"), tile).drop("left_tile", "right_tile")

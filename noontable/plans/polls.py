@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from noontable.domain import MESSAGE, POLL
 from noontable.functions.dates import at_time, on_days
 from noontable.operators import messages, reactions, tally
-from noontable.operators.ballots import ballots_to_json, distinct_polls, poll_ballots
+from noontable.operators.ballots import ballots_to_json, poll_ballots
 from noontable.operators.compose import compose_ballots
 from noontable.operators.skew import first_per_key
 from noontable.sources.scratch import materialize
@@ -22,7 +22,7 @@ RESULT_COLUMNS = ["responses", "tally", "summary", "updated_at"]
 
 def import_polls(store: Store, polls: DataFrame) -> None:
     """Take over polls that were stored elsewhere, each once and with its values unchanged."""
-    store.polls.insert_missing(distinct_polls(polls), POLL)
+    store.polls.insert_missing(polls.distinct(), POLL)
 
 
 def append_polls(

@@ -1,7 +1,7 @@
 -- Each ballot entry against the latest snapshot that is not after its day.
 -- uses: ballot_from_json
 SELECT branch_id, created_at, menu_index, snapshot_date, total_price,
-       round(base_price + main_surcharge + side_surcharge, 2) AS expected_price,
+       round((base_price + main_surcharge + side_surcharge)::DECIMAL(18, 8), 2)::DOUBLE AS expected_price,
        CASE WHEN menu_rows = 0 THEN 'no_menu'
             WHEN main_surcharge IS NULL OR side_surcharge IS NULL THEN 'option_missing'
             WHEN total_price IS NULL OR expected_price IS NULL THEN 'no_price'

@@ -42,7 +42,8 @@ class ChatClient:
         for _ in range(TRIES):
             try:
                 with self.opener.open(request, timeout=TIMEOUT_SECONDS) as response:
-                    return json.load(response)
+                    answer = json.load(response)
+                return answer if isinstance(answer, dict) else {"ok": False, "error": "not_an_object"}
             except HTTPError as error:
                 if error.code != HTTPStatus.TOO_MANY_REQUESTS:
                     return {"ok": False, "error": f"http_{error.code}"}
@@ -90,7 +91,7 @@ def _post(client: ChatClient, row: dict) -> str | None:
 
 def _read(client: ChatClient, row: dict) -> str:
     answer = client.call("reactions.get", channel=row["channel"], timestamp=row["message_ts"], full="true")
-    if "message" in answer:
+    if isinstance(answer.get("message"), dict):
         answer = {"ok": answer.get("ok"), "reactions": answer["message"].get("reactions")}
     return json.dumps(answer, ensure_ascii=False)
 

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import sys
+import urllib.request
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
-from urllib.request import HTTPCookieProcessor, OpenerDirector, Request, build_opener
+from urllib.request import OpenerDirector, Request
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +25,16 @@ REGION_PATH = "/restPost"
 
 OpenSession = Callable[[dict], OpenerDirector]
 
+_WEB_HANDLERS = (
+    urllib.request.ProxyHandler,
+    urllib.request.HTTPHandler,
+    urllib.request.HTTPSHandler,
+    urllib.request.UnknownHandler,
+    urllib.request.HTTPCookieProcessor,
+    urllib.request.HTTPRedirectHandler,
+    urllib.request.HTTPDefaultErrorHandler,
+    urllib.request.HTTPErrorProcessor,
+)
 _FETCHED = pa.schema(
     {
         "branch_id": pa.int64(),
@@ -37,8 +48,14 @@ _FETCHED = pa.schema(
 
 
 def cookie_session(_branch: dict) -> OpenerDirector:
-    """A new HTTP session that keeps its own cookies and follows redirects."""
-    return build_opener(HTTPCookieProcessor())
+    """A new session that keeps its own cookies and follows redirects.
+
+    Addresses come from data, so it speaks only HTTP: the default opener would also read local files.
+    """
+    session = OpenerDirector()
+    for handler in _WEB_HANDLERS:
+        session.add_handler(handler())
+    return session
 
 
 def _fetch(session: OpenerDirector, request: Request | str) -> dict:
@@ -51,7 +68,7 @@ def _fetch(session: OpenerDirector, request: Request | str) -> dict:
         with response:
             html = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
             return {"final_url": response.url, "http_status": response.status, "html": html}
-    except (OSError, HTTPException):
+    except (OSError, HTTPException, LookupError, ValueError):
         return {"final_url": None, "http_status": None, "html": None}
 
 

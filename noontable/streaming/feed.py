@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI
 from noontable.functions.dates import utc_date
-from noontable.operators.skew import first_per_key
+from noontable.operators.skew import drop_streamed_copies, first_per_key
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from noontable.streaming.runner import human_actions, start
@@ -173,14 +173,12 @@ def start_first_vote_delay(
     join keys. Like the number of shuffle partitions, that is fixed for the life of a checkpoint.
     """
     table = _first_hour_counts(store)
-    if max_lateness:
-        receipts = receipts.withWatermark("posted_at", max_lateness)
     postings = receipts.select(*POSTING)
     adds = human_actions(_number_reactions(events).where("action = 'add'"), bots, max_lateness).selectExpr(
         *MESSAGE, "ts", f"pmod(xxhash64(event_id), {salts}) AS salt"
     )
     matches = (
-        postings.dropDuplicates()
+        drop_streamed_copies(postings, MESSAGE, "posted_at", max_lateness)
         .selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS salt")
         .join(adds, [*MESSAGE, "salt"])
         .where(f"ts >= posted_at AND ts < posted_at + INTERVAL {FIRST_HOUR}")

@@ -42,6 +42,10 @@ def poll_results(store: Store) -> Table:
     return store.table("poll_results", POLL_RESULTS, "menu_date")
 
 
+def _with_poll_day(rows: DataFrame, ballots: DataFrame) -> DataFrame:
+    return rows.join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE)
+
+
 def _tally_actions(ballots: DataFrame, actions: DataFrame) -> DataFrame:
     standing = (
         actions.groupBy(*MESSAGE_DAY, "user_id", "number")
@@ -76,25 +80,23 @@ def start_poll_close(
     timely_actions = store.table("timely_actions", TIMELY_ACTIONS, "menu_date")
     ballots = materialize(tally.open_ballots(polls, ("menu_slug",)))
     untallied = ballots.join(tallies.read(), POLL, "left_anti").select(*MESSAGE_DAY)
-    timely = (
+    taps = (
         reactions.feed_actions(reactions.without_bots(events, bots))
         .withColumn("number", reactions.emoji_number())
         .where("number IS NOT NULL AND user_id IS NOT NULL")
-        .join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE)
-        .where(F.col("ts") < at_time("menu_date", closing_time, zone))
-        .select(*timely_actions.schema.names)
     )
 
     def write_batch(batch: DataFrame, _: int) -> None:
         nonlocal untallied
-        arrived = materialize(batch)
+        timely = _with_poll_day(batch, ballots).where(F.col("ts") < at_time("menu_date", closing_time, zone))
+        arrived = materialize(timely.select(timely_actions.schema.names))
         timely_actions.append(arrived)
         due, days = tallies.pin(arrived.select(*MESSAGE_DAY).union(untallied).distinct())
         actions = timely_actions.read(days).join(due, MESSAGE_DAY, "left_semi")
         tallies.replace(_tally_actions(ballots.join(due, MESSAGE_DAY, "left_semi"), actions), POLL)
         untallied = ballots.select(*MESSAGE_DAY).where("false")
 
-    return start(store, "poll_close", timely, write_batch, every=every)
+    return start(store, "poll_close", taps, write_batch, every=every)
 
 
 def start_poll_results(
@@ -106,7 +108,7 @@ def start_poll_results(
     ballots = materialize(tally.open_ballots(polls, messages.SUMMARY_FIELDS))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        arrived, days = good_reads.pin(batch)
+        arrived, days = good_reads.pin(_with_poll_day(batch, ballots))
         good_reads.append(arrived)
         reads = good_reads.read(days).join(arrived.select(*MESSAGE).distinct(), MESSAGE, "left_semi")
         taps = reactions.tapped_numbers(reactions.latest_reads(reads), bots)
@@ -114,5 +116,4 @@ def start_poll_results(
         outcome = {"winner_index": F.col("winner.menu_index"), "summary": messages.summary()}
         results.replace(tally.with_winner(counted).withColumns(outcome), POLL)
 
-    reads_of_polls = reactions.good_reads(payloads).join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE)
-    return start(store, "poll_results", reads_of_polls, write_batch, every=every)
+    return start(store, "poll_results", reactions.good_reads(payloads), write_batch, every=every)

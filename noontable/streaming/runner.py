@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from noontable.operators.reactions import feed_actions, without_bots
+from noontable.operators.skew import drop_streamed_copies
 from noontable.sources.scratch import scratch_scope
 from noontable.sources.store import Store
 
@@ -44,6 +45,4 @@ def human_actions(events: DataFrame, bots: DataFrame, max_lateness: str | None)
     Without `max_lateness` no event is ever too late, and state is kept for good. With it, such as
     '3 days', a watermark releases older state, and events that arrive later than that are dropped.
     """
-    if max_lateness:
-        events = events.withWatermark("ts", max_lateness)
-    return feed_actions(without_bots(events, bots).dropDuplicates(["event_id", "ts"]))
+    return feed_actions(drop_streamed_copies(without_bots(events, bots), ["event_id"], "ts", max_lateness))

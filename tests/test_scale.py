@@ -59,11 +59,12 @@ def test_each_kind_of_page_is_parsed_once(spark, small_dir, query, parses):
 
 
 @pytest.mark.parametrize("query", [polls.ballot_from_json, votes.poll_winner, votes.stored_votes, votes.order_history])
-def test_a_ballot_is_parsed_once_and_its_text_is_not_shuffled(spark, set_conf, small_dir, query):
+def test_a_ballot_is_parsed_once_after_its_copies_are_dropped(spark, set_conf, small_dir, query):
     set_conf(NO_BROADCASTS)
     operators = plan_of(query(spark, small_dir)).split("\n\n")
-    assert sum("from_json" in text and "StructField(default," in text for text in operators) == 1
-    assert not [text for text in operators if re.match(r"\(\d+\) Exchange", text) and "menus#" in text]
+    (parse,) = [step for step, text in enumerate(operators) if "from_json" in text and "StructField(default," in text]
+    before_shuffle, after_shuffle = [step for step, text in enumerate(operators) if re.search(r"Keys .*menus#", text)]
+    assert before_shuffle < after_shuffle < parse
 
 
 def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark):
