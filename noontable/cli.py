@@ -5,7 +5,7 @@ import datetime as dt
 import logging
 import os
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,6 +51,7 @@ def _instant(text: str) -> dt.datetime:
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the source tables"},
     "--store": {"required": True, "help": "folder of the stored tables"},
+    "--history": {"help": "folder with polls, menu_history or calorie_lookup to import"},
     "--day": {"dest": "days", "action": "append", "type": dt.date.fromisoformat, "help": "default: all days"},
     "--clock": {"type": _instant, "default": "now", "help": "the run's instant, in UTC unless it has a zone"},
     "--at": {"type": dt.time.fromisoformat, "default": polls.COMPOSE_TIME, "help": "UTC time of new polls"},
@@ -72,13 +73,13 @@ _OPTIONS = {
 
 
 class Commands:
-    """One method per command. The first line of its docstring is the command's help."""
+    """One method per command, whose docstring is the command's help."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark = spark
         self.args = args
 
-    @property
+    @cached_property
     def store(self) -> Store:
         return Store(self.spark, self.args.store)
 
@@ -91,15 +92,16 @@ class Commands:
         return one_workspace(self.args.chat_url, os.environ[CHAT_TOKEN_VARIABLE])
 
     def init(self) -> None:
-        """Ensure the poll table, and fill tables that were never written from the data folder."""
-        store = self.store
-        for table, source, take_over in (
-            (store.polls, "polls", polls.import_polls),
-            (store.menus, "menu_history", menus.import_history),
-            (store.calories, "calorie_lookup", calories.import_lookup),
-        ):
-            if table.is_unwritten() and has_table(self.spark, self.args.data, source):
-                take_over(store, self._table(source))
+        """Ensure the poll table, and optionally take over the history kept in another folder."""
+        self.store.polls.ensure()
+        importers = {
+            "polls": polls.import_polls,
+            "menu_history": menus.import_history,
+            "calorie_lookup": calories.import_lookup,
+        }
+        for name, take_over in importers.items():
+            if self.args.history and has_table(self.spark, self.args.history, name):
+                take_over(self.store, read_table(self.spark, self.args.history, name))
 
     def fetch(self) -> None:
         """Scrape every branch and land its pages."""
@@ -112,8 +114,7 @@ class Commands:
 
     def calories(self) -> None:
         """Rebuild the calorie lookup from the stored menus."""
-        store = self.store
-        calories.rebuild_calories(store, store.menus.read())
+        calories.rebuild_calories(self.store, self.store.menus.read())
 
     def compose(self) -> None:
         """Compose the ballots, insert their polls and queue their announcements."""
@@ -172,7 +173,7 @@ class Commands:
 
 
 _COMMANDS = {
-    Commands.init: "--data --store",
+    Commands.init: "--store --history",
     Commands.fetch: "--data --clock --sessions",
     Commands.snapshot: "--data --store --day",
     Commands.calories: "--store",

@@ -18,7 +18,7 @@ def rebuild_calories(store: Store, menus: DataFrame) -> None:
     Rows that fail a not-null check are left out. The checks are stored, and failures are logged.
     """
     estimates = materialize(estimate_calories(dish_catalog(menus)))
-    store.calorie_checks.overwrite(null_counts(estimates, "calories", CALORIES_REQUIRED))
+    store.calorie_checks.overwrite(null_counts(estimates, store.calories.name, CALORIES_REQUIRED))
     for check in store.calorie_checks.read().where("NOT passed").take(len(CALORIES_REQUIRED)):
         log.warning("Left out %d calorie rows with a null %s", check.null_rows, check.column_name)
     store.calories.overwrite(estimates.dropna(subset=CALORIES_REQUIRED).orderBy("group_name", "dish"))

@@ -39,7 +39,7 @@ class DailyRun:
 
     def run(self, last_stage: str = STAGES[-1]) -> DataFrame:
         """Run up to and including `last_stage`, and return the orders that are stored for the days."""
-        finished = Folder(self.store.spark, f"{self.store.root}/runs/{self.run_id}")
+        finished = Folder(self.store.spark, f"{self.store.root}/_runs/{self.run_id}")
         for stage in STAGES[: STAGES.index(last_stage) + 1]:
             if self.run_id and finished.has(stage):
                 log.info("Skipping %s, which is finished", stage)
@@ -66,9 +66,9 @@ class DailyRun:
 
     def adopt_messages(self) -> None:
         """Give each new ballot the message under which its branch last opened voting on that day."""
+        waiting = self._own_polls().where("message_ts IS NULL").select(*POLL, "menu_date")
         posted = read_table(self.store.spark, self.data_dir, "polls").where(on_days(self.days))
         latest = first_per_key(posted, BRANCH_DAY, F.desc("created_at")).select(*BRANCH_DAY, "message_ts")
-        waiting = self._own_polls().where("message_ts IS NULL").select(*POLL, "menu_date")
         self.store.polls.update(waiting.join(latest.dropna(), BRANCH_DAY), POLL, ["message_ts"])
 
     def collect_votes(self) -> None:
@@ -88,7 +88,8 @@ class DailyRun:
         )
 
     def _own_polls(self) -> DataFrame:
-        return self.store.polls.read(self.days).where(F.col("created_at") == at_time("menu_date", self.clock, "UTC"))
+        stored = self.store.polls.ensure().read(self.days)
+        return stored.where(F.col("created_at") == at_time("menu_date", self.clock, "UTC"))
 
     def _read(self, *names: str) -> list[DataFrame]:
         return read_tables(self.store.spark, self.data_dir, *names)

@@ -38,6 +38,7 @@ def append_polls(
 
     Another clock gives a day a second poll. A replay with the same clock adds nothing.
     """
+    store.polls.ensure()
     entries = compose_ballots(menus.where(on_days(days)), menu_types, calorie_lookup, seed)
     new_polls = ballots_to_json(entries).withColumn("created_at", at_time("menu_date", clock, "UTC"))
     store.polls.insert_missing(new_polls, POLL)
@@ -52,7 +53,7 @@ def queue_announcements(store: Store, branches: DataFrame, days: list[dt.date] |
 def attach_messages(store: Store, receipts: DataFrame) -> None:
     """Give each poll that has no message id that of its latest receipt."""
     latest = first_per_key(receipts, POLL, F.desc("posted_at"), F.desc("message_ts"))
-    waiting = store.polls.read().where("message_ts IS NULL").select(*POLL, "menu_date")
+    waiting = store.polls.ensure().read().where("message_ts IS NULL").select(*POLL, "menu_date")
     store.polls.update(waiting.join(latest.select(*POLL, "message_ts"), POLL), POLL, ["message_ts"])
 
 
@@ -101,7 +102,7 @@ def collect_backlog(
     drop_multi_voters: bool = False,
 ) -> DataFrame:
     """Collect every open poll."""
-    open_polls = store.polls.read().where("updated_at IS NULL")
+    open_polls = store.polls.ensure().read().where("updated_at IS NULL")
     return collect_polls(store, open_polls, payloads, bots, chat_users, clock, drop_multi_voters)
 
 
@@ -118,7 +119,7 @@ def collect_latest(
 
     With `recount`, take the branch's newest poll even if it has been collected before.
     """
-    candidates = store.polls.read().where("true" if recount else "updated_at IS NULL")
+    candidates = store.polls.ensure().read().where("true" if recount else "updated_at IS NULL")
     newest = materialize(
         candidates.groupBy("branch_id").agg(
             F.max("created_at").alias("created_at"),

@@ -54,7 +54,7 @@ def latest_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the poll table's columns after creating it, filling it and ensuring it again."""
     store = Store.temporary(spark)
-    rows_when_new = store.polls.read().count()
+    rows_when_new = store.polls.ensure().read().count()
     jobs.import_polls(store, read_table(spark, data_dir, "polls"))
     table = store.polls.ensure()
     types = ", ".join(f"'{field.name}', '{field.dataType.simpleString()}'" for field in table.stored_schema())

@@ -24,8 +24,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A source table as a stream of the files that land in it."""
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     reader = spark.readStream.schema(SOURCE_TABLES[name]).options(**batch_size)
+    path = f"{data_dir}/{name}.parquet"
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if Folder(spark, path).is_file() else path)
 
 
 def spread_captures(captures: DataFrame) -> DataFrame:

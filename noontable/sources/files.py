@@ -20,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,11 +30,16 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def names_in(self, name: str = "") -> list[str]:
-        """The entries of a subfolder; none if it does not exist."""
-        if not self.has(name):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._resolve(name))]
+    def exists(self) -> bool:
+        return self.has("")
+
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._resolve("")).isFile()
+
+    def subfolders(self, name: str) -> list["Folder"]:
+        """The folders within the entry `name`; none if it does not exist."""
+        entries = self._fs.listStatus(self._resolve(name)) if self.has(name) else []
+        return [Folder(self._spark, f"{self.path}/{name}/{entry.getPath().getName()}") for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

@@ -10,7 +10,11 @@ from noontable.sources.tables import Table
 
 
 class Store:
-    """The tables under one root folder. Each is ensured when it is first used."""
+    """The tables under one root folder.
+
+    They are named and laid out like source tables. A store that shares its folder with the landed
+    tables is therefore a data folder too, on which every query can run.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -22,15 +26,15 @@ class Store:
         return cls(spark, scratch_dir(spark))
 
     def table(self, name: str, ddl: str, partition: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", ddl, partition).ensure()
+        return Table(self.spark, self.root, name, ddl, partition)
 
     def stream_checkpoint(self, name: str) -> str:
-        return f"{self.root}/stream_checkpoints/{name}"
+        return f"{self.root}/_streams/{name}"
 
     @cached_property
     def menus(self) -> Table:
         """Daily snapshots: one row per selectable option, or a marker for a menu that is not offered."""
-        return self.table("menus", schemas.MENUS, "menu_date")
+        return self.table("menu_history", schemas.MENUS, "menu_date")
 
     @cached_property
     def rejected_runs(self) -> Table:
@@ -40,7 +44,7 @@ class Store:
     @cached_property
     def calories(self) -> Table:
         """The calorie lookup: one row per dish and group."""
-        return self.table("calories", schemas.CALORIES)
+        return self.table("calorie_lookup", schemas.CALORIES)
 
     @cached_property
     def calorie_checks(self) -> Table:

@@ -21,63 +21,68 @@ _READY_FILE = "ready.json"
 _DONE_FILE = "done"
 
 
+class RewriteUnfinished(RuntimeError):
+    """A table cannot be read, because a rewrite of it is running or was interrupted."""
+
+
 class Table:
-    """A folder that holds the declared schema and, under `data`, plain Parquet files."""
+    """Plain Parquet files in `<root>/<name>.parquet`, with the schema and staging area kept beside them."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str, ddl: str, partition: str | None = None):
         self.spark = spark
-        self.path = path
-        self.data_path = f"{path}/data"
+        self.name = name
         self.schema = StructType.fromDDL(ddl)
         self.partition = partition
-        self._folder = Folder(spark, path)
+        self.data = Folder(spark, f"{root}/{name}.parquet")
+        self.meta = Folder(spark, f"{root}/_tables/{name}")
 
     def ensure(self) -> "Table":
-        """Create the table if it is absent, and finish a rewrite that stopped midway."""
-        if not self._folder.has(_SCHEMA_FILE):
-            if self._folder.has("data"):
-                raise ValueError(f"{self.path} holds data but is not a table")
-            self._folder.create_text(_SCHEMA_FILE, self.schema.json())
+        """Create the table if it is absent, and finish a rewrite that stopped midway.
+
+        Every write starts with this. A job that derives its changes from the table calls it before reading.
+        """
+        if not self.meta.has(_SCHEMA_FILE):
+            if self.data.exists():
+                raise ValueError(f"{self.data.path} holds data but was not created as a table")
+            self.meta.create_text(_SCHEMA_FILE, self.schema.json())
         elif self.stored_schema() != self.schema:
-            raise ValueError(f"{self.path} is a table with another schema")
-        for name in self._folder.names_in("staging"):
-            staged = Folder(self.spark, f"{self.path}/staging/{name}")
-            if staged.has(_READY_FILE) and not staged.has(_DONE_FILE):
-                self._publish(staged)
-                staged.create_text(_DONE_FILE, "")
+            raise ValueError(f"{self.data.path} is a table with another schema")
+        for staged in self._unfinished_rewrites():
+            self._publish(staged)
+            staged.create_text(_DONE_FILE, "")
         return self
 
     def stored_schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
-
-    def is_unwritten(self) -> bool:
-        return not self._folder.has("data")
+        return StructType.fromJson(json.loads(self.meta.read_text(_SCHEMA_FILE)))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows as of now, optionally of some partitions only."""
-        if self.is_unwritten():
+        """The rows as of now, optionally of some partitions only. Reading never changes the table."""
+        if self._unfinished_rewrites():
+            raise RewriteUnfinished(f"Wait for the job that writes {self.name}, or run it again if it stopped.")
+        if not self.data.exists():
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
             return self.spark.range(1).selectExpr(*nulls).where("false")
-        rows = self.spark.read.schema(self.schema).parquet(self.data_path).selectExpr(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.data.path).selectExpr(*self.schema.names)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching stored files."""
-        append_parquet(self._writer(self._arrange(rows)), self.data_path)
+        """Add rows without touching stored files. Columns match by name, and missing ones are null."""
+        self.ensure()
+        append_parquet(self._writer(self._arrange(rows)), self.data.path)
 
     def insert_missing(self, rows: DataFrame, keys: list[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose keys are not stored yet, looking only in `partitions` if they are given."""
-        self.append(rows.join(self.read(partitions).select(keys), keys, "left_anti"))
+        self.append(rows.join(self.ensure().read(partitions).select(keys), keys, "left_anti"))
 
     def write_partition(self, rows: DataFrame, value: object) -> None:
         """Make `rows` the whole of one partition. Nothing is carried over, so nothing is staged."""
-        self._overwrite(rows.withColumn(self.partition, F.lit(value)).to(self.schema))
+        self.ensure()._overwrite(rows.withColumn(self.partition, F.lit(value)).to(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every row of a table without partitions. `rows` may be derived from the table."""
         if self.partition:
             raise ValueError("A partitioned table is changed with replace or update")
-        if self.is_unwritten():
+        if not self.ensure().data.exists():
             self.append(rows)
         else:
             self._rewrite(rows)
@@ -87,7 +92,7 @@ class Table:
 
         A key must always belong to the same partition.
         """
-        if self.is_unwritten():
+        if not self.ensure().data.exists():
             self.append(rows)
             return
         rows, filled = self.pin(rows.to(self.schema))
@@ -95,7 +100,7 @@ class Table:
         if also_delete is not None:
             also_delete, cleared = self.pin(also_delete)
             deleted, touched = deleted.union(also_delete.select(keys)), filled | cleared
-        if any(self._folder.has(f"data/{self.partition}={value}") for value in touched):
+        if any(self.data.has(f"{self.partition}={value}") for value in touched):
             kept = self.read(touched).join(deleted.distinct().hint("rebalance"), keys, "left_anti")
             self._rewrite(kept.unionByName(rows), may_vanish=touched - filled)
         elif filled:
@@ -107,7 +112,7 @@ class Table:
         changes, touched = self.pin(changes.select(*keys, F.struct(*columns).alias("change")))
         if touched:
             values = {name: F.expr(f"if(change IS NULL, {name}, change.{name})") for name in columns}
-            self._rewrite(self.read(touched).join(changes, keys, "left").withColumns(values))
+            self._rewrite(self.ensure().read(touched).join(changes, keys, "left").withColumns(values))
 
     def pin(self, rows: DataFrame) -> tuple[DataFrame, set]:
         """Materialize rows, and name the partitions that they fall in: at most one per calendar day."""
@@ -123,7 +128,7 @@ class Table:
         return rows.write.partitionBy(self.partition) if self.partition else rows.write
 
     def _rewrite(self, rows: DataFrame, may_vanish: Iterable = ()) -> None:
-        staged = NewFolder(self.spark, f"{self.path}/staging")
+        staged = NewFolder(self.spark, f"{self.meta.path}/staging")
         self._arrange(rows).write.parquet(f"{staged.path}/rows")
         staged.create_text(_READY_FILE, json.dumps({"may_vanish": sorted(map(str, may_vanish))}))
         self._publish(staged)
@@ -131,13 +136,17 @@ class Table:
         staged.discard(_READY_FILE)
         staged.discard()
 
+    def _unfinished_rewrites(self) -> list[Folder]:
+        staged = self.meta.subfolders("staging")
+        return [folder for folder in staged if folder.has(_READY_FILE) and not folder.has(_DONE_FILE)]
+
     def _publish(self, staged: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
         # A dynamic overwrite skips partitions that get no rows, so those are emptied beforehand.
         for value in json.loads(staged.read_text(_READY_FILE))["may_vanish"]:
             nothing = rows.drop(self.partition).where("false")
-            nothing.write.mode("overwrite").parquet(f"{self.data_path}/{self.partition}={value}")
+            nothing.write.mode("overwrite").parquet(f"{self.data.path}/{self.partition}={value}")
         self._overwrite(rows)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.data_path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.data.path)

@@ -44,6 +44,6 @@ def start_new_dish_calories(store: Store, menus: DataFrame, every: str | None =
     """Add dishes to `store.calories` as they first appear, and move each dish's date forward."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        store.calories.overwrite(extend_lookup(store.calories.read(), batch))
+        store.calories.overwrite(extend_lookup(store.calories.ensure().read(), batch))
 
     return start(store, "new_dish_calories", menus, write_batch, every=every)

@@ -3,6 +3,8 @@
 A late arrival must still count, however late, so these jobs keep their memory in tables partitioned
 by day rather than in the state store. A batch reads only the days that it touches, and finished days
 cost nothing but disk. Repeated rows in those tables change no count, which makes a replay harmless.
+
+The polls are read once, at the start: start a job after the day's ballots have their message ids.
 """
 
 import datetime as dt
@@ -76,7 +78,7 @@ def start_poll_close(
     The first batch also tallies the open, posted polls that have no events, as zeros. Events from the
     deadline on change nothing.
     """
-    tallies = closed_tallies(store)
+    tallies = closed_tallies(store).ensure()
     timely_actions = store.table("timely_actions", TIMELY_ACTIONS, "menu_date")
     ballots = materialize(tally.open_ballots(polls, ("menu_slug",)))
     untallied = ballots.join(tallies.read(), POLL, "left_anti").select(*MESSAGE_DAY)

@@ -16,7 +16,7 @@ SITE = "https://menus.example"
 BOT = "BOT"
 SLUGS = (DEFAULT_SLUG, "tavuklu-yemek-menu", "etli-yemek-menu")
 
-_FIXED_TABLES = {
+FIXED_TABLES = {
     "bots": [{"user_id": BOT}],
     "menu_types": [
         {"menu_slug": SLUGS[0], "menu_type": "Chef's Choice", "emoji": "👨‍🍳", "type_order": 1},
@@ -45,7 +45,7 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name in SOURCE_TABLES:
-        add_file(folder, name, tables.get(name, _FIXED_TABLES.get(name, [])))
+        add_file(folder, name, tables.get(name, FIXED_TABLES.get(name, [])))
     return str(folder)
 
 

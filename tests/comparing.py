@@ -46,7 +46,7 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataF
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(name, data_dir)
+def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
+    expected = run_sql(name, data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)

@@ -96,7 +96,8 @@ def test_the_first_of_a_repeated_index_counts_and_one_entry_is_the_default(spark
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_announcement_parts_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(polls.announcement_text(spark, data_dir).drop("message"), "announcement_parts", data_dir)
+    parts = polls.announcement_text(spark, data_dir).drop("message")
+    assert_matches_sql(parts.toArrow(), "announcement_parts", data_dir)
 
 
 def test_announcements_hold_their_parts_in_order_and_rotate_the_motivation(spark, make_dir):

@@ -1,5 +1,8 @@
 """Every ready-made query against its statement in plain SQL, and on tables without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from noontable.queries.catalog import all_queries, has_sql
@@ -7,26 +10,42 @@ from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
-ROWS_WITHOUT_INPUT = {"check_not_null": 6, "calorie_rule_coverage": 22, "polls_ensure_table": 9}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="class")
+def results(request, spark) -> Iterator[dict[str, Future]]:
+    """The rows of the queries that a class tests. On so little data they are best run side by side."""
+    session, data_dir = spark.newSession(), request.getfixturevalue(request.cls.folder)
+    for key, value in request.cls.settings.items():
+        session.conf.set(key, value)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(session, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+class TestOnSampleData:
+    folder = "sample_dir"
+    settings = {}
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_sql(self, request, results, name):
+        assert_matches_sql(results[name].result(), name, request.getfixturevalue(self.folder))
+
 
+class TestOnMessyDataWithClusterPlansInAnotherZone(TestOnSampleData):
+    folder = "messy_dir"
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_messy_data_as_a_cluster_would_run_it(spark, set_conf, messy_dir, name):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-        }
-    )
-    assert_matches_sql(QUERIES[name](spark, messy_dir), name, messy_dir)
 
+class TestOnEmptyTables:
+    folder = "empty_dir"
+    settings = {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_returns_only_its_fixed_rows(self, results, name):
+        fixed_rows = {"check_not_null": 6, "calorie_rule_coverage": 22, "polls_ensure_table": 9}
+        assert results[name].result().num_rows == fixed_rows.get(name, 0)

@@ -103,7 +103,7 @@ def test_loading_one_day_twice_equals_loading_it_once(spark, store, make_dir):
         load_snapshot(store, *read_scrape_tables(spark, data_dir), days=[day(0)])
         assert_same_rows(store.menus.read().select("option_name"), [("Yeni",), ("Cacık",), ("Komşu",), ("Yarın",)])
         assert_same_rows(store.rejected_runs.read().select("branch_id", "status"), [(2, "wrong_branch")])
-    assert Path(store.menus.data_path, f"menu_date={day(0)}").is_dir()
+    assert Path(store.menus.data.path, f"menu_date={day(0)}").is_dir()
 
 
 def test_rows_that_fail_a_check_are_refused(spark, make_dir):

@@ -41,7 +41,7 @@ def feed_in_parts(store, make_dir, run_stream) -> Callable[[str], None]:
                 add_file(data_dir, table, Random(0).sample(rows, len(rows))[part::2])
             run_stream(name, data_dir)
         # Without its commit record, the last batch looks as if the job had died right after writing it.
-        (commits,) = Path(store.root).glob("stream_checkpoints/*/commits")
+        (commits,) = Path(store.root).glob("_streams/*/commits")
         for record in ("1", ".1.crc"):
             (commits / record).unlink()
         run_stream(name, data_dir)
