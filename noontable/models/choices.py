@@ -15,12 +15,13 @@ from noontable.domain import POLL
 from noontable.models.holdout import HOLDOUT_START, is_training_day
 from noontable.operators.polls import collected_ballots, collected_polls, unnest_votes
 from noontable.operators.skew import lookup_join, spread
-from noontable.sources.scratch import materialize
+from noontable.sources.scratch import materialize, materialize_measured
 
 TASTE_PRIOR_VOTES = 1
 APPEAL_PRIOR_VOTES = 5
 
 _FIELDS = ("menu_slug", "main_name")
+_SHELF = ["branch_id", "menu_slug"]
 _EVEN_SHARE = "CAST(1 / size(ballot) AS decimal(8, 7))"
 
 
@@ -66,36 +67,45 @@ def predict_choices(polls: DataFrame, holdout_start: dt.date = HOLDOUT_START) ->
     return options.select(*POLL, "user_id", "menu_index", "chosen", probability.alias("probability"))
 
 
+def _shelves(training: DataFrame, depth: int) -> DataFrame:
+    """The mains on each branch's ballots per menu type, with their `place` by appeal, down to `depth`."""
+    listed = (
+        training.selectExpr("branch_id", "inline(ballot)")
+        .where("main_name != ''")
+        .selectExpr("branch_id", "coalesce(menu_slug, '') AS menu_slug", "main_name")
+        .distinct()
+    )
+    place = F.row_number().over(Window.partitionBy(*_SHELF).orderBy(F.desc("appeal"), "main_name"))
+    return lookup_join(listed, fit_appeal(training), "main_name").withColumn("place", place).where(f"place <= {depth}")
+
+
 def recommend_dishes(polls: DataFrame, holdout_start: dt.date = HOLDOUT_START, top: int = 5) -> DataFrame:
     """Each voter's `top` mains among those on their branches' ballots that they have not voted for.
 
     Within a branch and menu type, everyone ranks the dishes alike. A person's best new dishes are
-    therefore among the first `top` plus as many as they have tried, and only those are scored.
+    therefore among the first `top` plus as many as they have tried, so scoring only those loses nothing.
     """
     training = materialize(collected_ballots(polls.where(is_training_day(holdout_start)), _FIELDS))
-    votes = unnest_votes(training).select("user_id", "branch_id", "entry.main_name")
-
-    shelf = ["branch_id", "menu_slug"]
-    listed = (
-        training.selectExpr("branch_id", "inline(ballot)")
-        .where("main_name != ''")
-        .selectExpr("branch_id", "coalesce(menu_slug, '') AS menu_slug", "main_name")
-        .distinct()
+    tried = unnest_votes(training).select("user_id", "branch_id", "entry.main_name")
+    depths, seen = materialize_measured(
+        tried.groupBy("user_id").agg((F.count_distinct("main_name") + top).alias("depth")),
+        deepest=F.expr("coalesce(max(depth), 0)"),
     )
-    by_appeal = Window.partitionBy(*shelf).orderBy(F.desc("appeal"), "main_name")
-    shelves = materialize(
-        lookup_join(listed, fit_appeal(training), "main_name").withColumn("place", F.row_number().over(by_appeal))
+    shelves = materialize(_shelves(training, seen["deepest"]))
+    visits = (
+        tried.select("user_id", "branch_id")
+        .distinct()
+        .join(depths, "user_id")
+        .join(shelves.groupBy(*_SHELF).agg(F.max("place").alias("places")), "branch_id")
     )
-    reach = lookup_join(votes.select("user_id", "branch_id").distinct(), votes.groupBy("user_id").count(), "user_id")
-    reach = reach.join(shelves.groupBy(*shelf).agg(F.max("place").alias("places")), "branch_id")
-    reach = lookup_join(reach, fit_tastes(training), ["user_id", "menu_slug"], "left")
+    visits = lookup_join(visits, fit_tastes(training), ["user_id", "menu_slug"], "left")
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "main_name")
     return (
-        spread(reach, "user_id", "branch_id")
-        .selectExpr("user_id", *shelf, "taste", f"explode(sequence(1, int(least(places, count + {top})))) AS place")
-        .join(shelves, [*shelf, "place"])
+        spread(visits, "user_id", "branch_id")
+        .selectExpr("user_id", *_SHELF, "taste", "explode(sequence(1, int(least(places, depth)))) AS place")
+        .join(shelves, [*_SHELF, "place"])
         .selectExpr("user_id", "main_name", "coalesce(taste, 1) * appeal AS score", "false AS is_tried")
-        .union(votes.selectExpr("user_id", "main_name", "NULL", "true"))
+        .union(tried.selectExpr("user_id", "main_name", "NULL", "true"))
         .groupBy("user_id", "main_name")
         .agg(F.max("score").alias("score"), F.bool_or("is_tried").alias("is_tried"))
         .where("NOT is_tried")

@@ -43,6 +43,14 @@ def record_rejections(store: Store, runs: DataFrame) -> None:
     store.rejected_runs.replace(runs.where("status != 'ok'"), RUN, also_delete=runs)
 
 
+def store_scrape(store: Store, scrape: Scrape, menu_types: DataFrame, clear_rejected_days: bool = False) -> None:
+    """Set the rejected runs aside, check the snapshot rows, and let them replace their branch-days."""
+    record_rejections(store, scrape.runs)
+    new = store.menus.pin(scrape.rows)
+    require_valid_menus(new.rows, menu_types)
+    store.menus.replace(new, BRANCH_DAY, also_delete=scrape.runs if clear_rejected_days else None)
+
+
 def validate_captures(store: Store, captures: DataFrame, branches: DataFrame, menu_types: DataFrame) -> DataFrame:
     """Return the verdict on every run and store the rejected ones. Product pages are not parsed."""
     pages = materialize(checked_pages(captures, branches).drop("groups"))
@@ -60,13 +68,11 @@ def load_snapshot(
 ) -> None:
     """Load the captures of some days, or of all, replacing the stored rows of each branch-day they fill.
 
-    Other branches and days are kept, as are days whose runs were all rejected. Nothing is stored if
+    Other branches and days are kept, as are days whose runs were all rejected. No menu is stored if
     the new rows fail a check.
     """
     scrape = assess_captures(captures.where(on_days(days)), branches, menu_types)
-    record_rejections(store, scrape.runs)
-    require_valid_menus(scrape.rows, menu_types)
-    store.menus.replace(scrape.rows, BRANCH_DAY)
+    store_scrape(store, scrape, menu_types)
 
 
 def import_history(store: Store, menu_history: DataFrame) -> None:

@@ -72,9 +72,9 @@ def collect_polls(
     stored results, `total_votes`, `winner_index` and result `message`.
     """
     ballots = poll_ballots(polls, (*messages.RESULT_FIELDS, "label"))
-    taps = reactions.current_taps(payloads.join(materialize(polls.select(*MESSAGE)), MESSAGE, "left_semi"), bots)
+    taps = reactions.current_taps(payloads.join(polls.select(*MESSAGE), MESSAGE, "left_semi"), bots)
     counted = tally.count_with_responses(ballots, taps, chat_users, drop_multi_voters)
-    results = materialize(
+    results = store.polls.pin(
         tally.with_winner(counted).select(
             *POLL,
             "menu_date",
@@ -88,9 +88,9 @@ def collect_polls(
         )
     )
     # Messages go first: once a poll is marked as collected, no rerun would write its message.
-    store.result_messages.replace(results.drop(*RESULT_COLUMNS), POLL)
+    store.result_messages.replace(results, POLL)
     store.polls.update(results, POLL, RESULT_COLUMNS)
-    return results
+    return results.rows
 
 
 def collect_backlog(

@@ -1,8 +1,8 @@
-"""Reports on the menu history."""
+"""Reports on the scrapes and the menu history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noontable.analytics import combinations, menu_timeline, prices, repertoires, staples
+from noontable.analytics import combinations, menu_timeline, prices, repertoires, routine, staples
 from noontable.plans.menus import assess_captures
 from noontable.sources.datasets import read_scrape_tables, read_table, read_tables
 
@@ -13,6 +13,11 @@ def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return menu_timeline.rescrape_changes(read_table(spark, data_dir, "menu_history"), scrape.rows)
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many page fetches needed a retry or failed, per ordering site and day."""
+    return routine.fetch_health(*read_tables(spark, data_dir, "page_captures", "branches"))
+
+
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of working days for which a branch has no snapshot."""
     return menu_timeline.snapshot_gaps(*read_tables(spark, data_dir, "menu_history", "branches"))

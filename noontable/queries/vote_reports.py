@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noontable.analytics import audits, circles, demand, voters
+from noontable.analytics import audits, circles, demand, routine, voters
 from noontable.sources.datasets import read_table, read_tables
 
 
@@ -36,6 +36,16 @@ def ballot_position_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.position_effect(read_table(spark, data_dir, "polls"))
 
 
+def ballot_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the random draw puts the same main on a menu two ballot days in a row."""
+    return routine.ballot_repeats(read_table(spark, data_dir, "polls"))
+
+
+def early_close_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether closing each open poll an hour earlier would have changed its order."""
+    return routine.early_close_effect(*read_tables(spark, data_dir, "polls", "reaction_events", "bots"))
+
+
 def voter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voter's favourite menu, typical lunch, and how often their choice was ordered."""
     return voters.profiles(read_table(spark, data_dir, "polls"))

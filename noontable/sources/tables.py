@@ -8,6 +8,7 @@ rewrite that it finds staged. A table has one writer at a time.
 
 import json
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ class RewriteUnfinished(RuntimeError):
     """A table cannot be read, because a rewrite of it is running or was interrupted."""
 
 
+class Pinned(NamedTuple):
+    """Materialized rows, and the partitions that they fall in: at most one per calendar day."""
+
+    rows: DataFrame
+    partitions: set
+
+
 class Table:
     """Plain Parquet files in `<root>/<name>.parquet`, with the schema and staging area kept beside them."""
 
@@ -87,38 +95,41 @@ class Table:
         else:
             self._rewrite(rows)
 
-    def replace(self, rows: DataFrame, keys: list[str], also_delete: DataFrame | None = None) -> None:
+    def pin(self, rows: DataFrame | Pinned) -> Pinned:
+        """Compute rows once. A change reads them several times, and must not depend on files it replaces."""
+        if isinstance(rows, Pinned):
+            return rows
+        rows, seen = materialize_measured(rows, partitions=F.collect_set(self.partition))
+        return Pinned(rows, set(seen["partitions"]))
+
+    def replace(self, rows: DataFrame | Pinned, keys: list[str], also_delete: DataFrame | None = None) -> None:
         """Delete the stored rows whose keys occur in `rows` or `also_delete`, then insert `rows`.
 
         A key must always belong to the same partition.
         """
         if not self.ensure().data.exists():
-            self.append(rows)
+            self.append(rows.rows if isinstance(rows, Pinned) else rows)
             return
-        rows, filled = self.pin(rows.to(self.schema))
+        rows, filled = self.pin(rows)
         deleted, touched = rows.select(keys), filled
         if also_delete is not None:
             also_delete, cleared = self.pin(also_delete)
             deleted, touched = deleted.union(also_delete.select(keys)), filled | cleared
         if any(self.data.has(f"{self.partition}={value}") for value in touched):
             kept = self.read(touched).join(deleted.distinct().hint("rebalance"), keys, "left_anti")
-            self._rewrite(kept.unionByName(rows), may_vanish=touched - filled)
+            self._rewrite(kept.unionByName(rows.to(self.schema)), may_vanish=touched - filled)
         elif filled:
             self.append(rows)
 
-    def update(self, changes: DataFrame, keys: list[str], columns: list[str]) -> None:
-        """Set `columns` on the stored rows that match a row of `changes`. Never inserts."""
+    def update(self, changes: DataFrame | Pinned, keys: list[str], columns: list[str]) -> None:
+        """Set `columns` on the stored rows that match a row of `changes`, one per key. Never inserts."""
         keys = [*keys, self.partition]
-        changes, touched = self.pin(changes.select(*keys, F.struct(*columns).alias("change")))
+        changes, touched = self.pin(changes)
         if touched:
+            changes = changes.select(*keys, F.struct(*columns).alias("change"))
             values = {name: F.expr(f"if(change IS NULL, {name}, change.{name})") for name in columns}
             self._rewrite(self.ensure().read(touched).join(changes, keys, "left").withColumns(values))
 
-    def pin(self, rows: DataFrame) -> tuple[DataFrame, set]:
-        """Materialize rows, and name the partitions that they fall in: at most one per calendar day."""
-        rows, seen = materialize_measured(rows, partitions=F.collect_set(self.partition))
-        return rows, set(seen["partitions"])
-
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files, while large partitions still get many tasks."""
         rows = rows.to(self.schema)

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from noontable.domain import BRANCH_DAY
 from noontable.functions.markup import CARDS_TYPE, GROUPS_TYPE
 from noontable.operators.calories import extend_lookup
-from noontable.operators.checks import require_valid_menus
-from noontable.plans.menus import assess_pages, checked_pages, record_rejections
+from noontable.plans.menus import assess_pages, checked_pages, store_scrape
 from noontable.sources.datasets import spread_captures
+from noontable.sources.scratch import materialize
 from noontable.sources.store import Store
 from noontable.streaming.runner import start
 
@@ -31,11 +31,9 @@ def start_snapshot_ingest(
     def write_batch(batch: DataFrame, _: int) -> None:
         arrived, days = parsed_pages.pin(checked_pages(spread_captures(batch), branches))
         parsed_pages.insert_missing(arrived, ["capture_id"], days)
-        pages = parsed_pages.read(days).join(arrived.select(*BRANCH_DAY), BRANCH_DAY, "left_semi")
-        scrape = assess_pages(pages, branches, menu_types)
-        record_rejections(store, scrape.runs)
-        require_valid_menus(scrape.rows, menu_types)
-        store.menus.replace(scrape.rows, BRANCH_DAY, also_delete=scrape.runs)
+        touched = materialize(arrived.select(*BRANCH_DAY).distinct())
+        pages = parsed_pages.read(days).join(touched, BRANCH_DAY, "left_semi")
+        store_scrape(store, assess_pages(pages, branches, menu_types), menu_types, clear_rejected_days=True)
 
     return start(store, "snapshot_ingest", captures, write_batch, every=every)
 

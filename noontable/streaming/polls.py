@@ -13,25 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MESSAGE, POLL
-from noontable.functions.dates import at_time, on_days
-from noontable.operators import messages, reactions, tally
+from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MESSAGE, MESSAGE_DAY, POLL
+from noontable.functions.dates import on_days
+from noontable.operators import closing, messages, reactions, tally
 from noontable.sources.scratch import materialize
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from noontable.streaming.runner import start
 
-# Polls of different days may share a message, and each of them has its own cutoff.
-MESSAGE_DAY = [*MESSAGE, "menu_date"]
-
-_MESSAGE_DAY = "branch_id bigint, message_ts string, menu_date date"
-_POLL_DAY = "branch_id bigint, created_at timestamp, menu_date date"
-TIMELY_ACTIONS = f"""{_MESSAGE_DAY}, user_id string, number int,
+_MESSAGE_COLUMNS = "branch_id bigint, message_ts string, menu_date date"
+_POLL_COLUMNS = "branch_id bigint, created_at timestamp, menu_date date"
+TIMELY_ACTIONS = f"""{_MESSAGE_COLUMNS}, user_id string, number int,
     action_order struct<ts: timestamp, event_id: bigint, is_add: boolean>"""
-GOOD_READS = f"""{_MESSAGE_DAY}, fetched_at timestamp,
+GOOD_READS = f"""{_MESSAGE_COLUMNS}, fetched_at timestamp,
     reactions array<struct<name: string, users: array<string>>>"""
-CLOSED_TALLIES = f"{_POLL_DAY}, menu_index bigint, menu_slug string, votes bigint, is_winner boolean"
-POLL_RESULTS = f"{_POLL_DAY}, fetched_at timestamp, total_votes bigint, winner_index bigint, summary string"
+CLOSED_TALLIES = f"{_POLL_COLUMNS}, menu_index bigint, menu_slug string, votes bigint, is_winner boolean"
+POLL_RESULTS = f"{_POLL_COLUMNS}, fetched_at timestamp, total_votes bigint, winner_index bigint, summary string"
 
 
 def closed_tallies(store: Store) -> Table:
@@ -44,20 +41,9 @@ def poll_results(store: Store) -> Table:
     return store.table("poll_results", POLL_RESULTS, "menu_date")
 
 
-def _with_poll_day(rows: DataFrame, ballots: DataFrame) -> DataFrame:
-    return rows.join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE)
-
-
-def _tally_actions(ballots: DataFrame, actions: DataFrame) -> DataFrame:
-    standing = (
-        actions.groupBy(*MESSAGE_DAY, "user_id", "number")
-        .agg(F.max("action_order").alias("last"))
-        .where("last.is_add")
-    )
-    patterns = tally.number_patterns(reactions.numbers_per_person(standing, MESSAGE_DAY), MESSAGE_DAY)
-    polls = ballots.join(patterns, MESSAGE_DAY, "left").withColumn("patterns", F.expr("coalesce(patterns, array())"))
+def _tally_rows(ballots: DataFrame, actions: DataFrame) -> DataFrame:
     return (
-        tally.with_winner(tally.count_lowest(polls))
+        closing.decide_by_actions(ballots, actions)
         .selectExpr(*POLL, "menu_date", "winner", "inline_outer(ballot)")
         .withColumn("is_winner", F.expr("menu_index = winner.menu_index"))
         .select(*POLL, "menu_date", "menu_index", "menu_slug", "votes", "is_winner")
@@ -82,23 +68,17 @@ def start_poll_close(
     timely_actions = store.table("timely_actions", TIMELY_ACTIONS, "menu_date")
     ballots = materialize(tally.open_ballots(polls, ("menu_slug",)))
     untallied = ballots.join(tallies.read(), POLL, "left_anti").select(*MESSAGE_DAY)
-    taps = (
-        reactions.feed_actions(reactions.without_bots(events, bots))
-        .withColumn("number", reactions.emoji_number())
-        .where("number IS NOT NULL AND user_id IS NOT NULL")
-    )
 
     def write_batch(batch: DataFrame, _: int) -> None:
         nonlocal untallied
-        timely = _with_poll_day(batch, ballots).where(F.col("ts") < at_time("menu_date", closing_time, zone))
-        arrived = materialize(timely.select(timely_actions.schema.names))
+        arrived = materialize(closing.timely_actions(batch, ballots, bots, closing_time, zone))
         timely_actions.append(arrived)
         due, days = tallies.pin(arrived.select(*MESSAGE_DAY).union(untallied).distinct())
         actions = timely_actions.read(days).join(due, MESSAGE_DAY, "left_semi")
-        tallies.replace(_tally_actions(ballots.join(due, MESSAGE_DAY, "left_semi"), actions), POLL)
+        tallies.replace(_tally_rows(ballots.join(due, MESSAGE_DAY, "left_semi"), actions), POLL)
         untallied = ballots.select(*MESSAGE_DAY).where("false")
 
-    return start(store, "poll_close", taps, write_batch, every=every)
+    return start(store, "poll_close", events, write_batch, every=every)
 
 
 def start_poll_results(
@@ -110,7 +90,7 @@ def start_poll_results(
     ballots = materialize(tally.open_ballots(polls, messages.SUMMARY_FIELDS))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        arrived, days = good_reads.pin(_with_poll_day(batch, ballots))
+        arrived, days = good_reads.pin(batch.join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE))
         good_reads.append(arrived)
         reads = good_reads.read(days).join(arrived.select(*MESSAGE).distinct(), MESSAGE, "left_semi")
         taps = reactions.tapped_numbers(reactions.latest_reads(reads), bots)
