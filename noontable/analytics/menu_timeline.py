@@ -24,9 +24,11 @@ def snapshot_gaps(menus: DataFrame, branches: DataFrame) -> DataFrame:
 
     A branch without any history is missing from the table's first day.
     """
-    # The working day after the table's last date, and the one that its first date falls on or before.
-    end = menus.agg(workday_number(F.date_add(F.max("menu_date"), 1))).scalar()
-    table_start = menus.agg(workday_number(F.min("menu_date"))).scalar()
+    # The table's first working day, and the working day after its last date.
+    bounds = F.struct(
+        workday_number(F.min("menu_date")).alias("start"),
+        workday_number(F.date_add(F.max("menu_date"), 1)).alias("end"),
+    )
     stored = (
         menus.select(*BRANCH_DAY)
         .distinct()
@@ -38,12 +40,12 @@ def snapshot_gaps(menus: DataFrame, branches: DataFrame) -> DataFrame:
         )
     )
     # A gap lies between two neighbouring posts: the days present, and one post beyond each end.
-    posts = "concat(array(coalesce(start, table_start) - 1), coalesce(present, array()), array(end))"
+    posts = "concat(array(coalesce(start, bounds.start) - 1), coalesce(present, array()), array(bounds.end))"
     return (
         branches.select("branch_id")
         .join(stored, "branch_id", "left")
-        .withColumns({"table_start": table_start, "end": end})
-        .selectExpr("branch_id", "end", f"{posts} AS posts")
+        .withColumn("bounds", menus.agg(bounds).scalar())
+        .selectExpr("branch_id", "bounds.end", f"{posts} AS posts")
         .selectExpr(
             "branch_id", "end", "inline(transform(posts, (post, i) -> struct(post, get(posts, i + 1) AS next)))"
         )

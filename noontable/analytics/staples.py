@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from noontable.domain import MENU_DAY
 from noontable.operators.offers import COURSES, offered_dishes
-from noontable.operators.skew import lookup_join, tiled_join
+from noontable.operators.skew import tiled_join
 from noontable.sources.scratch import materialize, materialize_measured
 
 

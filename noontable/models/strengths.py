@@ -1,8 +1,8 @@
 """Rate main dishes by the votes they drew against the dishes they shared a ballot with.
 
-A voter is taken to choose an entry in proportion to its dish's strength. The strengths are the fixed
-point of `(1 + votes) / (1 + sum of n / W)`, where the sum runs over a dish's entries, n is the poll's
-votes and W its total strength (Caron and Doucet, 2012). Each pass is a join and two aggregations.
+A voter is taken to choose an entry in proportion to its dish's strength. The most probable strengths are
+the fixed point of `(1 + votes) / (1 + sum of n / W)`, where the sum runs over a dish's entries, n is the
+poll's votes and W its total strength (Caron and Doucet, 2012). Each pass is a join and two aggregations.
 Anderson mixing of the last few passes cuts their number to about a third. It needs only a handful of
 sums per pass, so the strengths themselves stay distributed.
 """
@@ -15,10 +15,46 @@ from pyspark.sql import functions as F
 
 from noontable.domain import POLL
 from noontable.operators.polls import collected_polls
-from noontable.sources.scratch import materialize, materialize_measured
+from noontable.sources.scratch import materialize_measured
 
 MIXED_PASSES = 8
 MIN_PARTITION_ENTRIES = 20_000
+# Keeps a mix that overshoots finite, so that it can be measured and rejected.
+_LOG_STRENGTH_LIMIT = 100
+_SUMMATION_NOISE = 1e-11
+
+
+class _Mixer:
+    """Chooses the next log strengths from the `images` of the last passes, newest first.
+
+    It knows only the covariances of those passes' steps, and the shift that makes each image average 1.
+    """
+
+    def __init__(self):
+        self.shifts: list[float] = []
+        self._covariance = np.zeros((0, 0))
+
+    def keep_newest(self, passes: int) -> None:
+        self.shifts, self._covariance = self.shifts[:passes], self._covariance[:passes, :passes]
+
+    def add_pass(self, mean_strength: float, covariances: list[float]) -> None:
+        self.keep_newest(MIXED_PASSES - 1)
+        self.shifts.insert(0, -math.log(mean_strength))
+        self._covariance = np.pad(self._covariance, (1, 0))
+        self._covariance[0] = self._covariance[:, 0] = covariances[: len(self.shifts)]
+
+    def log_strength(self) -> Column:
+        """The mix of the images under the weights, summing to 1, that cancel their steps best."""
+        scale = np.sqrt(np.diag(self._covariance)) + np.finfo(float).eps
+        correlation = self._covariance / np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
+        weights = np.linalg.solve(correlation, 1 / scale) / scale
+        terms = ", ".join(
+            f"struct({weight!r}D AS weight, {shift!r}D AS shift)"
+            for weight, shift in zip((weights / weights.sum()).tolist(), self.shifts)
+        )
+        mix = f"""aggregate(transform(array({terms}), (t, i) -> t.weight * (images[i] + t.shift)),
+                            0D, (total, term) -> total + term)"""
+        return F.expr(f"greatest(-{_LOG_STRENGTH_LIMIT}, least({mix}, {_LOG_STRENGTH_LIMIT}))")
 
 
 def _contested_entries(polls: DataFrame) -> DataFrame:
@@ -32,31 +68,53 @@ def _contested_entries(polls: DataFrame) -> DataFrame:
     )
 
 
-def _update(entries: DataFrame, dishes: DataFrame, log_strength: Column) -> DataFrame:
+def _run_pass(entries: DataFrame, dishes: DataFrame, log_strength: Column) -> tuple[DataFrame, dict]:
     """Apply the fixed-point map once. Its result and step go to the front of `images` and `steps`."""
     current = dishes.withColumn("log_strength", log_strength)
     exposure = (
         entries.join(current.selectExpr("main_name", "exp(log_strength) AS strength"), "main_name")
         .withColumn("ballot_strength", F.sum("strength").over(Window.partitionBy(*POLL)))
         .groupBy("main_name")
-        .agg(F.expr("sum(poll_votes / ballot_strength) AS exposure"))
+        .agg(
+            F.expr("sum(poll_votes / ballot_strength) AS exposure"),
+            F.expr("sum(votes * ln(ballot_strength)) AS competition"),
+        )
     )
     image = "ln((1 + votes) / (1 + exposure))"
-    return exposure.join(current, "main_name").selectExpr(
-        "main_name",
-        "appearances",
-        "votes",
-        f"slice(array_prepend(images, {image}), 1, {MIXED_PASSES}) AS images",
-        f"slice(array_prepend(steps, {image} - log_strength), 1, {MIXED_PASSES}) AS steps",
+    covariances = ", ".join(f"covar_pop(steps[0], get(steps, {age}))" for age in range(MIXED_PASSES))
+    return materialize_measured(
+        exposure.join(current, "main_name").selectExpr(
+            "main_name",
+            "appearances",
+            "votes",
+            f"slice(array_prepend(images, {image}), 1, {MIXED_PASSES}) AS images",
+            f"slice(array_prepend(steps, {image} - log_strength), 1, {MIXED_PASSES}) AS steps",
+            "(1 + votes) * log_strength - exp(log_strength) - competition AS log_posterior",
+        ),
+        log_posterior=F.sum("log_posterior"),
+        mean_strength=F.expr("avg(exp(images[0]))"),
+        # Scaling every strength alike is undone afterwards, so only the spread of the steps is an error.
+        error=F.expr("max(steps[0]) - min(steps[0])"),
+        covariances=F.expr(f"array({covariances})"),
     )
 
 
-def _mixing_weights(covariance: np.ndarray) -> np.ndarray:
-    """The weights, summing to 1, under which the past steps cancel best."""
-    scale = np.sqrt(np.diag(covariance)) + np.finfo(float).eps
-    correlation = covariance / np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
-    weights = np.linalg.solve(correlation, 1 / scale) / scale
-    return weights / weights.sum()
+def _solve(entries: DataFrame, dishes: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+    dishes = dishes.withColumns(dict.fromkeys(("images", "steps"), F.array().cast("array<double>")))
+    mixer, log_strength, best = _Mixer(), F.lit(0.0), -math.inf
+    for _ in range(max_passes):
+        updated, sums = _run_pass(entries, dishes, log_strength)
+        if len(mixer.shifts) > 1 and sums["log_posterior"] < best - _SUMMATION_NOISE * abs(best):
+            # The mix made things worse. Fall back on the plain update, which never does.
+            mixer.keep_newest(1)
+        elif sums["error"] < tolerance:
+            strength = F.expr("exp(images[0])") / sums["mean_strength"]
+            return updated.select("main_name", "appearances", "votes", strength.alias("strength"))
+        else:
+            dishes, best = updated, sums["log_posterior"]
+            mixer.add_pass(sums["mean_strength"], sums["covariances"])
+        log_strength = mixer.log_strength()
+    raise ArithmeticError(f"Dish strengths did not settle within {max_passes} passes")
 
 
 def dish_strengths(polls: DataFrame, tolerance: float = 1e-7, max_passes: int = 500) -> DataFrame:
@@ -69,41 +127,11 @@ def dish_strengths(polls: DataFrame, tolerance: float = 1e-7, max_passes: int =
     if not seen["entries"]:
         return dishes.withColumn("strength", F.lit(1.0))
 
-    # Cached in poll order, so that a pass whose strengths are small enough to broadcast needs no sort.
     most_partitions = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(most_partitions, 2 + seen["entries"] // MIN_PARTITION_ENTRIES)
+    # Cached in poll order, so that a pass whose strengths are small enough to broadcast needs no sort.
     entries = entries.repartition(partitions, *POLL).sortWithinPartitions(*POLL).persist()
     try:
         return _solve(entries, dishes, tolerance, max_passes)
     finally:
         entries.unpersist()
-
-
-def _solve(entries: DataFrame, dishes: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
-    dishes = dishes.withColumns(dict.fromkeys(("images", "steps"), F.array().cast("array<double>")))
-    metrics = {
-        "mean_strength": F.expr("avg(exp(images[0]))"),
-        "step_range": F.expr("max(steps[0]) - min(steps[0])"),
-        **{f"covariance_{i}": F.expr(f"covar_pop(steps[0], get(steps, {i}))") for i in range(MIXED_PASSES)},
-    }
-    log_strength, covariance, log_means, last_range = F.lit(0.0), np.zeros((0, 0)), [], math.inf
-    for _ in range(max_passes):
-        dishes, sums = materialize_measured(_update(entries, dishes, log_strength), **metrics)
-        # Scaling every strength alike is undone below, so only the spread of the steps is an error.
-        if sums["step_range"] < tolerance:
-            strength = F.expr("exp(images[0])") / sums["mean_strength"]
-            return dishes.select("main_name", "appearances", "votes", strength.alias("strength"))
-
-        # After a mix that made things worse, start again from the plain update, which always converges.
-        kept = min(len(log_means), MIXED_PASSES - 1) if sums["step_range"] < 2 * last_range else 0
-        last_range = sums["step_range"]
-        log_means = [math.log(sums["mean_strength"]), *log_means[:kept]]
-        covariance = np.pad(covariance[:kept, :kept], (1, 0))
-        covariance[0] = covariance[:, 0] = [sums[f"covariance_{i}"] for i in range(kept + 1)]
-        weights = _mixing_weights(covariance)
-        terms = ", ".join(f"struct({w!r}D AS weight, {m!r}D AS log_mean)" for w, m in zip(weights.tolist(), log_means))
-        log_strength = F.expr(
-            f"""aggregate(transform(array({terms}), (t, i) -> t.weight * (images[i] - t.log_mean)),
-                          0D, (total, term) -> total + term)"""
-        )
-    raise ArithmeticError(f"Dish strengths did not settle within {max_passes} passes")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from noontable.functions.calorie_rules import FALLBACK_KCAL, RULES, component_kcal
 from noontable.functions.text import lowercase
 from noontable.operators.offers import mains_and_sides, offered_dishes
-from noontable.operators.skew import lookup_join
+from noontable.operators.skew import small_table_join
 
 DISH_GROUP = ["dish", "group_name"]
 
@@ -51,14 +51,13 @@ def calories_by_dish(lookup: DataFrame) -> DataFrame:
 def with_calories(dishes: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add `kcal` for the name in `dish`: its stored value, or the fallback."""
     stored = calories_by_dish(lookup).withColumnRenamed("approx_calories", "kcal")
-    return lookup_join(dishes, stored, "dish", "left").fillna({"kcal": FALLBACK_KCAL})
+    return small_table_join(dishes, stored, "dish", "left").fillna({"kcal": FALLBACK_KCAL})
 
 
 def new_dishes(menus: DataFrame, lookup: DataFrame) -> DataFrame:
     """The offered dishes whose name the lookup lacks, which call for a rebuild."""
     return (
-        offered_dishes(menus)
-        .join(lookup.select("dish"), "dish", "left_anti")
+        small_table_join(offered_dishes(menus), lookup.select("dish"), "dish", "left_anti")
         .groupBy(*DISH_GROUP)
         .agg(
             F.min("menu_date").alias("first_date"),

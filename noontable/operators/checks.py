@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import MENU_DAY
+from noontable.operators.skew import small_table_join
 from noontable.sources.scratch import materialize
 
 MENU_REQUIRED = ("menu_date", "menu_id", "menu_slug")
@@ -29,7 +30,7 @@ def null_counts(rows: DataFrame, table_name: str, columns: tuple[str, ...]) -> D
 def untracked_slugs(menus: DataFrame, menu_types: DataFrame) -> DataFrame:
     """The stored slugs that are not among the tracked menus. No rows means that the check passes."""
     return (
-        menus.join(menu_types, "menu_slug", "left_anti")
+        small_table_join(menus, menu_types, "menu_slug", "left_anti")
         .groupBy("menu_slug")
         .agg(
             F.count("*").alias("row_count"),
@@ -43,7 +44,7 @@ def untracked_slugs(menus: DataFrame, menu_types: DataFrame) -> DataFrame:
 def require_valid_menus(menus: DataFrame, menu_types: DataFrame) -> None:
     """Raise `CheckFailed` if a required column has a null or a slug is not a tracked menu."""
     counts = (
-        menus.join(menu_types.selectExpr("menu_slug", "true AS is_tracked"), "menu_slug", "left")
+        small_table_join(menus, menu_types.selectExpr("menu_slug", "true AS is_tracked"), "menu_slug", "left")
         .selectExpr(
             *(f"count_if({name} IS NULL) AS null_{name}" for name in MENU_REQUIRED),
             "count_if(menu_slug IS NOT NULL AND is_tracked IS NULL) AS untracked_menu_slug",

@@ -7,6 +7,7 @@ from noontable.domain import BRANCH_DAY, DEFAULT_SLUG, MENU_DAY
 from noontable.functions.numbers import price_text, to_two_decimals
 from noontable.operators.calories import with_calories
 from noontable.operators.offers import COURSES, offered_dishes
+from noontable.operators.skew import small_table_join
 
 # A ballot line: number, emoji, type, main, side, price and calories.
 LABEL = "%s. %s %s — %s + %s (%s₺ · ~%s kcal)"
@@ -44,7 +45,7 @@ def compose_ballots(
 
     `default_slug` is the default where it is on the ballot, and the first entry elsewhere.
     """
-    entries = draw_dishes(menus, seed).join(menu_types, "menu_slug")
+    entries = small_table_join(draw_dishes(menus, seed), menu_types, "menu_slug")
     for course in COURSES:
         entries = with_calories(entries.withColumn("dish", F.col(f"{course}.dish")), calorie_lookup)
         entries = entries.withColumnRenamed("kcal", f"{course}_kcal")

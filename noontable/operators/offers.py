@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, MAIN_GROUP, MENU_DAY, SIDE_GROUP
+from noontable.operators.skew import small_table_join
 
 # The two courses of a lunch, each with its filter on `mains_and_sides`.
 COURSES = {"main": "is_main", "side": "NOT is_main"}
@@ -37,21 +38,17 @@ def menu_days(menus: DataFrame) -> DataFrame:
 
 def day_options(menus: DataFrame, menu_types: DataFrame) -> DataFrame:
     """The options that a ballot can be composed from, with each menu's friendly type and emoji."""
-    return (
-        mains_and_sides(menus)
-        .join(menu_types, "menu_slug", "left")
-        .selectExpr(
-            *MENU_DAY,
-            "menu_type",
-            "emoji",
-            "menu_name",
-            "menu_base_price",
-            "menu_url",
-            "group_name",
-            "option_id",
-            "option_name",
-            "option_extra_price",
-        )
+    return small_table_join(mains_and_sides(menus), menu_types, "menu_slug", "left").select(
+        *MENU_DAY,
+        "menu_type",
+        "emoji",
+        "menu_name",
+        "menu_base_price",
+        "menu_url",
+        "group_name",
+        "option_id",
+        "option_name",
+        "option_extra_price",
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI
 from noontable.functions.json import json_objects_sql, json_value_sql, once
+from noontable.operators.skew import small_table_join
 
 READ = [*MESSAGE, "fetched_at"]
 
@@ -19,7 +20,7 @@ def emoji_number() -> Column:
 
 def without_bots(rows: DataFrame, bots: DataFrame) -> DataFrame:
     """Drop the rows of the accounts that seed the reactions. Rows without a user stay."""
-    return rows.join(bots, "user_id", "left_anti")
+    return small_table_join(rows, bots, "user_id", "left_anti")
 
 
 def good_reads(payloads: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Joins and per-key choices that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noontable.sources.files import Folder
 from noontable.sources.scratch import materialize_measured
 
+SMALL_TABLE_BYTES = 2 * 2**20
+SMALL_TABLE_FILES = 32
 TILE_ROWS = 1_000
 
 
@@ -52,6 +56,18 @@ def lookup_join(rows: DataFrame, summary: DataFrame, keys: list[str] | str, how:
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def small_table_join(rows: DataFrame, table: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:
+    """Join rows to a list that should not grow with the data, such as the menu types or the bots.
+
+    It is broadcast if its files show that it is small, and joined like any other lookup if not.
+    """
+    files = table.inputFiles()
+    sizes = (Folder(table.sparkSession, unquote(path)).size() for path in files)
+    if 0 < len(files) <= SMALL_TABLE_FILES and sum(sizes) <= SMALL_TABLE_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    return lookup_join(rows, table, keys, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many join that cuts crowded keys into tiles of about `tile_rows` rows a side.
 

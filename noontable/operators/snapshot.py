@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from noontable.domain import BRANCH_DAY, RUN
 from noontable.functions.numbers import lira_amount, plain_integer
 from noontable.operators.pages import group_choose, option_extra_price
-from noontable.operators.skew import first_per_key
+from noontable.operators.skew import first_per_key, small_table_join
 
 RUN_MENU = [*RUN, "menu_slug"]
 
@@ -22,9 +22,9 @@ def target_cards(pages: DataFrame, menu_types: DataFrame) -> DataFrame:
         landing.where("usable")
         .selectExpr(*RUN, "inline(cards)")
         .withColumn("menu_slug", F.expr("substring_index(trim(TRAILING '/' FROM href), '/', -1)"))
-        .join(menu_types, "menu_slug", "left_semi")
     )
-    return first_per_key(cards, RUN_MENU, F.desc("card_position")).select(
+    tracked = small_table_join(cards, menu_types, "menu_slug", "left_semi")
+    return first_per_key(tracked, RUN_MENU, F.desc("card_position")).select(
         *RUN_MENU,
         plain_integer("product_id").alias("menu_id"),
         "menu_name",

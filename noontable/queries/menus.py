@@ -30,7 +30,7 @@ def target_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each listed menu is really offered, judged by its product page."""
+    """Whether each listed menu is really offered, going by its product page."""
     parsed = pages.parse_pages(read_captures(spark, data_dir))
     menus = snapshot.listed_menus(parsed, read_table(spark, data_dir, "menu_types"))
     return snapshot.with_availability(menus).select(*snapshot.RUN_MENU, "capture_id", "status")

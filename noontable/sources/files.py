@@ -16,7 +16,7 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
 
 
 class Folder:
-    """A folder on any file system that the session's Hadoop configuration can reach."""
+    """A folder, or a single file, on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -36,6 +36,9 @@ class Folder:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._resolve("")).isFile()
 
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._resolve("")).getLength()
+
     def subfolders(self, name: str) -> list["Folder"]:
         """The folders within the entry `name`; none if it does not exist."""
         entries = self._fs.listStatus(self._resolve(name)) if self.has(name) else []

@@ -118,8 +118,9 @@ def scrape_results(data_dir: str) -> dict[str, list[tuple]]:
             results["menu_options_extract"] += [(page_id, group[0], n, *o) for n, o in enumerate(options, 1)]
 
     for run, pages in sorted(runs.items()):
-        last_try = {page["menu_slug"]: page for page in pages}
-        landing, branch, listed, rows = last_try.get(None), branches.get(run[0]), {}, []
+        last_try = {page["menu_slug"]: page for page in pages if page["page_kind"] == "product"}
+        landing = next((page for page in reversed(pages) if page["page_kind"] == "landing"), None)
+        branch, listed, rows = branches.get(run[0]), {}, []
         for _, product_id, href, *texts in cards(landing["html"] if _usable(landing) else ""):
             listed[re.sub("/+$", "", href).rpartition("/")[2]] = _card_fields(product_id, *texts)
         listed = {slug: fields for slug, fields in listed.items() if slug in slugs}

@@ -76,11 +76,17 @@ def test_strengths_are_the_fixed_point(spark, request, folder):
     assert sorted_rows(predictions.dish_strengths(spark, data_dir)) == solve_strengths(data_dir)
 
 
-def test_strengths_settle_for_groups_of_dishes_that_never_meet(spark, make_dir):
-    def duel(on: int, first: str, second: str, first_votes: int, second_votes: int) -> dict:
-        votes = {f"U{n}": 1 + (n >= first_votes) for n in range(first_votes + second_votes)}
-        return poll([entry(1, first), entry(2, second)], on, votes)
+def duel(on: int, first: str, second: str, first_votes: int, second_votes: int) -> dict:
+    votes = {f"U{n}": 1 + (n >= first_votes) for n in range(first_votes + second_votes)}
+    return poll([entry(1, first), entry(2, second)], on, votes)
+
+
+def test_strengths_settle_on_lopsided_duels_that_make_the_mixing_overshoot(spark, make_dir):
+    data_dir = make_dir(polls=[duel(0, "A", "B", 40, 5), duel(1, "B", "C", 1, 20), duel(2, "C", "D", 0, 20)])
+    assert sorted_rows(predictions.dish_strengths(spark, data_dir)) == solve_strengths(data_dir)
+
 
+def test_strengths_settle_for_groups_of_dishes_that_never_meet(spark, make_dir):
     data_dir = make_dir(polls=[duel(0, "A", "B", 899, 99), duel(1, "C", "D", 2, 0), duel(2, "E", "E", 5, 1)])
     strengths = dict(predictions.dish_strengths(spark, data_dir).select("main_name", "strength").collect())
     assert strengths == pytest.approx({"A": 1.8, "B": 0.2, "C": 1.5, "D": 0.5, "E": 1.0}, rel=1e-6)

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noontable.operators import skew
 from noontable.operators.compose import compose_ballots
 from noontable.operators.skew import first_per_key, lookup_join, tiled_join
 from noontable.plans.menus import import_history
 from noontable.queries import menu_reports, menus, polls, votes
 from noontable.sources.datasets import read_table, read_tables
-from tests.building import day, main
+from tests.building import day, main, write_tables
 from tests.comparing import assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -87,6 +88,18 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, set_conf):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_small_table_is_broadcast_only_while_its_files_are_small(spark, set_conf, tmp_path, monkeypatch):
+    set_conf(NO_BROADCASTS)
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    data_dir = write_tables(folder, menu_history=[main("Köfte")])
+    broadcast = menus.day_options(spark, data_dir)
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 10)
+    shuffled = menus.day_options(spark, data_dir)
+    assert "BroadcastHashJoin" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
+    assert_same_rows(broadcast, shuffled)
+
+
 def test_tiles_share_out_a_crowded_key_and_keep_every_pair(spark):
     left, right = (spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {side}") for side in "ab")
     tiled = tiled_join(left, right, ["key"], tile_rows=10)

@@ -94,6 +94,12 @@ def test_redirected_and_bread_only_menus_get_a_marker_and_empty_groups_get_nothi
     )
 
 
+def test_a_product_page_without_a_slug_belongs_to_no_menu(spark, make_dir):
+    landing, product = valid_run(1, "Köfte")
+    data_dir = make_dir(page_captures=[landing, product | {"menu_slug": None}], branches=[branch()])
+    assert [row[3:] for row in menus.capture_validate(spark, data_dir).collect()] == [("bad_product", 2, 1)]
+
+
 def test_loading_one_day_twice_equals_loading_it_once(spark, store, make_dir):
     history = [main("Eski"), main("Eski 2"), main("Komşu", branch_id=2), main("Yarın", on=1)]
     captures = [*valid_run(1, "Yeni"), capture(3, "başka şube", branch_id=2), *valid_run(4, "Erken", on=1)]
