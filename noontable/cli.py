@@ -132,9 +132,10 @@ class Commands:
         polls.attach_messages(self.store, self._table("poll_messages"))
 
     def reactions(self) -> None:
-        """Read the reactions of every open poll and land them."""
-        tables = self.store.polls.read(), self._table("branches")
-        exchange.fetch_reactions(self.args.data, *tables, self._chat(), self.args.clock)
+        """Land the reactions of every open poll, and the names of new voters."""
+        landing_dir, branches, connect = self.args.data, self._table("branches"), self._chat()
+        exchange.fetch_reactions(landing_dir, self.store.polls.read(), branches, connect, self.args.clock)
+        exchange.fetch_voter_names(landing_dir, self._table("reaction_payloads"), self._table("bots"), connect)
 
     def collect(self) -> None:
         """Count the landed reactions, write the results back and queue their messages."""

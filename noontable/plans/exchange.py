@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from noontable.domain import MESSAGE, POLL
 from noontable.operators.ballots import poll_ballots
+from noontable.operators.reactions import current_taps
 from noontable.plans.polls import attach_messages
 from noontable.sources import chat, site
 from noontable.sources.datasets import has_table, land, read_table
@@ -66,6 +67,15 @@ def fetch_reactions(
     land(payloads.withColumn("fetched_at", F.lit(clock)), landing_dir, "reaction_payloads")
 
 
+def fetch_voter_names(landing_dir: str, payloads: DataFrame, bots: DataFrame, connect: chat.Connect) -> None:
+    """Look up the people in `payloads` whom `chat_users` lacks, each once, and land them without a home team."""
+    voters = current_taps(payloads, bots).where("user_id IS NOT NULL")
+    if has_table(payloads.sparkSession, landing_dir, "chat_users"):
+        voters = voters.join(read_table(payloads.sparkSession, landing_dir, "chat_users"), "user_id", "left_anti")
+    unknown = voters.groupBy("user_id").agg(F.min("branch_id").alias("branch_id"))
+    land(chat.read_names(unknown, connect), landing_dir, "chat_users")
+
+
 def post_results(store: Store, branches: DataFrame, connect: chat.Connect, clock: dt.datetime) -> None:
     """Post each queued result that has no receipt yet, as a reply to its ballot."""
     outgoing = (

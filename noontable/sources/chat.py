@@ -1,4 +1,4 @@
-"""Post messages to the chat service and read their reactions, from the executors."""
+"""Post messages to the chat service, and read reactions and names from it, on the executors."""
 
 import json
 import logging
@@ -96,6 +96,11 @@ def _read(client: ChatClient, row: dict) -> str:
     return json.dumps(answer, ensure_ascii=False)
 
 
+def _look_up(client: ChatClient, row: dict) -> str | None:
+    answer = client.call("users.info", user=row["user_id"])
+    return json.dumps(answer.get("user")) if answer.get("ok") else None
+
+
 def _call_per_row(
     rows: DataFrame, keys: list[str], output: str, call: Callable[[ChatClient, dict], str | None], connect: Connect
 ) -> DataFrame:
@@ -121,3 +126,9 @@ def post_messages(outgoing: DataFrame, kind: str, connect: Connect) -> DataFrame
 def read_reactions(posted: DataFrame, connect: Connect) -> DataFrame:
     """The `payload` with the reactions of each message in its `channel`, failed reads included."""
     return _call_per_row(posted, MESSAGE, "payload", _read, connect)
+
+
+def read_names(people: DataFrame, connect: Connect) -> DataFrame:
+    """The `real_name` and `name` of each `user_id` that the service knows."""
+    profiles = _call_per_row(people, ["user_id"], "profile", _look_up, connect).where("profile IS NOT NULL")
+    return profiles.selectExpr("user_id", "json_tuple(profile, 'real_name', 'name') AS (real_name, name)")
