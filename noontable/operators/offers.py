@@ -24,7 +24,10 @@ def offered_dishes(menus: DataFrame) -> DataFrame:
 
 
 def offer_calendars(menus: DataFrame) -> DataFrame:
-    """One row per dish and branch, with the ascending `days` on which any of its menus offered it."""
+    """One row per dish and branch, with the ascending `days` on which any of its menus offered it.
+
+    The list is bounded by the calendar, however many rows a dish has.
+    """
     days = F.sort_array(F.collect_set("menu_date")).alias("days")
     return offered_dishes(menus).groupBy("dish", "branch_id").agg(days)
 

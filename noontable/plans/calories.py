@@ -21,7 +21,7 @@ def rebuild_calories(store: Store, menus: DataFrame) -> None:
     store.calorie_checks.overwrite(null_counts(estimates, store.calories.name, CALORIES_REQUIRED))
     for check in store.calorie_checks.read().where("NOT passed").take(len(CALORIES_REQUIRED)):
         log.warning("Left out %d calorie rows with a null %s", check.null_rows, check.column_name)
-    store.calories.overwrite(estimates.dropna(subset=CALORIES_REQUIRED).orderBy("group_name", "dish"))
+    store.calories.overwrite(estimates.dropna(subset=CALORIES_REQUIRED))
 
 
 def import_lookup(store: Store, calorie_lookup: DataFrame) -> None:

@@ -81,7 +81,8 @@ class DailyRun:
         stored = self._own_polls().select(*POLL, "menu_date", "menus", "responses")
         fields = dict.fromkeys((*tally.ORDER_FIELDS, *messages.RESULT_FIELDS))
         decided = tally.with_winner(count_responses(stored, fields))
-        self.store.result_messages.insert_missing(decided.withColumn("message", messages.result_message()), POLL)
+        results = decided.withColumn("message", messages.result_message())
+        self.store.result_messages.insert_missing(results, POLL, self.days)
         self.store.orders.replace(
             decided.selectExpr(*BRANCH_DAY, "bigint(size(ballot)) AS entry_count", "total_votes", "winner.*"),
             BRANCH_DAY,

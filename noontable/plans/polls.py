@@ -47,7 +47,7 @@ def append_polls(
 def queue_announcements(store: Store, branches: DataFrame, days: list[dt.date] | None = None) -> None:
     """Write out the announcement of every open poll of the given days, for posting."""
     ballots = poll_ballots(store.polls.read(days).where("updated_at IS NULL"), messages.ANNOUNCEMENT_FIELDS)
-    store.announcements.insert_missing(messages.announcements(ballots, branches), POLL)
+    store.announcements.insert_missing(messages.announcements(ballots, branches), POLL, days)
 
 
 def attach_messages(store: Store, receipts: DataFrame) -> None:

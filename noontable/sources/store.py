@@ -25,8 +25,8 @@ class Store:
         """An empty store in the shared folder that lasts as long as the application."""
         return cls(spark, scratch_dir(spark))
 
-    def table(self, name: str, ddl: str, partition: str | None = None) -> Table:
-        return Table(self.spark, self.root, name, ddl, partition)
+    def table(self, name: str, ddl: str, partition: str | None = None, order: tuple = ()) -> Table:
+        return Table(self.spark, self.root, name, ddl, partition, order)
 
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/_streams/{name}"
@@ -43,8 +43,8 @@ class Store:
 
     @cached_property
     def calories(self) -> Table:
-        """The calorie lookup: one row per dish and group."""
-        return self.table("calorie_lookup", schemas.CALORIES)
+        """The calorie lookup: one row per group and dish, in that order."""
+        return self.table("calorie_lookup", schemas.CALORIES, order=("group_name", "dish"))
 
     @cached_property
     def calorie_checks(self) -> Table:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from noontable.sources.files import Folder, NewFolder, append_parquet
-from noontable.sources.scratch import materialize_measured
+from noontable.sources.scratch import materialize, materialize_measured
 
 _SCHEMA_FILE = "schema.json"
 _READY_FILE = "ready.json"
@@ -36,11 +36,14 @@ class Pinned(NamedTuple):
 class Table:
     """Plain Parquet files in `<root>/<name>.parquet`, with the schema and staging area kept beside them."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, ddl: str, partition: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, name: str, ddl: str, partition: str | None = None, order: tuple = ()
+    ):
         self.spark = spark
         self.name = name
         self.schema = StructType.fromDDL(ddl)
         self.partition = partition
+        self.order = order
         self.data = Folder(spark, f"{root}/{name}.parquet")
         self.meta = Folder(spark, f"{root}/_tables/{name}")
 
@@ -105,7 +108,7 @@ class Table:
     def replace(self, rows: DataFrame | Pinned, keys: list[str], also_delete: DataFrame | None = None) -> None:
         """Delete the stored rows whose keys occur in `rows` or `also_delete`, then insert `rows`.
 
-        A key must always belong to the same partition.
+        A key must always belong to the same partition. Partitions with nothing to delete are not rewritten.
         """
         if not self.ensure().data.exists():
             self.append(rows.rows if isinstance(rows, Pinned) else rows)
@@ -115,11 +118,15 @@ class Table:
         if also_delete is not None:
             also_delete, cleared = self.pin(also_delete)
             deleted, touched = deleted.union(also_delete.select(keys)), filled | cleared
-        if any(self.data.has(f"{self.partition}={value}") for value in touched):
-            kept = self.read(touched).join(deleted.distinct().hint("rebalance"), keys, "left_anti")
-            self._rewrite(kept.unionByName(rows.to(self.schema)), may_vanish=touched - filled)
-        elif filled:
-            self.append(rows)
+        deleted = materialize(deleted.distinct())
+        outdated = self.read(touched).join(deleted, keys, "left_semi")
+        stale = set(outdated.agg(F.collect_set(self.partition)).first()[0])
+        in_stale = F.col(self.partition).isin(stale)
+        if stale:
+            kept = self.read(stale).join(deleted, keys, "left_anti")
+            self._rewrite(kept.unionByName(rows.where(in_stale).to(self.schema)), may_vanish=stale - filled)
+        if filled - stale:
+            self.append(rows.where(~in_stale))
 
     def update(self, changes: DataFrame | Pinned, keys: list[str], columns: list[str]) -> None:
         """Set `columns` on the stored rows that match a row of `changes`, one per key. Never inserts."""
@@ -136,6 +143,7 @@ class Table:
         return rows.hint("rebalance", self.partition) if self.partition else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.orderBy(*self.order) if self.order else rows
         return rows.write.partitionBy(self.partition) if self.partition else rows.write
 
     def _rewrite(self, rows: DataFrame, may_vanish: Iterable = ()) -> None:
