@@ -41,8 +41,8 @@ def post_announcements(
 ) -> None:
     """Post the queued announcement of each open poll without a message, and record the message on it.
 
-    Receipts land in `poll_messages` before the polls are updated, and receipts from a run that stopped
-    in between are honoured first, so no ballot goes out twice. One that failed is tried again next time.
+    Receipts land in `poll_messages` before the polls are updated, and a ballot with a receipt is never
+    sent again. One without is sent again next time, under the same key as before.
     """
     spark = store.spark
     if has_table(spark, landing_dir, "poll_messages"):

@@ -6,7 +6,15 @@ from pyspark.sql import SparkSession
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
+    # Recording a call site for every Column method makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These apply unless the cluster or the caller has set them.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step its co-partitioning.
@@ -14,32 +22,32 @@ DEFAULTS = {
     # The views of the reaction feed can hold more state than fits on an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a call site for every Column method makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+}
+
+# One JVM runs many short jobs on small files: split them finely, and reuse memory and generated classes.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=400m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizes and `spark.checkpoint.dir` are left to `spark-submit`."""
-    return SparkSession.builder.appName("noontable").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("noontable").config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in settings and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with partitions small enough to keep its cores busy on little data."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": "6g",
-            # One JVM runs many short jobs here: keep reusing a small heap and the generated classes.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=400m",
-            "spark.buffer.pageSize": "2m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-            **(settings or {}),
-        }
-    )
+    """A session on this machine."""
+    sizes = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sizes, **(settings or {})})
