@@ -1,18 +1,21 @@
-"""How well the calorie rules fit the dishes on offer, and what a rebuild would change."""
+"""How well the calorie rules fit the dishes on offer, and what a rebuild would change.
+
+Each report takes `rules`, so that a draft can be tried before the lookup is rebuilt with it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noontable.functions.calorie_rules import RULES, rule_matches
+from noontable.functions.calorie_rules import COMPONENTS, RULES, RuleBook, rule_matches
 from noontable.functions.text import words
 from noontable.operators import calories
 from noontable.operators.calories import DISH_GROUP
 from noontable.operators.offers import offer_calendars
 
 
-def lookup_drift(menus: DataFrame, lookup: DataFrame) -> DataFrame:
+def lookup_drift(menus: DataFrame, lookup: DataFrame, rules: RuleBook = RULES) -> DataFrame:
     """Compare a fresh rebuild with the stored lookup, dish by dish and group by group."""
-    fresh = calories.estimate_calories(calories.dish_catalog(menus))
+    fresh = calories.estimate_calories(calories.dish_catalog(menus), rules)
     old, new = (
         rows.where("dish IS NOT NULL").selectExpr(
             *DISH_GROUP, f"approx_calories AS {side}_calories", f"true AS in_{side}"
@@ -31,9 +34,9 @@ def lookup_drift(menus: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def rule_coverage(menus: DataFrame) -> DataFrame:
+def rule_coverage(menus: DataFrame, rules: RuleBook = RULES) -> DataFrame:
     """Per rule: the dishes it matches, those it matches first, and those whose calories it enters."""
-    matches = {component: rule_matches(component, "lowered") for component in RULES}
+    matches = {component: rule_matches(rules[component], F.col("lowered")) for component in COMPONENTS}
     hits = (
         calories.with_lowered_name(calories.dish_names(menus))
         .withColumns(matches)
@@ -46,7 +49,7 @@ def rule_coverage(menus: DataFrame) -> DataFrame:
         .where("is_match")
         .selectExpr("component", "offset + 1L AS rule_number", "offset + 1 = first_rule AS is_first", "is_counted")
     )
-    rule_rows = ", ".join(f"('{name}', {n}L)" for name, rules in RULES.items() for n in range(1, len(rules) + 1))
+    rule_rows = ", ".join(f"('{name}', {n}L)" for name in COMPONENTS for n in range(1, len(rules[name]) + 1))
     every_rule = menus.sparkSession.sql(f"VALUES {rule_rows} AS rules(component, rule_number)")
     return (
         hits.unionByName(every_rule, allowMissingColumns=True)
@@ -59,11 +62,11 @@ def rule_coverage(menus: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_words(menus: DataFrame) -> DataFrame:
+def unmatched_words(menus: DataFrame, rules: RuleBook = RULES) -> DataFrame:
     """The words of the dishes that no rule matches, weighted by branch-days on offer."""
     offers = offer_calendars(menus).groupBy("dish").agg(F.sum(F.size("days")).alias("offers"))
     return (
-        calories.with_components(offers)
+        calories.with_components(offers, rules)
         .where("protein_kcal + carb_kcal + standalone_kcal = 0")
         .select(F.explode(words("dish")).alias("word"), "offers")
         .groupBy("word")

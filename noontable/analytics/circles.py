@@ -5,8 +5,10 @@ team is cut into blocks, and one task compares two blocks by matrix products. It
 person: how many links they have there, and the first person that those links connect them to.
 """
 
+import math
 import sys
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from noontable.operators.graph import connected_components
 from noontable.operators.polls import stored_votes
-from noontable.operators.skew import lookup_join
+from noontable.operators.skew import lookup_join, spread
 from noontable.sources.scratch import materialize
 
 # Tasks get this module's code with their closure, so the package need not be installed on executors.
@@ -27,25 +29,54 @@ PERSON = ["branch_id", "user_id"]
 BLOCK_PEOPLE = 1_000
 BLOCK_VOTES = 500_000
 _MATRIX_COLUMNS = 2_048
+# A poll or choice gets a matrix column if it touches this share of a tile. Rarer ones are cheaper to count directly.
+_CROWDED_SHARE = 0.001
 
 
 def _codes(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
 
 
-def _items_in_common(person: np.ndarray, item: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many items each of the `left` people shares with each other one of the `right` people."""
-    on_both_sides = np.intersect1d(item[np.isin(person, left)], item[np.isin(person, right)])
-    matters = np.isin(item, on_both_sides) & (np.bincount(item)[item] > 1)
-    people, person, item = person.max() + 1, person[matters], _codes(item[matters])
-    items = item.max(initial=-1) + 1
+class _Block(NamedTuple):
+    """One side of a tile: its `people`, the positions of their `votes`, and each such vote's `row` in `people`."""
 
-    common = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, items, _MATRIX_COLUMNS):
-        held = np.zeros((people, min(_MATRIX_COLUMNS, items - start)), np.float32)
-        here = (item >= start) & (item < start + _MATRIX_COLUMNS)
-        held[person[here], item[here] - start] = 1
-        common += (held[left] @ held[right].T).astype(np.int32)
+    people: np.ndarray
+    row: np.ndarray
+    votes: np.ndarray
+
+
+def _block(person: np.ndarray, belongs: pa.ChunkedArray) -> _Block:
+    votes = np.flatnonzero(belongs.to_numpy())
+    return _Block(*np.unique(person[votes], return_inverse=True), votes)
+
+
+def _matrix(block: _Block, item: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Which of a block's people have which of the ascending items in `columns`."""
+    held = item[block.votes]
+    here = np.isin(held, columns)
+    matrix = np.zeros((len(block.people), len(columns)), np.float32)
+    matrix[block.row[here], np.searchsorted(columns, held[here])] = 1
+    return matrix
+
+
+def _items_in_common(item: np.ndarray, left: _Block, right: _Block) -> np.ndarray:
+    """How many items each of the `left` people shares with each of the `right` people."""
+    shape = len(left.people), len(right.people)
+    meetings = math.prod(np.bincount(item[block.votes], minlength=item.max() + 1) for block in (left, right))
+    is_crowded = meetings > _CROWDED_SHARE * math.prod(shape)
+
+    lefts, rights = (
+        pa.table({"item": item[block.votes], name: block.row}).filter(~is_crowded[item[block.votes]])
+        for name, block in (("left", left), ("right", right))
+    )
+    met = lefts.join(rights, "item", join_type="inner", use_threads=False)
+    cells = met["left"].to_numpy() * shape[1] + met["right"].to_numpy()
+    common = np.bincount(cells, minlength=math.prod(shape)).reshape(shape)
+
+    crowded = np.flatnonzero(is_crowded)
+    for start in range(0, len(crowded), _MATRIX_COLUMNS):
+        columns = crowded[start : start + _MATRIX_COLUMNS]
+        common += (_matrix(left, item, columns) @ _matrix(right, item, columns).T).astype(np.int32)
     return common
 
 
@@ -64,13 +95,13 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
 def _link_tile(votes: pa.Table, min_shared: int, min_agreement: Fraction) -> pa.Table:
     users = pc.unique(votes["user_id"]).sort()
     person = pc.index_in(votes["user_id"], users).to_numpy()
-    left, right = (np.unique(person[pc.equal(votes["block"], votes[end]).to_numpy()]) for end in ("low", "high"))
+    left, right = (_block(person, pc.equal(votes["block"], votes[end])) for end in ("low", "high"))
     poll, index = (_codes(votes[name].to_numpy()) for name in ("created_at", "menu_index"))
-    shared = _items_in_common(person, poll, left, right)
-    agreed = _items_in_common(person, _codes(poll * (index.max() + 1) + index), left, right)
+    shared = _items_in_common(poll, left, right)
+    agreed = _items_in_common(_codes(poll * (index.max() + 1) + index), left, right)
 
     linked = np.zeros((len(users), len(users)), bool)
-    linked[np.ix_(left, right)] = (shared >= min_shared) & (
+    linked[np.ix_(left.people, right.people)] = (shared >= min_shared) & (
         agreed * min_agreement.denominator >= shared * min_agreement.numerator
     )
     linked |= linked.T
@@ -110,7 +141,7 @@ def voter_circles(
         return _link_tile(tile, min_shared, min_agreement)
 
     tiles = materialize(
-        lookup_join(votes, seats, PERSON)
+        spread(lookup_join(votes, seats, PERSON), *PERSON)
         .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
         .selectExpr(*votes.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("branch_id", "low", "high")

@@ -4,11 +4,12 @@ A lunch's price and calories are sums over its two dishes. That lets these repor
 totals or price levels, without listing every main with every side.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, MENU_DAY
 from noontable.functions.dates import week_start
+from noontable.functions.json import once
 from noontable.functions.numbers import to_two_decimals
 from noontable.operators.calories import with_calories
 from noontable.operators.offers import COURSES, offered_dishes
@@ -29,22 +30,20 @@ def _menu_dishes(menus: DataFrame) -> DataFrame:
     )
 
 
-def _pair_summaries(summaries: DataFrame, *columns: str) -> DataFrame:
-    """Pair the few summary rows of a menu-day's two courses as `main` and `side`, with its `base_price`."""
+def _gather_courses(summaries: DataFrame, *columns: str) -> DataFrame:
+    """One row per menu-day, with its `base_price` and the few summary rows of its `mains` and `sides`."""
     summary = f"struct({', '.join(columns)})"
-    return (
-        summaries.groupBy(*MENU_DAY)
-        .agg(
-            F.min("base_price").alias("base_price"),
-            F.expr(f"collect_list({summary}) FILTER (WHERE is_main) AS mains"),
-            F.expr(f"collect_list({summary}) FILTER (WHERE NOT is_main) AS sides"),
-        )
-        .withColumn("main", F.explode("mains"))
-        .withColumn("side", F.explode("sides"))
-        .drop("mains", "sides")
+    return summaries.groupBy(*MENU_DAY).agg(
+        F.min("base_price").alias("base_price"),
+        F.expr(f"collect_list({summary}) FILTER (WHERE is_main) AS mains"),
+        F.expr(f"collect_list({summary}) FILTER (WHERE NOT is_main) AS sides"),
     )
 
 
+def _pair_courses(menus: DataFrame) -> DataFrame:
+    return menus.withColumn("main", F.explode("mains")).withColumn("side", F.explode("sides")).drop("mains", "sides")
+
+
 def combination_ranges(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame:
     """The least, mean and greatest price and calories over each menu-day's lunches.
 
@@ -66,7 +65,7 @@ def combination_ranges(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame
         .agg(F.min("base_price").alias("base_price"), *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     )
     return (
-        _pair_summaries(summaries, *measures)
+        _pair_courses(_gather_courses(summaries, *measures))
         .withColumns(
             {
                 "lunches": F.expr("main.dishes * side.dishes"),
@@ -87,49 +86,60 @@ def combination_ranges(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame
     )
 
 
-def _unbeaten(points: DataFrame, keys: list[str], price: str, tie_margin: float = 0) -> DataFrame:
-    """Keep the points that no lighter one matches on price and no equally light one clearly undercuts."""
-    by_kcal = Window.partitionBy(*keys).orderBy("kcal")
-    return (
-        points.withColumns(
-            {
-                "best_lighter": F.min(price).over(by_kcal.rangeBetween(Window.unboundedPreceding, -1)),
-                "best_so_far": F.min(price).over(by_kcal),
-            }
-        )
-        .where(f"({price} < best_lighter) IS NOT FALSE AND {price} <= best_so_far + {tie_margin}")
-        .drop("best_lighter", "best_so_far")
+def _unbeaten_levels(levels: str) -> Column:
+    """Of an array with one `surcharge` per `kcal`, the elements that are cheaper than every lighter one."""
+    return once(
+        f"""aggregate(sort_array({levels}), CAST(array() AS array<struct<kcal: bigint, surcharge: double>>),
+                      (kept, level) -> if(level.surcharge >= get(kept, 0).surcharge, kept, array(level) || kept))"""
     )
 
 
+def _unbeaten_lunches(lunches: DataFrame) -> DataFrame:
+    """Keep a branch-day's lunches that no lighter one matches on price and no equally light one undercuts."""
+    by_kcal = Window.partitionBy(*BRANCH_DAY).orderBy("kcal")
+    return lunches.withColumns(
+        {
+            "best_lighter": F.min("total_price").over(by_kcal.rangeBetween(Window.unboundedPreceding, -1)),
+            "best_so_far": F.min("total_price").over(by_kcal),
+        }
+    ).where("(total_price < best_lighter) IS NOT FALSE AND total_price = best_so_far")
+
+
 def price_calorie_frontier(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame:
     """Each branch-day's lunches that no other lunch beats on both price and calories. Ties all stay.
 
-    Such a lunch has an unbeaten main and an unbeaten side, so only those (surcharge, calories) levels
-    are paired. Names are joined back for the levels that survive.
+    A course is first reduced to its lowest surcharge per calorie value, so however many dishes it has,
+    it has no more levels than the lookup has values. Only unbeaten levels are paired, and names
+    are joined back for the pairs that survive.
     """
     dishes = materialize(with_calories(_menu_dishes(menus), calorie_lookup))
-    levels = (
-        dishes.groupBy(*COURSE, "surcharge", "kcal")
-        .agg(F.min("base_price").alias("base_price"))
-        .repartition(*MENU_DAY)
-        .withColumn("base_price", F.min("base_price").over(Window.partitionBy(*MENU_DAY)))
-        .where("base_price IS NOT NULL")
+    levels = dishes.groupBy(*COURSE, "kcal").agg(
+        F.min("surcharge").alias("surcharge"), F.min("base_price").alias("base_price")
     )
-    # Surcharges less than 0.01 apart can still tie once the total is rounded.
-    lunches = _pair_summaries(_unbeaten(levels, COURSE, "surcharge", 0.01), "surcharge", "kcal").withColumns(
+    courses = _gather_courses(levels, "kcal", "surcharge").where("base_price IS NOT NULL")
+    for course in ("mains", "sides"):
+        courses = courses.withColumn(course, _unbeaten_levels(course))
+    lunches = _pair_courses(courses).withColumns(
         {
             "total_price": to_two_decimals(F.expr("base_price + main.surcharge + side.surcharge")),
             "kcal": F.expr("main.kcal + side.kcal"),
         }
     )
-    frontier = _unbeaten(lunches, BRANCH_DAY, "total_price")
+    frontier = _unbeaten_lunches(lunches)
     for course, belongs in COURSES.items():
         names = dishes.where(belongs).selectExpr(
-            *MENU_DAY, f"struct(surcharge, kcal) AS {course}", f"dish AS {course}_name"
+            *MENU_DAY, f"kcal AS {course}_kcal", f"surcharge AS {course}_surcharge", f"dish AS {course}_name"
+        )
+        # A surcharge up to 0.01 above the lowest can still tie once the total is rounded.
+        frontier = (
+            frontier.withColumn(f"{course}_kcal", F.col(f"{course}.kcal"))
+            .join(names, [*MENU_DAY, f"{course}_kcal"])
+            .where(f"{course}_surcharge <= {course}.surcharge + 0.01")
         )
-        frontier = frontier.join(names, [*MENU_DAY, course])
-    return frontier.selectExpr(*MENU_DAY, "main_name", "side_name", "total_price", "kcal AS approx_calories")
+    ties = F.col("total_price") == to_two_decimals(F.expr("base_price + main_surcharge + side_surcharge"))
+    return frontier.where(ties).selectExpr(
+        *MENU_DAY, "main_name", "side_name", "total_price", "kcal AS approx_calories"
+    )
 
 
 def price_quantiles(menus: DataFrame) -> DataFrame:

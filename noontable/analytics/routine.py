@@ -1,4 +1,4 @@
-"""How well the daily routine itself works: the scrape, the random draw and the deadline."""
+"""How well the daily routine itself works: the scrape, the random draw, the feed and the deadline."""
 
 import datetime as dt
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MENU_DAY, POLL, RUN
+from noontable.functions.dates import utc_date
 from noontable.operators import closing
 from noontable.operators.ballots import poll_ballots
+from noontable.operators.quantiles import quantile, with_ranks
 from noontable.operators.skew import first_per_key
 from noontable.operators.tally import open_ballots
 from noontable.sources.scratch import materialize
@@ -62,6 +64,32 @@ def ballot_repeats(polls: DataFrame) -> DataFrame:
     )
 
 
+def feed_lateness(events: DataFrame) -> DataFrame:
+    """Per UTC day of the reaction feed: its events, its redeliveries, and how long events took to arrive.
+
+    Delays are in whole seconds, rounded up. The longest tells what `max_lateness` the live views can
+    be given without dropping an event.
+    """
+    delay = F.expr("ceil((unix_micros(received_at) - unix_micros(ts)) / 1e6)")
+    histogram = (
+        events.groupBy("event_id", utc_date("ts").alias("event_date"), delay.alias("delay"))
+        .count()
+        .groupBy("event_date", "delay")
+        .agg(F.count("*").alias("frequency"), F.sum("count").alias("deliveries"))
+    )
+    return (
+        with_ranks(histogram, ["event_date"], "delay")
+        .groupBy("event_date")
+        .agg(
+            F.sum("frequency").alias("event_count"),
+            F.expr("sum(deliveries - frequency) AS redeliveries"),
+            quantile("delay", 0.5).alias("p50_seconds"),
+            quantile("delay", 0.99).alias("p99_seconds"),
+            F.max("delay").alias("max_seconds"),
+        )
+    )
+
+
 def early_close_effect(
     polls: DataFrame, events: DataFrame, bots: DataFrame, early_time: dt.time = EARLY_CLOSING_TIME
 ) -> DataFrame:

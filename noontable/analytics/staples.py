@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import MENU_DAY
 from noontable.operators.offers import COURSES, offered_dishes
 from noontable.operators.skew import tiled_join
 from noontable.sources.scratch import materialize, materialize_measured
 
+# A branch's menu over 64 consecutive days, so that any set of those days fits in the bits of a bigint.
+MENU_SPAN = ["branch_id", "menu_slug", "span"]
+
 
 def frequent_dishes(menus: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The dishes that make up at least `min_share` of all offered mains and sides.
@@ -19,32 +21,46 @@ def frequent_dishes(menus: DataFrame, min_share: float = 0.002) -> DataFrame:
     return counts.withColumn("total_rows", total).where(f"approx_rows >= {min_share} * total_rows")
 
 
+def _days_on_offer(menus: DataFrame) -> DataFrame:
+    """One row per `MENU_SPAN`, course and dish, with a bit in `days` for each day on which it was offered."""
+    return (
+        offered_dishes(menus)
+        .withColumn("span", F.expr("shiftright(unix_date(menu_date), 6)"))
+        .groupBy(*MENU_SPAN, "is_main", "dish")
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(menu_date) & 63)) AS days"))
+    )
+
+
 def dish_pairings(menus: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Mains and sides that share at least `min_baskets` baskets, with confidence and lift.
 
-    A basket is a menu-day that has both courses. Dishes too rare to reach the threshold are dropped
-    before any pair is formed.
+    A basket is a menu-day that has both courses. Baskets are never unfolded into their pairs: dishes too
+    rare to reach the threshold are dropped, and the rest count up to 64 shared baskets with one bitwise and.
     """
-    items = materialize(offered_dishes(menus).select(*MENU_DAY, "is_main", "dish").distinct())
+    offers = materialize(_days_on_offer(menus))
+    both_courses = "bit_or(if(is_main, days, 0)) & bit_or(if(is_main, 0, days)) AS basket_days"
     baskets, totals = materialize_measured(
-        items.groupBy(*MENU_DAY).agg(F.expr("min(is_main) != max(is_main) AS has_both")).where("has_both"),
-        baskets=F.count("*"),
+        offers.groupBy(*MENU_SPAN).agg(F.expr(both_courses)),
+        baskets=F.expr("coalesce(sum(bit_count(basket_days)), 0)"),
     )
     frequent = materialize(
-        items.join(baskets, MENU_DAY, "left_semi")
+        offers.join(baskets, MENU_SPAN)
         .groupBy("is_main", "dish")
-        .count()
+        .agg(F.expr("sum(bit_count(days & basket_days)) AS count"))
         .where(f"count >= {min_baskets}")
         .withColumn("item_id", F.monotonically_increasing_id())
     )
     mains, sides = (
-        items.join(frequent, ["is_main", "dish"]).where(belongs).selectExpr(*MENU_DAY, f"item_id AS {course}_id")
+        offers.join(frequent, ["is_main", "dish"])
+        .where(belongs)
+        .selectExpr(*MENU_SPAN, f"item_id AS {course}_id", f"days AS {course}_days")
         for course, belongs in COURSES.items()
     )
     pairs = (
-        tiled_join(mains, sides, MENU_DAY)
+        tiled_join(mains, sides, MENU_SPAN)
+        .where("main_days & side_days != 0")
         .groupBy("main_id", "side_id")
-        .agg(F.count("*").alias("pair_baskets"))
+        .agg(F.expr("sum(bit_count(main_days & side_days)) AS pair_baskets"))
         .where(f"pair_baskets >= {min_baskets}")
     )
     for course in COURSES:

@@ -6,11 +6,13 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from noontable.domain import CLOSING_TIME, CLOSING_ZONE
+from noontable.functions.calorie_rules import RULES, RuleBook, rules_from_json
 from noontable.plans import calories, exchange, menus, polls
 from noontable.plans.daily import DailyRun
 from noontable.queries.catalog import all_queries
@@ -48,6 +50,13 @@ def _instant(text: str) -> dt.datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
 
 
+def _rule_file(path: str) -> RuleBook:
+    try:
+        return rules_from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the source tables"},
     "--store": {"required": True, "help": "folder of the stored tables"},
@@ -56,6 +65,7 @@ _OPTIONS = {
     "--clock": {"type": _instant, "default": "now", "help": "the run's instant, in UTC unless it has a zone"},
     "--at": {"type": dt.time.fromisoformat, "default": polls.COMPOSE_TIME, "help": "UTC time of new polls"},
     "--seed": {"type": int, "default": 0, "help": "seed for drawing the dishes"},
+    "--rules": {"type": _rule_file, "default": RULES, "help": "JSON file with calorie rules; default: the built-in"},
     "--run-id": {"help": "a restart under the same id skips the finished stages"},
     "--polls": {"choices": COLLECTORS, "default": "newest-open", "help": "which polls of each branch to count"},
     "--drop-multi-voters": {"action": "store_true", "help": "leave out people who chose several menus"},
@@ -65,7 +75,7 @@ _OPTIONS = {
     "--every": {"help": "batch interval such as '1 minute'; default: stop when the input is used up"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
     "--max-lateness": {"help": "for the views of the feed: drop events later than this, to bound state"},
-    "--closes": {"type": dt.time.fromisoformat, "default": CLOSING_TIME, "help": "for poll-close"},
+    "--closes": {"type": dt.time.fromisoformat, "default": CLOSING_TIME, "help": "local time when voting ends"},
     "--zone": {"default": CLOSING_ZONE, "help": "time zone of --closes"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
     "--output": {"help": "a new folder to write Parquet to; default: show the first rows"},
@@ -114,42 +124,43 @@ class Commands:
 
     def calories(self) -> None:
         """Rebuild the calorie lookup from the stored menus."""
-        calories.rebuild_calories(self.store, self.store.menus.read())
+        calories.rebuild_calories(self.store, self.store.menus.read(), self.args.rules)
 
     def compose(self) -> None:
         """Compose the ballots, insert their polls and queue their announcements."""
         store, args = self.store, self.args
-        tables = store.menus.read(), self._table("menu_types"), store.calories.read()
+        tables = store.menus.read(args.days), self._table("menu_types"), store.calories.read()
         polls.append_polls(store, *tables, args.days, args.at, args.seed)
-        polls.queue_announcements(store, self._table("branches"), args.days)
+        polls.queue_announcements(store, self._table("branches"), args.days, args.closes)
 
     def announce(self) -> None:
         """Post the queued announcements and seed their number reactions."""
-        exchange.post_announcements(self.store, self.args.data, self._table("branches"), self._chat(), self.args.clock)
+        args, branches = self.args, self._table("branches")
+        exchange.post_announcements(self.store, args.data, branches, self._chat(), args.clock, args.days)
 
     def attach(self) -> None:
         """Record message ids on the polls from the landed receipts."""
-        polls.attach_messages(self.store, self._table("poll_messages"))
+        polls.attach_messages(self.store, self._table("poll_messages"), self.args.days)
 
     def reactions(self) -> None:
         """Land the reactions of every open poll, and the names of new voters."""
         landing_dir, branches, connect = self.args.data, self._table("branches"), self._chat()
-        exchange.fetch_reactions(landing_dir, self.store.polls.read(), branches, connect, self.args.clock)
+        exchange.fetch_reactions(landing_dir, self.store.polls.read(self.args.days), branches, connect, self.args.clock)
         exchange.fetch_voter_names(landing_dir, self._table("reaction_payloads"), self._table("bots"), connect)
 
     def collect(self) -> None:
         """Count the landed reactions, write the results back and queue their messages."""
         tables = map(self._table, ("reaction_payloads", "bots", "chat_users"))
-        COLLECTORS[self.args.polls](self.store, *tables, self.args.clock, self.args.drop_multi_voters)
+        COLLECTORS[self.args.polls](self.store, *tables, self.args.clock, self.args.drop_multi_voters, self.args.days)
 
     def results(self) -> None:
         """Post the queued result messages."""
-        exchange.post_results(self.store, self._table("branches"), self._chat(), self.args.clock)
+        exchange.post_results(self.store, self._table("branches"), self._chat(), self.args.clock, self.args.days)
 
     def daily(self) -> None:
         """Run every stage from captured pages to the lunch orders."""
         args = self.args
-        DailyRun(self.store, args.data, args.days, args.at, args.seed, args.run_id).run()
+        DailyRun(self.store, args.data, args.days, args.at, args.seed, args.run_id, args.rules).run()
 
     def stream(self) -> None:
         """Run a streaming job, resuming from its checkpoint in the store."""
@@ -157,6 +168,8 @@ class Commands:
         start, streamed, static = STREAMS[args.stream]
         if start is poll_streams.start_poll_close:
             start = partial(start, closing_time=args.closes, zone=args.zone)
+        if start is menu_streams.start_new_dish_calories:
+            start = partial(start, rules=args.rules)
         if args.max_lateness:
             if start.__module__ != feed.__name__:
                 raise SystemExit(f"{args.stream} keeps no state that --max-lateness could bound.")
@@ -177,15 +190,15 @@ _COMMANDS = {
     Commands.init: "--store --history",
     Commands.fetch: "--data --clock --sessions",
     Commands.snapshot: "--data --store --day",
-    Commands.calories: "--store",
-    Commands.compose: "--data --store --day --at --seed",
-    Commands.announce: "--data --store --chat-url --clock",
-    Commands.attach: "--data --store",
-    Commands.reactions: "--data --store --chat-url --clock",
-    Commands.collect: "--data --store --clock --polls --drop-multi-voters",
-    Commands.results: "--data --store --chat-url --clock",
-    Commands.daily: "--data --store --day --at --seed --run-id",
-    Commands.stream: "stream --data --store --every --files-per-batch --max-lateness --closes --zone",
+    Commands.calories: "--store --rules",
+    Commands.compose: "--data --store --day --at --seed --closes",
+    Commands.announce: "--data --store --day --chat-url --clock",
+    Commands.attach: "--data --store --day",
+    Commands.reactions: "--data --store --day --chat-url --clock",
+    Commands.collect: "--data --store --day --clock --polls --drop-multi-voters",
+    Commands.results: "--data --store --day --chat-url --clock",
+    Commands.daily: "--data --store --day --at --seed --run-id --rules",
+    Commands.stream: "stream --data --store --every --files-per-batch --max-lateness --closes --zone --rules",
     Commands.query: "query --data --output",
 }
 

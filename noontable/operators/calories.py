@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noontable.functions.calorie_rules import FALLBACK_KCAL, RULES, component_kcal
+from noontable.functions.calorie_rules import COMPONENTS, FALLBACK_KCAL, RULES, RuleBook, component_kcal
 from noontable.functions.text import lowercase
 from noontable.operators.offers import mains_and_sides, offered_dishes
 from noontable.operators.skew import small_table_join
@@ -26,15 +26,15 @@ def with_lowered_name(dishes: DataFrame) -> DataFrame:
     return dishes.withColumn("lowered", F.explode(F.array(lowercase("dish"))))
 
 
-def with_components(dishes: DataFrame) -> DataFrame:
+def with_components(dishes: DataFrame, rules: RuleBook = RULES) -> DataFrame:
     """Add `protein_kcal`, `carb_kcal` and `standalone_kcal` for the name in `dish`."""
-    scores = {f"{component}_kcal": component_kcal(component, "lowered") for component in RULES}
+    scores = {f"{component}_kcal": component_kcal(rules[component], F.col("lowered")) for component in COMPONENTS}
     return with_lowered_name(dishes).withColumns(scores).drop("lowered")
 
 
-def estimate_calories(catalog: DataFrame) -> DataFrame:
+def estimate_calories(catalog: DataFrame, rules: RuleBook = RULES) -> DataFrame:
     """The lookup rows for a `dish_catalog`: protein plus carb, else standalone, else the fallback."""
-    return with_components(catalog).selectExpr(
+    return with_components(catalog, rules).selectExpr(
         "menu_date",
         *DISH_GROUP,
         f"""coalesce(nullif(protein_kcal + carb_kcal, 0), nullif(standalone_kcal, 0), {FALLBACK_KCAL})
@@ -67,11 +67,9 @@ def new_dishes(menus: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def extend_lookup(lookup: DataFrame, menus: DataFrame) -> DataFrame:
-    """The lookup with the dishes of `menus` added. Stored values are kept and dates only move forward."""
-    arrived = estimate_calories(dish_catalog(menus).where("dish IS NOT NULL")).selectExpr(
-        *DISH_GROUP, "menu_date AS offered_on", "approx_calories AS estimate"
-    )
+def extend_lookup(lookup: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The lookup with new `estimates` added. Stored values are kept and dates only move forward."""
+    arrived = estimates.selectExpr(*DISH_GROUP, "menu_date AS offered_on", "approx_calories AS estimate")
     return lookup.join(arrived, DISH_GROUP, "full").selectExpr(
         "greatest(menu_date, offered_on) AS menu_date",
         *DISH_GROUP,

@@ -1,9 +1,12 @@
 """The texts that are posted to a team's channel or stored with a poll."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import POLL
+from noontable.domain import CLOSING_TIME, POLL
 
 # The ballot fields that each text needs.
 ANNOUNCEMENT_FIELDS = ("emoji", "menu_type", "label")
@@ -15,7 +18,7 @@ HEADING = "🍽️ Bugünün öğle menüsü seçenekleri — %s 🍽️"
 LINK = "<%s|menüye git>"
 INVITATION = "Numarasına dokunarak oy ver; tabağını kendin de kurabilirsin."
 CALORIE_NOTE = "(Kaloriler yemek adından hesaplanan yaklaşık değerlerdir.)"
-DEADLINE = "⏰ Oylama 11:30'da kapanır. O saate kadar oy vermeyenler için %s seçilir."
+DEADLINE = "⏰ Oylamanın kapanış saati %s. O saate kadar oy vermeyenler için %s seçilir."
 SUMMARY = "%s — %s votes\n%s"
 NO_VOTES = "No votes — defaulting to the general menu (%s)"
 DROPPED_VOTERS = "Not counted for choosing several menus: %s"
@@ -47,25 +50,30 @@ def _day() -> Column:
     return F.expr("string(menu_date)")
 
 
-def announcements(ballots: DataFrame, branches: DataFrame) -> DataFrame:
+def announcements(
+    ballots: DataFrame,
+    branches: DataFrame,
+    closing_time: dt.time = CLOSING_TIME,
+    motivations: Sequence[str] = MOTIVATIONS,
+) -> DataFrame:
     """Each ballot's announcement and its parts. A branch that is not listed gets no link."""
     parts = ballots.join(branches.select("branch_id", "base_url"), "branch_id", "left").select(
         *POLL,
         "menu_date",
         F.format_string(HEADING, _day()).alias("heading"),
-        F.expr(f"(dayofyear(menu_date) - 1) % {len(MOTIVATIONS)} + 1L AS motivation_number"),
+        F.expr(f"(dayofyear(menu_date) - 1) % {len(motivations)} + 1L AS motivation_number"),
         F.array_join("ballot.label", "\n").alias("menu_lines"),
         F.when(F.isnotnull("base_url"), F.format_string(LINK, "base_url")).alias("link"),
         F.expr(_DEFAULT_MENU).alias("default_menu"),
     )
-    motivation = F.elt(F.col("motivation_number").cast("int"), *(F.lit(f'"{line}"') for line in MOTIVATIONS))
+    motivation = F.elt(F.col("motivation_number").cast("int"), *(F.lit(f'"{line}"') for line in motivations))
     lines = [
         "heading",
         motivation,
         "menu_lines",
         F.concat_ws(" ", F.lit(INVITATION), "link"),
         F.lit(CALORIE_NOTE),
-        F.format_string(DEADLINE, "default_menu"),
+        F.format_string(DEADLINE, F.lit(f"{closing_time:%H:%M}"), "default_menu"),
     ]
     return parts.withColumn("message", F.concat_ws("\n", *lines))
 

@@ -6,18 +6,24 @@ from pyspark.sql import functions as F
 from noontable.domain import BREAD_GROUP, RUN
 from noontable.functions.markup import page_cards, page_groups
 from noontable.functions.numbers import plain_count, plain_decimal
+from noontable.operators.skew import is_small
 
 
 def with_branch_check(captures: DataFrame, branches: DataFrame) -> DataFrame:
     """Add `shows_branch` to landing pages: does the raw HTML contain the branch's token?
 
-    Product pages, which are most of the bytes, bypass the join.
+    With few branches this is one scan without a shuffle. With many, only the landing pages are joined,
+    and the product pages, which are most of the bytes, still stay where they are read.
     """
-    landing = (
-        captures.where("page_kind = 'landing'")
-        .join(branches.select("branch_id", "branch_token"), "branch_id", "left")
-        .selectExpr(*captures.columns, "contains(html, branch_token) AS shows_branch")
-    )
+
+    def check(pages: DataFrame, tokens: DataFrame) -> DataFrame:
+        shows_branch = "if(page_kind = 'landing', contains(html, branch_token), NULL) AS shows_branch"
+        return pages.join(tokens, "branch_id", "left").selectExpr(*captures.columns, shows_branch)
+
+    tokens = branches.select("branch_id", "branch_token")
+    if is_small(branches):
+        return check(captures, F.broadcast(tokens))
+    landing = check(captures.where("page_kind = 'landing'"), tokens)
     return landing.unionByName(captures.where("page_kind != 'landing'"), allowMissingColumns=True)
 
 

@@ -1,7 +1,7 @@
 """Exact quantiles from a histogram.
 
-Prices take few distinct values however many rows there are. Counting rows per value first leaves the
-window with one row per value, so a group that holds most of the table costs no more than any other.
+Prices and delays take few distinct values however many rows there are. Counting rows per value first leaves
+the window with one row per value, so a group that holds most of the table costs no more than any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window

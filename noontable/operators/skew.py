@@ -56,16 +56,19 @@ def lookup_join(rows: DataFrame, summary: DataFrame, keys: list[str] | str, how:
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files that a table is read from show that it is safe to broadcast."""
+    files = table.inputFiles()
+    sizes = (Folder(table.sparkSession, unquote(path)).size() for path in files)
+    return 0 < len(files) <= SMALL_TABLE_FILES and sum(sizes) <= SMALL_TABLE_BYTES
+
+
 def small_table_join(rows: DataFrame, table: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:
     """Join rows to a list that should not grow with the data, such as the menu types or the bots.
 
-    It is broadcast if its files show that it is small, and joined like any other lookup if not.
+    It is broadcast if it `is_small`, and joined like any other lookup if not.
     """
-    files = table.inputFiles()
-    sizes = (Folder(table.sparkSession, unquote(path)).size() for path in files)
-    if 0 < len(files) <= SMALL_TABLE_FILES and sum(sizes) <= SMALL_TABLE_BYTES:
-        return rows.join(F.broadcast(table), keys, how)
-    return lookup_join(rows, table, keys, how)
+    return rows.join(F.broadcast(table), keys, how) if is_small(table) else lookup_join(rows, table, keys, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:

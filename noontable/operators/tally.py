@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from noontable.domain import MESSAGE, POLL
 from noontable.functions.json import once
 from noontable.operators.ballots import poll_ballots
-from noontable.operators.reactions import READ
 from noontable.operators.skew import lookup_join
 
 # What is needed to place the order for a ballot entry.
@@ -107,8 +106,9 @@ def count_lowest(polls: DataFrame) -> DataFrame:
 
 
 def count_reactions(ballots: DataFrame, taps: DataFrame) -> DataFrame:
-    """Count the ballots whose message has a read in `taps`, one vote per person."""
-    return count_lowest(ballots.join(number_patterns(taps, READ), MESSAGE))
+    """Count the ballots whose message has its one read in `taps`, and add that read's `fetched_at`."""
+    patterns = number_patterns(taps, MESSAGE, fetched_at="max(fetched_at)")
+    return count_lowest(ballots.join(patterns.selectExpr("*", "patterns[0].fetched_at AS fetched_at"), MESSAGE))
 
 
 def tally_rows(counted: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def tally_rows(counted: DataFrame) -> DataFrame:
 def tally_without_multi_voters(ballots: DataFrame, taps: DataFrame) -> DataFrame:
     """The tally under the stricter policy: whoever chose several menus is named but not counted."""
     multi_voters = "collect_list(user_id) FILTER (WHERE size(numbers) > 1)"
-    polls = ballots.join(number_patterns(taps, READ, users=multi_voters), MESSAGE)
+    polls = ballots.join(number_patterns(taps, MESSAGE, users=multi_voters), MESSAGE)
     by_lowest = with_winner(count_lowest(polls)).withColumn("lowest_winner", F.col("winner.menu_index"))
     strict = with_winner(_count_patterns(by_lowest, "c.chosen = array(e.menu_index)"))
     uncounted = "filter(choices, c -> size(c.chosen) > 1 AND array_contains(c.chosen, menu_index))"
@@ -152,7 +152,8 @@ def portion_plan(ballots: DataFrame, taps: DataFrame, team_members: DataFrame) -
     Needs `menu_slug` and `total_price`. Entries without portions are left out.
     """
     members = team_members.selectExpr("branch_id", "user_id", "true AS is_member")
-    patterns = number_patterns(taps.join(members, ["branch_id", "user_id"], "left"), READ, members="count(is_member)")
+    people = taps.join(members, ["branch_id", "user_id"], "left")
+    patterns = number_patterns(people, MESSAGE, members="count(is_member)")
     team_sizes = members.groupBy("branch_id").agg(F.count("*").alias("team_size"))
     voting_members = "aggregate(choices, 0L, (total, c) -> total + if(size(c.chosen) > 0, c.pattern.members, 0))"
     return (

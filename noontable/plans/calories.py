@@ -1,10 +1,11 @@
-"""The on-demand rebuild of the calorie lookup."""
+"""Maintain the calorie lookup: rebuild it on demand, or add the dishes of new days."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from noontable.operators.calories import dish_catalog, estimate_calories
+from noontable.functions.calorie_rules import RULES, RuleBook
+from noontable.operators.calories import dish_catalog, estimate_calories, extend_lookup
 from noontable.operators.checks import CALORIES_REQUIRED, null_counts
 from noontable.sources.scratch import materialize
 from noontable.sources.store import Store
@@ -12,16 +13,24 @@ from noontable.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def rebuild_calories(store: Store, menus: DataFrame) -> None:
-    """Replace the whole lookup with estimates for every main and side in `menus`.
-
-    Rows that fail a not-null check are left out. The checks are stored, and failures are logged.
-    """
-    estimates = materialize(estimate_calories(dish_catalog(menus)))
+def _checked_estimates(store: Store, menus: DataFrame, rules: RuleBook) -> DataFrame:
+    """Estimate every main and side, leaving out rows that fail a not-null check. The checks are stored."""
+    estimates = materialize(estimate_calories(dish_catalog(menus), rules))
     store.calorie_checks.overwrite(null_counts(estimates, store.calories.name, CALORIES_REQUIRED))
     for check in store.calorie_checks.read().where("NOT passed").take(len(CALORIES_REQUIRED)):
         log.warning("Left out %d calorie rows with a null %s", check.null_rows, check.column_name)
-    store.calories.overwrite(estimates.dropna(subset=CALORIES_REQUIRED))
+    return estimates.dropna(subset=CALORIES_REQUIRED)
+
+
+def rebuild_calories(store: Store, menus: DataFrame, rules: RuleBook = RULES) -> None:
+    """Replace the whole lookup with checked estimates for every main and side in `menus`."""
+    store.calories.overwrite(_checked_estimates(store, menus, rules))
+
+
+def extend_calories(store: Store, menus: DataFrame, rules: RuleBook = RULES) -> None:
+    """Add checked estimates for the dishes in `menus` that the lookup lacks, without reading older menus."""
+    estimates = _checked_estimates(store, menus, rules)
+    store.calories.overwrite(extend_lookup(store.calories.ensure().read(), estimates))
 
 
 def import_lookup(store: Store, calorie_lookup: DataFrame) -> None:

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, CLOSING_TIME, CLOSING_ZONE, POLL
+from noontable.functions.calorie_rules import RULES, RuleBook
 from noontable.functions.dates import at_time, on_days
 from noontable.operators import messages, tally
 from noontable.operators.polls import count_responses
@@ -19,7 +20,7 @@ from noontable.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-STAGES = ("load_menus", "rebuild_calories", "open_polls", "adopt_messages", "collect_votes", "place_orders")
+STAGES = ("load_menus", "update_calories", "open_polls", "adopt_messages", "collect_votes", "place_orders")
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class DailyRun:
     clock: dt.time = polls.COMPOSE_TIME
     seed: int = 0
     run_id: str | None = None
+    rules: RuleBook = field(default_factory=lambda: RULES)
 
     def run(self, last_stage: str = STAGES[-1]) -> DataFrame:
         """Run up to and including `last_stage`, and return the orders that are stored for the days."""
@@ -53,14 +55,16 @@ class DailyRun:
     def load_menus(self) -> None:
         menus.load_snapshot(self.store, *read_scrape_tables(self.store.spark, self.data_dir), self.days)
 
-    def rebuild_calories(self) -> None:
-        calories.rebuild_calories(self.store, self.store.menus.read())
+    def update_calories(self) -> None:
+        """A run over all days rebuilds the lookup. One over some days only adds their dishes to it."""
+        job = calories.rebuild_calories if self.days is None else calories.extend_calories
+        job(self.store, self.store.menus.read(self.days), self.rules)
 
     def open_polls(self) -> None:
         store = self.store
         branches, menu_types = self._read("branches", "menu_types")
         polls.append_polls(
-            store, store.menus.read(), menu_types, store.calories.read(), self.days, self.clock, self.seed
+            store, store.menus.read(self.days), menu_types, store.calories.read(), self.days, self.clock, self.seed
         )
         polls.queue_announcements(store, branches, self.days)
 

@@ -37,25 +37,30 @@ def _channels(branches: DataFrame) -> DataFrame:
 
 
 def post_announcements(
-    store: Store, landing_dir: str, branches: DataFrame, connect: chat.Connect, clock: dt.datetime
+    store: Store,
+    landing_dir: str,
+    branches: DataFrame,
+    connect: chat.Connect,
+    clock: dt.datetime,
+    days: list[dt.date] | None = None,
 ) -> None:
     """Post the queued announcement of each open poll without a message, and record the message on it.
 
     Receipts land in `poll_messages` before the polls are updated, and a ballot with a receipt is never
-    sent again. One without is sent again next time, under the same key as before.
+    sent again. One whose receipt was lost is found in its channel by the next run.
     """
     spark = store.spark
     if has_table(spark, landing_dir, "poll_messages"):
-        attach_messages(store, read_table(spark, landing_dir, "poll_messages"))
-    unposted = poll_ballots(store.polls.read().where("message_ts IS NULL AND updated_at IS NULL"), ())
+        attach_messages(store, read_table(spark, landing_dir, "poll_messages"), days)
+    unposted = poll_ballots(store.polls.read(days).where("message_ts IS NULL AND updated_at IS NULL"), ())
     outgoing = (
         unposted.selectExpr(*POLL, "ballot.menu_index AS numbers", "string(NULL) AS thread_ts")
-        .join(store.announcements.read(), POLL)
+        .join(store.announcements.read(days), POLL)
         .join(_channels(branches), "branch_id")
     )
     receipts = chat.post_messages(outgoing, "ballot", connect).withColumn("posted_at", F.lit(clock))
     land(receipts, landing_dir, "poll_messages")
-    attach_messages(store, read_table(spark, landing_dir, "poll_messages"))
+    attach_messages(store, read_table(spark, landing_dir, "poll_messages"), days)
 
 
 def fetch_reactions(
@@ -76,12 +81,14 @@ def fetch_voter_names(landing_dir: str, payloads: DataFrame, bots: DataFrame, co
     land(chat.read_names(unknown, connect), landing_dir, "chat_users")
 
 
-def post_results(store: Store, branches: DataFrame, connect: chat.Connect, clock: dt.datetime) -> None:
+def post_results(
+    store: Store, branches: DataFrame, connect: chat.Connect, clock: dt.datetime, days: list[dt.date] | None = None
+) -> None:
     """Post each queued result that has no receipt yet, as a reply to its ballot."""
     outgoing = (
-        store.result_messages.read()
+        store.result_messages.read(days)
         .join(store.result_receipts.read(), POLL, "left_anti")
-        .join(store.polls.read().selectExpr(*POLL, "message_ts AS thread_ts"), POLL)
+        .join(store.polls.read(days).selectExpr(*POLL, "message_ts AS thread_ts"), POLL)
         .join(_channels(branches), "branch_id")
         .withColumn("numbers", F.array().cast("array<bigint>"))
     )

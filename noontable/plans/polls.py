@@ -1,11 +1,14 @@
-"""The life of a poll: it is inserted with its ballot, gets its message id, and is collected."""
+"""The life of a poll: it is inserted with its ballot, gets its message id, and is collected.
+
+A job that is given `days` works on the polls of those days only, so its cost does not grow with the history.
+"""
 
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import MESSAGE, POLL
+from noontable.domain import CLOSING_TIME, MESSAGE, POLL
 from noontable.functions.dates import at_time, on_days
 from noontable.operators import messages, reactions, tally
 from noontable.operators.ballots import ballots_to_json, poll_ballots
@@ -38,22 +41,26 @@ def append_polls(
 
     Another clock gives a day a second poll. A replay with the same clock adds nothing.
     """
-    store.polls.ensure()
+    stored = store.polls.ensure().read().select(*POLL)
+    if days is not None:
+        stored = stored.where(F.col("created_at").isin([at_time(F.lit(day), clock, "UTC") for day in days]))
     entries = compose_ballots(menus.where(on_days(days)), menu_types, calorie_lookup, seed)
     new_polls = ballots_to_json(entries).withColumn("created_at", at_time("menu_date", clock, "UTC"))
-    store.polls.insert_missing(new_polls, POLL)
+    store.polls.append(new_polls.join(stored, POLL, "left_anti"))
 
 
-def queue_announcements(store: Store, branches: DataFrame, days: list[dt.date] | None = None) -> None:
+def queue_announcements(
+    store: Store, branches: DataFrame, days: list[dt.date] | None = None, closing_time: dt.time = CLOSING_TIME
+) -> None:
     """Write out the announcement of every open poll of the given days, for posting."""
     ballots = poll_ballots(store.polls.read(days).where("updated_at IS NULL"), messages.ANNOUNCEMENT_FIELDS)
-    store.announcements.insert_missing(messages.announcements(ballots, branches), POLL, days)
+    store.announcements.insert_missing(messages.announcements(ballots, branches, closing_time), POLL, days)
 
 
-def attach_messages(store: Store, receipts: DataFrame) -> None:
+def attach_messages(store: Store, receipts: DataFrame, days: list[dt.date] | None = None) -> None:
     """Give each poll that has no message id that of its latest receipt."""
     latest = first_per_key(receipts, POLL, F.desc("posted_at"), F.desc("message_ts"))
-    waiting = store.polls.ensure().read().where("message_ts IS NULL").select(*POLL, "menu_date")
+    waiting = store.polls.ensure().read(days).where("message_ts IS NULL").select(*POLL, "menu_date")
     store.polls.update(waiting.join(latest.select(*POLL, "message_ts"), POLL), POLL, ["message_ts"])
 
 
@@ -100,9 +107,10 @@ def collect_backlog(
     chat_users: DataFrame,
     clock: dt.datetime,
     drop_multi_voters: bool = False,
+    days: list[dt.date] | None = None,
 ) -> DataFrame:
     """Collect every open poll."""
-    open_polls = store.polls.ensure().read().where("updated_at IS NULL")
+    open_polls = store.polls.ensure().read(days).where("updated_at IS NULL")
     return collect_polls(store, open_polls, payloads, bots, chat_users, clock, drop_multi_voters)
 
 
@@ -113,13 +121,14 @@ def collect_latest(
     chat_users: DataFrame,
     clock: dt.datetime,
     drop_multi_voters: bool = False,
+    days: list[dt.date] | None = None,
     recount: bool = False,
 ) -> DataFrame:
     """Collect each branch's newest open poll, and report per branch how that went.
 
     With `recount`, take the branch's newest poll even if it has been collected before.
     """
-    candidates = store.polls.ensure().read().where("true" if recount else "updated_at IS NULL")
+    candidates = store.polls.ensure().read(days).where("true" if recount else "updated_at IS NULL")
     newest = materialize(
         candidates.groupBy("branch_id").agg(
             F.max("created_at").alias("created_at"),
@@ -129,7 +138,7 @@ def collect_latest(
     chosen = candidates.join(newest, POLL, "left_semi")
     results = collect_polls(store, chosen, payloads, bots, chat_users, clock, drop_multi_voters)
     return (
-        newest.join(store.polls.read(), POLL)
+        newest.join(store.polls.read(days), POLL)
         .join(results.select(*POLL, "total_votes", "winner_index", "message"), POLL, "left")
         .selectExpr(
             *POLL,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noontable.analytics import audits, circles, demand, routine, voters
+from noontable.analytics import audits, circles, demand, handover, routine, voters
 from noontable.sources.datasets import read_table, read_tables
 
 
@@ -21,6 +21,26 @@ def reaction_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_reactions(*read_tables(spark, data_dir, "reaction_payloads", "reaction_events"))
 
 
+def ballot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's ballots list exactly the menus that its snapshot offers."""
+    return handover.ballot_coverage(*read_tables(spark, data_dir, "menu_history", "menu_types", "polls"))
+
+
+def open_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step that each open poll is waiting for, and so the job to run next."""
+    return handover.open_poll_status(*read_tables(spark, data_dir, "polls", "poll_messages", "reaction_payloads"))
+
+
+def ignored_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each open poll has fewer votes than its message shows reactions."""
+    return handover.ignored_reactions(*read_tables(spark, data_dir, "polls", "reaction_payloads", "bots"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often the reaction feed delivers, as a guide to the streams' watermark."""
+    return routine.feed_lateness(read_table(spark, data_dir, "reaction_events"))
+
+
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders, spend and calories by branch, by city and in all."""
     return demand.spend_rollup(*read_tables(spark, data_dir, "polls", "branches"))

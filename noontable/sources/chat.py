@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 30
 TRIES = 3
+# A poll's creation time is the nominal clock of its day, so its ballot may go out this long before it.
+EARLIEST_POST_SECONDS = 86_400
 
 
 @dataclass
@@ -70,22 +72,48 @@ def one_workspace(api_url: str, token: str) -> Connect:
     return connect
 
 
+def _metadata(row: dict) -> dict:
+    """The hidden mark on a post by which a later try recognizes it."""
+    return {"event_type": "noontable_post", "event_payload": {"delivery_key": row["delivery_key"]}}
+
+
+def _find_post(client: ChatClient, row: dict) -> dict:
+    """Search the channel or thread for the row's mark. The answer has "ts" only if it is there."""
+    method = "conversations.replies" if row["thread_ts"] else "conversations.history"
+    where = {"channel": row["channel"], "ts": row["thread_ts"], "oldest": row["search_from"]}
+    cursor = None
+    while True:
+        page = client.call(method, **where, cursor=cursor, include_all_metadata="true")
+        if not page.get("ok"):
+            return page
+        for message in page.get("messages") or ():
+            if message.get("metadata") == _metadata(row):
+                return {"ok": True, "ts": message["ts"]}
+        if not (cursor := page.get("response_metadata", {}).get("next_cursor")):
+            return {"ok": True}
+
+
 def _post(client: ChatClient, row: dict) -> str | None:
-    answer = client.call(
-        "chat.postMessage",
-        channel=row["channel"],
-        text=row["message"],
-        thread_ts=row["thread_ts"],
-        client_msg_id=row["delivery_key"],
-        unfurl_links="false",
-        unfurl_media="false",
-    )
+    answer = _find_post(client, row)
+    if answer.get("ok") and "ts" not in answer:
+        answer = client.call(
+            "chat.postMessage",
+            channel=row["channel"],
+            text=row["message"],
+            thread_ts=row["thread_ts"],
+            client_msg_id=row["delivery_key"],
+            metadata=json.dumps(_metadata(row)),
+            unfurl_links="false",
+            unfurl_media="false",
+        )
     if not answer.get("ok"):
         log.warning("Could not post %s: %s", row["delivery_key"], answer.get("error"))
         return None
     for number, emoji in enumerate(NUMBER_EMOJI, 1):
         if number in row["numbers"]:
-            client.call("reactions.add", channel=row["channel"], timestamp=answer["ts"], name=emoji)
+            seeded = client.call("reactions.add", channel=row["channel"], timestamp=answer["ts"], name=emoji)
+            if not seeded.get("ok") and seeded.get("error") != "already_reacted":
+                log.warning("Could not add %s to %s: %s", emoji, row["delivery_key"], seeded.get("error"))
     return answer["ts"]
 
 
@@ -116,10 +144,15 @@ def _call_per_row(
 def post_messages(outgoing: DataFrame, kind: str, connect: Connect) -> DataFrame:
     """Post each poll's `message` to its `channel` without link previews, and seed its `numbers`.
 
-    Returns the poll and `message_ts` of those that went out. Each evaluation of the result posts, so
-    write it once. A task that is retried repeats its key, by which the service can drop the second copy.
+    Returns the poll and `message_ts` of those that are out. A post carries a mark, and is sent only
+    after a search of the channel has not found that mark. A task that dies between a post and its
+    receipt therefore picks the same message up on its next try, instead of splitting the vote over two.
     """
-    keyed = outgoing.selectExpr("*", f"concat_ws('-', '{kind}', branch_id, unix_micros(created_at)) AS delivery_key")
+    keyed = outgoing.selectExpr(
+        "*",
+        f"concat_ws('-', '{kind}', branch_id, unix_micros(created_at)) AS delivery_key",
+        f"string(unix_seconds(created_at) - {EARLIEST_POST_SECONDS}) AS search_from",
+    )
     return _call_per_row(keyed, POLL, "message_ts", _post, connect).where("message_ts IS NOT NULL")
 
 

@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
 TRIES = 2
+USER_AGENT = "noontable-menu-fetcher"
 # Where the site takes the delivery region that selects a branch for the session.
 REGION_PATH = "/restPost"
 
@@ -53,6 +54,7 @@ def cookie_session(_branch: dict) -> OpenerDirector:
     Addresses come from data, so it speaks only HTTP: the default opener would also read local files.
     """
     session = OpenerDirector()
+    session.addheaders = [("User-Agent", USER_AGENT)]
     for handler in _WEB_HANDLERS:
         session.add_handler(handler())
     return session

@@ -48,7 +48,7 @@ class Store:
 
     @cached_property
     def calorie_checks(self) -> Table:
-        """The not-null checks of the latest calorie rebuild."""
+        """The not-null checks of the latest calorie estimates."""
         return self.table("calorie_checks", schemas.CHECK_RESULTS)
 
     @cached_property

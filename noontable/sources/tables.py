@@ -67,14 +67,18 @@ class Table:
         return StructType.fromJson(json.loads(self.meta.read_text(_SCHEMA_FILE)))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows as of now, optionally of some partitions only. Reading never changes the table."""
+        """The rows as of now. With `partitions`, the files of all others are not even listed."""
         if self._unfinished_rewrites():
             raise RewriteUnfinished(f"Wait for the job that writes {self.name}, or run it again if it stopped.")
-        if not self.data.exists():
+        reader = self.spark.read.schema(self.schema).option("basePath", self.data.path)
+        if partitions is None and self.data.exists():
+            rows = reader.parquet(self.data.path)
+        elif stored := self._stored(partitions or ()):
+            rows = reader.parquet(*map(self._partition_path, stored)).where(F.col(self.partition).isin(stored))
+        else:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
             return self.spark.range(1).selectExpr(*nulls).where("false")
-        rows = self.spark.read.schema(self.schema).parquet(self.data.path).selectExpr(*self.schema.names)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
+        return rows.selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored files. Columns match by name, and missing ones are null."""
@@ -118,9 +122,11 @@ class Table:
         if also_delete is not None:
             also_delete, cleared = self.pin(also_delete)
             deleted, touched = deleted.union(also_delete.select(keys)), filled | cleared
-        deleted = materialize(deleted.distinct())
-        outdated = self.read(touched).join(deleted, keys, "left_semi")
-        stale = set(outdated.agg(F.collect_set(self.partition)).first()[0])
+        stale = set()
+        if touched := self._stored(touched):
+            deleted = materialize(deleted.distinct())
+            outdated = self.read(touched).join(deleted, keys, "left_semi")
+            stale = set(outdated.agg(F.collect_set(self.partition)).first()[0])
         in_stale = F.col(self.partition).isin(stale)
         if stale:
             kept = self.read(stale).join(deleted, keys, "left_anti")
@@ -137,6 +143,12 @@ class Table:
             values = {name: F.expr(f"if(change IS NULL, {name}, change.{name})") for name in columns}
             self._rewrite(self.ensure().read(touched).join(changes, keys, "left").withColumns(values))
 
+    def _partition_path(self, value: object) -> str:
+        return f"{self.data.path}/{self.partition}={value}"
+
+    def _stored(self, partitions: Iterable) -> set:
+        return {value for value in partitions if self.data.has(f"{self.partition}={value}")}
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files, while large partitions still get many tasks."""
         rows = rows.to(self.schema)
@@ -164,7 +176,7 @@ class Table:
         # A dynamic overwrite skips partitions that get no rows, so those are emptied beforehand.
         for value in json.loads(staged.read_text(_READY_FILE))["may_vanish"]:
             nothing = rows.drop(self.partition).where("false")
-            nothing.write.mode("overwrite").parquet(f"{self.data.path}/{self.partition}={value}")
+            nothing.write.mode("overwrite").parquet(self._partition_path(value))
         self._overwrite(rows)
 
     def _overwrite(self, rows: DataFrame) -> None:

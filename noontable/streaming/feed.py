@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI
 from noontable.functions.dates import utc_date
-from noontable.operators.skew import drop_streamed_copies, first_per_key
+from noontable.operators.skew import drop_streamed_copies
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from noontable.streaming.runner import human_actions, start
@@ -22,8 +22,8 @@ FIRST_HOUR = "60 minutes"
 VOTER = [*MESSAGE, "user_id"]
 POSTING = [*MESSAGE, "posted_at"]
 
-VOTE_CHANGES = """branch_id bigint, message_ts string, user_id string, current_index bigint,
-    standing_count bigint, event_count bigint, last_event_at timestamp, batch_id bigint"""
+CURRENT_VOTES = """branch_id bigint, message_ts string, user_id string, current_index bigint,
+    standing_count bigint, event_count bigint, last_event_at timestamp, day date"""
 REACTION_RATES = """branch_id bigint, window_start timestamp, add_count bigint, remove_count bigint,
     late_count bigint, day date"""
 ACTIVITY_SLOTS = """branch_id bigint, user_id string, slot_start timestamp, first_ts timestamp,
@@ -32,8 +32,8 @@ FIRST_HOUR_COUNTS = """branch_id bigint, message_ts string, posted_at timestamp,
     first_ts timestamp, batch_id bigint"""
 
 
-def _vote_changes(store: Store) -> Table:
-    return store.table("vote_changes", VOTE_CHANGES, "batch_id")
+def _current_votes(store: Store) -> Table:
+    return store.table("current_votes", CURRENT_VOTES, "day")
 
 
 def _reaction_rates(store: Store) -> Table:
@@ -55,11 +55,12 @@ def _number_reactions(events: DataFrame) -> DataFrame:
 def start_live_votes(
     store: Store, events: DataFrame, bots: DataFrame, max_lateness: str | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Track each person's current vote on each message. Read the outcome with `live_votes`.
+    """Keep a table with each person's current vote on each message. Read it with `live_votes`.
 
-    The state per person is the last action for each of the nine numbers. A batch writes only the
-    people whose row changed.
+    The state per person is the last action for each of the nine numbers. A row lies in the day of its
+    last event, so a batch rewrites only the days on which the people that it changes were active.
     """
+    table = _current_votes(store)
     stands = ", ".join(f"max(if(emoji_name = '{name}', action_order, NULL)).is_add" for name in NUMBER_EMOJI)
     votes = (
         human_actions(_number_reactions(events), bots, max_lateness)
@@ -68,6 +69,7 @@ def start_live_votes(
             F.expr(f"array({stands})").alias("stands"),
             F.count("*").alias("event_count"),
             F.max("ts").alias("last_event_at"),
+            F.collect_set(utc_date("ts")).alias("active_days"),
         )
         .selectExpr(
             *VOTER,
@@ -75,14 +77,22 @@ def start_live_votes(
             "bigint(size(filter(stands, is_add -> is_add))) AS standing_count",
             "event_count",
             "last_event_at",
+            "array_max(active_days) AS day",
+            "active_days",
         )
     )
-    return start(store, "live_votes", votes, _vote_changes(store).write_partition, "update", every)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        changed = table.pin(batch)
+        moved = changed.rows.selectExpr(*VOTER, "explode(array_remove(active_days, day)) AS day")
+        table.replace(changed, [*VOTER, "day"], also_delete=moved)
+
+    return start(store, "live_votes", votes, write_batch, "update", every)
 
 
 def live_votes(store: Store) -> DataFrame:
     """Each person's current vote on each message."""
-    return first_per_key(_vote_changes(store).read(), VOTER, F.desc("batch_id")).drop("batch_id")
+    return _current_votes(store).read().drop("day")
 
 
 def start_reaction_rates(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from noontable.domain import BRANCH_DAY
+from noontable.functions.calorie_rules import RULES, RuleBook
 from noontable.functions.markup import CARDS_TYPE, GROUPS_TYPE
-from noontable.operators.calories import extend_lookup
+from noontable.operators.calories import dish_catalog, estimate_calories, extend_lookup
 from noontable.plans.menus import assess_pages, checked_pages, store_scrape
 from noontable.sources.datasets import spread_captures
 from noontable.sources.scratch import materialize
@@ -38,10 +39,13 @@ def start_snapshot_ingest(
     return start(store, "snapshot_ingest", captures, write_batch, every=every)
 
 
-def start_new_dish_calories(store: Store, menus: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_new_dish_calories(
+    store: Store, menus: DataFrame, rules: RuleBook = RULES, every: str | None = None
+) -> StreamingQuery:
     """Add dishes to `store.calories` as they first appear, and move each dish's date forward."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        store.calories.overwrite(extend_lookup(store.calories.ensure().read(), batch))
+        estimates = estimate_calories(dish_catalog(batch).where("dish IS NOT NULL"), rules)
+        store.calories.overwrite(extend_lookup(store.calories.ensure().read(), estimates))
 
     return start(store, "new_dish_calories", menus, write_batch, every=every)

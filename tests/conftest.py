@@ -12,7 +12,12 @@ from tests.messy import messy_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "3g"}
+    settings = {
+        # A failed task gets a second try, as it would on a cluster.
+        "spark.master": "local[4, 2]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
+    }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
@@ -5,7 +6,7 @@ import pytest
 
 from noontable.domain import DEFAULT_SLUG, MAIN_GROUP
 from noontable.operators import messages
-from noontable.operators.ballots import ballot_entries, ballots_to_json
+from noontable.operators.ballots import ballot_entries, ballots_to_json, poll_ballots
 from noontable.operators.compose import compose_ballots
 from noontable.queries import polls
 from noontable.sources.datasets import read_tables
@@ -110,3 +111,10 @@ def test_announcements_hold_their_parts_in_order_and_rotate_the_motivation(spark
         assert "11:30" in deadline and "🍲 Type 2" in deadline
         assert invitation.count(f"<{SITE}|menüye git>") == row.message.count("http") == (row.branch_id == 1)
     assert len({row.message.split("\n")[1] for row in announcements}) == 7
+
+
+def test_an_announcement_takes_its_own_deadline_and_motivations(spark, make_dir):
+    stored, branches = read_tables(spark, make_dir(polls=[poll([entry(1)])]), "polls", "branches")
+    ballots = poll_ballots(stored, messages.ANNOUNCEMENT_FIELDS)
+    lines = messages.announcements(ballots, branches, dt.time(9, 5), ["Tek", "Çift"]).first().message.split("\n")
+    assert lines[1] == '"Çift"' and "09:05" in lines[-1]

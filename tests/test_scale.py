@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from noontable.operators import skew
 from noontable.operators.compose import compose_ballots
+from noontable.operators.pages import with_branch_check
 from noontable.operators.skew import first_per_key, lookup_join, tiled_join
 from noontable.plans.menus import import_history
 from noontable.queries import menu_reports, menus, polls, votes
 from noontable.sources.datasets import read_table, read_tables
-from tests.building import day, main, write_tables
-from tests.comparing import assert_same_rows
+from tests.building import day, main, side, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -100,6 +102,32 @@ def test_a_small_table_is_broadcast_only_while_its_files_are_small(spark, set_co
     assert_same_rows(broadcast, shuffled)
 
 
+def test_pages_are_scanned_once_while_the_branches_are_few(spark, set_conf, messy_dir, monkeypatch):
+    set_conf(NO_BROADCASTS)
+    tables = read_tables(spark, messy_dir, "page_captures", "branches")
+    few = with_branch_check(*tables)
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 10)
+    many = with_branch_check(*tables)
+    assert plan_of(few).count("html:string") == 1 and "Broadcast" not in plan_of(many)
+    assert_same_rows(few, many)
+
+
+def test_the_frontier_of_a_crowded_menu_keeps_ties_that_come_from_rounding(spark, make_dir):
+    rng = Random(5)
+    history = [course(f"Yemek {n}", n % 7 + rng.randrange(16) / 1_024) for course in (main, side) for n in range(400)]
+    lookup = [{"dish": f"Yemek {n}", "group_name": "", "approx_calories": 500 - n % 7 * (n % 3)} for n in range(400)]
+    data_dir = make_dir(menu_history=history, calorie_lookup=lookup)
+    frontier = menu_reports.price_calorie_frontier(spark, data_dir)
+    assert_matches_sql(frontier.toArrow(), "price_calorie_frontier", data_dir)
+
+
+def test_pairings_add_up_over_every_bit_of_several_spans(spark, make_dir):
+    rng, days = Random(6), [*range(150), *range(-20_200, -20_100)]
+    history = [course(rng.choice("ABCDEF"), on=on) for on in days for course in rng.choices([main, side], k=4)]
+    data_dir = make_dir(menu_history=history)
+    assert_matches_sql(menu_reports.dish_pairings(spark, data_dir).toArrow(), "dish_pairings", data_dir)
+
+
 def test_tiles_share_out_a_crowded_key_and_keep_every_pair(spark):
     left, right = (spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {side}") for side in "ab")
     tiled = tiled_join(left, right, ["key"], tile_rows=10)

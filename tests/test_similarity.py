@@ -98,6 +98,17 @@ def test_circles_are_the_same_when_teams_are_cut_into_many_blocks(spark, sample_
     assert_same_rows(circles, expected_circles(sample_dir))
 
 
+def test_circles_in_a_large_team_where_some_polls_draw_everyone_and_most_a_few(spark, make_dir):
+    rng, team = Random(3), [f"U{number:03}" for number in range(300)]
+    turnouts = [team] * 4 + [team[first : first + 3] for first in range(0, 300, 2) for _ in range(5)]
+    polls = [
+        poll([entry(1), entry(2)], on, {user: rng.choice([1, 1, 2]) for user in voters})
+        for on, voters in enumerate(turnouts)
+    ]
+    data_dir = make_dir(polls=polls)
+    assert_same_rows(voter_circles(read_table(spark, data_dir, "polls"), block_people=150), expected_circles(data_dir))
+
+
 def test_a_link_needs_eight_shared_polls_and_three_fifths_agreement(spark, make_dir):
     choices = {"A": "1111111111", "B": "1111112222", "C": "1111111", "D": "3333311111"}
     polls = [

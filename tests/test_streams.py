@@ -93,6 +93,19 @@ def test_a_late_failed_retry_brings_back_the_older_run_and_then_empties_the_day(
         assert_same_rows(store.menus.read().select("option_name"), dishes)
 
 
+def test_a_vote_that_changes_on_another_day_keeps_one_row(store, make_dir, run_stream):
+    data_dir = make_dir()
+    arrivals = [
+        (event(1, "07:00", "A", "two", on=1), (2, 1, instant(1, "07:00"))),
+        (event(2, "07:00", "A", "two", "remove", on=3), (None, 2, instant(3, "07:00"))),
+        (event(3, "07:00", "A", "three", on=0), (3, 3, instant(3, "07:00"))),
+    ]
+    for arrival, vote in arrivals:
+        add_file(data_dir, "reaction_events", [arrival | {"message_ts": "0.100"}])
+        run_stream("live-votes", data_dir)
+        assert_same_rows(feed.live_votes(store).select("current_index", "event_count", "last_event_at"), [vote])
+
+
 def test_the_deadline_is_exclusive_and_in_the_given_zone(store, make_dir, run_stream):
     events = [
         event(1, "09:59:59.999999", "A", "two"),
