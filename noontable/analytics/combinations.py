@@ -14,7 +14,7 @@ from noontable.functions.numbers import to_two_decimals
 from noontable.operators.calories import with_calories
 from noontable.operators.offers import COURSES, offered_dishes
 from noontable.operators.quantiles import quantile, with_ranks
-from noontable.operators.skew import lookup_join, tiled_join
+from noontable.operators.skew import spread
 from noontable.sources.scratch import materialize
 
 COURSE = [*MENU_DAY, "is_main"]
@@ -142,29 +142,41 @@ def price_calorie_frontier(menus: DataFrame, calorie_lookup: DataFrame) -> DataF
     )
 
 
-def price_quantiles(menus: DataFrame) -> DataFrame:
-    """Quantiles of the price over all lunches per menu and week, exact from weighted price levels."""
-    levels = materialize(
+def _price_levels(menus: DataFrame, most_levels: int) -> DataFrame:
+    """Each course as at most `most_levels` of its own surcharges, with the number of `dishes` that each stands for.
+
+    Neighbouring surcharges merge into the dearest of them only while that moves fewer than one in
+    `most_levels` of the course's dishes, so a course with no more dishes than that stays exact.
+    """
+    histogram = (
         _menu_dishes(menus)
         .groupBy(*COURSE, "surcharge")
-        .agg(F.count("*").alias("dishes"), F.min("base_price").alias("base_price"))
+        .agg(F.count("*").alias("frequency"), F.min("base_price").alias("base_price"))
     )
-    base_prices = levels.groupBy(*MENU_DAY).agg(F.min("base_price").alias("base_price")).dropna()
-    mains, sides = (
-        levels.where(belongs).selectExpr(*MENU_DAY, f"surcharge AS {course}_surcharge", f"dishes AS {course}s")
-        for course, belongs in COURSES.items()
+    return (
+        with_ranks(spread(histogram, *MENU_DAY), COURSE, "surcharge")
+        .groupBy(*COURSE, F.expr(f"(last_rank - frequency) * {most_levels} DIV value_count AS level"))
+        .agg(
+            F.max("surcharge").alias("surcharge"),
+            F.sum("frequency").alias("dishes"),
+            F.min("base_price").alias("base_price"),
+        )
     )
+
+
+def price_quantiles(menus: DataFrame, most_levels: int = 500) -> DataFrame:
+    """Quantiles of the price over all lunches per menu and week, from weighted price levels.
+
+    Every lunch is counted, and every quantile is a real price. Its rank is off by less than two in
+    `most_levels` of the lunches, and a menu of any size costs at most `most_levels` squared sums.
+    """
     week = ["menu_slug", "week_start"]
     histogram = (
-        lookup_join(tiled_join(mains, sides, MENU_DAY), base_prices, MENU_DAY)
-        .withColumns(
-            {
-                "week_start": week_start("menu_date"),
-                "price": F.expr("base_price + main_surcharge + side_surcharge"),
-            }
-        )
-        .groupBy(*week, "price")
-        .agg(F.expr("sum(mains * sides) AS frequency"))
+        _pair_courses(_gather_courses(_price_levels(menus, most_levels), "surcharge", "dishes"))
+        .where("base_price IS NOT NULL")
+        .withColumn("week_start", week_start("menu_date"))
+        .groupBy(*week, F.expr("base_price + main.surcharge + side.surcharge AS price"))
+        .agg(F.expr("sum(main.dishes * side.dishes) AS frequency"))
     )
     return (
         with_ranks(histogram, week, "price")

@@ -36,7 +36,7 @@ def _two_edit_keys(names: DataFrame, column: str, shifts: tuple[int, ...]) -> Da
         return f"int(size * ({block}) DIV {BLOCKS})"
 
     return (
-        spread(names, column)
+        spread(names, F.xxhash64(column))
         .selectExpr("*", f"length({column}) AS own_size")
         .selectExpr("*", f"inline(array({plans}))")
         .selectExpr("*", "own_size - early - late AS size")

@@ -16,7 +16,10 @@ TILE_ROWS = 1_000
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition rows that are about to multiply. Adaptive execution would merge them for being small."""
+    """Partition rows that are about to multiply. Adaptive execution would merge them for being small.
+
+    Spark skips this if the rows were just grouped by the same keys; pass a hash of the keys there.
+    """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

@@ -89,10 +89,6 @@ class Table:
         """Add the rows whose keys are not stored yet, looking only in `partitions` if they are given."""
         self.append(rows.join(self.ensure().read(partitions).select(keys), keys, "left_anti"))
 
-    def write_partition(self, rows: DataFrame, value: object) -> None:
-        """Make `rows` the whole of one partition. Nothing is carried over, so nothing is staged."""
-        self.ensure()._overwrite(rows.withColumn(self.partition, F.lit(value)).to(self.schema))
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every row of a table without partitions. `rows` may be derived from the table."""
         if self.partition:

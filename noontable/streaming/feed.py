@@ -1,15 +1,18 @@
-"""Live views of the reaction feed, on Spark's stateful operators.
+"""Live views of the reaction feed, each kept in a table partitioned by day.
 
 See `runner.human_actions` for `max_lateness`, which trades very late events for bounded state.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI
 from noontable.functions.dates import utc_date
-from noontable.operators.skew import drop_streamed_copies
+from noontable.operators.first_votes import POSTING, SALTS, first_hour_votes
+from noontable.operators.reactions import without_bots
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from noontable.streaming.runner import human_actions, start
@@ -17,10 +20,9 @@ from noontable.streaming.runner import human_actions, start
 RATE_WINDOW = "15 minutes"
 LATE_AFTER = "5 minutes"
 SESSION_GAP = "5 minutes"
-FIRST_HOUR = "60 minutes"
+ONE_DAY = dt.timedelta(days=1)
 
 VOTER = [*MESSAGE, "user_id"]
-POSTING = [*MESSAGE, "posted_at"]
 
 CURRENT_VOTES = """branch_id bigint, message_ts string, user_id string, current_index bigint,
     standing_count bigint, event_count bigint, last_event_at timestamp, day date"""
@@ -28,8 +30,10 @@ REACTION_RATES = """branch_id bigint, window_start timestamp, add_count bigint,
     late_count bigint, day date"""
 ACTIVITY_SLOTS = """branch_id bigint, user_id string, slot_start timestamp, first_ts timestamp,
     last_ts timestamp, event_count bigint, remove_count bigint, day date"""
-FIRST_HOUR_COUNTS = """branch_id bigint, message_ts string, posted_at timestamp, adds bigint,
-    first_ts timestamp, batch_id bigint"""
+# A row without an event id is a receipt.
+MESSAGE_TIMELINE = "branch_id bigint, message_ts string, ts timestamp, event_id bigint, day date"
+FIRST_VOTE_DELAYS = """branch_id bigint, message_ts string, posted_at timestamp, first_hour_adds bigint,
+    first_vote_at timestamp, delay_seconds double, day date"""
 
 
 def _current_votes(store: Store) -> Table:
@@ -44,8 +48,8 @@ def _activity_slots(store: Store) -> Table:
     return store.table("activity_slots", ACTIVITY_SLOTS, "day")
 
 
-def _first_hour_counts(store: Store) -> Table:
-    return store.table("first_hour_counts", FIRST_HOUR_COUNTS, "batch_id")
+def _first_vote_delays(store: Store) -> Table:
+    return store.table("first_vote_delays", FIRST_VOTE_DELAYS, "day")
 
 
 def _number_reactions(events: DataFrame) -> DataFrame:
@@ -175,41 +179,42 @@ def start_first_vote_delay(
     bots: DataFrame,
     max_lateness: str | None = None,
     every: str | None = None,
-    salts: int = 8,
+    salts: int = SALTS,
 ) -> StreamingQuery:
-    """Join posted ballots with the votes of their first hour. Read the outcome with `first_vote_delays`.
+    """Match posted ballots with the votes of their first hour. Read the outcome with `first_vote_delays`.
 
-    Adaptive execution cannot split a stream's state, so each message's events are spread over `salts`
-    join keys. Like the number of shuffle partitions, that is fixed for the life of a checkpoint.
+    A join of the two streams would keep both in state, and pair every receipt of a message with each of
+    its votes. Instead both land in one timeline, where repeats are harmless, and a batch recounts only its
+    own messages and days. With `max_lateness`, older days are no longer reopened by late votes.
     """
-    table = _first_hour_counts(store)
-    postings = receipts.select(*POSTING)
-    adds = human_actions(_number_reactions(events).where("action = 'add'"), bots, max_lateness).selectExpr(
-        *MESSAGE, "ts", f"pmod(xxhash64(event_id), {salts}) AS salt"
-    )
-    matches = (
-        drop_streamed_copies(postings, MESSAGE, "posted_at", max_lateness)
-        .selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS salt")
-        .join(adds, [*MESSAGE, "salt"])
-        .where(f"ts >= posted_at AND ts < posted_at + INTERVAL {FIRST_HOUR}")
-        .select(*POSTING, "ts")
+    delays = _first_vote_delays(store)
+    timeline = store.table("message_timeline", MESSAGE_TIMELINE, "day")
+    adds = _number_reactions(events).where("action = 'add'")
+    adds = human_actions(adds, bots, max_lateness) if max_lateness else without_bots(adds, bots)
+    arrivals = (
+        adds.select(*MESSAGE, "ts", "event_id")
+        .unionByName(receipts.selectExpr(*MESSAGE, "posted_at AS ts"), allowMissingColumns=True)
+        .withColumn("day", utc_date("ts"))
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*POSTING).agg(F.count("ts").alias("adds"), F.min("ts").alias("first_ts"))
-        table.write_partition(counts, batch_id)
+    def write_batch(batch: DataFrame, _: int) -> None:
+        arrived, days = timeline.pin(batch)
+        timeline.append(arrived)
+        # A first hour can run past midnight.
+        posting_days = days | {day - ONE_DAY for day in days}
+        known = (
+            timeline.read(posting_days | {day + ONE_DAY for day in days})
+            .join(arrived.select(*MESSAGE).distinct(), MESSAGE, "left_semi")
+            .distinct()
+        )
+        postings = known.where(F.isnull("event_id") & F.col("day").isin(posting_days))
+        votes = known.where(F.isnotnull("event_id"))
+        counted = first_hour_votes(postings.withColumnRenamed("ts", "posted_at"), votes, salts)
+        delays.replace(counted.withColumn("day", utc_date("posted_at")), POSTING)
 
-    # An outer join would hold an unanswered ballot back until a watermark passed. The union shows it at once.
-    rows = matches.unionByName(postings, allowMissingColumns=True)
-    return start(store, "first_vote_delay", rows, write_batch, every=every)
+    return start(store, "first_vote_delay", arrivals, write_batch, every=every)
 
 
 def first_vote_delays(store: Store) -> DataFrame:
     """Per posted ballot: the votes of its first hour, and how long the first of them took."""
-    return (
-        _first_hour_counts(store)
-        .read()
-        .groupBy(*POSTING)
-        .agg(F.sum("adds").alias("first_hour_adds"), F.min("first_ts").alias("first_vote_at"))
-        .withColumn("delay_seconds", F.expr("(unix_micros(first_vote_at) - unix_micros(posted_at)) / 1e6"))
-    )
+    return _first_vote_delays(store).read().drop("day")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noontable.analytics.combinations import PRICE_QUANTILES
 from noontable.operators import skew
 from noontable.operators.compose import compose_ballots
 from noontable.operators.pages import with_branch_check
@@ -121,6 +122,18 @@ def test_the_frontier_of_a_crowded_menu_keeps_ties_that_come_from_rounding(spark
     assert_matches_sql(frontier.toArrow(), "price_calorie_frontier", data_dir)
 
 
+def test_price_quantiles_of_a_crowded_menu_are_real_prices_near_their_rank(spark, make_dir):
+    rng = Random(4)
+    mains, sides = ([rng.choice([25, rng.randrange(40_000) / 4]) for _ in range(size)] for size in (1_500, 1_100))
+    courses = (main, mains), (side, sides)
+    history = [course(str(n), price) for course, prices in courses for n, price in enumerate(prices)]
+    (row,) = menu_reports.approx_price_quantiles(spark, make_dir(menu_history=history)).collect()
+    prices = sorted(275 + first + second for first in mains for second in sides)
+    assert row.combination_count == len(prices)
+    for name, share in PRICE_QUANTILES.items():
+        assert row[name] in prices[int(share * len(prices)) - 1 : int((share + 0.004) * len(prices)) + 1]
+
+
 def test_pairings_add_up_over_every_bit_of_several_spans(spark, make_dir):
     rng, days = Random(6), [*range(150), *range(-20_200, -20_100)]
     history = [course(rng.choice("ABCDEF"), on=on) for on in days for course in rng.choices([main, side], k=4)]

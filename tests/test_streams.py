@@ -106,6 +106,27 @@ def test_a_vote_that_changes_on_another_day_keeps_one_row(store, make_dir, run_s
         assert_same_rows(feed.live_votes(store).select("current_index", "event_count", "last_event_at"), [vote])
 
 
+def test_a_first_hour_runs_past_midnight_whichever_stream_delivers_first(store, make_dir, run_stream):
+    def receipt(at: str) -> dict:
+        return {"branch_id": 1, "created_at": instant(), "message_ts": "0.100", "posted_at": instant(0, at)}
+
+    def vote(event_id: int, on: int, at: str) -> dict:
+        return event(event_id, at, "A", on=on) | {"message_ts": "0.100"}
+
+    data_dir = make_dir()
+    arrivals = [
+        ("poll_messages", [receipt("23:30")], [0]),
+        ("reaction_events", [vote(1, 1, "00:00"), vote(2, 1, "00:29:59.999999"), vote(3, 1, "00:30")], [2]),
+        ("poll_messages", [receipt("23:00"), receipt("23:45")], [0, 2, 3]),
+        ("reaction_events", [vote(4, 0, "23:30"), vote(4, 0, "23:30")], [1, 3, 3]),
+    ]
+    for table, rows, adds in arrivals:
+        add_file(data_dir, table, rows)
+        run_stream("first-vote-delay", data_dir)
+        assert [row.first_hour_adds for row in feed.first_vote_delays(store).orderBy("posted_at").collect()] == adds
+    assert_same_rows(feed.first_vote_delays(store), run_sql("stream_first_vote_delay", data_dir))
+
+
 def test_the_deadline_is_exclusive_and_in_the_given_zone(store, make_dir, run_stream):
     events = [
         event(1, "09:59:59.999999", "A", "two"),
