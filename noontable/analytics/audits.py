@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, MAIN_GROUP, MESSAGE, POLL, SIDE_GROUP
-from noontable.functions.json import json_objects_sql, once
+from noontable.functions.evaluation import once
+from noontable.functions.json import json_objects_sql
 from noontable.functions.numbers import to_two_decimals
 from noontable.operators import reactions
 from noontable.operators.ballots import distinct_polls, poll_ballots

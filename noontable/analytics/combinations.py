@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, MENU_DAY
 from noontable.functions.dates import week_start
-from noontable.functions.json import once
+from noontable.functions.evaluation import once
 from noontable.functions.numbers import to_two_decimals
 from noontable.operators.calories import with_calories
 from noontable.operators.offers import COURSES, offered_dishes
@@ -105,37 +105,43 @@ def _unbeaten_lunches(lunches: DataFrame) -> DataFrame:
     ).where("(total_price < best_lighter) IS NOT FALSE AND total_price = best_so_far")
 
 
-def price_calorie_frontier(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame:
-    """Each branch-day's lunches that no other lunch beats on both price and calories. Ties all stay.
-
-    A course is first reduced to its lowest surcharge per calorie value, so however many dishes it has,
-    it has no more levels than the lookup has values. Only unbeaten levels are paired, and names
-    are joined back for the pairs that survive.
-    """
-    dishes = materialize(with_calories(_menu_dishes(menus), calorie_lookup))
+def _frontier_levels(dishes: DataFrame) -> DataFrame:
+    """The unbeaten lunches as a `main` and a `side` level: a calorie value and its lowest surcharge."""
     levels = dishes.groupBy(*COURSE, "kcal").agg(
-        F.min("surcharge").alias("surcharge"), F.min("base_price").alias("base_price")
+        F.min("surcharge").alias("surcharge"), F.min("menu_base_price").alias("base_price")
     )
     courses = _gather_courses(levels, "kcal", "surcharge").where("base_price IS NOT NULL")
     for course in ("mains", "sides"):
         courses = courses.withColumn(course, _unbeaten_levels(course))
-    lunches = _pair_courses(courses).withColumns(
-        {
-            "total_price": to_two_decimals(F.expr("base_price + main.surcharge + side.surcharge")),
-            "kcal": F.expr("main.kcal + side.kcal"),
-        }
+    totals = {
+        "total_price": to_two_decimals(F.expr("base_price + main.surcharge + side.surcharge")),
+        "kcal": F.expr("main.kcal + side.kcal"),
+    }
+    return _unbeaten_lunches(_pair_courses(courses).withColumns(totals))
+
+
+def price_calorie_frontier(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame:
+    """Each branch-day's lunches that no other lunch beats on both price and calories. Ties all stay.
+
+    However many dishes a course has, it has no more levels than the lookup has calorie values. Only
+    unbeaten levels are paired, and names are fetched for the pairs that survive.
+    """
+    dishes = with_calories(offered_dishes(menus), calorie_lookup)
+    frontier = materialize(_frontier_levels(dishes))
+    levels = "stack(2, true, main.kcal, main.surcharge, false, side.kcal, side.surcharge) AS (is_main, kcal, lowest)"
+    names = materialize(
+        dishes.join(frontier.selectExpr(*MENU_DAY, levels), [*COURSE, "kcal"])
+        # A surcharge up to 0.01 above the lowest can still tie once the total is rounded.
+        .where("surcharge <= lowest + 0.01")
+        .groupBy(*COURSE, "kcal", "dish")
+        .agg(F.min("surcharge").alias("surcharge"))
     )
-    frontier = _unbeaten_lunches(lunches)
     for course, belongs in COURSES.items():
-        names = dishes.where(belongs).selectExpr(
+        named = names.where(belongs).selectExpr(
             *MENU_DAY, f"kcal AS {course}_kcal", f"surcharge AS {course}_surcharge", f"dish AS {course}_name"
         )
-        # A surcharge up to 0.01 above the lowest can still tie once the total is rounded.
-        frontier = (
-            frontier.withColumn(f"{course}_kcal", F.col(f"{course}.kcal"))
-            .join(names, [*MENU_DAY, f"{course}_kcal"])
-            .where(f"{course}_surcharge <= {course}.surcharge + 0.01")
-        )
+        frontier = frontier.withColumn(f"{course}_kcal", F.col(f"{course}.kcal"))
+        frontier = frontier.join(named, [*MENU_DAY, f"{course}_kcal"])
     ties = F.col("total_price") == to_two_decimals(F.expr("base_price + main_surcharge + side_surcharge"))
     return frontier.where(ties).selectExpr(
         *MENU_DAY, "main_name", "side_name", "total_price", "kcal AS approx_calories"

@@ -4,9 +4,6 @@ On its own `from_json` is too forgiving here: it reads an object as an array of
 text, and returns the fields it saw before a document broke off.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'error')"""
 
@@ -27,12 +24,3 @@ def json_objects_sql(text: str, fields: str) -> str:
     return f"""coalesce(
         {json_value_sql(text, f"array<struct<{fields}>>")},
         transform({json_value_sql(text, "array<string>")}, item -> from_json(item, 'struct<{fields}>')))"""
-
-
-def once(sql: str) -> Column:
-    """Evaluate a costly expression exactly once per row.
-
-    The optimizer copies a plain column into the filters and lambdas that use it. It does not look
-    through a generator.
-    """
-    return F.expr(f"explode(array({sql}))")

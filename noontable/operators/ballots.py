@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, POLL
-from noontable.functions.json import json_objects_sql, once
+from noontable.functions.evaluation import once
+from noontable.functions.json import json_objects_sql
 
 _DISH = "struct<name: string, option_id: string, extra_price: double>"
 

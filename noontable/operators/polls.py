@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import POLL
-from noontable.functions.json import json_objects_sql, once
+from noontable.functions.evaluation import once
+from noontable.functions.json import json_objects_sql
 from noontable.operators.ballots import distinct_polls, with_ballot
 from noontable.operators.tally import ORDER_FIELDS, entry_sql, orders, with_votes
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI
-from noontable.functions.json import json_objects_sql, json_value_sql, once
+from noontable.functions.evaluation import once
+from noontable.functions.json import json_objects_sql, json_value_sql
 from noontable.operators.skew import small_table_join
 
 READ = [*MESSAGE, "fetched_at"]

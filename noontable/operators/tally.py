@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import MESSAGE, POLL
-from noontable.functions.json import once
+from noontable.functions.evaluation import once
 from noontable.operators.ballots import poll_ballots
 from noontable.operators.skew import lookup_join
 

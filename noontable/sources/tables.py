@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from noontable.sources.files import Folder, NewFolder, append_parquet
 from noontable.sources.scratch import materialize, materialize_measured
 
+# Rows of up to this many partitions are written by the tasks that hold them, without a shuffle.
+_FEW_PARTITIONS = 2
+
 _SCHEMA_FILE = "schema.json"
 _READY_FILE = "ready.json"
 _DONE_FILE = "done"
@@ -27,7 +30,7 @@ class RewriteUnfinished(RuntimeError):
 
 
 class Pinned(NamedTuple):
-    """Materialized rows, and the partitions that they fall in: at most one per calendar day."""
+    """Rows that are cheap to read again, and the partitions that they fall in: at most one per calendar day."""
 
     rows: DataFrame
     partitions: set
@@ -80,7 +83,7 @@ class Table:
             return self.spark.range(1).selectExpr(*nulls).where("false")
         return rows.selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame | Pinned) -> None:
         """Add rows without touching stored files. Columns match by name, and missing ones are null."""
         self.ensure()
         append_parquet(self._writer(self._arrange(rows)), self.data.path)
@@ -111,7 +114,7 @@ class Table:
         A key must always belong to the same partition. Partitions with nothing to delete are not rewritten.
         """
         if not self.ensure().data.exists():
-            self.append(rows.rows if isinstance(rows, Pinned) else rows)
+            self.append(rows)
             return
         rows, filled = self.pin(rows)
         deleted, touched = rows.select(keys), filled
@@ -126,9 +129,10 @@ class Table:
         in_stale = F.col(self.partition).isin(stale)
         if stale:
             kept = self.read(stale).join(deleted, keys, "left_anti")
-            self._rewrite(kept.unionByName(rows.where(in_stale).to(self.schema)), may_vanish=stale - filled)
+            contents = kept.unionByName(rows.where(in_stale).to(self.schema))
+            self._rewrite(Pinned(contents, stale), may_vanish=stale - filled)
         if filled - stale:
-            self.append(rows.where(~in_stale))
+            self.append(Pinned(rows.where(~in_stale), filled - stale))
 
     def update(self, changes: DataFrame | Pinned, keys: list[str], columns: list[str]) -> None:
         """Set `columns` on the stored rows that match a row of `changes`, one per key. Never inserts."""
@@ -137,7 +141,8 @@ class Table:
         if touched:
             changes = changes.select(*keys, F.struct(*columns).alias("change"))
             values = {name: F.expr(f"if(change IS NULL, {name}, change.{name})") for name in columns}
-            self._rewrite(self.ensure().read(touched).join(changes, keys, "left").withColumns(values))
+            contents = self.ensure().read(touched).join(changes, keys, "left").withColumns(values)
+            self._rewrite(Pinned(contents, touched))
 
     def _partition_path(self, value: object) -> str:
         return f"{self.data.path}/{self.partition}={value}"
@@ -145,8 +150,12 @@ class Table:
     def _stored(self, partitions: Iterable) -> set:
         return {value for value in partitions if self.data.has(f"{self.partition}={value}")}
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files, while large partitions still get many tasks."""
+    def _arrange(self, rows: DataFrame | Pinned) -> DataFrame:
+        """Keep a task from writing a small file into each of many partitions. Large ones still get many tasks."""
+        if isinstance(rows, Pinned):
+            if len(rows.partitions) <= _FEW_PARTITIONS:
+                return rows.rows.to(self.schema)
+            rows = rows.rows
         rows = rows.to(self.schema)
         return rows.hint("rebalance", self.partition) if self.partition else rows
 
@@ -154,7 +163,7 @@ class Table:
         rows = rows.orderBy(*self.order) if self.order else rows
         return rows.write.partitionBy(self.partition) if self.partition else rows.write
 
-    def _rewrite(self, rows: DataFrame, may_vanish: Iterable = ()) -> None:
+    def _rewrite(self, rows: DataFrame | Pinned, may_vanish: Iterable = ()) -> None:
         staged = NewFolder(self.spark, f"{self.meta.path}/staging")
         self._arrange(rows).write.parquet(f"{staged.path}/rows")
         staged.create_text(_READY_FILE, json.dumps({"may_vanish": sorted(map(str, may_vanish))}))

@@ -198,8 +198,9 @@ def start_first_vote_delay(
     )
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        arrived, days = timeline.pin(batch)
-        timeline.append(arrived)
+        pinned = timeline.pin(batch)
+        timeline.append(pinned)
+        arrived, days = pinned
         # A first hour can run past midnight.
         posting_days = days | {day - ONE_DAY for day in days}
         known = (

@@ -90,8 +90,9 @@ def start_poll_results(
     ballots = materialize(tally.open_ballots(polls, messages.SUMMARY_FIELDS))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        arrived, days = good_reads.pin(batch.join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE))
-        good_reads.append(arrived)
+        pinned = good_reads.pin(batch.join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE))
+        good_reads.append(pinned)
+        arrived, days = pinned
         reads = good_reads.read(days).join(arrived.select(*MESSAGE).distinct(), MESSAGE, "left_semi")
         taps = reactions.tapped_numbers(reactions.latest_reads(reads), bots)
         counted = tally.count_reactions(ballots.where(on_days(list(days))), taps)
