@@ -17,6 +17,7 @@ from noontable.operators.skew import lookup_join, spread, tiled_join
 from noontable.sources.scratch import materialize
 
 BLOCKS = 6
+CHUNK_LETTERS = 256
 
 
 def _two_edit_keys(names: DataFrame, column: str, shifts: tuple[int, ...]) -> DataFrame:
@@ -75,6 +76,18 @@ def name_matches(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame:
     )
 
 
+def _chunks_sql(text: str) -> str:
+    """SQL that cuts a text of `size` letters into chunks, each with a digest of everything before it."""
+    return f"""transform(sequence(0, size, {CHUNK_LETTERS}), start -> struct(
+        md5(left({text}, start)) AS digest, substr({text}, start + 1, {CHUNK_LETTERS}) AS letters))"""
+
+
+def _opening_sql(chunks: str, letters: str) -> str:
+    """SQL for two short values that identify the first `letters` of a chunked text, however many those are."""
+    chunk = f"{chunks}[int(({letters}) DIV {CHUNK_LETTERS})]"
+    return f"{chunk}.digest, left({chunk}.letters, int(({letters}) % {CHUNK_LETTERS}))"
+
+
 def _one_edit_links(names: DataFrame) -> DataFrame:
     """Edges that connect the `name_id`s whose folded names are equal or one edit apart.
 
@@ -82,15 +95,13 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     such context are linked to each other, so joining each to the first of them is enough.
     """
     context = ["forward", "backward"]
+    before, after = _opening_sql("from_start", "gap DIV 2"), _opening_sql("from_end", "size - (gap + 1) DIV 2")
     contexts = (
         spread(names.where("folded != ''"), "name_id")
-        .selectExpr("name_id", "folded", "explode(sequence(0, 2 * length(folded))) AS gap")
-        .selectExpr(
-            "name_id",
-            "left(folded, int(gap DIV 2)) AS before",
-            "substr(folded, int((gap + 1) DIV 2) + 1) AS after",
-        )
-        .selectExpr("name_id", "xxhash64(before, after) AS forward", "xxhash64(1, after, before) AS backward")
+        .withColumn("size", F.length("folded"))
+        .withColumns({"from_start": F.expr(_chunks_sql("folded")), "from_end": F.expr(_chunks_sql("reverse(folded)"))})
+        .withColumn("gap", F.expr("explode(sequence(0, 2 * size))"))
+        .selectExpr("name_id", f"xxhash64({before}, {after}) AS forward", f"xxhash64(1, {after}, {before}) AS backward")
     )
     shared = materialize(
         contexts.groupBy(*context)

@@ -50,14 +50,13 @@ def with_ballot(polls: DataFrame, fields: Iterable[str] = tuple(ENTRY_FIELDS)) -
     stored = json_objects_sql("menus", ", ".join(f"`{key}`: {kind}" for key, kind in keys.items()))
     columns = ["e.index AS menu_index", "e.index = default_index AS is_default"]
     columns += [f"e.{path} AS {name}" for name, path in paths.items()]
+    placed = f"transform(coalesce({stored}, array()), (e, place) -> struct(e.index, place AS place, e AS entry))"
+    firsts = "filter(stored, (e, i) -> e.index IS NOT NULL AND NOT e.index <=> get(stored, i - 1).index)"
     return (
-        polls.withColumn("stored", once(f"coalesce({stored}, array())"))
-        .withColumn("stored", F.expr("filter(stored, (e, i) -> array_position(stored.index, e.index) = i + 1)"))
-        .withColumn(
-            "default_index",
-            once("coalesce(array_min(filter(stored, e -> e.`default`).index), array_min(stored.index))"),
-        )
-        .withColumn("ballot", once(f"sort_array(transform(stored, e -> struct({', '.join(columns)})))"))
+        polls.withColumn("stored", once(f"sort_array({placed}).entry"))
+        .withColumn("stored", F.expr(firsts))
+        .withColumn("default_index", once("coalesce(get(filter(stored, e -> e.`default`), 0), get(stored, 0)).index"))
+        .withColumn("ballot", once(f"transform(stored, e -> struct({', '.join(columns)}))"))
         .drop("menus", "stored", "default_index")
     )
 

@@ -59,9 +59,10 @@ def with_winner(counted: DataFrame) -> DataFrame:
              WHEN size(leaders) = 1 THEN 'most_votes'
              WHEN exists(leaders, e -> e.is_default) THEN 'tie_default'
              ELSE 'tie_lowest' END"""
+    leaders = "transform(array(array_max(ballot.votes)), most -> filter(ballot, e -> e.votes = most))[0]"
     winner = "coalesce(get(filter(leaders, e -> e.is_default), 0), get(leaders, 0))"
     return (
-        counted.withColumn("leaders", once("filter(ballot, e -> e.votes = array_max(ballot.votes))"))
+        counted.withColumn("leaders", once(leaders))
         .withColumns({"winner": F.expr(winner), "decided_by": F.expr(decided_by)})
         .drop("leaders")
     )

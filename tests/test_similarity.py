@@ -6,6 +6,7 @@ import pytest
 
 from noontable.analytics.circles import voter_circles
 from noontable.analytics.repertoires import band_layout
+from noontable.analytics.spelling import CHUNK_LETTERS
 from noontable.domain import MAIN_GROUP
 from noontable.operators.graph import connected_components
 from noontable.queries import calories, menu_reports, vote_reports
@@ -70,6 +71,16 @@ def test_name_clusters_equal_comparing_all_pairs(spark, names_dir):
     assert_same_rows(calories.dish_name_clusters(spark, names_dir), expected)
 
 
+def test_very_long_names_are_linked_by_one_edit_at_any_place(spark, make_dir):
+    name = "".join(Random(2).choices("abcdefg🍗", k=80 * CHUNK_LETTERS))
+    places = [0, CHUNK_LETTERS - 1, CHUNK_LETTERS, len(name) - CHUNK_LETTERS, len(name) - 1]
+    near = {name[:at] + new + name[at + cut :] for at in places for new, cut in (("z", 0), ("z", 1), ("", 1))}
+    far = f"{name[:300]}y{name[301:9_000]}y{name[9_001:]}"
+    clusters = calories.dish_name_clusters(spark, make_dir(menu_history=[main(dish) for dish in (name, far, *near)]))
+    sizes = dict(clusters.select("dish", "cluster_size").collect())
+    assert sizes.pop(far) == 1 and set(sizes.values()) == {len(near) + 1}
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(900, 999)), (500, 500), (501, None)]

@@ -24,6 +24,12 @@ def test_winners(spark, make_dir):
     assert winners.collect() == [outcome for _, outcome in cases]
 
 
+def test_a_very_long_ballot_is_read_to_its_end(spark, make_dir):
+    ballot = [{"index": index // 2, "menu_slug": str(index)} for index in reversed(range(60_000))]
+    orders = votes.order_history(spark, make_dir(polls=[poll(ballot, votes={"A": 7, "B": 0, "C": 0})]))
+    assert orders.select("menu_index", "menu_slug", "votes", "total_votes").collect() == [(0, "1", 2, 3)]
+
+
 def test_the_newest_good_read_counts_with_all_of_its_rows(spark, make_dir):
     payloads = [
         read(at="08:00", one=["Early"]),
