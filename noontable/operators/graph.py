@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.operators.skew import lookup_join
-from noontable.sources.scratch import materialize
+from noontable.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
         .distinct()
     )
+    passes = Passes(links.sparkSession)
     while True:
-        edges = materialize(edges)
+        edges = passes.materialize(edges)
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(_large_star(edges))

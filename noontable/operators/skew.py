@@ -12,6 +12,7 @@ from noontable.sources.scratch import materialize_measured
 
 SMALL_TABLE_BYTES = 2 * 2**20
 SMALL_TABLE_FILES = 32
+BROADCAST_KEYS = 1_000_000
 TILE_ROWS = 1_000
 
 
@@ -74,6 +75,15 @@ def small_table_join(rows: DataFrame, table: DataFrame, keys: list[str] | str, h
     return rows.join(F.broadcast(table), keys, how) if is_small(table) else lookup_join(rows, table, keys, how)
 
 
+def key_table(keys: DataFrame) -> DataFrame:
+    """Store a table of a few fixed-width columns, and mark it for broadcast if its counted rows allow.
+
+    A join to it then leaves wide rows where they are. A longer table is joined by a shuffle.
+    """
+    stored, seen = materialize_measured(keys, count=F.count("*"))
+    return F.broadcast(stored) if seen["count"] <= BROADCAST_KEYS else stored
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many join that cuts crowded keys into tiles of about `tile_rows` rows a side.
 

@@ -1,6 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, so that results outlive any executor."""
 
-import tempfile
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,14 +14,14 @@ _scope: ContextVar[NewFolder | None] = ContextVar("scope", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, or else one within the SQL warehouse."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.gettempdir()
+    return f"{warehouse}/scratch"
 
 
 def scratch_dir(spark: SparkSession) -> str:
@@ -45,20 +45,41 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def _write_and_read(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items())) if metrics else rows
+    observed.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows"), observation.get if metrics else {}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, write them to the shared folder and read them back without their lineage.
 
     Unlike `checkpoint()`, a Parquet table lets later steps prune columns, and tells the planner its
     real size instead of an estimate that compounds with every pass of a loop.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and compute whole-table aggregates in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
-    return stored, observation.get
+    return _write_and_read(rows, scratch_dir(rows.sparkSession), metrics)
+
+
+class Passes:
+    """Scratch tables for a loop. Only the latest `keep` stay on disk, however many passes it takes."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._root = scratch_dir(spark)
+        self._keep = keep
+        self._folders: deque[NewFolder] = deque()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return self.materialize_measured(rows)[0]
+
+    def materialize_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        self._folders.append(NewFolder(rows.sparkSession, self._root))
+        stored = _write_and_read(rows, self._folders[-1].path, metrics)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().discard()
+        return stored
