@@ -1,12 +1,9 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noontable.analytics.combinations import PRICE_QUANTILES
@@ -18,21 +15,11 @@ from noontable.plans.menus import import_history
 from noontable.queries import menu_reports, menus, polls, votes
 from noontable.sources.datasets import read_table, read_tables
 from tests.building import day, main, side, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, scanned_columns
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
-def scanned_columns(rows: DataFrame) -> set[str]:
-    return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (.*)", plan_of(rows)))))
-
-
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_dir):
     rotation = menu_reports.dish_rotation(spark, small_dir)
     assert scanned_columns(rotation) == {"branch_id", "menu_date", "is_available", "group_name", "option_name"}
