@@ -9,10 +9,22 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
 
 
 def json_value_sql(text: str, data_type: str) -> str:
-    """SQL that parses the expression `text`; null unless all of it is valid JSON of `data_type`."""
+    """SQL that parses the expression `text`; null unless all of it is valid JSON of `data_type`.
+
+    Only exactly one JSON value is valid both as a member of an object and as the sole element of an array.
+    """
     parsed = f"""from_json(concat('{{"value":', {text}, ',"complete":true}}'),
                            'value {data_type}, complete boolean, error string', {_STRICT})"""
-    return f"get(filter(array({parsed}), doc -> doc.complete AND doc.error IS NULL), 0).value"
+    is_valid = f"doc.complete AND doc.error IS NULL AND json_array_length(concat('[', {text}, ']')) = 1"
+    return f"get(filter(array({parsed}), doc -> {is_valid}), 0).value"
+
+
+def without_escapes_sql(text: str) -> str:
+    """SQL for a JSON text of the same shape in whose strings no quotation mark is left.
+
+    Spark reads any value as a string on request. Here such a string has quotes only if it was a real structure.
+    """
+    return f"regexp_replace({text}, concat(chr(92), chr(92), '.'), '_')"
 
 
 def json_objects_sql(text: str, fields: str) -> str:
@@ -21,6 +33,8 @@ def json_objects_sql(text: str, fields: str) -> str:
     An element or field of the wrong type gives nulls and leaves its neighbours intact. Only such
     arrays pay for the second, element-by-element parse.
     """
+    items, shapes = (json_value_sql(version, "array<string>") for version in (text, without_escapes_sql(text)))
+    parse = f"""if(startswith(shape, '{{"'), from_json(item, 'struct<{fields}>'), NULL)"""
     return f"""coalesce(
         {json_value_sql(text, f"array<struct<{fields}>>")},
-        transform({json_value_sql(text, "array<string>")}, item -> from_json(item, 'struct<{fields}>')))"""
+        zip_with({items}, {shapes}, (item, shape) -> {parse}))"""

@@ -1,11 +1,14 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from noontable.functions import dates, numbers, text
 from noontable.functions.json import json_objects_sql
 from noontable.operators.calories import estimate_calories
+from noontable.queries.votes import reactions_extract
 from noontable.sources.schemas import CALORIES
+from tests.building import read
 
 
 def assert_maps(spark, function, cases: dict, data_type: str = "string") -> None:
@@ -79,6 +82,10 @@ def test_only_a_whole_json_array_is_read(spark):
         "[]": [],
         '{"n": 1}': None,
         '[{"n": 1}] x': None,
+        '[{"n": 1}],"x":1': None,
+        '[{"n": 1}],"complete":true}': None,
+        '[{"n": 1}]]': None,
+        r'["{\"n\":4}", "{\u0022n\u0022:5}", {"m": "\"\\", "\u006e": 6}]': [None, None, 6],
         '[{"n": 1}, {"n": 2': None,
         '[{"n": 1,, "m": 2}]': None,
         "[{'n': 1}]": None,
@@ -88,6 +95,17 @@ def test_only_a_whole_json_array_is_read(spark):
     assert_maps(spark, lambda _: F.expr(json_objects_sql("value", "n: bigint") + ".n"), cases)
 
 
+def test_a_read_is_good_only_if_all_of_it_is_one_object_and_strings_in_it_stay_strings(spark, make_dir):
+    reaction = {"name": "one", "users": ["A"]}
+    payloads = [
+        json.dumps({"ok": True, "reactions": [reaction]}) + ',"x":1',
+        json.dumps({"ok": True, "reactions": json.dumps([reaction])}),
+        json.dumps({"ok": True, "reactions": [json.dumps(reaction), {"name": "two", "users": ['B"']}]}),
+    ]
+    data_dir = make_dir(reaction_payloads=[read(on, payload=payload) for on, payload in enumerate(payloads)])
+    assert reactions_extract(spark, data_dir).select("emoji_name", "user_id").collect() == [("two", 'B"')]
+
+
 def test_calorie_rules(spark):
     cases = {
         "Kuzu Tandır ve İç Pilav": 700,
