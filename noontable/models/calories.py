@@ -10,15 +10,16 @@ from noontable.functions.text import words
 from noontable.operators.calories import calories_by_dish, dish_names
 from noontable.sources.scratch import materialize_measured
 
-# The model has one weight for each of this many most common words, however large the lookup grows.
-VOCABULARY_SIZE = 1_024
+# Every word is hashed into one of this many slots, which bounds the model however large the lookup grows.
+WORD_SLOTS = 2**20
+# Up to this many used slots the regression is solved in one pass, and beyond that by L-BFGS.
+DIRECT_SOLVER_SLOTS = 1_024
 # The ridge penalty, in dishes: how much evidence it takes to move a word's weight away from zero.
 PRIOR_DISHES = 0.3
 
 
-def _common_words(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _used_slots(training: DataFrame) -> list[str]:
+    return sorted(training.select(F.explode("slots")).distinct().toArrow()[0].to_pylist())
 
 
 def predict_calories(calorie_lookup: DataFrame, menus: DataFrame) -> DataFrame:
@@ -33,17 +34,18 @@ def predict_calories(calorie_lookup: DataFrame, menus: DataFrame) -> DataFrame:
         calories_by_dish(calorie_lookup)
         .join(dish_names(menus), "dish", "full")
         .selectExpr("dish", f"{split} AS split", "approx_calories AS stored_calories")
-        .withColumn("words", words("dish")),
+        .withColumn("slots", F.transform(words("dish"), lambda word: F.hex(F.pmod(F.hash(word), F.lit(WORD_SLOTS))))),
         count=F.expr(f"count({label})"),
         mean=F.expr(f"coalesce(avg({label}), {FALLBACK_KCAL})"),
         spread=F.expr(f"stddev_pop({label})"),
     )
-    vocabulary = _common_words(dishes.where("split = 'train'"))
+    vocabulary = _used_slots(dishes.where("split = 'train'"))
     if vocabulary and labels["spread"]:
-        dishes = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(dishes)
+        dishes = CountVectorizerModel.from_vocabulary(vocabulary, "slots", "features").transform(dishes)
         # MLlib takes the penalty per row and per standard deviation of the label.
         penalty = PRIOR_DISHES * labels["spread"] / labels["count"]
-        ridge = LinearRegression(labelCol="stored_calories", solver="normal", regParam=penalty, standardization=False)
+        solver = "normal" if len(vocabulary) <= DIRECT_SOLVER_SLOTS else "l-bfgs"
+        ridge = LinearRegression(labelCol="stored_calories", solver=solver, regParam=penalty, standardization=False)
         dishes = ridge.fit(dishes.where("split = 'train'")).transform(dishes)
     else:
         dishes = dishes.withColumn("prediction", F.lit(labels["mean"]))

@@ -2,61 +2,71 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noontable.operators.polls import stored_votes
-from noontable.sources.scratch import materialize_measured
+from noontable.operators.skew import lookup_join, small_table_join
+from noontable.sources.scratch import materialize, materialize_measured
 
-# A profile has one dimension per tracked menu, so the menu types must be a short list.
-MAX_MENU_TYPES = 256
+# For clustering, menu types beyond this many share the axes in turn. Distances are always taken over all types.
+AXES = 256
 MIN_PARTITIONS = 4
 PARTITION_PEOPLE = 500_000
 
 
-def _tracked_slugs(menu_types: DataFrame) -> list[str]:
-    slugs = sorted(row.menu_slug for row in menu_types.select("menu_slug").take(MAX_MENU_TYPES + 1))
-    if not 0 < len(slugs) <= MAX_MENU_TYPES:
-        raise ValueError(f"Segments need between 1 and {MAX_MENU_TYPES} menu types")
-    return slugs
+def _profiles(polls: DataFrame, menu_types: DataFrame, min_votes: int) -> DataFrame:
+    """Each regular voter's `vote_count` and sparse `profile`: the `share` of each numbered type that they chose."""
+    numbered = menu_types.select("menu_slug", (F.row_number().over(Window.orderBy("menu_slug")) - 1).alias("number"))
+    return (
+        small_table_join(stored_votes(polls, ("menu_slug",)), numbered, "menu_slug")
+        .groupBy("user_id", "number")
+        .count()
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("vote_count"), F.expr("sort_array(collect_list(struct(number, count))) AS counts"))
+        .where(f"vote_count >= {min_votes}")
+        .withColumn("profile", F.expr("transform(counts, c -> struct(c.number, c.count / vote_count AS share))"))
+        .drop("counts")
+    )
+
+
+def _with_distances(members: DataFrame) -> DataFrame:
+    shares = members.selectExpr("user_id", "vote_count", "segment", "inline(profile)")
+    sizes = F.broadcast(members.groupBy("segment").count())
+    centres = (
+        shares.join(sizes, "segment")
+        .groupBy("segment", "number", "count")
+        .agg(F.expr("sum(share) / count AS mean"))
+        .withColumn("centre_square", F.sum(F.col("mean") ** 2).over(Window.partitionBy("segment")))
+    )
+    # The types that a person never chose add what is left of the centre's squared length.
+    square = "sum(pow(share - mean, 2)) + max(centre_square) - sum(pow(mean, 2))"
+    return (
+        lookup_join(shares, centres, ["segment", "number"])
+        .groupBy("user_id", "vote_count", "segment")
+        .agg(F.expr(f"round(sqrt(greatest(round({square}, 13), 0)), 8) AS distance"))
+    )
 
 
 def voter_segments(
     polls: DataFrame, menu_types: DataFrame, segments: int = 5, min_votes: int = 5, seed: int = 0
 ) -> DataFrame:
     """Each regular voter's `segment`, from 1, and their `distance` from the mean profile of its members."""
-    slugs = _tracked_slugs(menu_types)
-    shares = F.array(*(F.count_if(F.col("menu_slug") == slug) / F.count("*") for slug in slugs))
     profiles, seen = materialize_measured(
-        stored_votes(polls, ("menu_slug",))
-        .where(F.col("menu_slug").isin(slugs))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("vote_count"), shares.alias("profile"))
-        .where(f"vote_count >= {min_votes}"),
-        people=F.count("*"),
+        _profiles(polls, menu_types, min_votes), people=F.count("*"), types=F.max(F.array_max("profile.number")) + 1
     )
-    features = array_to_vector(F.col("profile"))
-    if seen["people"]:
-        # Equal profiles become one weighted point. Seeding samples by position, so the layout is fixed.
-        points = (
-            profiles.groupBy("profile")
-            .count()
-            .repartition(MIN_PARTITIONS + seen["people"] // PARTITION_PEOPLE, "profile")
-            .sortWithinPartitions("profile")
-            .withColumn("features", features)
-        )
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(points)
-        members = model.transform(profiles.withColumn("features", features))
-    else:
-        members = profiles.withColumn("prediction", F.lit(0))
-
-    means = ", ".join(f"avg(profile[{i}])" for i in range(len(slugs)))
-    # One row per segment.
-    centres = F.broadcast(members.groupBy("prediction").agg(F.expr(f"array({means}) AS centre")))
-    squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return members.join(centres, "prediction").selectExpr(
-        "user_id",
-        "vote_count",
-        "prediction + 1L AS segment",
-        f"round(sqrt(aggregate({squares}, 0D, (total, square) -> total + square)), 10) AS distance",
+    if not seen["people"]:
+        return profiles.selectExpr("user_id", "vote_count", "1L AS segment", "0D AS distance")
+    on_axis = f"aggregate(profile, 0D, (total, p) -> total + if(p.number % {AXES} = axis, p.share, 0))"
+    features = array_to_vector(F.expr(f"transform(sequence(0, {min(seen['types'], AXES) - 1}), axis -> {on_axis})"))
+    # Equal profiles become one weighted point. Seeding samples by position, so the layout is fixed.
+    points = (
+        profiles.groupBy("profile")
+        .count()
+        .repartition(MIN_PARTITIONS + seen["people"] // PARTITION_PEOPLE, "profile")
+        .sortWithinPartitions("profile")
+        .withColumn("features", features)
     )
+    model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(points)
+    members = model.transform(profiles.withColumn("features", features))
+    return _with_distances(materialize(members.selectExpr(*profiles.columns, "prediction + 1L AS segment")))

@@ -2,12 +2,12 @@
 
 A voter is taken to choose an entry in proportion to its dish's strength. The most probable strengths are
 the fixed point of `(1 + votes) / (1 + sum of n / W)`, where the sum runs over a dish's entries, n is the
-poll's votes and W its total strength (Caron and Doucet, 2012). Each pass is a join and two aggregations.
-Anderson mixing of the last few passes cuts their number to about a third. It needs only a handful of
-sums per pass, so the strengths themselves stay distributed.
+poll's votes and W its total strength (Caron and Doucet, 2012). Iterating that formula crawls on lopsided
+polls, so the log posterior, which is strictly concave, is climbed by L-BFGS with backtracking instead. Each
+pass is a join and two aggregations and returns a few dozen sums, so the strengths themselves stay distributed.
 """
 
-import math
+from itertools import count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,46 +15,35 @@ from pyspark.sql import functions as F
 
 from noontable.domain import POLL
 from noontable.operators.polls import collected_polls
-from noontable.sources.scratch import materialize_measured
+from noontable.sources.scratch import Passes, materialize_measured
 
-MIXED_PASSES = 8
+REMEMBERED_STEPS = 24
 MIN_PARTITION_ENTRIES = 20_000
-# Keeps a mix that overshoots finite, so that it can be measured and rejected.
-_LOG_STRENGTH_LIMIT = 100
-_SUMMATION_NOISE = 1e-11
+_LONGEST_STEP = 4
+_SUMMATION_NOISE = 1e-12
 
 
-class _Mixer:
-    """Chooses the next log strengths from the `images` of the last passes, newest first.
+def _dot_products(vectors: str, vector: str, how_many: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum({vectors}[{age}] * {vector})' for age in range(how_many))})")
 
-    It knows only the covariances of those passes' steps, and the shift that makes each image average 1.
-    """
 
-    def __init__(self):
-        self.shifts: list[float] = []
-        self._covariance = np.zeros((0, 0))
-
-    def keep_newest(self, passes: int) -> None:
-        self.shifts, self._covariance = self.shifts[:passes], self._covariance[:passes, :passes]
-
-    def add_pass(self, mean_strength: float, covariances: list[float]) -> None:
-        self.keep_newest(MIXED_PASSES - 1)
-        self.shifts.insert(0, -math.log(mean_strength))
-        self._covariance = np.pad(self._covariance, (1, 0))
-        self._covariance[0] = self._covariance[:, 0] = covariances[: len(self.shifts)]
-
-    def log_strength(self) -> Column:
-        """The mix of the images under the weights, summing to 1, that cancel their steps best."""
-        scale = np.sqrt(np.diag(self._covariance)) + np.finfo(float).eps
-        correlation = self._covariance / np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
-        weights = np.linalg.solve(correlation, 1 / scale) / scale
-        terms = ", ".join(
-            f"struct({weight!r}D AS weight, {shift!r}D AS shift)"
-            for weight, shift in zip((weights / weights.sum()).tolist(), self.shifts)
-        )
-        mix = f"""aggregate(transform(array({terms}), (t, i) -> t.weight * (images[i] + t.shift)),
-                            0D, (total, term) -> total + term)"""
-        return F.expr(f"greatest(-{_LOG_STRENGTH_LIMIT}, least({mix}, {_LOG_STRENGTH_LIMIT}))")
+def _combination_sql(vectors: str, weights: np.ndarray) -> str:
+    return " + ".join(["0D", *(f"{weight!r}D * {vectors}[{age}]" for age, weight in enumerate(weights.tolist()))])
+
+
+def _direction_sql(dishes: DataFrame, step_slopes: np.ndarray, step_turns: np.ndarray) -> str:
+    """The two loops of L-BFGS, as triangular systems of dot products.
+
+    `steps` are the last moves, newest first, and `turns` the changes of `slope` that they caused. `step_turns`
+    holds the product of each step with its own turn and the newer ones.
+    """
+    if not len(step_turns):
+        return "scale * slope"
+    first = np.linalg.solve(step_turns, step_slopes)
+    scaled = f"scale * (slope - ({_combination_sql('turns', first)}))"
+    turn_products = dishes.withColumn("scaled", F.expr(scaled)).agg(_dot_products("turns", "scaled", len(first)))
+    second = np.linalg.solve(step_turns.T, np.diag(step_turns) * first - turn_products.first()[0])
+    return f"{scaled} + {_combination_sql('steps', second)}"
 
 
 def _contested_entries(polls: DataFrame) -> DataFrame:
@@ -68,59 +57,70 @@ def _contested_entries(polls: DataFrame) -> DataFrame:
     )
 
 
-def _run_pass(entries: DataFrame, dishes: DataFrame, log_strength: Column) -> tuple[DataFrame, dict]:
-    """Apply the fixed-point map once. Its result and step go to the front of `images` and `steps`."""
-    current = dishes.withColumn("log_strength", log_strength)
-    exposure = (
-        entries.join(current.selectExpr("main_name", "exp(log_strength) AS strength"), "main_name")
-        .withColumn("ballot_strength", F.sum("strength").over(Window.partitionBy(*POLL)))
+def _run_pass(entries: DataFrame, dishes: DataFrame, step_sql: str, remembered: int) -> DataFrame:
+    """Move the log strengths by a step, and give each dish's part of the log posterior and its derivatives there."""
+    step = F.expr(f"greatest(-{_LONGEST_STEP}, least({step_sql}, {_LONGEST_STEP}))")
+    moved = dishes.withColumn("step", step).withColumn("strength", F.expr("strength * exp(step)"))
+    expectations = (
+        entries.join(moved.select("main_name", "strength"), "main_name")
+        .withColumn("share", F.col("strength") / F.sum("strength").over(Window.partitionBy(*POLL)))
         .groupBy("main_name")
         .agg(
-            F.expr("sum(poll_votes / ballot_strength) AS exposure"),
-            F.expr("sum(votes * ln(ballot_strength)) AS competition"),
+            F.expr("sum(poll_votes * share) AS expected_votes"),
+            F.expr("sum(poll_votes * share * (1 - share)) AS variance"),
+            F.expr("sum(votes * ln(share)) AS log_likelihood"),
         )
     )
-    image = "ln((1 + votes) / (1 + exposure))"
-    covariances = ", ".join(f"covar_pop(steps[0], get(steps, {age}))" for age in range(MIXED_PASSES))
-    return materialize_measured(
-        exposure.join(current, "main_name").selectExpr(
-            "main_name",
-            "appearances",
-            "votes",
-            f"slice(array_prepend(images, {image}), 1, {MIXED_PASSES}) AS images",
-            f"slice(array_prepend(steps, {image} - log_strength), 1, {MIXED_PASSES}) AS steps",
-            "(1 + votes) * log_strength - exp(log_strength) - competition AS log_posterior",
-        ),
-        log_posterior=F.sum("log_posterior"),
-        mean_strength=F.expr("avg(exp(images[0]))"),
-        # Scaling every strength alike is undone afterwards, so only the spread of the steps is an error.
-        error=F.expr("max(steps[0]) - min(steps[0])"),
-        covariances=F.expr(f"array({covariances})"),
+    slope = "(1 + votes - strength - expected_votes)"
+    return expectations.join(moved, "main_name").selectExpr(
+        "main_name",
+        "appearances",
+        "votes",
+        "strength",
+        f"{slope} AS slope",
+        f"1 / (strength + variance + abs{slope} / 2) AS scale",
+        f"slice(array_prepend(steps, step), 1, {remembered}) AS steps",
+        f"slice(array_prepend(turns, slope - {slope}), 1, {remembered}) AS turns",
+        "step",
+        "slope * step AS promised_gain",
+        "log_likelihood + ln(strength) - strength AS log_posterior",
     )
 
 
-def _solve(entries: DataFrame, dishes: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
-    dishes = dishes.withColumns(dict.fromkeys(("images", "steps"), F.array().cast("array<double>")))
-    mixer, log_strength, best = _Mixer(), F.lit(0.0), -math.inf
-    for _ in range(max_passes):
-        updated, sums = _run_pass(entries, dishes, log_strength)
-        if len(mixer.shifts) > 1 and sums["log_posterior"] < best - _SUMMATION_NOISE * abs(best):
-            # The mix made things worse. Fall back on the plain update, which never does.
-            mixer.keep_newest(1)
-        elif sums["error"] < tolerance:
-            strength = F.expr("exp(images[0])") / sums["mean_strength"]
-            return updated.select("main_name", "appearances", "votes", strength.alias("strength"))
-        else:
-            dishes, best = updated, sums["log_posterior"]
-            mixer.add_pass(sums["mean_strength"], sums["covariances"])
-        log_strength = mixer.log_strength()
+def _solve(entries: DataFrame, dishes: DataFrame, tolerance: float, max_passes: int | None) -> DataFrame:
+    nothing = F.array().cast("array<double>")
+    dishes = dishes.withColumns({"strength": F.lit(1.0), "slope": F.lit(0.0), "steps": nothing, "turns": nothing})
+    # A trial must not displace the last accepted table, so the two swap places whenever one is accepted.
+    accepted, trials = Passes(dishes.sparkSession), Passes(dishes.sparkSession)
+    direction, reach, best, remembered, step_turns = "0D", 1.0, -np.inf, 0, np.zeros((0, 0))
+    for _ in islice(count(), max_passes):
+        tried, sums = trials.materialize_measured(
+            _run_pass(entries, dishes, f"{reach!r}D * ({direction})", remembered),
+            log_posterior=F.sum("log_posterior"),
+            least_gain=F.expr(f"1e-4 * abs(sum(promised_gain)) - {_SUMMATION_NOISE} * abs(sum(log_posterior))"),
+            error=F.expr("max(greatest(abs(step), abs(scale * slope)))"),
+            step_slopes=_dot_products("steps", "slope", remembered),
+            step_turns=_dot_products("steps", "turns[0]", remembered),
+        )
+        if sums["error"] < tolerance:
+            return tried.select("main_name", "appearances", "votes", "strength")
+        if sums["log_posterior"] < best + sums["least_gain"]:
+            reach /= 3
+            continue
+        dishes, best, accepted, trials = tried, sums["log_posterior"], trials, accepted
+        if remembered:
+            step_turns = np.pad(step_turns, (1, 0))[:remembered, :remembered]
+            step_turns[:, 0] = sums["step_turns"]
+        direction = _direction_sql(dishes, np.array(sums["step_slopes"]), step_turns)
+        reach, remembered = 1.0, min(remembered + 1, REMEMBERED_STEPS)
     raise ArithmeticError(f"Dish strengths did not settle within {max_passes} passes")
 
 
-def dish_strengths(polls: DataFrame, tolerance: float = 1e-7, max_passes: int = 500) -> DataFrame:
+def dish_strengths(polls: DataFrame, tolerance: float = 1e-7, max_passes: int | None = None) -> DataFrame:
     """Each main's appearances, votes and strength. The strengths average 1.
 
-    Stops when a pass changes no strength by a relative `tolerance`, and raises if that never happens.
+    Runs until a pass changes no strength by a relative `tolerance`. A caller who would rather have an error
+    than a long wait can set `max_passes`.
     """
     entries, seen = materialize_measured(_contested_entries(polls), entries=F.count("*"))
     dishes = entries.groupBy("main_name").agg(F.count("*").alias("appearances"), F.sum("votes").alias("votes"))

@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder, so that results outlive any executor."""
 
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -67,19 +66,18 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 
 class Passes:
-    """Scratch tables for a loop. Only the latest `keep` stay on disk, however many passes it takes."""
+    """Scratch tables for a loop. Each replaces the one before on disk, however many passes it takes."""
 
-    def __init__(self, spark: SparkSession, keep: int = 1):
+    def __init__(self, spark: SparkSession):
         self._root = scratch_dir(spark)
-        self._keep = keep
-        self._folders: deque[NewFolder] = deque()
+        self._latest: NewFolder | None = None
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         return self.materialize_measured(rows)[0]
 
     def materialize_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        self._folders.append(NewFolder(rows.sparkSession, self._root))
-        stored = _write_and_read(rows, self._folders[-1].path, metrics)
-        if len(self._folders) > self._keep:
-            self._folders.popleft().discard()
+        outdated, self._latest = self._latest, NewFolder(rows.sparkSession, self._root)
+        stored = _write_and_read(rows, self._latest.path, metrics)
+        if outdated:
+            outdated.discard()
         return stored

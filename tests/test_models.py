@@ -2,7 +2,9 @@
 
 import json
 import math
+import string
 from collections import Counter, defaultdict
+from random import Random
 from statistics import fmean
 
 import numpy as np
@@ -92,6 +94,17 @@ def test_strengths_settle_for_groups_of_dishes_that_never_meet(spark, make_dir):
     assert strengths == pytest.approx({"A": 1.8, "B": 0.2, "C": 1.5, "D": 0.5, "E": 1.0}, rel=1e-6)
 
 
+def test_strengths_settle_where_iterating_the_fixed_point_takes_thousands_of_passes(spark, make_dir):
+    duels = [("E", "B", 2, 76), ("A", "D", 953, 2), ("C", "B", 3, 1175), ("F", "B", 495, 0), ("B", "C", 962, 1266)]
+    polls = read_table(spark, make_dir(polls=[duel(on, *sides) for on, sides in enumerate(duels)]), "polls")
+    rows = dish_strengths(polls, max_passes=80).collect()
+    strength = {row.main_name: row.strength for row in rows}
+    for row in rows:
+        exposure = sum((x + y) / (strength[a] + strength[b]) for a, b, x, y in duels if row.main_name in (a, b))
+        assert row.strength == pytest.approx((1 + row.votes) / (1 + exposure), rel=1e-7)
+    assert strength["A"] + strength["D"] == pytest.approx(2) and sum(strength.values()) == pytest.approx(6)
+
+
 def test_strengths_that_have_not_settled_are_not_returned(spark, messy_dir):
     with pytest.raises(ArithmeticError):
         dish_strengths(read_table(spark, messy_dir, "polls"), max_passes=1)
@@ -108,6 +121,17 @@ def test_calorie_model_halves_the_error_of_the_mean(spark, sample_dir):
     assert sum(own for own, _ in errors) < 0.25 * sum(plain for _, plain in errors)
 
 
+def test_calorie_model_learns_every_word_of_a_large_vocabulary(spark, make_dir):
+    rng = Random(1)
+    # The words and their calories are made up.
+    kcal = {"".join(rng.choices(string.ascii_lowercase, k=rng.randint(5, 9))): rng.randrange(400) for _ in range(4_000)}
+    names = (rng.sample(list(kcal), 3) for _ in range(20_000))
+    lookup = [{"dish": " ".join(own), "group_name": "", "approx_calories": sum(map(kcal.get, own))} for own in names]
+    held_out = predictions.calorie_model(spark, make_dir(calorie_lookup=lookup)).where("split = 'test'").collect()
+    errors = [(abs(row.predicted_calories - row.stored_calories), abs(600 - row.stored_calories)) for row in held_out]
+    assert sum(own for own, _ in errors) < 0.1 * sum(plain for _, plain in errors)
+
+
 def test_vote_choices_beat_an_even_split(spark, sample_dir):
     ballots = defaultdict(list)
     for row in predictions.vote_choice_model(spark, sample_dir).collect():
@@ -208,6 +232,16 @@ def test_fewer_profiles_than_segments(spark, make_dir):
     assert_same_rows(predictions.voter_segments(spark, make_dir(polls=polls)), [("A", 5, 1, 0.0), ("B", 5, 1, 0.0)])
 
 
+def test_segments_take_any_number_of_menu_types(spark, make_dir):
+    ballot = [entry(index) for index in range(100, 357)]
+    # A and C choose the first and the last type, which share an axis and therefore a segment.
+    polls = [poll(ballot, on, {"A": 100, "B": 200, "C": 356}) for on in range(5)]
+    types = [{"menu_slug": e["menu_slug"]} for e in ballot]
+    rows = sorted_rows(predictions.voter_segments(spark, make_dir(polls=polls, menu_types=types)))
+    assert [row[3] for row in rows] == pytest.approx([0.5**0.5, 0, 0.5**0.5])
+    assert predictions.voter_segments(spark, make_dir(polls=polls, menu_types=[])).isEmpty()
+
+
 def test_predictions_stay_in_range_on_messy_data(spark, messy_dir):
     for query in (predictions.calorie_model, predictions.turnout_forecast, predictions.voter_segments):
         values = [row[-1] for row in query(spark, messy_dir).collect()]
