@@ -1,8 +1,9 @@
 """Circles of colleagues who usually vote alike.
 
-In a large team a fixed share of all pairs can be linked, so pairs are never written out as rows. The
-team is cut into blocks, and one task compares two blocks by matrix products. It returns one row per
-person: how many links they have there, and the first person that those links connect them to.
+In a large team a fixed share of all pairs can be linked, so pairs are never written out as rows. Each
+distinct voting history becomes one row, the team's histories are cut into blocks, and one task compares two
+blocks by matrix products. It returns one row per linked history: how many links it has there, and the first
+person that those links connect it to.
 """
 
 import math
@@ -92,28 +93,30 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
     return first
 
 
-def _link_tile(votes: pa.Table, min_shared: int, min_agreement: Fraction) -> pa.Table:
-    users = pc.unique(votes["user_id"]).sort()
-    person = pc.index_in(votes["user_id"], users).to_numpy()
-    left, right = (_block(person, pc.equal(votes["block"], votes[end])) for end in ("low", "high"))
-    poll, index = (_codes(votes[name].to_numpy()) for name in ("created_at", "menu_index"))
-    shared = _items_in_common(poll, left, right)
-    agreed = _items_in_common(_codes(poll * (index.max() + 1) + index), left, right)
-
-    linked = np.zeros((len(users), len(users)), bool)
-    linked[np.ix_(left.people, right.people)] = (shared >= min_shared) & (
-        agreed * min_agreement.denominator >= shared * min_agreement.numerator
-    )
+def _link_tile(tile: pa.Table, min_shared: int, min_agreement: Fraction) -> pa.Table:
+    tile = tile.sort_by("user_id")
+    histories = tile["history"].combine_chunks()
+    person, votes = pc.list_parent_indices(histories).to_numpy(), histories.flatten()
+    left, right = (_block(person, pc.equal(tile["block"], tile[end]).take(person)) for end in ("low", "high"))
+    poll, index = (_codes(votes.field(name).to_numpy()) for name in ("created_at", "menu_index"))
+
+    linked = np.zeros((len(tile), len(tile)), bool)
+    if len(np.intersect1d(poll[left.votes], poll[right.votes])) >= min_shared:
+        shared = _items_in_common(poll, left, right)
+        agreed = _items_in_common(_codes(poll * (index.max() + 1) + index), left, right)
+        linked[np.ix_(left.people, right.people)] = (shared >= min_shared) & (
+            agreed * min_agreement.denominator >= shared * min_agreement.numerator
+        )
     linked |= linked.T
     np.fill_diagonal(linked, False)
     return pa.table(
         {
-            "branch_id": pa.repeat(votes["branch_id"][0], len(users)),
-            "user_id": users,
-            "links": linked.sum(axis=1, dtype=np.int64),
-            "reaches": users.take(_first_reachable(linked)),
+            "branch_id": tile["branch_id"],
+            "user_id": tile["user_id"],
+            "links": np.einsum("ij,j->i", linked, tile["twins"].to_numpy()),
+            "reaches": tile["user_id"].take(_first_reachable(linked)),
         }
-    )
+    ).filter(linked.any(axis=1))
 
 
 def voter_circles(
@@ -127,35 +130,42 @@ def voter_circles(
     Two people are linked if they both voted in `min_shared` of the branch's polls and chose the same
     entry in `min_agreement` of those. A circle is everyone whom a chain of links connects.
     """
-    votes = materialize(stored_votes(polls, ()).drop("menu_date"))
-    people = votes.groupBy(*PERSON).count()
-    regulars = people.where(f"count >= {min_shared}")
-    teams = regulars.groupBy("branch_id").agg(
-        F.expr(f"greatest(ceil(count(*) / {block_people}), ceil(sum(count) / {BLOCK_VOTES})) AS blocks")
+    people = materialize(
+        stored_votes(polls, ())
+        .groupBy(*PERSON)
+        .agg(F.expr("sort_array(collect_list(struct(created_at, menu_index))) AS history"))
     )
-    seats = lookup_join(regulars, teams, "branch_id").selectExpr(
-        *PERSON, "blocks", "pmod(xxhash64(user_id), blocks) AS block"
+    # Regular voters with the same history are linked to each other and to the same others, so one stands for all.
+    regulars = materialize(
+        people.where(f"size(history) >= {min_shared}")
+        .groupBy("branch_id", "history")
+        .agg(F.min("user_id").alias("user_id"), F.count("*").alias("twins"))
+    )
+    teams = regulars.groupBy("branch_id").agg(
+        F.expr(f"greatest(ceil(count(*) / {block_people}), ceil(sum(size(history)) / {BLOCK_VOTES})) AS blocks")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_shared, min_agreement)
 
     tiles = materialize(
-        spread(lookup_join(votes, seats, PERSON), *PERSON)
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr(*votes.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        spread(lookup_join(regulars, teams, "branch_id"), *PERSON)
+        .selectExpr("*", "pmod(xxhash64(user_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
+        .selectExpr(*regulars.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .transform(spread, "branch_id", "low", "high")
         .groupBy("branch_id", "low", "high")
         .applyInArrow(link_tile, "branch_id bigint, user_id string, links bigint, reaches string")
     )
     circles = connected_components(
         tiles.selectExpr("struct(branch_id, user_id)", "struct(branch_id, reaches AS user_id)")
     ).selectExpr("node.*", "component.user_id AS circle_id")
-    sizes = circles.groupBy("branch_id", "circle_id").agg(F.expr("count(*) + 1 AS circle_size"))
-    members = (
-        people.join(tiles.groupBy(*PERSON).agg(F.sum("links").alias("link_count")), PERSON, "left")
-        .join(circles, PERSON, "left")
-        .withColumn("circle_id", F.coalesce("circle_id", "user_id"))
-    )
-    return lookup_join(members, sizes, ["branch_id", "circle_id"], "left").selectExpr(
-        *PERSON, "circle_id", "coalesce(circle_size, 1) AS circle_size", "coalesce(link_count, 0) AS link_count"
+    placed = regulars.join(circles, PERSON, "left").withColumn("circle_id", F.coalesce("circle_id", "user_id"))
+    sizes = placed.groupBy("branch_id", "circle_id").agg(F.sum("twins").alias("circle_size"))
+    linked = placed.join(tiles.groupBy(*PERSON).agg(F.sum("links").alias("links")), PERSON, "left")
+    outcomes = lookup_join(linked, sizes, ["branch_id", "circle_id"]).drop("user_id")
+    return lookup_join(people, outcomes, ["branch_id", "history"], "left").selectExpr(
+        *PERSON,
+        "coalesce(circle_id, user_id) AS circle_id",
+        "coalesce(circle_size, 1) AS circle_size",
+        "coalesce(links, 0) + coalesce(twins - 1, 0) AS link_count",
     )

@@ -14,7 +14,7 @@ from noontable.functions.numbers import to_two_decimals
 from noontable.operators.calories import with_calories
 from noontable.operators.offers import COURSES, offered_dishes
 from noontable.operators.quantiles import quantile, with_ranks
-from noontable.operators.skew import spread
+from noontable.operators.skew import lookup_join, spread, tiled_join
 from noontable.sources.scratch import materialize
 
 COURSE = [*MENU_DAY, "is_main"]
@@ -59,13 +59,18 @@ def combination_ranges(menus: DataFrame, calorie_lookup: DataFrame) -> DataFrame
         "mean_kcal": "avg(kcal)",
         "max_kcal": "max(kcal)",
     }
-    summaries = (
+    summaries = materialize(
         with_calories(_menu_dishes(menus), calorie_lookup)
         .groupBy(*COURSE, F.expr("pmod(rint(surcharge * 1e8), 1e6) AS remainder"))
         .agg(F.min("base_price").alias("base_price"), *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     )
+    mains, sides = (
+        summaries.where(F.col("is_main") == (course == "main")).select(*MENU_DAY, F.struct(*measures).alias(course))
+        for course in ("main", "side")
+    )
+    base_prices = summaries.groupBy(*MENU_DAY).agg(F.min("base_price").alias("base_price"))
     return (
-        _pair_courses(_gather_courses(summaries, *measures))
+        tiled_join(lookup_join(mains, base_prices, MENU_DAY), sides, MENU_DAY)
         .withColumns(
             {
                 "lunches": F.expr("main.dishes * side.dishes"),

@@ -5,6 +5,7 @@ This is the only per-page Python. Numbers, slugs, filters and defaults are left
 
 import re
 import sys
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -142,10 +143,11 @@ def _read_options(page: Page, group: int) -> Iterator[tuple]:
 
 def read_groups(page: Page) -> list[tuple]:
     """The option groups of a product page, as rows of `GROUPS_TYPE`."""
-    groups = []
+    groups, rules = [], list(page.find_all(GROUP_RULE, page.after()))
     for number, group in enumerate(page.find_all(GROUP, page.after()), 1):
         title = page.find(GROUP_TITLE, page.inside(group))
-        rule = None if title is None else page.find(GROUP_RULE, page.after(title))
+        following = len(rules) if title is None else bisect_right(rules, title)
+        rule = rules[following] if following < len(rules) else None
         choose = page.tags[group].attributes.get("data-choose")
         required = page.find(GROUP_REQUIRED, page.inside(group)) is not None
         options = list(_read_options(page, group))
