@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from noontable.domain import BRANCH_DAY, MAIN_GROUP, MESSAGE, POLL, SIDE_GROUP
+from noontable.domain import BRANCH_DAY, MAIN_GROUP, MENU_DAY, MESSAGE, POLL, SIDE_GROUP
 from noontable.functions.evaluation import once
 from noontable.functions.json import json_objects_sql
 from noontable.functions.numbers import to_two_decimals
@@ -12,6 +12,7 @@ from noontable.operators.ballots import distinct_polls, poll_ballots
 from noontable.operators.polls import count_responses
 from noontable.operators.skew import lookup_join
 from noontable.operators.tally import entry_sql
+from noontable.sources.scratch import materialize
 
 PRICE_TOLERANCE = 0.005
 
@@ -28,20 +29,29 @@ def _snapshots_in_force(polls: DataFrame, menus: DataFrame) -> DataFrame:
     )
 
 
+def _option_prices(menus: DataFrame) -> DataFrame:
+    """The lowest prices of each menu-day's mains and sides, and one row for all its other options."""
+    course = f"CASE group_name WHEN '{MAIN_GROUP}' THEN 'main' WHEN '{SIDE_GROUP}' THEN 'side' END"
+    return (
+        menus.withColumn("course", F.expr(course))
+        .groupBy(*MENU_DAY, "is_available", "course", F.expr("if(course IS NULL, NULL, option_id) AS option_id"))
+        .agg(F.min("menu_base_price").alias("base_price"), F.expr("min(coalesce(option_extra_price, 0)) AS surcharge"))
+    )
+
+
 def ballot_prices(polls: DataFrame, menus: DataFrame) -> DataFrame:
     """Check each ballot entry against the snapshot in force: are its options there, and its price right?"""
-    entries = poll_ballots(polls, ("menu_slug", "main_option_id", "side_option_id", "total_price"))
-    entries = lookup_join(entries, _snapshots_in_force(polls, menus), BRANCH_DAY).selectExpr("*", "inline(ballot)")
+    prices = materialize(_option_prices(menus))
+    ballots = materialize(poll_ballots(polls, ("menu_slug", "main_option_id", "side_option_id", "total_price")))
+    entries = lookup_join(ballots, _snapshots_in_force(ballots, prices), BRANCH_DAY).selectExpr("*", "inline(ballot)")
 
     menu = ["branch_id", "snapshot_date", "menu_slug"]
-    offered = menus.where("is_available").withColumnRenamed("menu_date", "snapshot_date")
-    listed = offered.groupBy(*menu).agg(F.min("menu_base_price").alias("base_price"), F.lit(True).alias("is_listed"))
+    offered = prices.where("is_available").withColumnRenamed("menu_date", "snapshot_date")
+    listed = offered.groupBy(*menu).agg(F.min("base_price").alias("base_price"), F.lit(True).alias("is_listed"))
     entries = lookup_join(entries, listed, menu, "left")
-    for course, group in (("main", MAIN_GROUP), ("side", SIDE_GROUP)):
-        surcharges = (
-            offered.where(F.col("group_name") == group)
-            .groupBy(*menu, F.expr(f"option_id AS {course}_option_id"))
-            .agg(F.expr(f"min(coalesce(option_extra_price, 0)) AS {course}_surcharge"))
+    for course in ("main", "side"):
+        surcharges = offered.where(F.col("course") == course).selectExpr(
+            *menu, f"option_id AS {course}_option_id", f"surcharge AS {course}_surcharge"
         )
         entries = entries.join(surcharges, [*menu, f"{course}_option_id"], "left")
 
@@ -81,7 +91,7 @@ def stored_results(polls: DataFrame) -> DataFrame:
 def reconcile_reactions(payloads: DataFrame, events: DataFrame) -> DataFrame:
     """The reactions on which a message's latest read and the feed up to that read disagree."""
     reaction = [*MESSAGE, "emoji_name", "user_id"]
-    reads = reactions.good_reads(payloads)
+    reads = materialize(reactions.good_reads(payloads))
     listed = reactions.unnest_reactions(reactions.latest_reads(reads)).selectExpr(*reaction, "true AS is_listed")
     fed = (
         lookup_join(reactions.feed_actions(events), reactions.latest_read_times(reads), MESSAGE)

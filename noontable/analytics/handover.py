@@ -67,7 +67,7 @@ def open_poll_status(polls: DataFrame, receipts: DataFrame, payloads: DataFrame)
 def ignored_reactions(polls: DataFrame, payloads: DataFrame, bots: DataFrame) -> DataFrame:
     """Account for every reaction to each open poll: it is a vote, or the first rule that drops it is named."""
     people = (
-        reactions.standing_reactions(reactions.latest_reads(reactions.good_reads(payloads)))
+        reactions.standing_reactions(reactions.current_reads(payloads))
         .groupBy(*MESSAGE, "user_id")
         .agg(
             F.count("*").alias("taps"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MENU_DAY, POLL, RUN
-from noontable.functions.dates import utc_date
+from noontable.functions.dates import at_time, utc_date
 from noontable.operators import closing
 from noontable.operators.ballots import poll_ballots
 from noontable.operators.quantiles import quantile, with_ranks
+from noontable.operators.reactions import number_actions
 from noontable.operators.skew import first_per_key
 from noontable.operators.tally import open_ballots
 from noontable.sources.scratch import materialize
@@ -67,8 +68,7 @@ def ballot_repeats(polls: DataFrame) -> DataFrame:
 def feed_lateness(events: DataFrame) -> DataFrame:
     """Per UTC day of the reaction feed: its events, its redeliveries, and how long events took to arrive.
 
-    Delays are in whole seconds, rounded up. The longest tells what `max_lateness` the live views can
-    be given without dropping an event.
+    Delays are in whole seconds, rounded up. The longest tells how long after a deadline its counts can still change.
     """
     delay = F.expr("ceil((unix_micros(received_at) - unix_micros(ts)) / 1e6)")
     histogram = (
@@ -95,10 +95,11 @@ def early_close_effect(
 ) -> DataFrame:
     """Each open poll's votes and winner on the feed at `early_time`, next to those at the real deadline."""
     ballots = materialize(open_ballots(polls, ()))
-
-    def outcome(name: str, time: dt.time) -> DataFrame:
-        decided = closing.decide_by_actions(ballots, closing.timely_actions(events, ballots, bots, time, CLOSING_ZONE))
-        return decided.selectExpr(*POLL, f"total_votes AS {name}_votes", f"winner.menu_index AS {name}_winner")
-
-    compared = outcome("early", early_time).join(outcome("final", CLOSING_TIME), POLL)
-    return compared.withColumn("changes_order", F.expr("early_winner != final_winner"))
+    times = {"early": early_time, "final": CLOSING_TIME}
+    decided = closing.decide_at(ballots, number_actions(events, bots), list(times.values()), CLOSING_ZONE)
+    outcomes = (
+        F.max_by(value, F.col("deadline") == at_time("menu_date", time, CLOSING_ZONE)).alias(f"{when}_{what}")
+        for when, time in times.items()
+        for what, value in (("votes", "total_votes"), ("winner", "winner.menu_index"))
+    )
+    return decided.groupBy(*POLL).agg(*outcomes).withColumn("changes_order", F.expr("early_winner != final_winner"))

@@ -4,25 +4,27 @@ import argparse
 import datetime as dt
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from noontable.domain import CLOSING_TIME, CLOSING_ZONE
 from noontable.functions.calorie_rules import RULES, RuleBook, rules_from_json
+from noontable.functions.dates import local_date
 from noontable.plans import calories, exchange, menus, polls
 from noontable.plans.daily import DailyRun
+from noontable.plans.morning import run_morning
+from noontable.plans.repair import repair_history
+from noontable.plans.results import queue_corrections
 from noontable.queries.catalog import all_queries
 from noontable.session import build_session
 from noontable.sources.chat import Connect, one_workspace
-from noontable.sources.datasets import has_table, read_scrape_tables, read_table, read_tables, stream_table
+from noontable.sources.datasets import has_table, read_for_polls, read_scrape_tables, read_table
+from noontable.sources.site import SESSIONS_PER_HOST
 from noontable.sources.store import Store
-from noontable.streaming import feed
-from noontable.streaming import menus as menu_streams
-from noontable.streaming import polls as poll_streams
+from noontable.streaming.catalog import STREAMS, start_stream
 
 CHAT_TOKEN_VARIABLE = "NOONTABLE_CHAT_TOKEN"
 
@@ -32,24 +34,16 @@ COLLECTORS = {
     "all-open": polls.collect_backlog,
 }
 
-# Each stream: how it starts, the source tables that it streams, and those that it reads once.
-STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[str], list[str]]] = {
-    "snapshot-ingest": (menu_streams.start_snapshot_ingest, ["page_captures"], ["branches", "menu_types"]),
-    "new-dish-calories": (menu_streams.start_new_dish_calories, ["menu_history"], []),
-    "poll-close": (poll_streams.start_poll_close, ["reaction_events"], ["polls", "bots"]),
-    "poll-results": (poll_streams.start_poll_results, ["reaction_payloads"], ["polls", "bots"]),
-    "live-votes": (feed.start_live_votes, ["reaction_events"], ["bots"]),
-    "reaction-rates": (feed.start_reaction_rates, ["reaction_events"], ["bots"]),
-    "voter-sessions": (feed.start_voter_sessions, ["reaction_events"], ["bots"]),
-    "first-vote-delay": (feed.start_first_vote_delay, ["poll_messages", "reaction_events"], ["bots"]),
-}
-
 
 def _instant(text: str) -> dt.datetime:
     instant = dt.datetime.now(dt.UTC) if text == "now" else dt.datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=dt.UTC)
 
 
+def _day(text: str) -> dt.date | str:
+    return text if text in ("today", "all") else dt.date.fromisoformat(text)
+
+
 def _rule_file(path: str) -> RuleBook:
     try:
         return rules_from_json(Path(path).read_text(encoding="utf-8"))
@@ -61,7 +55,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the source tables"},
     "--store": {"required": True, "help": "folder of the stored tables"},
     "--history": {"help": "folder with polls, menu_history or calorie_lookup to import"},
-    "--day": {"dest": "days", "action": "append", "type": dt.date.fromisoformat, "help": "default: all days"},
+    "--day": {"dest": "days", "action": "append", "type": _day, "help": "a date, 'all', or by default 'today'"},
     "--clock": {"type": _instant, "default": "now", "help": "the run's instant, in UTC unless it has a zone"},
     "--at": {"type": dt.time.fromisoformat, "default": polls.COMPOSE_TIME, "help": "UTC time of new polls"},
     "--seed": {"type": int, "default": 0, "help": "seed for drawing the dishes"},
@@ -69,14 +63,13 @@ _OPTIONS = {
     "--run-id": {"help": "a restart under the same id skips the finished stages"},
     "--polls": {"choices": COLLECTORS, "default": "newest-open", "help": "which polls of each branch to count"},
     "--drop-multi-voters": {"action": "store_true", "help": "leave out people who chose several menus"},
-    "--sessions": {"type": int, "help": "how many branches to scrape at once"},
+    "--sessions-per-host": {"type": int, "default": SESSIONS_PER_HOST, "help": "most branches of a site at once"},
     "--chat-url": {"required": True, "help": f"the chat's web API; its token is read from {CHAT_TOKEN_VARIABLE}"},
     "stream": {"choices": STREAMS},
     "--every": {"help": "batch interval such as '1 minute'; default: stop when the input is used up"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
-    "--max-lateness": {"help": "for the views of the feed: drop events later than this, to bound state"},
     "--closes": {"type": dt.time.fromisoformat, "default": CLOSING_TIME, "help": "local time when voting ends"},
-    "--zone": {"default": CLOSING_ZONE, "help": "time zone of --closes"},
+    "--zone": {"default": CLOSING_ZONE, "help": "time zone of 'today' and --closes"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
     "--output": {"help": "a new folder to write Parquet to; default: show the first rows"},
 }
@@ -93,6 +86,16 @@ class Commands:
     def store(self) -> Store:
         return Store(self.spark, self.args.store)
 
+    @cached_property
+    def days(self) -> list[dt.date] | None:
+        """The days to work on, or None for all."""
+        days = self.args.days or ["today"]
+        today = local_date(self.args.clock, self.args.zone)
+        return None if "all" in days else [today if day == "today" else day for day in days]
+
+    def _landed(self, name: str) -> DataFrame:
+        return read_for_polls(self.args.data, name, self.store.polls.ensure().read(self.days))
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.data, name)
 
@@ -104,23 +107,30 @@ class Commands:
     def init(self) -> None:
         """Ensure the poll table, and optionally take over the history kept in another folder."""
         self.store.polls.ensure()
-        importers = {
-            "polls": polls.import_polls,
-            "menu_history": menus.import_history,
-            "calorie_lookup": calories.import_lookup,
-        }
-        for name, take_over in importers.items():
+        importers = [
+            ("polls", polls.import_polls),
+            ("polls", polls.import_orders),
+            ("menu_history", menus.import_history),
+            ("calorie_lookup", calories.import_lookup),
+        ]
+        for name, take_over in importers:
             if self.args.history and has_table(self.spark, self.args.history, name):
                 take_over(self.store, read_table(self.spark, self.args.history, name))
 
     def fetch(self) -> None:
         """Scrape every branch and land its pages."""
-        tables = self._table("branches"), self._table("menu_types")
-        exchange.fetch_menus(self.args.data, *tables, self.args.clock, self.args.sessions)
+        args, tables = self.args, map(self._table, ("branches", "menu_types"))
+        exchange.fetch_menus(args.data, *tables, args.clock, args.zone, sessions_per_host=args.sessions_per_host)
+
+    def morning(self) -> None:
+        """Load today's pages, open today's polls and queue their announcements. Fails if a branch was rejected."""
+        args = self.args
+        menus.require_loaded(run_morning(self.store, args.data, args.clock, args.zone, args.seed, args.closes))
 
     def snapshot(self) -> None:
-        """Validate the captured runs and load their snapshots."""
-        menus.load_snapshot(self.store, *read_scrape_tables(self.spark, self.args.data), self.args.days)
+        """Validate the captured runs and load their snapshots. Fails if a branch had only rejected runs."""
+        tables = read_scrape_tables(self.spark, self.args.data, self.days)
+        menus.require_loaded(menus.load_snapshot(self.store, *tables, self.days))
 
     def calories(self) -> None:
         """Rebuild the calorie lookup from the stored menus."""
@@ -129,53 +139,62 @@ class Commands:
     def compose(self) -> None:
         """Compose the ballots, insert their polls and queue their announcements."""
         store, args = self.store, self.args
-        tables = store.menus.read(args.days), self._table("menu_types"), store.calories.read()
-        polls.append_polls(store, *tables, args.days, args.at, args.seed)
-        polls.queue_announcements(store, self._table("branches"), args.days, args.closes)
+        tables = store.menus.read(self.days), self._table("menu_types"), store.calories.read()
+        polls.append_polls(store, *tables, self.days, args.at, args.seed)
+        polls.queue_announcements(store, self._table("branches"), self.days, args.closes)
 
     def announce(self) -> None:
         """Post the queued announcements and seed their number reactions."""
         args, branches = self.args, self._table("branches")
-        exchange.post_announcements(self.store, args.data, branches, self._chat(), args.clock, args.days)
+        exchange.post_announcements(self.store, args.data, branches, self._chat(), args.clock, self.days)
 
     def attach(self) -> None:
         """Record message ids on the polls from the landed receipts."""
-        polls.attach_messages(self.store, self._table("poll_messages"), self.args.days)
+        polls.attach_messages(self.store, self._landed("poll_messages"), self.days)
 
     def reactions(self) -> None:
         """Land the reactions of every open poll, and the names of new voters."""
         landing_dir, branches, connect = self.args.data, self._table("branches"), self._chat()
-        exchange.fetch_reactions(landing_dir, self.store.polls.read(self.args.days), branches, connect, self.args.clock)
-        exchange.fetch_voter_names(landing_dir, self._table("reaction_payloads"), self._table("bots"), connect)
+        exchange.fetch_reactions(landing_dir, self.store.polls.read(self.days), branches, connect, self.args.clock)
+        exchange.fetch_voter_names(landing_dir, self._landed("reaction_payloads"), self._table("bots"), connect)
+
+    def close(self) -> None:
+        """Collect the polls that were read after their deadline, store their orders and queue their results."""
+        args = self.args
+        polls.close_polls(self.store, args.data, args.clock, args.closes, args.zone, args.drop_multi_voters, self.days)
 
     def collect(self) -> None:
-        """Count the landed reactions, write the results back and queue their messages."""
-        tables = map(self._table, ("reaction_payloads", "bots", "chat_users"))
-        COLLECTORS[self.args.polls](self.store, *tables, self.args.clock, self.args.drop_multi_voters, self.args.days)
+        """Count or recount polls whatever their deadline, store their orders and queue their results."""
+        tables = self._landed("reaction_payloads"), self._table("bots"), self._table("chat_users")
+        COLLECTORS[self.args.polls](self.store, *tables, self.args.clock, self.args.drop_multi_voters, self.days)
+
+    def corrections(self) -> None:
+        """Queue the result of each open poll, and a correction for every later read that changes its counts."""
+        payloads = self._landed("reaction_payloads")
+        queue_corrections(self.store, self.store.polls.read(self.days), payloads, self._table("bots"))
 
     def results(self) -> None:
-        """Post the queued result messages."""
-        exchange.post_results(self.store, self._table("branches"), self._chat(), self.args.clock, self.args.days)
+        """Post the queued results and corrections."""
+        exchange.post_results(self.store, self._table("branches"), self._chat(), self.args.clock, self.days)
 
     def daily(self) -> None:
         """Run every stage from captured pages to the lunch orders."""
         args = self.args
-        DailyRun(self.store, args.data, args.days, args.at, args.seed, args.run_id, args.rules).run()
+        DailyRun(self.store, args.data, self.days, args.at, args.seed, args.run_id, args.rules).run()
+
+    def repair(self) -> None:
+        """Move superseded, invalid and repeated rows from the menu history to the quarantine."""
+        repair_history(self.store, self._table("menu_types"), self.days)
 
     def stream(self) -> None:
         """Run a streaming job, resuming from its checkpoint in the store."""
         args = self.args
-        start, streamed, static = STREAMS[args.stream]
-        if start is poll_streams.start_poll_close:
-            start = partial(start, closing_time=args.closes, zone=args.zone)
-        if start is menu_streams.start_new_dish_calories:
-            start = partial(start, rules=args.rules)
-        if args.max_lateness:
-            if start.__module__ != feed.__name__:
-                raise SystemExit(f"{args.stream} keeps no state that --max-lateness could bound.")
-            start = partial(start, max_lateness=args.max_lateness)
-        streams = (stream_table(self.spark, args.data, name, args.files_per_batch) for name in streamed)
-        start(self.store, *streams, *read_tables(self.spark, args.data, *static), every=args.every).awaitTermination()
+        own_options = {
+            "poll-close": {"closing_time": args.closes, "zone": args.zone},
+            "new-dish-calories": {"rules": args.rules},
+        }
+        options = {"every": args.every, **own_options.get(args.stream, {})}
+        start_stream(args.stream, self.store, args.data, args.files_per_batch, **options).awaitTermination()
 
     def query(self) -> None:
         """Run a ready-made query on the data folder."""
@@ -186,19 +205,24 @@ class Commands:
             rows.show(truncate=60)
 
 
+_ON_DAYS = "--data --store --day --clock --zone"
 _COMMANDS = {
     Commands.init: "--store --history",
-    Commands.fetch: "--data --clock --sessions",
-    Commands.snapshot: "--data --store --day",
+    Commands.fetch: "--data --clock --zone --sessions-per-host",
+    Commands.morning: "--data --store --clock --zone --seed --closes",
+    Commands.snapshot: _ON_DAYS,
     Commands.calories: "--store --rules",
-    Commands.compose: "--data --store --day --at --seed --closes",
-    Commands.announce: "--data --store --day --chat-url --clock",
-    Commands.attach: "--data --store --day",
-    Commands.reactions: "--data --store --day --chat-url --clock",
-    Commands.collect: "--data --store --day --clock --polls --drop-multi-voters",
-    Commands.results: "--data --store --day --chat-url --clock",
-    Commands.daily: "--data --store --day --at --seed --run-id --rules",
-    Commands.stream: "stream --data --store --every --files-per-batch --max-lateness --closes --zone --rules",
+    Commands.compose: f"{_ON_DAYS} --at --seed --closes",
+    Commands.announce: f"{_ON_DAYS} --chat-url",
+    Commands.attach: _ON_DAYS,
+    Commands.reactions: f"{_ON_DAYS} --chat-url",
+    Commands.close: f"{_ON_DAYS} --closes --drop-multi-voters",
+    Commands.collect: f"{_ON_DAYS} --polls --drop-multi-voters",
+    Commands.corrections: _ON_DAYS,
+    Commands.results: f"{_ON_DAYS} --chat-url",
+    Commands.daily: f"{_ON_DAYS} --at --seed --run-id --rules",
+    Commands.repair: _ON_DAYS,
+    Commands.stream: "stream --data --store --every --files-per-batch --closes --zone --rules",
     Commands.query: "query --data --output",
 }
 
@@ -223,4 +247,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("noontable").setLevel(logging.INFO)
-    args.run(Commands(SparkSession.getActiveSession() or build_session(), args))
+    try:
+        args.run(Commands(SparkSession.getActiveSession() or build_session(), args))
+    except menus.ScrapeRejected as failure:
+        raise SystemExit(str(failure)) from failure

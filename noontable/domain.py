@@ -22,5 +22,3 @@ MENU_DAY = [*BRANCH_DAY, "menu_slug"]
 RUN = [*BRANCH_DAY, "scraped_at"]
 POLL = ["branch_id", "created_at"]
 MESSAGE = ["branch_id", "message_ts"]
-# Polls of different days may share a message, and each of them has its own deadline.
-MESSAGE_DAY = [*MESSAGE, "menu_date"]

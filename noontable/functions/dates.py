@@ -1,6 +1,8 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
 import datetime as dt
+import re
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,23 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def local_date(instant: dt.datetime, zone: str) -> dt.date:
+    """The date of an instant in a named zone, or at an offset such as '+03:00' or 'UTC+3'."""
+    if offset := re.fullmatch(r"(?:UTC|GMT)?([+-])(\d\d?):?(\d\d)?", zone):
+        ahead = dt.timedelta(hours=int(offset[2]), minutes=int(offset[3] or 0))
+        return instant.astimezone(dt.timezone(ahead if offset[1] == "+" else -ahead)).date()
+    return instant.astimezone(ZoneInfo(zone)).date()
+
+
+def message_day() -> Column:
+    """The day under which everything about a message is filed, known from `message_ts` alone.
+
+    The chat service's ids begin with the Unix time of the post. Ids of any other form share a few days of 1970.
+    """
+    posted = "try_cast(regexp_extract(message_ts, '^([0-9]{1,10})([.]|$)', 1) AS bigint) DIV 86400"
+    return F.expr(f"date_from_unix_date(int(coalesce({posted}, pmod(xxhash64(message_ts), 64))))")
+
+
 def workday_number(day: Column | str) -> Column:
     """Number Mondays to Fridays consecutively. A weekend day gets the number of the next Monday."""
     return F.floor(F.datediff(day, F.lit(_A_MONDAY)) / 7) * 5 + F.least(F.weekday(day), F.lit(5))

@@ -66,6 +66,15 @@ def poll_ballots(polls: DataFrame, fields: Iterable[str] = tuple(ENTRY_FIELDS))
     return with_ballot(distinct_polls(polls, "menu_date", "message_ts", "menus"), fields).where("size(ballot) > 0")
 
 
+def with_ballot_outline(polls: DataFrame) -> DataFrame:
+    """Add the `entry_count` and `default_slug` of the ballot in `menus`; 0 and null if there is none."""
+    return with_ballot(polls.withColumn("json", F.col("menus")), ("menu_slug",)).selectExpr(
+        *("json AS menus" if name == "menus" else name for name in polls.columns),
+        "bigint(size(ballot)) AS entry_count",
+        "get(filter(ballot, e -> e.is_default), 0).menu_slug AS default_slug",
+    )
+
+
 def ballot_entries(polls: DataFrame) -> DataFrame:
     """One typed row per entry of every stored ballot."""
     menu_fields = ["menu_slug", "menu_type", "emoji"]

@@ -5,30 +5,28 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import MESSAGE, MESSAGE_DAY
+from noontable.domain import MESSAGE
 from noontable.functions.dates import at_time
 from noontable.operators import reactions, tally
 
+# Polls of different days may share a message, and each of them has its own deadline.
+_COUNT = [*MESSAGE, "deadline"]
 
-def timely_actions(
-    events: DataFrame, ballots: DataFrame, bots: DataFrame, closing_time: dt.time, zone: str
-) -> DataFrame:
-    """People's adds and removes of a `number` on a ballot, strictly before `closing_time` on its day."""
-    return (
-        reactions.feed_actions(reactions.without_bots(events, bots))
-        .withColumn("number", reactions.emoji_number())
-        .where("number IS NOT NULL AND user_id IS NOT NULL")
-        .join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE)
-        .where(F.col("ts") < at_time("menu_date", closing_time, zone))
-        .select(*MESSAGE_DAY, "user_id", "number", "action_order")
-    )
 
+def decide_at(ballots: DataFrame, actions: DataFrame, closing_times: list[dt.time], zone: str) -> DataFrame:
+    """Count every ballot once for each closing time on its day, and add that `deadline` and the `winner`.
 
-def decide_by_actions(ballots: DataFrame, actions: DataFrame) -> DataFrame:
-    """Count every ballot from the `timely_actions` whose last word is an add, and add its `winner`."""
+    A number stands if the last of its `reactions.number_actions` strictly before the deadline is an add.
+    """
+    deadlines = F.array(*(at_time("menu_date", time, zone) for time in dict.fromkeys(closing_times)))
+    ballots = ballots.withColumn("deadline", F.explode(deadlines))
     standing = (
-        actions.groupBy(*MESSAGE_DAY, "user_id", "number").agg(F.max("action_order").alias("last")).where("last.is_add")
+        actions.join(ballots.select(*_COUNT).distinct(), MESSAGE)
+        .where("action_order.ts < deadline")
+        .groupBy(*_COUNT, "user_id", "number")
+        .agg(F.max("action_order").alias("last"))
+        .where("last.is_add")
     )
-    patterns = tally.number_patterns(reactions.numbers_per_person(standing, MESSAGE_DAY), MESSAGE_DAY)
-    polls = ballots.join(patterns, MESSAGE_DAY, "left").withColumn("patterns", F.expr("coalesce(patterns, array())"))
+    patterns = tally.number_patterns(reactions.numbers_per_person(standing, _COUNT), _COUNT)
+    polls = ballots.join(patterns, _COUNT, "left").withColumn("patterns", F.expr("coalesce(patterns, array())"))
     return tally.with_winner(tally.count_lowest(polls))

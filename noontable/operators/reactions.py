@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI
 from noontable.functions.evaluation import once
-from noontable.functions.json import json_objects_sql, json_value_sql
-from noontable.operators.skew import small_table_join
+from noontable.functions.json import json_objects_sql, json_value_sql, without_escapes_sql
+from noontable.operators.skew import lookup_join, small_table_join
+from noontable.sources.scratch import materialize
 
 READ = [*MESSAGE, "fetched_at"]
 
@@ -24,16 +25,19 @@ def without_bots(rows: DataFrame, bots: DataFrame) -> DataFrame:
     return small_table_join(rows, bots, "user_id", "left_anti")
 
 
-def good_reads(payloads: DataFrame) -> DataFrame:
-    """The payloads that are complete JSON with "ok" true, each with its parsed `reactions`."""
+def good_reads(payloads: DataFrame, *more: str) -> DataFrame:
+    """The payloads that are complete JSON with "ok" true, each with its parsed `reactions` and `more` columns."""
     typed = json_value_sql("payload", f"struct<ok: boolean, reactions: array<struct<{_REACTION_FIELDS}>>>")
-    outline = json_value_sql("payload", "struct<ok: boolean, reactions: string>")
-    salvaged = f"""transform(array({outline}),
-        read -> struct(read.ok, {json_objects_sql("read.reactions", _REACTION_FIELDS)} AS reactions))[0]"""
+    outline, shape = (
+        json_value_sql(version, "struct<ok: boolean, reactions: string>")
+        for version in ("payload", without_escapes_sql("payload"))
+    )
+    listed = f"""if(contains({shape}.reactions, '"'), {json_objects_sql("read.reactions", _REACTION_FIELDS)}, NULL)"""
+    salvaged = f"transform(array({outline}), read -> struct(read.ok, {listed} AS reactions))[0]"
     return (
         payloads.withColumn("parsed", once(f"coalesce({typed}, {salvaged})"))
         .where("parsed.ok")
-        .select(*READ, "parsed.reactions")
+        .select(*READ, "parsed.reactions", *more)
     )
 
 
@@ -43,8 +47,13 @@ def latest_read_times(reads: DataFrame) -> DataFrame:
 
 
 def latest_reads(reads: DataFrame) -> DataFrame:
-    """All rows of each message's newest good read."""
-    return reads.join(latest_read_times(reads), READ, "left_semi")
+    """All rows of each message's newest good read. `reads` is read twice."""
+    return lookup_join(reads, latest_read_times(reads), READ, "left_semi")
+
+
+def current_reads(payloads: DataFrame) -> DataFrame:
+    """The `latest_reads` of some payloads, each of which is parsed only once."""
+    return latest_reads(materialize(good_reads(payloads)))
 
 
 def unnest_reactions(reads: DataFrame) -> DataFrame:
@@ -86,7 +95,7 @@ def tapped_numbers(reads: DataFrame, bots: DataFrame) -> DataFrame:
 
 def current_taps(payloads: DataFrame, bots: DataFrame) -> DataFrame:
     """The `tapped_numbers` of each message's newest good read."""
-    return tapped_numbers(latest_reads(good_reads(payloads)), bots)
+    return tapped_numbers(current_reads(payloads), bots)
 
 
 def feed_actions(events: DataFrame) -> DataFrame:
@@ -94,3 +103,12 @@ def feed_actions(events: DataFrame) -> DataFrame:
     return events.where("action IN ('add', 'remove')").selectExpr(
         "*", "struct(ts, event_id, action = 'add' AS is_add) AS action_order"
     )
+
+
+def number_actions(events: DataFrame, bots: DataFrame) -> DataFrame:
+    """The `feed_actions` by which a person adds a `number` to a message or removes it."""
+    return (
+        feed_actions(without_bots(events, bots))
+        .select(*MESSAGE, "user_id", emoji_number().alias("number"), "action_order")
+        .where("message_ts IS NOT NULL AND user_id IS NOT NULL AND number IS NOT NULL")
+    )

@@ -1,9 +1,7 @@
 """Joins and per-key choices that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Iterator
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,21 +31,28 @@ def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> Dat
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def drop_streamed_copies(rows: DataFrame, keys: list[str], time: str, max_lateness: str | None) -> DataFrame:
-    """Keep each row of a stream once. Copies share their `keys` and their event `time`.
+def joined_in_order(rows: DataFrame, keys: list[str], order: str, text: str) -> DataFrame:
+    """One row per key, with its values of `text` joined by commas in the given order.
 
-    A stream's `dropDuplicates` has no step before its shuffle, so a storm of redeliveries would all go
-    to one task. Copies within each Arrow batch are therefore dropped where they are read.
+    A crowded key is cut into ranges that are sorted and joined in parallel. Its last task only links those up.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def joined(position: str) -> Column:
+        return F.expr(f"array_join(sort_array(collect_list(struct({position} AS position, {text} AS item))).item, ',')")
 
-    rows = rows.mapInArrow(thin_out, rows.schema)
-    if max_lateness:
-        rows = rows.withWatermark(time, max_lateness)
-    return rows.dropDuplicates([*keys, time])
+    ranges = rows.repartitionByRange(*keys, order).withColumn("range", F.spark_partition_id())
+    return ranges.groupBy(*keys, "range").agg(joined(order).alias(text)).groupBy(*keys).agg(joined("range").alias(text))
+
+
+def repeat_rows(rows: DataFrame, times: Column, run_rows: int = 10_000) -> DataFrame:
+    """Each row as many `times` as asked, if at all. Many repeats of one row are made in runs, by many tasks."""
+    runs = (
+        rows.withColumn("times", times)
+        .where("times > 0")
+        .withColumn("done", F.expr(f"explode(sequence(0L, times - 1, {run_rows}))"))
+    )
+    repeats = f"explode(sequence(1L, least(times - done, {run_rows}))) AS repeat"
+    return spread(runs, *runs.columns).selectExpr("*", repeats).select(rows.columns)
 
 
 def lookup_join(rows: DataFrame, summary: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:

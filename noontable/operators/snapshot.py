@@ -82,15 +82,21 @@ def validate_runs(pages: DataFrame, menus: DataFrame, branches: DataFrame) -> Da
     )
 
 
-def snapshot_rows(menus: DataFrame, runs: DataFrame, branches: DataFrame) -> DataFrame:
+def load_status(runs: DataFrame) -> DataFrame:
+    """Each branch-day's `status`: 'ok' if any of its `validate_runs` is, else the reason against the latest."""
+    return runs.groupBy(*BRANCH_DAY).agg(F.expr("max_by(status, struct(status = 'ok', scraped_at)) AS status"))
+
+
+def snapshot_rows(pages: DataFrame, menus: DataFrame, runs: DataFrame, branches: DataFrame) -> DataFrame:
     """The snapshot of each branch-day's newest valid run.
 
     An offered menu gives one row per option. Any other gives one marker row without group or option.
+    `menus` are the `listed_menus` without `groups`, which are taken from `pages` for the winning runs only.
     """
     newest = runs.where("status = 'ok'").groupBy(*BRANCH_DAY).agg(F.max("scraped_at").alias("scraped_at"))
     offered = F.col("is_available")
     return (
-        with_availability(menus.join(newest, RUN, "left_semi"))
+        with_availability(menus.join(newest, RUN, "left_semi").join(pages.select("capture_id", "groups"), "capture_id"))
         .join(branches.select("branch_id", "base_url"), "branch_id")
         .selectExpr("*", "status = 'available' AS is_available")
         .selectExpr("*", "inline_outer(if(is_available, groups, NULL))")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from noontable.domain import MESSAGE, POLL
 from noontable.functions.evaluation import once
 from noontable.operators.ballots import poll_ballots
-from noontable.operators.skew import lookup_join
+from noontable.operators.reactions import READ
+from noontable.operators.skew import joined_in_order, lookup_join
+from noontable.sources.scratch import materialize
 
 # What is needed to place the order for a ballot entry.
 ORDER_FIELDS = (
@@ -95,10 +97,7 @@ def _count_patterns(polls: DataFrame, counts_for_entry: str) -> DataFrame:
     Adds `choices`: each `pattern` with its numbers that are on the ballot, as `chosen`.
     """
     choices = "transform(patterns, p -> struct(p AS pattern, array_intersect(p.numbers, ballot.menu_index) AS chosen))"
-    return with_votes(
-        polls.withColumn("choices", once(choices)),
-        f"aggregate(choices, 0L, (total, c) -> total + if({counts_for_entry}, c.pattern.people, 0))",
-    )
+    return with_votes(polls.withColumn("choices", once(choices)), _people_sql(counts_for_entry))
 
 
 def count_lowest(polls: DataFrame) -> DataFrame:
@@ -106,10 +105,20 @@ def count_lowest(polls: DataFrame) -> DataFrame:
     return _count_patterns(polls, "array_min(c.chosen) = e.menu_index")
 
 
-def count_reactions(ballots: DataFrame, taps: DataFrame) -> DataFrame:
-    """Count the ballots whose message has its one read in `taps`, and add that read's `fetched_at`."""
-    patterns = number_patterns(taps, MESSAGE, fetched_at="max(fetched_at)")
-    return count_lowest(ballots.join(patterns.selectExpr("*", "patterns[0].fetched_at AS fetched_at"), MESSAGE))
+def count_single_choices(polls: DataFrame) -> DataFrame:
+    """Count polls that have `patterns` under the stricter policy: whoever chose several menus is not counted."""
+    return _count_patterns(polls, "c.chosen = array(e.menu_index)")
+
+
+def count_reactions(ballots: DataFrame, taps: DataFrame, drop_multi_voters: bool = False) -> DataFrame:
+    """Count each ballot once for every read of its message in `taps`, and add that read's `fetched_at`."""
+    count = count_single_choices if drop_multi_voters else count_lowest
+    return count(ballots.join(number_patterns(taps, READ), MESSAGE))
+
+
+def _people_sql(condition: str) -> str:
+    """SQL for the number of people in a counted poll whose choice `c` meets a condition."""
+    return f"aggregate(choices, 0L, (total, c) -> total + if({condition}, c.pattern.people, 0))"
 
 
 def tally_rows(counted: DataFrame) -> DataFrame:
@@ -127,20 +136,24 @@ def tally_rows(counted: DataFrame) -> DataFrame:
 
 def tally_without_multi_voters(ballots: DataFrame, taps: DataFrame) -> DataFrame:
     """The tally under the stricter policy: whoever chose several menus is named but not counted."""
-    multi_voters = "collect_list(user_id) FILTER (WHERE size(numbers) > 1)"
-    polls = ballots.join(number_patterns(taps, MESSAGE, users=multi_voters), MESSAGE)
-    by_lowest = with_winner(count_lowest(polls)).withColumn("lowest_winner", F.col("winner.menu_index"))
-    strict = with_winner(_count_patterns(by_lowest, "c.chosen = array(e.menu_index)"))
-    uncounted = "filter(choices, c -> size(c.chosen) > 1 AND array_contains(c.chosen, menu_index))"
+    ballots = materialize(ballots)
+    by_lowest = with_winner(count_reactions(ballots, taps)).withColumn("lowest_winner", F.col("winner.menu_index"))
+    entry = [*POLL, "menu_index"]
+    dropped = (
+        _personal_choices(ballots, taps.where("size(numbers) > 1"))
+        .where("size(chosen) > 1")
+        .selectExpr(*POLL, "explode(chosen.menu_index) AS menu_index", "user_id AS dropped_users")
+    )
     return (
-        strict.selectExpr("*", "inline_outer(ballot)")
-        .withColumn("dropped", F.expr(f"flatten({uncounted}.pattern.users)"))
+        with_winner(count_single_choices(by_lowest))
+        .selectExpr("*", "inline_outer(ballot)")
+        .withColumn("dropped_votes", F.expr(_people_sql("size(c.chosen) > 1 AND array_contains(c.chosen, menu_index)")))
+        .join(joined_in_order(dropped, entry, "dropped_users", "dropped_users"), entry, "left")
         .selectExpr(
-            *POLL,
-            "menu_index",
+            *entry,
             "votes",
-            "bigint(size(dropped)) AS dropped_votes",
-            "array_join(sort_array(dropped), ',') AS dropped_users",
+            "dropped_votes",
+            "coalesce(dropped_users, '') AS dropped_users",
             "menu_index = winner.menu_index AS is_winner",
             "menu_index = lowest_winner AS wins_by_lowest",
         )
@@ -208,10 +221,10 @@ def with_display_name(people: DataFrame, chat_users: DataFrame) -> DataFrame:
     return people.join(names, "user_id", "left").withColumn("name", F.coalesce("name", "user_id"))
 
 
-def responses(ballots: DataFrame, taps: DataFrame, chat_users: DataFrame) -> DataFrame:
+def responses(ballots: DataFrame, taps: DataFrame, chat_users: DataFrame, drop_multi_voters: bool = False) -> DataFrame:
     """One vote per poll and person, for the lowest-numbered menu that they chose. Needs `label`."""
     votes = _personal_choices(ballots, with_display_name(taps, chat_users))
-    return votes.selectExpr(
+    return votes.where("size(chosen) = 1" if drop_multi_voters else "true").selectExpr(
         *POLL,
         "user_id",
         "name",
@@ -223,39 +236,22 @@ def responses(ballots: DataFrame, taps: DataFrame, chat_users: DataFrame) -> Dat
 def count_with_responses(
     ballots: DataFrame, taps: DataFrame, chat_users: DataFrame, drop_multi_voters: bool = False
 ) -> DataFrame:
-    """Counted polls with the JSON arrays `responses` and `tally` to store. Needs `label`.
+    """Counted polls with the JSON arrays `responses` and `tally` to store. Needs `label`, and one read a message.
 
     People who chose several menus vote for the lowest, or with `drop_multi_voters` are only counted in
-    `dropped_voters`. The poll table keeps a poll's responses in one cell, so this step has to gather a
-    team's voters in a row. Use `count_reactions` where the counts are enough.
+    `dropped_voters`. Counts come from reaction patterns, and each response is serialized on its own row.
+    Only the finished text of `responses`, which the poll table keeps in one cell, meets in one task.
     """
-    people = (
-        with_display_name(taps, chat_users)
-        .groupBy(*MESSAGE)
-        .agg(F.expr("sort_array(collect_list(struct(user_id, name, numbers))) AS people"))
-    )
-    choosers = """filter(
-        transform(people, p -> struct(p.user_id, p.name, array_intersect(p.numbers, ballot.menu_index) AS chosen)),
-        p -> size(p.chosen) > 0)"""
-    voters = "filter(choosers, p -> size(p.chosen) = 1)" if drop_multi_voters else "choosers"
-    labels = f"map_from_arrays(ballot.menu_index, transform(ballot, e -> {choice_text_sql('e')}))"
-    response = "struct(p.user_id, p.name, array_min(p.chosen) AS choice_index, labels[array_min(p.chosen)] AS choice)"
-    polls = (
-        ballots.join(people, MESSAGE)
-        .withColumn("labels", once(labels))
-        .withColumn("choosers", once(choosers))
-        .withColumn("responses", once(f"transform({voters}, p -> {response})"))
-    )
-    counts = "transform(ballot, e -> struct(e.menu_index AS index, labels[e.menu_index] AS label, e.votes))"
     keep_nulls = {"ignoreNullFields": "false"}
-    return (
-        with_votes(polls, "size(filter(responses, r -> r.choice_index = e.menu_index))")
-        .withColumns(
-            {
-                "dropped_voters": F.expr("size(choosers) - size(responses)"),
-                "responses": F.to_json("responses", keep_nulls),
-                "tally": F.to_json(F.expr(counts), keep_nulls),
-            }
-        )
-        .drop("people", "labels", "choosers")
+    counts = f"transform(ballot, e -> struct(e.menu_index AS index, {choice_text_sql('e')} AS label, e.votes))"
+    counted = materialize(
+        count_reactions(ballots, taps, drop_multi_voters)
+        .withColumn("dropped_voters", F.expr(f"{_people_sql('size(c.chosen) > 0')} - total_votes"))
+        .withColumn("tally", F.to_json(F.expr(counts), keep_nulls))
+        .drop("patterns", "choices")
+    )
+    response = F.to_json(F.struct("user_id", "name", "choice_index", "choice"), keep_nulls)
+    each = responses(counted, taps, chat_users, drop_multi_voters).select(*POLL, "user_id", response.alias("responses"))
+    return counted.join(joined_in_order(each, POLL, "user_id", "responses"), POLL, "left").withColumn(
+        "responses", F.expr("concat_ws('', '[', responses, ']')")
     )

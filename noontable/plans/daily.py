@@ -4,23 +4,26 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY, CLOSING_TIME, CLOSING_ZONE, POLL
 from noontable.functions.calorie_rules import RULES, RuleBook
 from noontable.functions.dates import at_time, on_days
-from noontable.operators import messages, tally
-from noontable.operators.polls import count_responses
+from noontable.operators import tally
+from noontable.operators.ballots import poll_ballots
 from noontable.operators.skew import first_per_key
-from noontable.plans import calories, menus, polls
-from noontable.sources.datasets import read_scrape_tables, read_table, read_tables
+from noontable.plans import calories, menus, polls, results
+from noontable.sources.datasets import read_for_polls, read_scrape_tables, read_table, read_tables
 from noontable.sources.files import Folder
 from noontable.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-STAGES = ("load_menus", "update_calories", "open_polls", "adopt_messages", "collect_votes", "place_orders")
+STAGES = ("load_menus", "update_calories", "open_polls", "adopt_messages", "collect_votes", "order_defaults")
+DAILY_ORDER = """
+    branch_id menu_date entry_count total_votes menu_index menu_slug is_default votes menu_url main_name
+    main_option_id side_name side_option_id total_price approx_calories""".split()
 
 
 @dataclass(frozen=True)
@@ -50,10 +53,10 @@ class DailyRun:
             getattr(self, stage)()
             if self.run_id:
                 finished.create_text(stage, "")
-        return self.store.orders.read(self.days)
+        return self.orders()
 
     def load_menus(self) -> None:
-        menus.load_snapshot(self.store, *read_scrape_tables(self.store.spark, self.data_dir), self.days)
+        menus.load_snapshot(self.store, *read_scrape_tables(self.store.spark, self.data_dir, self.days), self.days)
 
     def update_calories(self) -> None:
         """A run over all days rebuilds the lookup. One over some days only adds their dishes to it."""
@@ -76,25 +79,28 @@ class DailyRun:
         self.store.polls.update(waiting.join(latest.dropna(), BRANCH_DAY), POLL, ["message_ts"])
 
     def collect_votes(self) -> None:
+        waiting = self._own_polls().where("updated_at IS NULL")
+        payloads = read_for_polls(self.data_dir, "reaction_payloads", waiting)
         closed_at = at_time("menu_date", CLOSING_TIME, CLOSING_ZONE)
-        reactions = self._read("reaction_payloads", "bots", "chat_users")
-        polls.collect_polls(self.store, self._own_polls().where("updated_at IS NULL"), *reactions, closed_at)
-
-    def place_orders(self) -> None:
-        """Order each poll's winner. A poll whose reactions could not be read orders its default."""
-        stored = self._own_polls().select(*POLL, "menu_date", "menus", "responses")
-        fields = dict.fromkeys((*tally.ORDER_FIELDS, *messages.RESULT_FIELDS))
-        decided = tally.with_winner(count_responses(stored, fields))
-        results = decided.withColumn("message", messages.result_message())
-        self.store.result_messages.insert_missing(results, POLL, self.days)
-        self.store.orders.replace(
-            decided.selectExpr(*BRANCH_DAY, "bigint(size(ballot)) AS entry_count", "total_votes", "winner.*"),
-            BRANCH_DAY,
-        )
+        polls.collect_polls(self.store, waiting, payloads, *self._read("bots", "chat_users"), closed_at)
+
+    def order_defaults(self) -> None:
+        """A poll whose reactions could not be read stays open, and orders its default until they are."""
+        unread = poll_ballots(self._own_polls().where("updated_at IS NULL"), results.OUTCOME_FIELDS)
+        never = F.lit(None).cast("timestamp").alias("fetched_at")
+        decided = self.store.orders.pin(results.outcomes(tally.with_votes(unread, "0"), never))
+        results.queue_results(self.store, decided)
+        self.store.orders.insert_missing(decided.rows, POLL, decided.partitions)
+
+    def orders(self) -> DataFrame:
+        """What each branch orders on each of the days."""
+        return self.store.orders.read(self.days).where(self._is_own()).select(DAILY_ORDER)
+
+    def _is_own(self) -> Column:
+        return F.col("created_at") == at_time("menu_date", self.clock, "UTC")
 
     def _own_polls(self) -> DataFrame:
-        stored = self.store.polls.ensure().read(self.days)
-        return stored.where(F.col("created_at") == at_time("menu_date", self.clock, "UTC"))
+        return self.store.polls.ensure().read(self.days).where(self._is_own())
 
     def _read(self, *names: str) -> list[DataFrame]:
         return read_tables(self.store.spark, self.data_dir, *names)

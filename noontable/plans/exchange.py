@@ -5,31 +5,35 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import MESSAGE, POLL
+from noontable.domain import CLOSING_ZONE, MESSAGE, POLL
+from noontable.functions.dates import local_date
 from noontable.operators.ballots import poll_ballots
 from noontable.operators.reactions import current_taps
 from noontable.plans.polls import attach_messages
 from noontable.sources import chat, site
-from noontable.sources.datasets import has_table, land, read_table
+from noontable.sources.datasets import has_table, land, read_for_polls, read_table
 from noontable.sources.store import Store
 
+# Each day numbers its captures in a range of this size, so that no other day has to be read for a free id.
+_CAPTURE_IDS_PER_DAY = 10**12
+
 
 def fetch_menus(
     landing_dir: str,
     branches: DataFrame,
     menu_types: DataFrame,
     clock: dt.datetime,
-    parallel_sessions: int | None = None,
-    open_session: site.OpenSession = site.cookie_session,
+    zone: str = CLOSING_ZONE,
+    **options: object,
 ) -> None:
-    """Scrape every branch that has no run at `clock` yet, and land its pages in `page_captures`."""
-    spark, last_id = branches.sparkSession, 0
+    """Scrape every branch that has no run at `clock` yet, and land its pages. See `site.fetch_pages` for options."""
+    spark, today = branches.sparkSession, local_date(clock, zone)
+    last_id = today.toordinal() * _CAPTURE_IDS_PER_DAY
     if has_table(spark, landing_dir, "page_captures"):
-        landed = read_table(spark, landing_dir, "page_captures")
-        last_id = landed.agg(F.max("capture_id")).first()[0] or 0
+        landed = read_table(spark, landing_dir, "page_captures", [today])
+        last_id = max(last_id, landed.agg(F.max("capture_id")).first()[0] or 0)
         branches = branches.join(landed.where(F.col("scraped_at") == clock), "branch_id", "left_anti")
-    pages = site.fetch_pages(branches, menu_types, clock, last_id + 1, parallel_sessions, open_session)
-    land(pages, landing_dir, "page_captures")
+    land(site.fetch_pages(branches, menu_types, clock, zone, last_id + 1, **options), landing_dir, "page_captures")
 
 
 def _channels(branches: DataFrame) -> DataFrame:
@@ -49,9 +53,12 @@ def post_announcements(
     Receipts land in `poll_messages` before the polls are updated, and a ballot with a receipt is never
     sent again. One whose receipt was lost is found in its channel by the next run.
     """
-    spark = store.spark
-    if has_table(spark, landing_dir, "poll_messages"):
-        attach_messages(store, read_table(spark, landing_dir, "poll_messages"), days)
+
+    def attach_landed() -> None:
+        attach_messages(store, read_for_polls(landing_dir, "poll_messages", store.polls.ensure().read(days)), days)
+
+    if has_table(store.spark, landing_dir, "poll_messages"):
+        attach_landed()
     unposted = poll_ballots(store.polls.read(days).where("message_ts IS NULL AND updated_at IS NULL"), ())
     outgoing = (
         unposted.selectExpr(*POLL, "ballot.menu_index AS numbers", "string(NULL) AS thread_ts")
@@ -60,7 +67,7 @@ def post_announcements(
     )
     receipts = chat.post_messages(outgoing, "ballot", connect).withColumn("posted_at", F.lit(clock))
     land(receipts, landing_dir, "poll_messages")
-    attach_messages(store, read_table(spark, landing_dir, "poll_messages"), days)
+    attach_landed()
 
 
 def fetch_reactions(
@@ -84,12 +91,13 @@ def fetch_voter_names(landing_dir: str, payloads: DataFrame, bots: DataFrame, co
 def post_results(
     store: Store, branches: DataFrame, connect: chat.Connect, clock: dt.datetime, days: list[dt.date] | None = None
 ) -> None:
-    """Post each queued result that has no receipt yet, as a reply to its ballot."""
+    """Post each queued result or correction that has no receipt yet, as a reply of its own to its ballot."""
     outgoing = (
         store.result_messages.read(days)
-        .join(store.result_receipts.read(), POLL, "left_anti")
+        .join(store.result_receipts.read(days), [*POLL, "revision"], "left_anti")
         .join(store.polls.read(days).selectExpr(*POLL, "message_ts AS thread_ts"), POLL)
         .join(_channels(branches), "branch_id")
         .withColumn("numbers", F.array().cast("array<bigint>"))
     )
-    store.result_receipts.append(chat.post_messages(outgoing, "result", connect).withColumn("posted_at", F.lit(clock)))
+    receipts = chat.post_messages(outgoing, "result", connect, ("menu_date", "revision"))
+    store.result_receipts.append(receipts.withColumn("posted_at", F.lit(clock)))

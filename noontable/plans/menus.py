@@ -1,6 +1,7 @@
 """The morning load: validate the scraped runs and store each branch-day's snapshot."""
 
 import datetime as dt
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,12 @@ from noontable.operators.pages import parse_pages, with_branch_check
 from noontable.sources.scratch import materialize
 from noontable.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+
+class ScrapeRejected(RuntimeError):
+    """Some branches had only runs that could not be loaded. All others were stored."""
+
 
 class Scrape(NamedTuple):
     """The verdict on every run, and the snapshot rows of each branch-day's newest valid one."""
@@ -28,9 +35,9 @@ def checked_pages(captures: DataFrame, branches: DataFrame) -> DataFrame:
 
 def assess_pages(pages: DataFrame, branches: DataFrame, menu_types: DataFrame) -> Scrape:
     """Validate stored or materialized `checked_pages`, which are read several times."""
-    menus = materialize(snapshot.listed_menus(pages, menu_types))
+    menus = materialize(snapshot.listed_menus(pages.drop("groups"), menu_types))
     runs = materialize(snapshot.validate_runs(pages, menus, branches))
-    return Scrape(runs, snapshot.snapshot_rows(menus, runs, branches))
+    return Scrape(runs, snapshot.snapshot_rows(pages, menus, runs, branches))
 
 
 def assess_captures(captures: DataFrame, branches: DataFrame, menu_types: DataFrame) -> Scrape:
@@ -65,14 +72,25 @@ def load_snapshot(
     branches: DataFrame,
     menu_types: DataFrame,
     days: list[dt.date] | None = None,
-) -> None:
+) -> DataFrame:
     """Load the captures of some days, or of all, replacing the stored rows of each branch-day they fill.
 
     Other branches and days are kept, as are days whose runs were all rejected. No menu is stored if
-    the new rows fail a check.
+    the new rows fail a check. Returns the verdict on every run.
     """
     scrape = assess_captures(captures.where(on_days(days)), branches, menu_types)
     store_scrape(store, scrape, menu_types)
+    return scrape.runs
+
+
+def require_loaded(runs: DataFrame) -> None:
+    """Log every branch-day whose runs were all rejected, and then raise `ScrapeRejected` if there is one."""
+    failed = snapshot.load_status(runs).where("status != 'ok'").orderBy("menu_date", "branch_id")
+    count = 0
+    for count, day in enumerate(failed.toLocalIterator(), 1):
+        log.error("Branch %s has no usable scrape for %s: %s", day.branch_id, day.menu_date, day.status)
+    if count:
+        raise ScrapeRejected(f"Branch-days that were not loaded: {count}. See the log or the table rejected_runs.")
 
 
 def import_history(store: Store, menu_history: DataFrame) -> None:

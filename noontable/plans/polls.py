@@ -1,6 +1,7 @@
 """The life of a poll: it is inserted with its ballot, gets its message id, and is collected.
 
-A job that is given `days` works on the polls of those days only, so its cost does not grow with the history.
+A job that is given `days` reads and rewrites only those days of the stored tables. To skip the other days
+of receipts and payloads too, read them with `read_for_polls`.
 """
 
 import datetime as dt
@@ -8,12 +9,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.domain import CLOSING_TIME, MESSAGE, POLL
+from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MESSAGE, POLL
 from noontable.functions.dates import at_time, on_days
 from noontable.operators import messages, reactions, tally
-from noontable.operators.ballots import ballots_to_json, poll_ballots
+from noontable.operators.ballots import ballots_to_json, distinct_polls, poll_ballots
 from noontable.operators.compose import compose_ballots
+from noontable.operators.polls import count_responses
 from noontable.operators.skew import first_per_key
+from noontable.plans import results
+from noontable.sources.datasets import read_for_polls, read_tables
 from noontable.sources.scratch import materialize
 from noontable.sources.store import Store
 
@@ -28,32 +32,53 @@ def import_polls(store: Store, polls: DataFrame) -> None:
     store.polls.insert_missing(polls.distinct(), POLL)
 
 
+def import_orders(store: Store, polls: DataFrame) -> None:
+    """Recover the orders of polls that were collected elsewhere from their stored responses."""
+    collected = polls.where("updated_at IS NOT NULL").withColumnRenamed("updated_at", "collected_at")
+    stored = distinct_polls(collected, "menu_date", "message_ts", "menus", "responses", "collected_at")
+    counted = count_responses(stored, results.OUTCOME_FIELDS).where("size(ballot) > 0 AND responses IS NOT NULL")
+    store.orders.insert_missing(results.outcomes(counted, "collected_at"), POLL)
+
+
+def _created_at(day: Column, clock: dt.time | dt.datetime) -> Column:
+    return F.lit(clock) if isinstance(clock, dt.datetime) else at_time(day, clock, "UTC")
+
+
 def append_polls(
     store: Store,
     menus: DataFrame,
     menu_types: DataFrame,
     calorie_lookup: DataFrame,
     days: list[dt.date] | None = None,
-    clock: dt.time = COMPOSE_TIME,
+    clock: dt.time | dt.datetime = COMPOSE_TIME,
     seed: int = 0,
 ) -> None:
     """Compose the ballots and insert one poll per branch-day, created at `clock` UTC on its day.
 
-    Another clock gives a day a second poll. A replay with the same clock adds nothing.
+    For a single day, `clock` may also be an instant. Another clock gives a day a second poll. A replay
+    with the same clock adds nothing.
     """
-    stored = store.polls.ensure().read().select(*POLL)
-    if days is not None:
-        stored = stored.where(F.col("created_at").isin([at_time(F.lit(day), clock, "UTC") for day in days]))
+    if isinstance(clock, dt.datetime) and len(days or ()) != 1:
+        raise ValueError("The polls of one instant must be those of one day")
+    # Depending on the zone, a poll created at the same instant may belong to the day before or after.
+    nearby = None if days is None else {day + dt.timedelta(offset) for day in days for offset in (-1, 0, 1)}
     entries = compose_ballots(menus.where(on_days(days)), menu_types, calorie_lookup, seed)
-    new_polls = ballots_to_json(entries).withColumn("created_at", at_time("menu_date", clock, "UTC"))
-    store.polls.append(new_polls.join(stored, POLL, "left_anti"))
+    new_polls = ballots_to_json(entries).withColumn("created_at", _created_at(F.col("menu_date"), clock))
+    store.polls.insert_missing(new_polls, POLL, nearby)
 
 
 def queue_announcements(
-    store: Store, branches: DataFrame, days: list[dt.date] | None = None, closing_time: dt.time = CLOSING_TIME
+    store: Store,
+    branches: DataFrame,
+    days: list[dt.date] | None = None,
+    closing_time: dt.time = CLOSING_TIME,
+    created_at: dt.datetime | None = None,
 ) -> None:
-    """Write out the announcement of every open poll of the given days, for posting."""
-    ballots = poll_ballots(store.polls.read(days).where("updated_at IS NULL"), messages.ANNOUNCEMENT_FIELDS)
+    """Write out for posting, each once, the announcements of the days' open polls, or of those `created_at`."""
+    waiting = store.polls.read(days).where("updated_at IS NULL")
+    if created_at:
+        waiting = waiting.where(F.col("created_at") == created_at)
+    ballots = poll_ballots(waiting, messages.ANNOUNCEMENT_FIELDS)
     store.announcements.insert_missing(messages.announcements(ballots, branches, closing_time), POLL, days)
 
 
@@ -72,32 +97,44 @@ def collect_polls(
     chat_users: DataFrame,
     clock: dt.datetime | Column,
     drop_multi_voters: bool = False,
+    deadline: Column | None = None,
 ) -> DataFrame:
-    """Count some stored `polls`, and write their results back into the same rows.
+    """Count some stored `polls`, write their results back into the same rows, and hand over their orders.
 
-    A poll without a ballot or a good read is left as it is. Returns one row per collected poll, with its
-    stored results, `total_votes`, `winner_index` and result `message`.
+    A poll is left as it is if it has no ballot, no good read, or none from its `deadline` on. Returns one
+    row per collected poll, with its stored results and its `results.outcomes`.
     """
-    ballots = poll_ballots(polls, (*messages.RESULT_FIELDS, "label"))
+    ballots = poll_ballots(polls, (*results.OUTCOME_FIELDS, "label"))
     taps = reactions.current_taps(payloads.join(polls.select(*MESSAGE), MESSAGE, "left_semi"), bots)
     counted = tally.count_with_responses(ballots, taps, chat_users, drop_multi_voters)
-    results = store.polls.pin(
-        tally.with_winner(counted).select(
-            *POLL,
-            "menu_date",
-            "responses",
-            "tally",
-            messages.summary_with_dropped_voters().alias("summary"),
-            F.lit(clock).alias("updated_at"),
-            "total_votes",
-            F.col("winner.menu_index").alias("winner_index"),
-            messages.result_message().alias("message"),
-        )
-    )
-    # Messages go first: once a poll is marked as collected, no rerun would write its message.
-    store.result_messages.replace(results, POLL)
-    store.polls.update(results, POLL, RESULT_COLUMNS)
-    return results.rows
+    if deadline is not None:
+        counted = counted.where(F.col("fetched_at") >= deadline)
+    summary = messages.summary_with_dropped_voters().alias("summary")
+    stamps = (F.lit(clock).alias(name) for name in ("updated_at", "collected_at"))
+    decided = store.polls.pin(results.outcomes(counted, "fetched_at", "responses", "tally", summary, *stamps))
+    # The polls go last: once one is marked as collected, no rerun would write its message or its order.
+    results.queue_results(store, decided)
+    store.orders.replace(decided, POLL)
+    store.polls.update(decided, POLL, RESULT_COLUMNS)
+    return decided.rows
+
+
+def close_polls(
+    store: Store,
+    data_dir: str,
+    clock: dt.datetime,
+    closing_time: dt.time = CLOSING_TIME,
+    zone: str = CLOSING_ZONE,
+    drop_multi_voters: bool = False,
+    days: list[dt.date] | None = None,
+) -> DataFrame:
+    """Record missing message ids, then collect the open polls whose reactions were read after voting ended."""
+    attach_messages(store, read_for_polls(data_dir, "poll_messages", store.polls.ensure().read(days)), days)
+    open_polls = store.polls.read(days).where("updated_at IS NULL")
+    payloads = read_for_polls(data_dir, "reaction_payloads", open_polls)
+    people = read_tables(store.spark, data_dir, "bots", "chat_users")
+    deadline = at_time("menu_date", closing_time, zone)
+    return collect_polls(store, open_polls, payloads, *people, clock, drop_multi_voters, deadline)
 
 
 def collect_backlog(
@@ -136,10 +173,10 @@ def collect_latest(
         )
     )
     chosen = candidates.join(newest, POLL, "left_semi")
-    results = collect_polls(store, chosen, payloads, bots, chat_users, clock, drop_multi_voters)
+    decided = collect_polls(store, chosen, payloads, bots, chat_users, clock, drop_multi_voters)
     return (
         newest.join(store.polls.read(days), POLL)
-        .join(results.select(*POLL, "total_votes", "winner_index", "message"), POLL, "left")
+        .join(decided.select(*POLL, "total_votes", "winner_index", "message"), POLL, "left")
         .selectExpr(
             *POLL,
             "menu_date",

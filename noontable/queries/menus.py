@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noontable.operators import checks, offers, pages, snapshot
 from noontable.plans import menus as jobs
+from noontable.plans.repair import repair_history
 from noontable.sources.datasets import read_captures, read_scrape_tables, read_table, read_tables
 from noontable.sources.store import Store
 
@@ -56,6 +57,14 @@ def snapshot_replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.menus.read()
 
 
+def menu_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the menu history after a repair: kept, or quarantined with its reason."""
+    store = Store.temporary(spark)
+    jobs.import_history(store, read_table(spark, data_dir, "menu_history"))
+    repair_history(store, read_table(spark, data_dir, "menu_types"))
+    return store.menus.read().selectExpr("*", "'kept' AS disposition").union(store.quarantine.read().drop("repair_id"))
+
+
 def check_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing pages on which pinning the session to its branch failed."""
     return pages.wrong_branch_pages(*read_tables(spark, data_dir, "page_captures", "branches"))

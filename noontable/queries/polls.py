@@ -4,15 +4,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noontable.domain import POLL
+from noontable.domain import CLOSING_ZONE, POLL
 from noontable.functions.json import json_value_sql
 from noontable.operators import ballots, checks, compose, messages, polls
 from noontable.plans import polls as jobs
 from noontable.plans.daily import DailyRun
+from noontable.plans.menus import import_history
+from noontable.plans.morning import morning_report, run_morning
+from noontable.plans.results import queue_corrections
 from noontable.sources.datasets import read_table, read_tables
 from noontable.sources.store import Store
 
-# The clock that the collecting queries stamp on their results unless they are given another.
+# The clocks at which the queries open and collect polls unless they are given others.
+MORNING_AT = dt.datetime(2025, 4, 23, 8, 0, tzinfo=dt.UTC)
 COLLECTED_AT = dt.datetime(2025, 4, 28, 8, 30, tzinfo=dt.UTC)
 
 _COMPOSER_TABLES = ("menu_history", "menu_types", "calorie_lookup")
@@ -71,17 +75,21 @@ def poll_append(spark: SparkSession, data_dir: str, clock: dt.time = jobs.COMPOS
     """The poll table after the composer has inserted a poll for every branch-day of the history."""
     store = _store_with_polls(spark, data_dir)
     jobs.append_polls(store, *read_tables(spark, data_dir, *_COMPOSER_TABLES), clock=clock, seed=seed)
-    return ballots.with_ballot(store.polls.read().selectExpr("*", "menus AS json"), ("menu_slug",)).selectExpr(
-        *POLL,
-        "menu_date",
-        "message_ts",
-        "json AS menus",
-        "bigint(size(ballot)) AS entry_count",
-        "get(filter(ballot, e -> e.is_default), 0).menu_slug AS default_slug",
-        "updated_at",
+    return ballots.with_ballot_outline(store.polls.read()).select(
+        *POLL, "menu_date", "message_ts", "menus", "entry_count", "default_slug", "updated_at"
     )
 
 
+def morning_run(
+    spark: SparkSession, data_dir: str, clock: dt.datetime = MORNING_AT, zone: str = CLOSING_ZONE, seed: int = 0
+) -> DataFrame:
+    """Each branch's load status, stored rows and new ballot after one morning on top of the stored history."""
+    store = _store_with_polls(spark, data_dir)
+    import_history(store, read_table(spark, data_dir, "menu_history"))
+    runs = run_morning(store, data_dir, clock, zone, seed)
+    return morning_report(store, runs, read_table(spark, data_dir, "branches"), clock, zone)
+
+
 def poll_attach_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll table after recording the message id from each poll's receipt."""
     store = _store_with_polls(spark, data_dir)
@@ -103,6 +111,22 @@ def poll_collect_backlog(spark: SparkSession, data_dir: str, clock: dt.datetime
     return store.polls.read().selectExpr("*", f"bigint(array_size({responses})) AS response_count")
 
 
+def order_handover(spark: SparkSession, data_dir: str, clock: dt.datetime = COLLECTED_AT) -> DataFrame:
+    """The order table after closing every poll whose voting is over, earlier orders included."""
+    store = _store_with_polls(spark, data_dir)
+    jobs.attach_messages(store, read_table(spark, data_dir, "poll_messages"))
+    jobs.import_orders(store, store.polls.read())
+    jobs.close_polls(store, data_dir, clock)
+    return store.orders.read().drop("is_default", "entry_count")
+
+
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox after queueing each open poll's first result, and a correction for every read that changed it."""
+    store = Store.temporary(spark)
+    queue_corrections(store, *read_tables(spark, data_dir, "polls", "reaction_payloads", "bots"))
+    return store.result_messages.read().drop("menu_date", "entry_votes")
+
+
 def daily_lunch_run(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """What each branch orders each day, after running every stage from the captured pages on."""
     return DailyRun(Store.temporary(spark), data_dir, seed=seed).run()

@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noontable.operators.calories import DISH_GROUP
 from noontable.plans.calories import import_lookup
-from noontable.sources.datasets import read_table, read_tables, stream_table
+from noontable.sources.datasets import read_table
 from noontable.sources.store import Store
-from noontable.streaming import feed, menus, polls
+from noontable.streaming import feed, polls
+from noontable.streaming.catalog import start_stream
 
 
-def _events_and_bots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stream_table(spark, data_dir, "reaction_events"), read_table(spark, data_dir, "bots")
+def _streamed(name: str, spark: SparkSession, data_dir: str) -> Store:
+    store = Store.temporary(spark)
+    start_stream(name, store, data_dir).awaitTermination()
+    return store
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu table after streaming the captures into an empty one."""
-    store = Store.temporary(spark)
-    captures = stream_table(spark, data_dir, "page_captures")
-    branches, menu_types = read_tables(spark, data_dir, "branches", "menu_types")
-    menus.start_snapshot_ingest(store, captures, branches, menu_types).awaitTermination()
-    return store.menus.read()
+    return _streamed("snapshot-ingest", spark, data_dir).menus.read()
 
 
 def stream_new_dish_calories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def stream_new_dish_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     before = read_table(spark, data_dir, "calorie_lookup")
     import_lookup(store, before)
-    menus.start_new_dish_calories(store, stream_table(spark, data_dir, "menu_history")).awaitTermination()
+    start_stream("new-dish-calories", store, data_dir).awaitTermination()
     return (
         store.calories.read()
         .join(before.selectExpr(*DISH_GROUP, "true AS was_stored"), DISH_GROUP, "left")
@@ -37,44 +36,29 @@ def stream_new_dish_calories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poll_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of every open poll, from the reactions that stood on the feed at its deadline."""
-    store = Store.temporary(spark)
-    events, bots = _events_and_bots(spark, data_dir)
-    polls.start_poll_close(store, events, read_table(spark, data_dir, "polls"), bots).awaitTermination()
-    return polls.closed_tallies(store).read().drop("menu_date")
+    return polls.closed_tallies(_streamed("poll-close", spark, data_dir)).read().drop("menu_date")
 
 
 def stream_poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every open poll, kept current as reads of its reactions land."""
-    store = Store.temporary(spark)
-    payloads = stream_table(spark, data_dir, "reaction_payloads")
-    polls.start_poll_results(store, payloads, *read_tables(spark, data_dir, "polls", "bots")).awaitTermination()
-    return polls.poll_results(store).read().drop("menu_date")
+    return polls.poll_results(_streamed("poll-results", spark, data_dir)).read().drop("menu_date")
 
 
 def stream_live_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current vote on each message."""
-    store = Store.temporary(spark)
-    feed.start_live_votes(store, *_events_and_bots(spark, data_dir)).awaitTermination()
-    return feed.live_votes(store)
+    return feed.live_votes(_streamed("live-votes", spark, data_dir))
 
 
 def stream_reaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds, removes and late events per branch and quarter hour."""
-    store = Store.temporary(spark)
-    feed.start_reaction_rates(store, *_events_and_bots(spark, data_dir)).awaitTermination()
-    return feed.reaction_rates(store)
+    return feed.reaction_rates(_streamed("reaction-rates", spark, data_dir))
 
 
 def stream_voter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's reactions grouped into sessions."""
-    store = Store.temporary(spark)
-    feed.start_voter_sessions(store, *_events_and_bots(spark, data_dir)).awaitTermination()
-    return feed.voter_sessions(store)
+    return feed.voter_sessions(_streamed("voter-sessions", spark, data_dir))
 
 
 def stream_first_vote_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon voting starts on each posted ballot, and which ballots go unanswered."""
-    store = Store.temporary(spark)
-    receipts = stream_table(spark, data_dir, "poll_messages")
-    feed.start_first_vote_delay(store, receipts, *_events_and_bots(spark, data_dir)).awaitTermination()
-    return feed.first_vote_delays(store)
+    return feed.first_vote_delays(_streamed("first-vote-delay", spark, data_dir))

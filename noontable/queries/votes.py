@@ -20,8 +20,7 @@ def _counted(spark: SparkSession, data_dir: str, fields: Iterable[str]) -> DataF
 
 def reactions_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message, emoji and user, from each message's latest good read."""
-    reads = reactions.good_reads(read_table(spark, data_dir, "reaction_payloads"))
-    return reactions.standing_reactions(reactions.latest_reads(reads))
+    return reactions.standing_reactions(reactions.current_reads(read_table(spark, data_dir, "reaction_payloads")))
 
 
 def reaction_choices(spark: SparkSession, data_dir: str) -> DataFrame:

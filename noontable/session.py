@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-
 STARTUP_SETTINGS = {
     # Recording a call site for every Column method makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,9 +17,6 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step its co-partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The views of the reaction feed can hold more state than fits on an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # One JVM runs many short jobs on small files: split them finely, and reuse memory and generated classes.

@@ -15,6 +15,8 @@ from urllib.request import OpenerDirector, Request, build_opener
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from noontable.domain import MESSAGE, NUMBER_EMOJI, POLL
 
@@ -117,11 +119,18 @@ def _post(client: ChatClient, row: dict) -> str | None:
     return answer["ts"]
 
 
-def _read(client: ChatClient, row: dict) -> str:
-    answer = client.call("reactions.get", channel=row["channel"], timestamp=row["message_ts"], full="true")
-    if isinstance(answer.get("message"), dict):
-        answer = {"ok": answer.get("ok"), "reactions": answer["message"].get("reactions")}
-    return json.dumps(answer, ensure_ascii=False)
+def _read(client: ChatClient, row: dict) -> list[str]:
+    """Every page of a message's reactions. If one fails only the failure is kept, since a part would count short."""
+    message = {"channel": row["channel"], "timestamp": row["message_ts"], "full": "true"}
+    pages, cursor = [], None
+    while True:
+        answer = client.call("reactions.get", **message, cursor=cursor)
+        if answer.get("ok") is not True:
+            return [json.dumps(answer, ensure_ascii=False)]
+        holder = answer["message"] if isinstance(answer.get("message"), dict) else answer
+        pages.append(json.dumps({"ok": True, "reactions": holder.get("reactions")}, ensure_ascii=False))
+        if not (cursor := answer.get("response_metadata", {}).get("next_cursor")):
+            return pages
 
 
 def _look_up(client: ChatClient, row: dict) -> str | None:
@@ -130,38 +139,51 @@ def _look_up(client: ChatClient, row: dict) -> str | None:
 
 
 def _call_per_row(
-    rows: DataFrame, keys: list[str], output: str, call: Callable[[ChatClient, dict], str | None], connect: Connect
+    rows: DataFrame,
+    keys: list[str],
+    output: pa.Field,
+    call: Callable[[ChatClient, dict], object],
+    connect: Connect,
+    order: tuple[str, ...] = (),
 ) -> DataFrame:
+    """The `keys`, `order` and answer of each row. The calls for one key are made one after another, in that order."""
+    kept = [*keys, *order]
+
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = pa.array([call(connect(row), row) for row in batch.to_pylist()], pa.string())
-            yield batch.select(keys).append_column(output, answers)
+            answers = pa.array([call(connect(row), row) for row in batch.to_pylist()], output.type)
+            yield batch.select(kept).append_column(output, answers)
 
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.mapInArrow(call_batches, rows.selectExpr(*keys, f"string(NULL) AS {output}").schema)
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys).sortWithinPartitions(kept)
+    schema = rows.select(*kept, F.lit(None).cast(from_arrow_type(output.type)).alias(output.name)).schema
+    return spread.mapInArrow(call_batches, schema)
 
 
-def post_messages(outgoing: DataFrame, kind: str, connect: Connect) -> DataFrame:
+def post_messages(outgoing: DataFrame, kind: str, connect: Connect, versions: tuple[str, ...] = ()) -> DataFrame:
     """Post each poll's `message` to its `channel` without link previews, and seed its `numbers`.
 
-    Returns the poll and `message_ts` of those that are out. A post carries a mark, and is sent only
+    A poll may have several messages that the columns `versions` tell apart and put in order. Returns the
+    poll, those columns and `message_ts` of the ones that are out. A post carries a mark, and is sent only
     after a search of the channel has not found that mark. A task that dies between a post and its
     receipt therefore picks the same message up on its next try, instead of splitting the vote over two.
     """
-    keyed = outgoing.selectExpr(
-        "*",
-        f"concat_ws('-', '{kind}', branch_id, unix_micros(created_at)) AS delivery_key",
-        f"string(unix_seconds(created_at) - {EARLIEST_POST_SECONDS}) AS search_from",
+    keyed = outgoing.withColumns(
+        {
+            "delivery_key": F.concat_ws("-", F.lit(kind), "branch_id", F.unix_micros("created_at"), *versions),
+            "search_from": F.expr(f"string(unix_seconds(created_at) - {EARLIEST_POST_SECONDS})"),
+        }
     )
-    return _call_per_row(keyed, POLL, "message_ts", _post, connect).where("message_ts IS NOT NULL")
+    posted = _call_per_row(keyed, POLL, pa.field("message_ts", pa.string()), _post, connect, versions)
+    return posted.where("message_ts IS NOT NULL")
 
 
 def read_reactions(posted: DataFrame, connect: Connect) -> DataFrame:
-    """The `payload` with the reactions of each message in its `channel`, failed reads included."""
-    return _call_per_row(posted, MESSAGE, "payload", _read, connect)
+    """A `payload` for each page of the reactions to each message in its `channel`, failed reads included."""
+    pages = _call_per_row(posted, MESSAGE, pa.field("pages", pa.list_(pa.string())), _read, connect)
+    return pages.select(*MESSAGE, F.explode("pages").alias("payload"))
 
 
 def read_names(people: DataFrame, connect: Connect) -> DataFrame:
     """The `real_name` and `name` of each `user_id` that the service knows."""
-    profiles = _call_per_row(people, ["user_id"], "profile", _look_up, connect).where("profile IS NOT NULL")
+    profiles = _call_per_row(people, ["user_id"], pa.field("profile", pa.string()), _look_up, connect).dropna()
     return profiles.selectExpr("user_id", "json_tuple(profile, 'real_name', 'name') AS (real_name, name)")

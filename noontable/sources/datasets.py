@@ -1,18 +1,54 @@
 """Read the source tables of a data folder, which holds a `<table>.parquet` file or folder for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from noontable.functions.dates import message_day, utc_date
 from noontable.sources.files import Folder, append_parquet
 from noontable.sources.schemas import SOURCE_TABLES
 
 # A stream works through a backlog in batches of this size, so that a failure costs only one of them.
 BATCH_BYTES = 256 * 2**30
 
+# The tables whose rows land in a subfolder `day=...`, and the day that a row belongs to.
+LANDING_DAY: dict[str, Callable[[], Column]] = {
+    "page_captures": lambda: F.col("menu_date"),
+    "poll_messages": lambda: utc_date("created_at"),
+    "reaction_payloads": message_day,
+}
+
+
+def _has_day_folders(table: Folder, name: str) -> bool:
+    """Whether a table's subfolders, if it has or gets any, are those of `land` and hold whole rows."""
+    return name in LANDING_DAY and all(entry.startswith("day=") or "=" not in entry for entry in table.names())
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """A source table with its declared schema.
+
+    With `days`, what has landed for other days is not even listed. Files outside the day folders are always read.
+    """
+    table, reader = Folder(spark, f"{data_dir}/{name}.parquet"), spark.read.schema(SOURCE_TABLES[name])
+    if not _has_day_folders(table, name) or table.is_file():
+        return reader.parquet(table.path)
+    reader = reader.option("recursiveFileLookup", True)
+    if days is None or table.is_empty():
+        return reader.parquet(table.path)
+    wanted = {f"day={day}" for day in days}
+    entries = [entry for entry in table.names() if entry in wanted or not entry.startswith(("day=", "_", "."))]
+    return reader.parquet(*(f"{table.path}/{entry}" for entry in entries))
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table with its declared schema."""
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_for_polls(data_dir: str, name: str, polls: DataFrame) -> DataFrame:
+    """The part of `poll_messages` or `reaction_payloads` that can concern the given polls."""
+    spark = polls.sparkSession
+    if not any(entry.startswith("day=") for entry in Folder(spark, data_dir).names(f"{name}.parquet")):
+        return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, polls.agg(F.collect_set(LANDING_DAY[name]())).first()[0])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,9 +60,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A source table as a stream of the files that land in it."""
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     reader = spark.readStream.schema(SOURCE_TABLES[name]).options(**batch_size)
-    path = f"{data_dir}/{name}.parquet"
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if Folder(spark, path).is_file() else path)
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    if table.is_file():
+        # The file source refuses the path of a single file, but takes a pattern that matches one.
+        return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.option("recursiveFileLookup", _has_day_folders(table, name)).parquet(table.path)
 
 
 def spread_captures(captures: DataFrame) -> DataFrame:
@@ -38,14 +76,14 @@ def spread_captures(captures: DataFrame) -> DataFrame:
     return captures.repartition(cores, "capture_id") if captures.rdd.getNumPartitions() < cores else captures
 
 
-def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_captures(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None) -> DataFrame:
     """The captured pages, split for parsing."""
-    return spread_captures(read_table(spark, data_dir, "page_captures"))
+    return spread_captures(read_table(spark, data_dir, "page_captures", days))
 
 
-def read_scrape_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def read_scrape_tables(spark: SparkSession, data_dir: str, days: list[dt.date] | None = None) -> list[DataFrame]:
     """The captures, branches and menu types: all that a snapshot is built from."""
-    return [read_captures(spark, data_dir), *read_tables(spark, data_dir, "branches", "menu_types")]
+    return [read_captures(spark, data_dir, days), *read_tables(spark, data_dir, "branches", "menu_types")]
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -54,4 +92,11 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def land(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add rows to a source table that is a folder, as new files that its streams pick up."""
-    append_parquet(rows.to(StructType.fromDDL(SOURCE_TABLES[name])).write, f"{data_dir}/{name}.parquet")
+    table = Folder(rows.sparkSession, f"{data_dir}/{name}.parquet")
+    rows = rows.to(StructType.fromDDL(SOURCE_TABLES[name]))
+    if name not in LANDING_DAY:
+        append_parquet(rows.write, table.path)
+    elif _has_day_folders(table, name):
+        append_parquet(rows.withColumn("day", LANDING_DAY[name]()).write.partitionBy("day"), table.path)
+    else:
+        raise ValueError(f"{table.path} is partitioned in a way that new rows cannot follow")

@@ -39,10 +39,21 @@ class Folder:
     def size(self) -> int:
         return self._fs.getContentSummary(self._resolve("")).getLength()
 
+    def is_empty(self) -> bool:
+        """Whether the folder has no entries, or does not exist."""
+        return not self.exists() or not self._fs.listStatusIterator(self._resolve("")).hasNext()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._resolve(""))
+
+    def names(self, name: str = "") -> list[str]:
+        """The names within the entry `name`, by default within the folder itself; none if it does not exist."""
+        entries = self._fs.listStatus(self._resolve(name)) if self.has(name) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def subfolders(self, name: str) -> list["Folder"]:
         """The folders within the entry `name`; none if it does not exist."""
-        entries = self._fs.listStatus(self._resolve(name)) if self.has(name) else []
-        return [Folder(self._spark, f"{self.path}/{name}/{entry.getPath().getName()}") for entry in entries]
+        return [Folder(self._spark, f"{self.path}/{name}/{entry}") for entry in self.names(name)]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -68,7 +79,7 @@ class NewFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/noontable-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._resolve(""))
+        self.create()
 
     def discard(self, name: str = "") -> None:
         """Remove one entry, or the whole folder."""

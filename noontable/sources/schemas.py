@@ -44,11 +44,24 @@ CHECK_RESULTS = "table_name string, column_name string, total_rows bigint, null_
 
 OUTBOX = "branch_id bigint, created_at timestamp, menu_date date, message string"
 
+RESULT_MESSAGES = """
+    branch_id bigint, created_at timestamp, menu_date date, revision bigint, fetched_at timestamp,
+    entry_votes array<bigint>, total_votes bigint, winner_index bigint, previous_winner_index bigint,
+    message string"""
+
+RESULT_RECEIPTS = f"{POLL_MESSAGES}, revision bigint, menu_date date"
+
 ORDERS = """
-    branch_id bigint, menu_date date, entry_count bigint, total_votes bigint, menu_index bigint,
-    menu_slug string, is_default boolean, votes bigint, menu_url string, main_name string,
-    main_option_id string, side_name string, side_option_id string, total_price double,
-    approx_calories bigint"""
+    branch_id bigint, created_at timestamp, menu_date date, message_ts string, collected_at timestamp,
+    menu_index bigint, menu_slug string, main_name string, main_option_id string, side_name string,
+    side_option_id string, total_price double, approx_calories bigint, menu_url string, votes bigint,
+    total_votes bigint, decided_by string, is_default boolean, entry_count bigint"""
+
+QUARANTINE = f"{MENUS}, disposition string, repair_id bigint"
+
+NUMBER_ACTIONS = """
+    branch_id bigint, message_ts string, user_id string, number int,
+    action_order struct<ts: timestamp, event_id: bigint, is_add: boolean>, day date"""
 
 SOURCE_TABLES = {
     "branches": BRANCHES,

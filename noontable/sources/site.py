@@ -2,8 +2,10 @@
 
 import datetime as dt
 import sys
+import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -15,11 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from noontable.domain import CLOSING_ZONE
+from noontable.functions.dates import local_date
+from noontable.functions.markup import Page, read_cards
+
 # Tasks get this module's code with their closure, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
-TRIES = 2
+TRIES = 3
+# The pause before the second try, in seconds. It doubles for each further one, unless the site names its own.
+BACKOFF_SECONDS = 1.0
+LONGEST_PAUSE_SECONDS = 60
+SESSIONS_PER_HOST = 2
 USER_AGENT = "noontable-menu-fetcher"
 # Where the site takes the delivery region that selects a branch for the session.
 REGION_PATH = "/restPost"
@@ -69,37 +79,62 @@ def _fetch(session: OpenerDirector, request: Request | str) -> dict:
             response = error_page
         with response:
             html = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
-            return {"final_url": response.url, "http_status": response.status, "html": html}
+            wait = response.headers.get("Retry-After", "")
+            return {"final_url": response.url, "http_status": response.status, "html": html, "retry_after": wait}
     except (OSError, HTTPException, LookupError, ValueError):
-        return {"final_url": None, "http_status": None, "html": None}
+        return {"final_url": None, "http_status": None, "html": None, "retry_after": ""}
+
+
+def _tries(session: OpenerDirector, request: Request | str, backoff: float) -> list[dict]:
+    """Every try of a request. It is repeated after a pause if there is no answer, a server error or a rate limit."""
+    pages = [_fetch(session, request)]
+    for retry in range(TRIES - 1):
+        status, wait = pages[-1]["http_status"], pages[-1]["retry_after"]
+        if status is not None and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
+            break
+        time.sleep(min(int(wait) if wait.isdecimal() else backoff * 2**retry, LONGEST_PAUSE_SECONDS))
+        pages.append(_fetch(session, request))
+    return pages
+
 
+def _listed_slugs(landing: dict) -> set[str]:
+    if landing["html"] is None or landing["http_status"] >= 400:
+        return set()
+    return {href.rstrip("/").rpartition("/")[2] for _, _, href, *_ in read_cards(Page(landing["html"]))}
 
-def _scrape(branch: dict, session: OpenerDirector) -> Iterator[dict]:
+
+def _scrape(branch: dict, session: OpenerDirector, backoff: float) -> Iterator[dict]:
     site = branch["base_url"]
     if branch.get("district_id") is not None:
         region = {"set_region": 1, "city_id": branch["city_id"], "district_id": branch["district_id"]}
         headers = {"X-Requested-With": "XMLHttpRequest", "Referer": f"{site}/branch"}
         for request in (f"{site}/", Request(site + REGION_PATH, urlencode(region).encode(), headers)):
-            _fetch(session, request)
-    pages = [("landing", None, f"{site}/")]
-    pages += [("product", slug, f"{site}/product/{quote(slug)}") for slug in branch["slugs"]]
-    for page_kind, slug, url in pages:
-        for _ in range(TRIES):
-            page = _fetch(session, url)
-            yield {"branch_id": branch["branch_id"], "page_kind": page_kind, "menu_slug": slug, **page}
-            if page["http_status"] is not None and page["http_status"] < 500:
-                break
+            _tries(session, request, backoff)
+
+    def captures(page_kind: str, slug: str | None, path: str) -> list[dict]:
+        asked = {"branch_id": branch["branch_id"], "page_kind": page_kind, "menu_slug": slug}
+        return [asked | page for page in _tries(session, site + path, backoff)]
+
+    landing = captures("landing", None, "/")
+    yield from landing
+    for slug in sorted(_listed_slugs(landing[-1]).intersection(branch["slugs"])):
+        yield from captures("product", slug, f"/product/{quote(slug)}")
 
 
 def fetch_pages(
     branches: DataFrame,
     menu_types: DataFrame,
     clock: dt.datetime,
+    zone: str = CLOSING_ZONE,
     first_capture_id: int = 1,
-    parallel_sessions: int | None = None,
+    sessions_per_host: int = SESSIONS_PER_HOST,
+    backoff_seconds: float = BACKOFF_SECONDS,
     open_session: OpenSession = cookie_session,
 ) -> DataFrame:
-    """One scrape run per branch, as page captures for the date of `clock`. Every try is a row.
+    """One scrape run per branch, as page captures for the date of `clock` in `zone`. Every try is a row.
+
+    A run is the landing page and the tracked products that have a card on it. The branches of one host
+    queue up in `sessions_per_host` lanes, so a large cluster does not flood a site that many share.
 
     A branch with `city_id` and `district_id` pins its session to that region first. Whether that
     worked is decided later, by the validation of the run. `open_session` gets the branch's row. Each
@@ -109,16 +144,19 @@ def fetch_pages(
     def scrape_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for branch in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_scrape(branch, open_session(branch))), _FETCHED)
+                yield pa.RecordBatch.from_pylist(list(_scrape(branch, open_session(branch), backoff_seconds)), _FETCHED)
 
+    tasks = branches.sparkSession.sparkContext.defaultParallelism
+    lane = F.expr("try_parse_url(base_url, 'HOST')"), F.expr(f"pmod(xxhash64(branch_id), {sessions_per_host})")
+    row_in_task = F.monotonically_increasing_id() % 2**33
     return (
-        branches.repartition(parallel_sessions or branches.sparkSession.sparkContext.defaultParallelism, "branch_id")
-        .withColumn("slugs", menu_types.agg(F.sort_array(F.collect_list("menu_slug"))).scalar())
+        branches.repartition(tasks, *lane)
+        .withColumn("slugs", menu_types.agg(F.collect_list("menu_slug")).scalar())
         .mapInArrow(scrape_branches, from_arrow_schema(_FETCHED))
         .withColumns(
             {
-                "capture_id": F.monotonically_increasing_id() + first_capture_id,
-                "menu_date": F.lit(clock.date()),
+                "capture_id": first_capture_id + row_in_task * tasks + F.spark_partition_id(),
+                "menu_date": F.lit(local_date(clock, zone)),
                 "scraped_at": F.lit(clock),
             }
         )

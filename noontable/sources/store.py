@@ -41,6 +41,11 @@ class Store:
         """Scrape runs that were not loaded, with the reason."""
         return self.table("rejected_runs", schemas.REJECTED_RUNS, "menu_date")
 
+    @cached_property
+    def quarantine(self) -> Table:
+        """The rows that a repair removed from the menu history, with the reason."""
+        return self.table("menu_quarantine", schemas.QUARANTINE, "menu_date")
+
     @cached_property
     def calories(self) -> Table:
         """The calorie lookup: one row per group and dish, in that order."""
@@ -63,15 +68,15 @@ class Store:
 
     @cached_property
     def result_messages(self) -> Table:
-        """The text to post for each collected poll."""
-        return self.table("result_messages", schemas.OUTBOX, "menu_date")
+        """The result to post for each counted poll, and a further revision whenever its counts change."""
+        return self.table("result_messages", schemas.RESULT_MESSAGES, "menu_date")
 
     @cached_property
     def result_receipts(self) -> Table:
         """The chat service's receipts for the results that were posted."""
-        return self.table("result_receipts", schemas.POLL_MESSAGES)
+        return self.table("result_receipts", schemas.RESULT_RECEIPTS, "menu_date")
 
     @cached_property
     def orders(self) -> Table:
-        """What each branch orders each day."""
+        """What to order for each poll."""
         return self.table("orders", schemas.ORDERS, "menu_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from noontable.sources.files import Folder, NewFolder, append_parquet
-from noontable.sources.scratch import materialize, materialize_measured
+from noontable.sources.scratch import materialize_measured
 
 # Rows of up to this many partitions are written by the tasks that hold them, without a shuffle.
 _FEW_PARTITIONS = 2
@@ -61,6 +61,7 @@ class Table:
             self.meta.create_text(_SCHEMA_FILE, self.schema.json())
         elif self.stored_schema() != self.schema:
             raise ValueError(f"{self.data.path} is a table with another schema")
+        self.data.create()
         for staged in self._unfinished_rewrites():
             self._publish(staged)
             staged.create_text(_DONE_FILE, "")
@@ -74,7 +75,7 @@ class Table:
         if self._unfinished_rewrites():
             raise RewriteUnfinished(f"Wait for the job that writes {self.name}, or run it again if it stopped.")
         reader = self.spark.read.schema(self.schema).option("basePath", self.data.path)
-        if partitions is None and self.data.exists():
+        if partitions is None and not self.data.is_empty():
             rows = reader.parquet(self.data.path)
         elif stored := self._stored(partitions or ()):
             rows = reader.parquet(*map(self._partition_path, stored)).where(F.col(self.partition).isin(stored))
@@ -96,7 +97,7 @@ class Table:
         """Replace every row of a table without partitions. `rows` may be derived from the table."""
         if self.partition:
             raise ValueError("A partitioned table is changed with replace or update")
-        if not self.ensure().data.exists():
+        if self.ensure().data.is_empty():
             self.append(rows)
         else:
             self._rewrite(rows)
@@ -108,12 +109,12 @@ class Table:
         rows, seen = materialize_measured(rows, partitions=F.collect_set(self.partition))
         return Pinned(rows, set(seen["partitions"]))
 
-    def replace(self, rows: DataFrame | Pinned, keys: list[str], also_delete: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame | Pinned, keys: list[str], also_delete: DataFrame | Pinned | None = None) -> None:
         """Delete the stored rows whose keys occur in `rows` or `also_delete`, then insert `rows`.
 
         A key must always belong to the same partition. Partitions with nothing to delete are not rewritten.
         """
-        if not self.ensure().data.exists():
+        if self.ensure().data.is_empty():
             self.append(rows)
             return
         rows, filled = self.pin(rows)
@@ -123,7 +124,7 @@ class Table:
             deleted, touched = deleted.union(also_delete.select(keys)), filled | cleared
         stale = set()
         if touched := self._stored(touched):
-            deleted = materialize(deleted.distinct())
+            deleted = deleted.distinct()
             outdated = self.read(touched).join(deleted, keys, "left_semi")
             stale = set(outdated.agg(F.collect_set(self.partition)).first()[0])
         in_stale = F.col(self.partition).isin(stale)

@@ -1,21 +1,22 @@
 """Live views of the reaction feed, each kept in a table partitioned by day.
 
-See `runner.human_actions` for `max_lateness`, which trades very late events for bounded state.
+They hold no streaming state and drop no late event: a batch logs its events and recounts the keys that they touch.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from noontable.domain import MESSAGE, NUMBER_EMOJI
-from noontable.functions.dates import utc_date
+from noontable.domain import MESSAGE
+from noontable.functions.dates import message_day, utc_date
 from noontable.operators.first_votes import POSTING, SALTS, first_hour_votes
-from noontable.operators.reactions import without_bots
+from noontable.operators.reactions import feed_actions, number_actions, without_bots
+from noontable.sources.schemas import NUMBER_ACTIONS
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
-from noontable.streaming.runner import human_actions, start
+from noontable.streaming.runner import log_and_recall, start
 
 RATE_WINDOW = "15 minutes"
 LATE_AFTER = "5 minutes"
@@ -23,13 +24,17 @@ SESSION_GAP = "5 minutes"
 ONE_DAY = dt.timedelta(days=1)
 
 VOTER = [*MESSAGE, "user_id"]
+BRANCH_WINDOW = ["branch_id", "window_start"]
+PERSON = ["branch_id", "user_id"]
 
 CURRENT_VOTES = """branch_id bigint, message_ts string, user_id string, current_index bigint,
     standing_count bigint, event_count bigint, last_event_at timestamp, day date"""
+RATED_EVENTS = "branch_id bigint, window_start timestamp, event_id bigint, action string, is_late boolean, day date"
 REACTION_RATES = """branch_id bigint, window_start timestamp, add_count bigint, remove_count bigint,
     late_count bigint, day date"""
-ACTIVITY_SLOTS = """branch_id bigint, user_id string, slot_start timestamp, first_ts timestamp,
-    last_ts timestamp, event_count bigint, remove_count bigint, day date"""
+PERSONAL_EVENTS = "branch_id bigint, user_id string, ts timestamp, event_id bigint, action string, day date"
+DAY_SESSIONS = """branch_id bigint, user_id string, session_start timestamp, session_end timestamp,
+    event_count bigint, remove_count bigint, day date"""
 # A row without an event id is a receipt.
 MESSAGE_TIMELINE = "branch_id bigint, message_ts string, ts timestamp, event_id bigint, day date"
 FIRST_VOTE_DELAYS = """branch_id bigint, message_ts string, posted_at timestamp, first_hour_adds bigint,
@@ -44,54 +49,37 @@ def _reaction_rates(store: Store) -> Table:
     return store.table("reaction_rates", REACTION_RATES, "day")
 
 
-def _activity_slots(store: Store) -> Table:
-    return store.table("activity_slots", ACTIVITY_SLOTS, "day")
+def _day_sessions(store: Store) -> Table:
+    return store.table("day_sessions", DAY_SESSIONS, "day")
 
 
 def _first_vote_delays(store: Store) -> Table:
     return store.table("first_vote_delays", FIRST_VOTE_DELAYS, "day")
 
 
-def _number_reactions(events: DataFrame) -> DataFrame:
-    return events.where(F.col("emoji_name").isin(*NUMBER_EMOJI)).where("message_ts IS NOT NULL AND user_id IS NOT NULL")
-
-
-def start_live_votes(
-    store: Store, events: DataFrame, bots: DataFrame, max_lateness: str | None = None, every: str | None = None
-) -> StreamingQuery:
+def start_live_votes(store: Store, events: DataFrame, bots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep a table with each person's current vote on each message. Read it with `live_votes`.
 
-    The state per person is the last action for each of the nine numbers. A row lies in the day of its
-    last event, so a batch rewrites only the days on which the people that it changes were active.
+    Events and votes lie in the day of their message, however much later someone changes their mind.
     """
-    table = _current_votes(store)
-    stands = ", ".join(f"max(if(emoji_name = '{name}', action_order, NULL)).is_add" for name in NUMBER_EMOJI)
-    votes = (
-        human_actions(_number_reactions(events), bots, max_lateness)
-        .groupBy(*VOTER)
-        .agg(
-            F.expr(f"array({stands})").alias("stands"),
-            F.count("*").alias("event_count"),
-            F.max("ts").alias("last_event_at"),
-            F.collect_set(utc_date("ts")).alias("active_days"),
+    log = store.table("voter_actions", NUMBER_ACTIONS, "day")
+
+    def write_batch(batch: DataFrame) -> None:
+        votes = (
+            log_and_recall(log, batch, VOTER)
+            .groupBy(*VOTER, "day", "number")
+            .agg(F.max("action_order").alias("last"), F.count("*").alias("events"))
+            .groupBy(*VOTER, "day")
+            .agg(
+                F.expr("min(number) FILTER (WHERE last.is_add) AS current_index"),
+                F.count_if("last.is_add").alias("standing_count"),
+                F.sum("events").alias("event_count"),
+                F.max("last.ts").alias("last_event_at"),
+            )
         )
-        .selectExpr(
-            *VOTER,
-            "nullif(array_position(stands, true), 0) AS current_index",
-            "bigint(size(filter(stands, is_add -> is_add))) AS standing_count",
-            "event_count",
-            "last_event_at",
-            "array_max(active_days) AS day",
-            "active_days",
-        )
-    )
+        _current_votes(store).replace(votes, VOTER)
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        changed = table.pin(batch)
-        moved = changed.rows.selectExpr(*VOTER, "explode(array_remove(active_days, day)) AS day")
-        table.replace(changed, [*VOTER, "day"], also_delete=moved)
-
-    return start(store, "live_votes", votes, write_batch, "update", every)
+    return start(store, "live_votes", number_actions(events, bots).withColumn("day", message_day()), write_batch, every)
 
 
 def live_votes(store: Store) -> DataFrame:
@@ -99,26 +87,30 @@ def live_votes(store: Store) -> DataFrame:
     return _current_votes(store).read().drop("day")
 
 
-def start_reaction_rates(
-    store: Store, events: DataFrame, bots: DataFrame, max_lateness: str | None = None, every: str | None = None
-) -> StreamingQuery:
+def start_reaction_rates(store: Store, events: DataFrame, bots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count adds, removes and late events per branch and quarter hour. Read them with `reaction_rates`."""
-    table = _reaction_rates(store)
-    counts = (
-        human_actions(events, bots, max_lateness)
-        .groupBy("branch_id", F.window("ts", RATE_WINDOW))
-        .agg(
-            F.expr("count_if(action = 'add') AS add_count"),
-            F.expr("count_if(action = 'remove') AS remove_count"),
-            F.expr(f"count_if(received_at > ts + INTERVAL {LATE_AFTER}) AS late_count"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
+    log = store.table("rated_events", RATED_EVENTS, "day")
+    arrivals = feed_actions(without_bots(events, bots)).withColumns(
+        {
+            "window_start": F.window("ts", RATE_WINDOW)["start"],
+            "is_late": F.expr(f"received_at > ts + INTERVAL {LATE_AFTER}"),
+            "day": utc_date("ts"),
+        }
     )
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        table.replace(batch, ["branch_id", "window_start"])
+    def write_batch(batch: DataFrame) -> None:
+        counts = (
+            log_and_recall(log, batch, BRANCH_WINDOW)
+            .groupBy(*BRANCH_WINDOW, "day")
+            .agg(
+                F.expr("count_if(action = 'add') AS add_count"),
+                F.expr("count_if(action = 'remove') AS remove_count"),
+                F.count_if("is_late").alias("late_count"),
+            )
+        )
+        _reaction_rates(store).replace(counts, BRANCH_WINDOW)
 
-    return start(store, "reaction_rates", counts, write_batch, "update", every)
+    return start(store, "reaction_rates", arrivals, write_batch, every)
 
 
 def reaction_rates(store: Store) -> DataFrame:
@@ -126,78 +118,75 @@ def reaction_rates(store: Store) -> DataFrame:
     return _reaction_rates(store).read().drop("day")
 
 
-def start_voter_sessions(
-    store: Store, events: DataFrame, bots: DataFrame, max_lateness: str | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Record each person's activity, to be read as sessions with `voter_sessions`.
-
-    A streaming session window is emitted only once it is final, which a late event could disprove.
-    Instead the stream keeps slots as long as the gap. All events of a slot are in one session, and a
-    late event changes only its own slot.
-    """
-    table = _activity_slots(store)
-    slots = (
-        human_actions(events.where("user_id IS NOT NULL"), bots, max_lateness)
-        .groupBy("branch_id", "user_id", F.window("ts", SESSION_GAP))
+def _sessions_within_days(events: DataFrame) -> DataFrame:
+    """All events of a slot as long as the gap are in one session, so a busy person is reduced to slots first."""
+    return (
+        events.groupBy(*PERSON, "day", F.window("ts", SESSION_GAP))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count("*").alias("event_count"),
-            F.expr("count_if(action = 'remove') AS remove_count"),
+            F.count("*").alias("events"),
+            F.expr("count_if(action = 'remove') AS removes"),
         )
-        .withColumns({"slot_start": F.col("window.start"), "day": utc_date("window.start")})
-    )
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        table.replace(batch, ["branch_id", "user_id", "slot_start"])
-
-    return start(store, "voter_sessions", slots, write_batch, "update", every)
-
-
-def voter_sessions(store: Store) -> DataFrame:
-    """One row per run of a person's events that follow each other within the session gap."""
-    slot_ends = "stack(2, first_ts, event_count, remove_count, last_ts, 0L, 0L) AS (ts, events, removes)"
-    return (
-        _activity_slots(store)
-        .read()
-        .selectExpr("branch_id", "user_id", slot_ends)
-        .groupBy("branch_id", "user_id", F.session_window("ts", SESSION_GAP))
+        .selectExpr(*PERSON, "day", "stack(2, first_ts, events, removes, last_ts, 0L, 0L) AS (ts, events, removes)")
+        .groupBy(*PERSON, "day", F.session_window("ts", SESSION_GAP))
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.sum("events").alias("event_count"),
             F.sum("removes").alias("remove_count"),
         )
-        .drop("session_window")
     )
 
 
+def start_voter_sessions(store: Store, events: DataFrame, bots: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Store each person's sessions, cut at midnight so that an event changes one day. See `voter_sessions`."""
+    log = store.table("personal_events", PERSONAL_EVENTS, "day")
+    arrivals = feed_actions(without_bots(events, bots)).where("user_id IS NOT NULL").withColumn("day", utc_date("ts"))
+
+    def write_batch(batch: DataFrame) -> None:
+        _day_sessions(store).replace(_sessions_within_days(log_and_recall(log, batch, PERSON)), [*PERSON, "day"])
+
+    return start(store, "voter_sessions", arrivals, write_batch, every)
+
+
+def voter_sessions(store: Store) -> DataFrame:
+    """One row per run of a person's events that follow each other within the session gap.
+
+    Stored sessions are final, except for the few around midnight, which are joined up here.
+    """
+    stored, gap = _day_sessions(store).read().drop("day"), F.expr(f"INTERVAL {SESSION_GAP}")
+    near_midnight = utc_date(F.col("session_start") - gap) != utc_date(F.col("session_end") + gap)
+    in_order = Window.partitionBy(*PERSON).orderBy("session_start")
+    joined = (
+        stored.where(near_midnight)
+        .withColumn("after_pause", F.col("session_start") > F.lag("session_end").over(in_order) + gap)
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .groupBy(*PERSON, "session")
+        .agg(F.min("session_start"), F.max("session_end"), F.sum("event_count"), F.sum("remove_count"))
+    )
+    return stored.where(~near_midnight).union(joined.drop("session"))
+
+
 def start_first_vote_delay(
-    store: Store,
-    receipts: DataFrame,
-    events: DataFrame,
-    bots: DataFrame,
-    max_lateness: str | None = None,
-    every: str | None = None,
-    salts: int = SALTS,
+    store: Store, receipts: DataFrame, events: DataFrame, bots: DataFrame, every: str | None = None, salts: int = SALTS
 ) -> StreamingQuery:
     """Match posted ballots with the votes of their first hour. Read the outcome with `first_vote_delays`.
 
     A join of the two streams would keep both in state, and pair every receipt of a message with each of
-    its votes. Instead both land in one timeline, where repeats are harmless, and a batch recounts only its
-    own messages and days. With `max_lateness`, older days are no longer reopened by late votes.
+    its votes. Instead both land in one timeline, and a batch recounts only its own messages and days.
     """
     delays = _first_vote_delays(store)
     timeline = store.table("message_timeline", MESSAGE_TIMELINE, "day")
-    adds = _number_reactions(events).where("action = 'add'")
-    adds = human_actions(adds, bots, max_lateness) if max_lateness else without_bots(adds, bots)
     arrivals = (
-        adds.select(*MESSAGE, "ts", "event_id")
+        number_actions(events, bots)
+        .where("action_order.is_add")
+        .select(*MESSAGE, "action_order.ts", "action_order.event_id")
         .unionByName(receipts.selectExpr(*MESSAGE, "posted_at AS ts"), allowMissingColumns=True)
         .withColumn("day", utc_date("ts"))
     )
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame) -> None:
         pinned = timeline.pin(batch)
         timeline.append(pinned)
         arrived, days = pinned
@@ -213,7 +202,7 @@ def start_first_vote_delay(
         counted = first_hour_votes(postings.withColumnRenamed("ts", "posted_at"), votes, salts)
         delays.replace(counted.withColumn("day", utc_date("posted_at")), POSTING)
 
-    return start(store, "first_vote_delay", arrivals, write_batch, every=every)
+    return start(store, "first_vote_delay", arrivals, write_batch, every)
 
 
 def first_vote_delays(store: Store) -> DataFrame:

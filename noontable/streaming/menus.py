@@ -29,14 +29,14 @@ def start_snapshot_ingest(
     """
     parsed_pages = store.table("parsed_pages", PARSED_PAGES, "menu_date")
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame) -> None:
         arrived, days = parsed_pages.pin(checked_pages(spread_captures(batch), branches))
         parsed_pages.insert_missing(arrived, ["capture_id"], days)
         touched = materialize(arrived.select(*BRANCH_DAY).distinct())
         pages = parsed_pages.read(days).join(touched, BRANCH_DAY, "left_semi")
         store_scrape(store, assess_pages(pages, branches, menu_types), menu_types, clear_rejected_days=True)
 
-    return start(store, "snapshot_ingest", captures, write_batch, every=every)
+    return start(store, "snapshot_ingest", captures, write_batch, every)
 
 
 def start_new_dish_calories(
@@ -44,8 +44,8 @@ def start_new_dish_calories(
 ) -> StreamingQuery:
     """Add dishes to `store.calories` as they first appear, and move each dish's date forward."""
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame) -> None:
         estimates = estimate_calories(dish_catalog(batch).where("dish IS NOT NULL"), rules)
         store.calories.overwrite(extend_lookup(store.calories.ensure().read(), estimates))
 
-    return start(store, "new_dish_calories", menus, write_batch, every=every)
+    return start(store, "new_dish_calories", menus, write_batch, every)

@@ -1,32 +1,27 @@
 """Keep the results of open polls current.
 
-A late arrival must still count, however late, so these jobs keep their memory in tables partitioned
-by day rather than in the state store. A batch reads only the days that it touches, and finished days
-cost nothing but disk. Repeated rows in those tables change no count, which makes a replay harmless.
-
-The polls are read once, at the start: start a job after the day's ballots have their message ids.
+Arrivals are stored by message before any poll is looked at, and every batch reads the polls afresh. A poll
+that is opened or posted after its reactions arrived is therefore counted in full by the next batch or start.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MESSAGE, MESSAGE_DAY, POLL
-from noontable.functions.dates import on_days
+from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MESSAGE, POLL
+from noontable.functions.dates import message_day
 from noontable.operators import closing, messages, reactions, tally
-from noontable.sources.scratch import materialize
+from noontable.sources.schemas import NUMBER_ACTIONS
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from noontable.streaming.runner import start
 
-_MESSAGE_COLUMNS = "branch_id bigint, message_ts string, menu_date date"
 _POLL_COLUMNS = "branch_id bigint, created_at timestamp, menu_date date"
-TIMELY_ACTIONS = f"""{_MESSAGE_COLUMNS}, user_id string, number int,
-    action_order struct<ts: timestamp, event_id: bigint, is_add: boolean>"""
-GOOD_READS = f"""{_MESSAGE_COLUMNS}, fetched_at timestamp,
-    reactions array<struct<name: string, users: array<string>>>"""
+GOOD_READS = """branch_id bigint, message_ts string, fetched_at timestamp,
+    reactions array<struct<name: string, users: array<string>>>, day date"""
 CLOSED_TALLIES = f"{_POLL_COLUMNS}, menu_index bigint, menu_slug string, votes bigint, is_winner boolean"
 POLL_RESULTS = f"{_POLL_COLUMNS}, fetched_at timestamp, total_votes bigint, winner_index bigint, summary string"
 
@@ -41,19 +36,27 @@ def poll_results(store: Store) -> Table:
     return store.table("poll_results", POLL_RESULTS, "menu_date")
 
 
-def _tally_rows(ballots: DataFrame, actions: DataFrame) -> DataFrame:
-    return (
-        closing.decide_by_actions(ballots, actions)
-        .selectExpr(*POLL, "menu_date", "winner", "inline_outer(ballot)")
-        .withColumn("is_winner", F.expr("menu_index = winner.menu_index"))
-        .select(*POLL, "menu_date", "menu_index", "menu_slug", "votes", "is_winner")
+def _log_and_find_due(
+    log: Table, batch: DataFrame, polls: DataFrame, outcomes: Table, fields: tuple[str, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """Log a batch. Returns the open ballots that it touches or that lack an outcome, and their logged rows."""
+    arrived = log.pin(batch.withColumn("day", message_day()))
+    log.append(arrived)
+    polls = polls.where("updated_at IS NULL AND message_ts IS NOT NULL")
+    open_days = polls.agg(F.collect_set("menu_date")).first()[0]
+    due = (
+        polls.join(arrived.rows.selectExpr(*MESSAGE, "true AS is_touched").distinct(), MESSAGE, "left")
+        .join(outcomes.ensure().read(open_days).selectExpr(*POLL, "true AS is_counted").distinct(), POLL, "left")
+        .where("is_touched OR is_counted IS NULL")
     )
+    ballots, days = log.pin(tally.open_ballots(due, fields).withColumn("day", message_day()))
+    return ballots, log.read(days).join(ballots, MESSAGE, "left_semi")
 
 
 def start_poll_close(
     store: Store,
     events: DataFrame,
-    polls: DataFrame,
+    read_polls: Callable[[], DataFrame],
     bots: DataFrame,
     closing_time: dt.time = CLOSING_TIME,
     zone: str = CLOSING_ZONE,
@@ -61,42 +64,32 @@ def start_poll_close(
 ) -> StreamingQuery:
     """Keep `closed_tallies` at the reactions that stand just before `closing_time` on each poll's day.
 
-    The first batch also tallies the open, posted polls that have no events, as zeros. Events from the
-    deadline on change nothing.
+    Open, posted polls without events are tallied as zeros. Events from the deadline on change nothing.
     """
-    tallies = closed_tallies(store).ensure()
-    timely_actions = store.table("timely_actions", TIMELY_ACTIONS, "menu_date")
-    ballots = materialize(tally.open_ballots(polls, ("menu_slug",)))
-    untallied = ballots.join(tallies.read(), POLL, "left_anti").select(*MESSAGE_DAY)
+    tallies, log = closed_tallies(store), store.table("ballot_actions", NUMBER_ACTIONS, "day")
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        nonlocal untallied
-        arrived = materialize(closing.timely_actions(batch, ballots, bots, closing_time, zone))
-        timely_actions.append(arrived)
-        due, days = tallies.pin(arrived.select(*MESSAGE_DAY).union(untallied).distinct())
-        actions = timely_actions.read(days).join(due, MESSAGE_DAY, "left_semi")
-        tallies.replace(_tally_rows(ballots.join(due, MESSAGE_DAY, "left_semi"), actions), POLL)
-        untallied = ballots.select(*MESSAGE_DAY).where("false")
+    def write_batch(batch: DataFrame) -> None:
+        ballots, actions = _log_and_find_due(log, batch, read_polls(), tallies, ("menu_slug",))
+        entries = (
+            closing.decide_at(ballots, actions, [closing_time], zone)
+            .selectExpr(*POLL, "menu_date", "winner.menu_index AS winner_index", "inline_outer(ballot)")
+            .withColumn("is_winner", F.expr("menu_index = winner_index"))
+        )
+        tallies.replace(entries, POLL)
 
-    return start(store, "poll_close", events, write_batch, every=every)
+    return start(store, "poll_close", reactions.number_actions(events, bots), write_batch, every, even_if_idle=True)
 
 
 def start_poll_results(
-    store: Store, payloads: DataFrame, polls: DataFrame, bots: DataFrame, every: str | None = None
+    store: Store, payloads: DataFrame, read_polls: Callable[[], DataFrame], bots: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `poll_results` at each message's newest good read, whose rows may arrive apart."""
-    results = poll_results(store)
-    good_reads = store.table("good_reads", GOOD_READS, "menu_date")
-    ballots = materialize(tally.open_ballots(polls, messages.SUMMARY_FIELDS))
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        pinned = good_reads.pin(batch.join(ballots.select(*MESSAGE_DAY).distinct(), MESSAGE))
-        good_reads.append(pinned)
-        arrived, days = pinned
-        reads = good_reads.read(days).join(arrived.select(*MESSAGE).distinct(), MESSAGE, "left_semi")
-        taps = reactions.tapped_numbers(reactions.latest_reads(reads), bots)
-        counted = tally.count_reactions(ballots.where(on_days(list(days))), taps)
+    results, log = poll_results(store), store.table("message_reads", GOOD_READS, "day")
+
+    def write_batch(batch: DataFrame) -> None:
+        ballots, reads = _log_and_find_due(log, batch, read_polls(), results, messages.SUMMARY_FIELDS)
+        counted = tally.count_reactions(ballots, reactions.tapped_numbers(reactions.latest_reads(reads), bots))
         outcome = {"winner_index": F.col("winner.menu_index"), "summary": messages.summary()}
-        results.replace(tally.with_winner(counted).withColumns(outcome), POLL)
+        results.replace(tally.with_winner(counted).withColumns(outcome).select(results.schema.names), POLL)
 
-    return start(store, "poll_results", reactions.good_reads(payloads), write_batch, every=every)
+    return start(store, "poll_results", reactions.good_reads(payloads), write_batch, every, even_if_idle=True)

@@ -1,48 +1,59 @@
-"""What all streaming jobs share: how they start, and how they read the reaction feed."""
+"""What all streaming jobs share: how they start, and how they remember what has arrived.
+
+A late arrival must still count, however late, so the jobs keep their memory in tables partitioned by day
+rather than in the state store. A batch reads only the days that it touches, and finished days cost
+nothing but disk. Repeated rows in those tables change no result, which makes a replay harmless.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from noontable.operators.reactions import feed_actions, without_bots
-from noontable.operators.skew import drop_streamed_copies
 from noontable.sources.scratch import scratch_scope
 from noontable.sources.store import Store
+from noontable.sources.tables import Table
 
 
 def start(
     store: Store,
     name: str,
     rows: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    write_batch: Callable[[DataFrame], None],
     every: str | None = None,
+    even_if_idle: bool = False,
 ) -> StreamingQuery:
     """Start a stream that resumes from its checkpoint in the store.
 
-    It runs a batch `every` interval, such as '1 minute', or else stops when its input is used up. A
-    batch that was cut short is replayed on restart, so `write_batch` must be safe to repeat.
+    It runs a batch `every` interval, such as '1 minute', or else returns once its input is used up. A
+    batch that was cut short is replayed on restart, so `write_batch` must be safe to repeat. With
+    `even_if_idle` every start writes at least one batch, if only an empty one.
     """
+    has_written = False
 
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    def write_and_tidy(batch: DataFrame, _batch_id: int | None = None) -> None:
+        nonlocal has_written
         with scratch_scope(store.spark):
-            write_batch(batch, batch_id)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", store.stream_checkpoint(name))
-        .trigger(**trigger)
-        .foreachBatch(write_and_tidy)
-        .start()
-    )
-
-
-def human_actions(events: DataFrame, bots: DataFrame, max_lateness: str | None) -> DataFrame:
-    """The feed's adds and removes that are not a bot's, each event once.
-
-    Without `max_lateness` no event is ever too late, and state is kept for good. With it, such as
-    '3 days', a watermark releases older state, and events that arrive later than that are dropped.
-    """
-    return feed_actions(drop_streamed_copies(without_bots(events, bots), ["event_id"], "ts", max_lateness))
+            write_batch(batch)
+        has_written = True
+
+    def catch_up() -> None:
+        if even_if_idle and not has_written:
+            write_and_tidy(store.spark.createDataFrame([], rows.schema).limit(0))
+
+    writer = rows.writeStream.option("checkpointLocation", store.stream_checkpoint(name)).foreachBatch(write_and_tidy)
+    if every:
+        catch_up()
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    catch_up()
+    return query
+
+
+def log_and_recall(log: Table, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a batch to a log, and return, each once, all logged rows that share their day and `keys` with it."""
+    arrived = log.pin(batch.select(log.schema.names))
+    log.append(arrived)
+    keys = [*keys, log.partition]
+    return log.read(arrived.partitions).join(arrived.rows.select(keys).distinct(), keys, "left_semi").distinct()

@@ -40,7 +40,9 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns)
     table_dir = Path(folder, f"{name}.parquet")
     table_dir.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), table_dir / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(rows, schema), table_dir / ".draft")
+    (table_dir / ".draft").rename(table_dir / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

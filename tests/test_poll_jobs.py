@@ -7,11 +7,13 @@ import pytest
 from noontable.domain import NUMBER_EMOJI
 from noontable.plans import polls as jobs
 from noontable.plans.daily import STAGES, DailyRun
+from noontable.plans.results import queue_corrections
 from noontable.queries import polls, votes
 from noontable.sources.datasets import read_table, read_tables
 from noontable.sources.store import Store
 from noontable.sources.tables import Table
-from tests.building import BOT, day, entry, instant, load_rows, main, poll, read, side
+from tests import brute_force
+from tests.building import BOT, add_file, day, entry, instant, load_rows, main, poll, read, side
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
 
 COLLECTOR_TABLES = ("reaction_payloads", "bots", "chat_users")
@@ -104,6 +106,64 @@ def test_a_collection_that_stopped_is_finished_by_the_next_and_then_left_alone(s
         jobs.collect_backlog(Store(spark, store.root), *tables, clock)
     assert_same_rows(store.polls.read().select("menu_date", "updated_at"), [(day(0), instant(3)), (day(1), None)])
     assert store.result_messages.read().count() == 1
+    assert_same_rows(store.orders.read().select("collected_at", "votes"), [(instant(3), 1)])
+
+
+def test_corrections_are_queued_once_for_each_change_of_the_counts(spark, store, make_dir):
+    data_dir = make_dir(polls=[poll([entry(1), entry(2, default=True)])])
+    arrivals = [
+        [read(at="08:00"), read(at="08:10", one=["A"]), read(at="08:10", one=["B"])],
+        [read(at="08:20", one=["B", "C", BOT]), read(at="08:30", payload='{"ok":false}'), read(at="08:40", tada=["A"])],
+        [],
+    ]
+    for reads in arrivals:
+        add_file(data_dir, "reaction_payloads", reads * 2)
+        queue_corrections(store, *read_tables(spark, data_dir, "polls", "reaction_payloads", "bots"))
+    assert_same_rows(
+        store.result_messages.read().drop("branch_id", "created_at", "menu_date", "entry_votes", "message"),
+        [(1, instant(0, "08:00"), 0, 2, None), (2, instant(0, "08:10"), 2, 1, 2), (3, instant(0, "08:40"), 0, 2, 1)],
+    )
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_the_last_correction_is_the_current_result(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    queued = sorted_rows(polls.result_corrections(spark, data_dir))
+    last = {row[:2]: row[-1] for row in queued}
+    assert len(queued) > len(last)
+    assert last == {key_of(row): row["message"] for row in run_sql("result_text", data_dir).to_pylist()}
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_the_handover_adds_the_winner_of_each_ready_poll_to_the_earlier_orders(spark, request, make_dir, folder):
+    data_dir = request.getfixturevalue(folder)
+    attached = run_sql("poll_attach_message", data_dir).to_pylist()
+    after = make_dir(polls=attached, **{name: load_rows(data_dir, name) for name in COLLECTOR_TABLES})
+    ready = {key_of(row) for row in run_sql("open_poll_status", after).to_pylist() if row["status"] == "ready"}
+    orders = [row for row in sorted_rows(run_sql("poll_winner", after)) if row[:2] in ready]
+    orders += sorted_rows(run_sql("order_history", data_dir))
+    stamps = {key_of(row): (row["message_ts"], row["updated_at"] or polls.COLLECTED_AT) for row in attached}
+    assert ready
+    assert_same_rows(polls.order_handover(spark, data_dir), [(*row[:3], *stamps[row[:2]], *row[3:]) for row in orders])
+
+
+def test_a_morning_changes_only_its_own_day(spark, sample_dir):
+    clock = dt.datetime(2025, 4, 22, 20, 59, tzinfo=dt.UTC)
+    scraped = brute_force.scrape_results(sample_dir)
+    loaded = Counter(row[0] for row in scraped["menu_snapshot"] if row[1] == clock.date())
+    menus = load_rows(sample_dir, "menu_history")
+    history = Counter((row["branch_id"], row["menu_date"] == clock.date()) for row in menus)
+    stored_polls = Counter(branch_id for branch_id, _ in set(map(key_of, load_rows(sample_dir, "polls"))))
+    report = polls.morning_run(spark, sample_dir, clock).collect()
+    assert {row["branch_id"] for row in load_rows(sample_dir, "branches")} <= {row.branch_id for row in report}
+    for row in report:
+        verdicts = [run[3] for run in sorted(scraped["capture_validate"]) if run[:2] == (row.branch_id, clock.date())]
+        assert row.load_status == ("ok" if "ok" in verdicts else ["no_run", *verdicts][-1])
+        assert row.today_rows == (loaded[row.branch_id] or history[row.branch_id, True])
+        assert row.history_rows == row.today_rows + history[row.branch_id, False]
+        assert row.poll_count == stored_polls[row.branch_id] + (row.menus is not None)
+        assert row.entry_count == len(json.loads(row.menus or "[]"))
+    assert any(row.entry_count for row in report)
 
 
 def test_a_recount_under_the_stricter_policy_replaces_the_newest_result(spark, store, make_dir):
@@ -158,7 +218,7 @@ class TestDailyRun:
             totals = e["total_price"], e["approx_calories"]
             expected.append((row.branch_id, row.menu_date, len(ballot), counts.total(), *winner, *dishes, *totals))
         assert {bool(order[3]) for order in expected} == {True, False}
-        assert_same_rows(unbroken.orders.read(), expected)
+        assert_same_rows(DailyRun(unbroken, messy_dir).orders(), expected)
         assert unbroken.announcements.read().count() == unbroken.result_messages.read().count() == len(expected)
 
     def test_a_run_stopped_after_each_stage_and_then_repeated_whole_equals_an_unbroken_one(

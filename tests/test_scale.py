@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
+import json
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -13,8 +15,8 @@ from noontable.operators.pages import with_branch_check
 from noontable.operators.skew import first_per_key, lookup_join, tiled_join
 from noontable.plans.menus import import_history
 from noontable.queries import menu_reports, menus, polls, votes
-from noontable.sources.datasets import read_table, read_tables
-from tests.building import day, main, side, write_tables
+from noontable.sources.datasets import LANDING_DAY, land, read_for_polls, read_table, read_tables
+from tests.building import add_file, capture, day, entry, instant, main, poll, read, side, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, scanned_columns
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,6 +60,43 @@ def test_a_ballot_is_parsed_once_after_its_copies_are_dropped(spark, set_conf, s
     assert before_shuffle < after_shuffle < parse
 
 
+def test_a_day_lists_only_its_own_landed_files(spark, store, make_dir, tmp_path):
+    posted = [{"message_ts": f"{instant(on).timestamp():.6f}"} for on in range(3)]
+    source = make_dir(
+        polls=[poll([entry(1)], on) | posted[on] for on in range(3)],
+        page_captures=[capture(on, "", on=on) for on in range(3)],
+        poll_messages=[{"branch_id": 1, "created_at": instant(on)} | posted[on] for on in range(3)],
+        reaction_payloads=[read(on + 1) | posted[on] for on in range(3)],
+    )
+    landing_dir, one_day = str(tmp_path), read_table(spark, source, "polls").where(F.col("menu_date") == day(1))
+    for name in LANDING_DAY:
+        land(read_table(spark, source, name), landing_dir, name)
+    pruned = [read_for_polls(landing_dir, name, one_day) for name in ("poll_messages", "reaction_payloads")]
+    for rows in (read_table(spark, landing_dir, "page_captures", [day(1)]), *pruned):
+        assert {Path(file).parent.name for file in rows.inputFiles()} == {f"day={day(1)}"} and rows.count() == 1
+    assert read_table(spark, landing_dir, "page_captures", [day(9)]).isEmpty()
+
+    add_file(landing_dir, "reaction_payloads", [read(7)])
+    assert read_table(spark, landing_dir, "reaction_payloads").count() == 4
+    assert read_for_polls(landing_dir, "reaction_payloads", one_day).count() == 2
+
+
+@pytest.mark.parametrize("query", [votes.vote_tally, votes.poll_summary, votes.poll_winner])
+def test_counts_gather_no_list_of_voters(spark, small_dir, query):
+    gathered = re.findall(r"collect_list\([^)]*", plan_of(query(spark, small_dir)))
+    assert gathered and not any("user_id" in values for values in gathered)
+
+
+def test_the_voters_of_a_crowded_message_are_joined_in_ranges_and_stay_in_order(spark, set_conf, make_dir):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    people = [f"U{n}" for n in range(3_000)]
+    data_dir = make_dir(polls=[poll([entry(1), entry(2)])], reaction_payloads=[read(one=people, two=people[::2])])
+    results = votes.results_to_json(spark, data_dir)
+    assert re.search(r"rangepartitioning\(branch_id.*created_at.*user_id", plan_of(results))
+    assert [response["user_id"] for response in json.loads(results.first().responses)] == sorted(people)
+    assert votes.vote_tally_drop_multi(spark, data_dir).first().dropped_users == ",".join(sorted(people[::2]))
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     assert re.search(r"row_number\(\), 1, Partial", plan_of(first_per_key(rows, ["key"], "id")))

@@ -6,14 +6,15 @@ from random import Random
 
 import pytest
 
-from noontable.cli import STREAMS
 from noontable.domain import DEFAULT_SLUG
 from noontable.plans.calories import import_lookup
-from noontable.sources.datasets import read_table, read_tables, stream_table
+from noontable.plans.polls import attach_messages, import_polls
+from noontable.sources.datasets import read_table
 from noontable.sources.store import Store
 from noontable.streaming import feed, polls
+from noontable.streaming.catalog import STREAMS, start_stream
 from tests import brute_force
-from tests.building import add_file, branch, capture, entry, event, instant, poll, valid_run
+from tests.building import add_file, branch, capture, entry, event, instant, poll, read, valid_run
 from tests.comparing import assert_same_rows, run_sql
 from tests.messy import messy_tables
 
@@ -23,9 +24,7 @@ def run_stream(spark, store) -> Callable[..., None]:
     """Start a stream afresh from its checkpoint, and wait until it has used up its input."""
 
     def run(name: str, data_dir: str, **options) -> None:
-        start, streamed, static = STREAMS[name]
-        streams = (stream_table(spark, data_dir, table) for table in streamed)
-        start(Store(spark, store.root), *streams, *read_tables(spark, data_dir, *static), **options).awaitTermination()
+        start_stream(name, Store(spark, store.root), data_dir, **options).awaitTermination()
 
     return run
 
@@ -34,7 +33,7 @@ def run_stream(spark, store) -> Callable[..., None]:
 def feed_in_parts(store, make_dir, run_stream) -> Callable[[str], None]:
     def feed_parts(name: str) -> None:
         tables = messy_tables(seed=1)
-        arriving = {table: tables.pop(table) for table in STREAMS[name][1]}
+        arriving = {table: tables.pop(table) for table in STREAMS[name].streamed}
         data_dir = make_dir(**tables)
         for part in range(2):
             for table, rows in arriving.items():
@@ -150,13 +149,72 @@ def test_the_deadline_is_exclusive_and_in_the_given_zone(store, make_dir, run_st
         ("first-vote-delay", lambda store: feed.first_vote_delays(store).select("first_hour_adds")),
     ],
 )
-def test_a_lateness_limit_drops_only_events_beyond_it(store, make_dir, run_stream, name, counted):
+def test_an_event_that_is_weeks_late_counts_once_without_streaming_state(store, make_dir, run_stream, name, counted):
     receipts = [
         {"branch_id": 1, "created_at": instant(on), "message_ts": f"{on}.100", "posted_at": instant(on, "07:00")}
-        for on in (0, 8, 9)
+        for on in (0, 40)
     ]
-    data_dir = make_dir(poll_messages=receipts, reaction_events=[event(1, "07:10", "A", on=9)])
-    run_stream(name, data_dir, max_lateness="3 days")
-    add_file(data_dir, "reaction_events", [event(2, "07:10", "A", on=8), event(3, "07:10", "A", on=0)])
-    run_stream(name, data_dir, max_lateness="3 days")
-    assert sum(row[0] for row in counted(store).collect()) == 2
+    early, late = event(1, "07:10", "A", on=0), event(3, "07:11", "A", on=0) | {"received_at": instant(41)}
+    data_dir = make_dir(poll_messages=receipts, reaction_events=[early, event(2, "07:10", "A", on=40)])
+    run_stream(name, data_dir)
+    add_file(data_dir, "reaction_events", [early, late, late])
+    run_stream(name, data_dir)
+    assert_same_rows(counted(store), [(2,), (1,)])
+    assert not list(Path(store.root).glob("_streams/*/state"))
+
+
+def test_a_late_event_joins_two_sessions_across_midnight(store, make_dir, run_stream):
+    data_dir = make_dir(reaction_events=[event(1, "23:55", "A"), event(2, "00:05", "A", action="remove", on=1)])
+    run_stream("voter-sessions", data_dir)
+    assert feed.voter_sessions(store).count() == 2
+    add_file(data_dir, "reaction_events", [event(3, "00:00", "A", on=1)])
+    run_stream("voter-sessions", data_dir)
+    assert_same_rows(feed.voter_sessions(store), [(1, "A", instant(0, "23:55"), instant(1, "00:05"), 3, 1)])
+
+
+def test_a_feed_without_files_gives_zero_tallies_that_the_default_wins(store, tmp_path, run_stream):
+    add_file(tmp_path, "polls", [poll([entry(1), entry(2, default=True)])])
+    add_file(tmp_path, "bots", [])
+    (tmp_path / "reaction_events.parquet").mkdir()
+    run_stream("poll-close", str(tmp_path))
+    tallies = polls.closed_tallies(store).read()
+    assert_same_rows(tallies.select("menu_index", "votes", "is_winner"), [(1, 0, False), (2, 0, True)])
+
+
+@pytest.mark.parametrize("restart", [True, False], ids=["restarted", "running"])
+@pytest.mark.parametrize(
+    "name, arrivals, votes",
+    [
+        (
+            "poll-close",
+            [event(1, "07:00", "A"), event(2, "07:00", "B"), event(3, "09:00", None, action="heartbeat")],
+            lambda store: polls.closed_tallies(store).read().select("votes"),
+        ),
+        (
+            "poll-results",
+            [read(one=["A"]), read(one=["B"]), read(on=5)],
+            lambda store: polls.poll_results(store).read().select("total_votes"),
+        ),
+    ],
+)
+def test_a_poll_that_gets_its_message_after_its_votes_arrived_counts_them_all(
+    spark, store, make_dir, name, arrivals, votes, restart
+):
+    receipt = {"branch_id": 1, "created_at": instant(), "message_ts": "0.100", "posted_at": instant()}
+    history = make_dir(polls=[poll([entry(1)], message_ts=None)], poll_messages=[receipt])
+    import_polls(store, read_table(spark, history, "polls"))
+    (table,) = STREAMS[name].streamed
+    add_file(store.root, "bots", [])
+    add_file(store.root, table, arrivals[:2])
+    query = start_stream(name, store, store.root, every=None if restart else "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        attach_messages(store, read_table(spark, history, "poll_messages"))
+        if restart:
+            start_stream(name, store, store.root)
+        else:
+            add_file(store.root, table, arrivals[2:])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(votes(store), [(2,)])
