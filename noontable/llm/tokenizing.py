@@ -26,6 +26,7 @@ _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # First bytes of characters that cannot be white space: printable ASCII, and U+00C0 to U+07FF.
 _STARTS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F) | (_BYTES >= 0xC3) & (_BYTES <= 0xDF)
 _MAY_START_PART = bytes(byte in b" \n.,;:!?#$%&*" for byte in range(256))
+_LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 _PROBE = "It's  a test, isn't it?! Yes.\n\nNo\n  Été; x: 12 345 a$$$ b# c% d& e* \t 'd ΟΣ. é ́ 漢字 ."
 
 
@@ -71,16 +72,14 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # A tokenizer that draws other boundaries is given whole texts.
-        parts = _cut(pa.array([_PROBE]))[0].to_pylist()
-        self._can_cut = [word for part in parts for word in self._pre_tokens(part)] == self._pre_tokens(_PROBE)
+        self._spelling = self._learn_spelling()
         self._remembered_parts = remembered_parts
         self._parts = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if one is given, and each text's offsets into them."""
-        if self._can_cut:
+        if self._spelling:
             parts, first_parts = _cut(texts)
             encoded = self._recall(parts)
             offsets = encoded.offsets.to_numpy()[first_parts].astype(np.int64)
@@ -97,6 +96,22 @@ class Encoder:
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the normalizer and pre-tokenizer make of each Latin letter and of a leading space.
+
+        Empty for a tokenizer that fails the probes or has added tokens of its own. That one is given whole texts.
+        """
+        alone = {letter: self._pre_tokens(letter) for letter in _LATIN_LETTERS}
+        letters = "".join(letter for letter, words in alone.items() if len(words) == 1)
+        spelling = {ord(letter): alone[letter][0] for letter in letters}
+        spelling[ord(" ")] = "".join(self._pre_tokens(" a"))[:-1]
+        parts = _cut(pa.array([_PROBE]))[0].to_pylist()
+        cuts_alike = [word for part in parts for word in self._pre_tokens(part)] == self._pre_tokens(_PROBE)
+        words = (letters[::-1], " " + letters)
+        spells_alike = all(self._pre_tokens(word) == [word.translate(spelling)] for word in words)
+        only_special = all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        return spelling if cuts_alike and spells_alike and only_special else {}
+
     def _run_tokenizer(self, texts: pa.Array) -> pa.ListArray:
         def encode(chunk: pa.Array) -> pa.ListArray:
             encodings = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
@@ -104,11 +119,21 @@ class Encoder:
 
         return pa.concat_arrays([encode(chunk) for chunk in text_chunks(texts, 2**17)])
 
+    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        """A plain word goes straight to the BPE model, which takes a quarter of the time of the whole tokenizer."""
+        letters = "".join(map(chr, self._spelling)).strip()
+        is_word = pc.match_substring_regex(parts, f"^ ?[{letters}]+$").to_numpy(zero_copy_only=False)
+        merge = self._tokenizer.model.tokenize
+        words = (merge(word.translate(self._spelling)) for word in parts.filter(is_word).to_pylist())
+        word_ids = pa.array(([token.id for token in tokens] for tokens in words), self._ids.type, size=is_word.sum())
+        encoded = pa.concat_arrays([self._run_tokenizer(parts.filter(~is_word)), word_ids])
+        return encoded.take(np.argsort(np.argsort(is_word, kind="stable")))
+
     def _recall(self, parts: pa.Array) -> pa.ListArray:
         """The ids of each part. Remembered parts keep their numbers, so only the dictionary's tail is new."""
         known = len(self._parts)
         coded = pc.dictionary_encode(pa.concat_arrays([self._parts, parts]))
-        ids = pa.concat_arrays([self._ids, self._run_tokenizer(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_parts(coded.dictionary[known:])])
         # The parts seen first are mostly the frequent ones. Dropping the rest leaves room for a change of language.
         kept = len(ids) if len(ids) <= self._remembered_parts else self._remembered_parts * 3 // 4
         self._parts, self._ids = coded.dictionary[:kept], ids[:kept]
