@@ -93,15 +93,21 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def run_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values of each run, and their new offsets."""
+def run_counts(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values of each run, their new offsets, and how often each occurs in its run."""
     values = values.copy()
     for start, end in pairwise(offsets.tolist()):
         values[start:end].sort()
-    first = np.ones(len(values) + 1, bool)
-    first[1:-1] = values[1:] != values[:-1]
-    first[offsets] = True
-    return values[first[:-1]], offsets_of(run_sums(first[:-1], offsets))
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1] = values[1:] != values[:-1]
+    is_first[offsets] = True
+    firsts = np.flatnonzero(is_first)
+    return values[firsts[:-1]], np.searchsorted(firsts, offsets), np.diff(firsts)
+
+
+def run_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`run_counts` without the counts."""
+    return run_counts(values, offsets)[:2]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

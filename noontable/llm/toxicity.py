@@ -2,7 +2,8 @@
 
 Texts are restored by `deobfuscation`, under a character model of the whole corpus. The classifier is a noisy
 OR over their words and word stems: each learned term makes a text toxic with a chance of its own, so one
-insult is not watered down by a long clean text around it. No word list is built in.
+insult is not watered down by a long clean text around it. Harping on a term is a term too, which catches
+words that are harmless in passing. No word list is built in.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.llm.arrays import lists, map_texts, offsets_of, ranges, run_sets, run_sums
+from noontable.llm.arrays import lists, map_texts, offsets_of, ranges, run_counts, run_sums
 from noontable.llm.character_model import fit_character_model
 from noontable.llm.deobfuscation import restore, restored_text
 from noontable.llm.documents import MAX_EXAMPLES, one_row_per_id, sample_labels
@@ -22,6 +23,8 @@ from noontable.sources.scratch import materialize_measured
 THRESHOLD = 0.5
 # A word's terms are the word itself and its beginnings of these many bytes.
 STEM_BYTES = range(4, 8)
+# A text harps on a term if it repeats it, and that is one in this many of its terms (some 200 words) or more.
+HARPING_ONE_IN = 600
 MAX_TERMS = 20_000
 
 # A candidate term is in this many toxic examples, and that far above chance, as a log-likelihood ratio.
@@ -29,11 +32,11 @@ _LEAST_SUPPORT = 3
 _LEAST_EVIDENCE = 6.0
 # Each term is taken to occur in this many more clean examples, which drives needless weights to zero.
 _CLEAN_PRIOR = 1.0
-_ITERATIONS = 200
+_ITERATIONS = 100
 _SIEVE_BITS = 20
 
 
-def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and stems, with repeats, and each text's offsets into them."""
     words = Words(restored, NOT_ALPHANUMERIC)
     stems = np.clip(words.sizes - STEM_BYTES.start + 1, 0, len(STEM_BYTES))
@@ -41,18 +44,32 @@ def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     terms = np.empty(firsts[-1], np.uint64)
     # Inverting its hash tells a whole word from the stem that is spelled the same.
     terms[firsts[:-1]] = ~words.hashes
-    terms[ranges(firsts[:-1] + 1, stems)] = words.hash_bytes(words.starts.repeat(stems), ranges(STEM_BYTES.start, stems))
+    stem_sizes = ranges(STEM_BYTES.start, stems)
+    terms[ranges(firsts[:-1] + 1, stems)] = words.hash_bytes(words.starts.repeat(stems), stem_sizes)
     return terms.view(np.int64), firsts[words.offsets]
 
 
+def _terms(restored: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct terms and its offsets into them, or only those whose low bits are set in `sieve`."""
+    terms, offsets = _occurrences(restored)
+    totals = np.diff(offsets)
+    if sieve is not None:
+        passes = sieve[terms & len(sieve) - 1]
+        terms, offsets = terms[passes], offsets_of(run_sums(passes, offsets))
+    terms, offsets, counts = run_counts(terms, offsets)
+    harped = (counts > 1) & (counts * HARPING_ONE_IN >= totals.repeat(np.diff(offsets)))
+    # Flipping a high bit gives the term for harping, so that both pass the same sieves.
+    both = np.insert(terms, np.flatnonzero(harped), terms[harped] ^ 2**62)
+    return both, offsets + offsets_of(run_sums(harped, offsets))
+
+
 def _known_terms(restored: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct terms among the sorted `known`, as indexes into it, and its offsets into those."""
-    terms, offsets = _terms(restored)
+    """Each text's terms among the sorted `known`, as indexes into it, and its offsets into those."""
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[known & len(sieve) - 1] = True
-    found = sieve[terms & len(sieve) - 1]
-    found[found] = np.isin(terms[found], known)
-    return run_sets(np.searchsorted(known, terms[found]), offsets_of(run_sums(found, offsets)))
+    terms, offsets = _terms(restored, sieve)
+    found = np.isin(terms, known)
+    return np.searchsorted(known, terms[found]), offsets_of(run_sums(found, offsets))
 
 
 def _owners(offsets: np.ndarray) -> np.ndarray:
@@ -84,19 +101,24 @@ def fit_noisy_or(
 
     `found` and `offsets` list the terms of the toxic examples. Of clean ones only each term's count matters.
     """
-    owners, toxic_examples = _owners(offsets), len(offsets) - 1
-    weights, base_weight = np.full(len(clean_counts), 0.1), 0.1
+    # The base weight is that of one more term, which every example has.
+    owners = np.concatenate([_owners(offsets), np.arange(len(offsets) - 1)])
+    found = np.concatenate([found, np.full(len(offsets) - 1, len(clean_counts))])
+    pushes = np.append(clean_counts, clean_examples) + _CLEAN_PRIOR
+    weights = np.full(len(pushes), 0.01)
     for _ in range(_ITERATIONS):
-        totals = base_weight + np.bincount(owners, weights[found], toxic_examples)
-        pulls = 1 / np.expm1(np.clip(totals, 1e-12, 50))
-        weights *= np.sqrt(np.bincount(found, pulls[owners], len(weights)) / (clean_counts + _CLEAN_PRIOR))
-        base_weight *= np.sqrt(pulls.sum() / (clean_examples + _CLEAN_PRIOR))
-    return weights, float(base_weight)
+        totals = np.clip(np.bincount(owners, weights[found]), 1e-12, 50)
+        pulls = 1 / np.expm1(totals)
+        # How sharply an example's pull falls as its weights grow. A step divided by that does not overshoot.
+        stiffness = totals * (1 + pulls)
+        pull, stiff_pull = (np.bincount(found, each[owners], len(weights)) for each in (pulls, pulls * stiffness))
+        weights *= (pull / pushes) ** np.divide(pull, stiff_pull, out=np.ones(len(pull)), where=pull > 0)
+    return weights[:-1], float(weights[-1])
 
 
 def _candidate_terms(examples: DataFrame, toxic_share: float) -> pa.Table:
     """The terms that toxic examples hold far more often than chance would have it, with their `clean` counts."""
-    distinct_terms = map_texts(lambda texts: lists(*run_sets(*_terms(texts))), "restored", "array<bigint>")
+    distinct_terms = map_texts(lambda texts: lists(*_terms(texts)), "restored", "array<bigint>")
     evidence = F.expr(
         f"""toxic * ln(toxic / (toxic + clean) / {toxic_share}D)
         + if(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - toxic_share}D))"""

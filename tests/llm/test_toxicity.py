@@ -12,7 +12,7 @@ from noontable.llm import queries
 from noontable.llm.arrays import offsets_of
 from noontable.llm.character_model import SYMBOLS, count_grams, gram_costs, grams_of, symbols_of
 from noontable.llm.deobfuscation import Lattice, restore, viterbi
-from noontable.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model
+from noontable.llm.toxicity import ToxicityModel, drop_toxic, fit_noisy_or, fit_toxicity_model
 from tests.building import load_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose, with_changed_labels
@@ -78,6 +78,19 @@ def test_a_text_that_is_doubtful_throughout_is_decoded_to_its_end(model):
     assert restored.endswith(" idiot")
 
 
+def test_the_fit_reaches_the_likeliest_weights_however_strong_a_term_is():
+    found, offsets = np.repeat([0, 1], [5_000, 30]), np.arange(5_031)
+    weights, base_weight = fit_noisy_or(found, offsets, np.array([0, 9]), clean_examples=10**6)
+    assert -np.expm1(-weights) == pytest.approx([5_000 / 5_001, 30 / 40]) and base_weight < 1e-9
+
+
+def test_a_word_that_is_harmless_in_passing_counts_when_a_text_harps_on_it(spark, make_docs):
+    rng = Random(8)
+    docs = make_docs([(n, prose(rng, 8) + " sheep" * (1 + 2 * (n % 4 == 0))) for n in range(200)])
+    model = fit_toxicity_model(docs, spark.range(160).selectExpr("id AS doc_id", "int(id % 4 = 0) AS label"))
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == [n for n in range(200) if n % 4]
+
+
 def test_disguised_insults_go_and_odd_rows_stay(make_docs, model):
     toxic = [(20, "1d10t"), (20, "Baren m o r o n tolmi."), (None, "stuuuupid"), (21, ODD_ROWS[3][1] + " l0s3r")]
     assert_same_rows(drop_toxic(make_docs(ODD_ROWS + toxic), model), make_docs(ODD_ROWS))
