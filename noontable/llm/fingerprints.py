@@ -1,14 +1,15 @@
 """Merkle trees over the paragraphs and sections of texts: roots test equality and branches locate edits.
 
-A paragraph is a line with the line breaks that follow it, so the paragraphs add up to the text exactly.
-A section starts at a Markdown heading, and also ends after one paragraph in eight, chosen by its hash.
-That gives plain prose sections too, and an edit never moves the boundaries of the sections beyond it.
+The levels are sections, paragraphs and, so that an edit within a long paragraph is narrowed down too,
+sentences. Each part includes the white space that follows it, so every level adds up to the text exactly. A
+paragraph is a line. A section starts at a Markdown heading, and also ends after one paragraph in eight, chosen
+by its hash. That gives plain prose sections too, and an edit never moves the boundaries of those beyond it.
 Trees hold no text, so stored ones can be compared after the texts are gone.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -18,68 +19,77 @@ from pyspark.sql import functions as F
 from noontable.llm.arrays import map_texts
 from noontable.operators.skew import first_per_key
 
+LEVELS = ("sections", "paragraphs", "sentences")
 SECTION_PARAGRAPHS = 8
 DIGEST_BYTES = 16
 
-# A section lists the digests of its paragraphs back to back, and their lengths in code points.
-TREE_TYPE = "struct<root: string, sections: array<struct<digest: binary, paragraphs: binary, lengths: array<int>>>>"
+# A level has the digests of its nodes back to back, and the code points at which they start and the last one ends.
+_LEVEL_TYPE = "struct<digests: binary, bounds: array<int>>"
+TREE_TYPE = f"struct<root: string, {', '.join(f'{level}: {_LEVEL_TYPE}' for level in LEVELS)}>"
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 COMPARISON_TYPE = f"struct<equal: boolean, likeness: double, removed: {_SPANS_TYPE}, added: {_SPANS_TYPE}>"
 
-_SECTION = pa.struct({"digest": pa.binary(), "paragraphs": pa.binary(), "lengths": pa.list_(pa.int32())})
-_TREE = pa.struct({"root": pa.string(), "sections": pa.list_(_SECTION)})
+_LEVEL = pa.struct({"digests": pa.binary(), "bounds": pa.list_(pa.int32())})
+_TREE = pa.struct({"root": pa.string(), **dict.fromkeys(LEVELS, _LEVEL)})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
+_SENTENCE = re.compile(r"(?:[^.!?]++|[.!?]++(?!\s))++[.!?]*\s*|[.!?]+\s+")
 _HEADING = re.compile(r"#{1,6} ")
 # Each level hashes under a prefix of its own, so that no text can pass for an inner node.
-_LEAF, _BRANCH, _ROOT = b"\0", b"\1", b"\2"
+_AS_ROOT, _AS_SECTION, _AS_PARAGRAPH, _AS_SENTENCE = b"\0", b"\1", b"\2", b"\3"
 _ROWS_AT_A_TIME = 256
 
+# A node is its digest and the span of code points that it covers.
+_Node = tuple[bytes, int, int]
 
-def _sections(text: str) -> Iterator[tuple[bytes, list[int]]]:
-    digests, lengths = [], []
-    for paragraph in _PARAGRAPH.findall(text):
-        if digests and (digests[-1][0] % SECTION_PARAGRAPHS == 0 or _HEADING.match(paragraph)):
-            yield b"".join(digests), lengths
-            digests, lengths = [], []
-        digests.append(sha256(_LEAF + paragraph.encode()).digest()[:DIGEST_BYTES])
-        lengths.append(len(paragraph))
-    if digests:
-        yield b"".join(digests), lengths
+
+def _parent(prefix: bytes, children: list[_Node]) -> _Node:
+    digest = sha256(prefix + b"".join([child[0] for child in children])).digest()
+    return digest[:DIGEST_BYTES], children[0][1], children[-1][2]
 
 
-def _tree(text: str) -> tuple[str, list[tuple]]:
-    sections = [(sha256(_BRANCH + leaves).digest()[:DIGEST_BYTES], leaves, sizes) for leaves, sizes in _sections(text)]
-    return sha256(_ROOT + b"".join(digest for digest, _, _ in sections)).hexdigest(), sections
+def _level(nodes: list[_Node]) -> tuple[bytes, list[int]]:
+    return b"".join([node[0] for node in nodes]), [0, *[node[2] for node in nodes]]
+
+
+def _tree(text: str) -> tuple:
+    sections, paragraphs, sentences = [], [], []
+    end = section_start = 0
+    for paragraph in _PARAGRAPH.findall(text):
+        if paragraphs and (paragraphs[-1][0][0] % SECTION_PARAGRAPHS == 0 or _HEADING.match(paragraph)):
+            sections.append(_parent(_AS_SECTION, paragraphs[section_start:]))
+            section_start = len(paragraphs)
+        paragraph_start = len(sentences)
+        for sentence in _SENTENCE.findall(paragraph):
+            start, end = end, end + len(sentence)
+            sentences.append((sha256(_AS_SENTENCE + sentence.encode()).digest()[:DIGEST_BYTES], start, end))
+        paragraphs.append(_parent(_AS_PARAGRAPH, sentences[paragraph_start:]))
+    if paragraphs:
+        sections.append(_parent(_AS_SECTION, paragraphs[section_start:]))
+    levels = [_level(nodes) for nodes in (sections, paragraphs, sentences)]
+    return sha256(_AS_ROOT + levels[0][0]).hexdigest(), *levels
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of a whole text, of any length. A null text has the tree of the empty one, without sections."""
+    """The tree of a whole text, of any length. A null text has the tree of the empty one, which is only a root."""
     return map_texts(lambda texts: pa.array([_tree(each) for each in texts.to_pylist()], _TREE), text, TREE_TYPE)
 
 
-def _differing_leaves(sections: list[dict], others: list[dict]) -> list[tuple[bytes, int, int]]:
-    """The (digest, start, end) of the paragraphs in those sections that the other tree lacks."""
-    unmatched = Counter(section["digest"] for section in others)
-    leaves, start = [], 0
-    for section in sections:
-        unmatched[section["digest"]] -= 1
-        if unmatched[section["digest"]] >= 0:
-            start += sum(section["lengths"])
-            continue
-        for place, length in enumerate(section["lengths"]):
-            digest = section["paragraphs"][place * DIGEST_BYTES : (place + 1) * DIGEST_BYTES]
-            leaves.append((digest, start, start + length))
-            start += length
-    return leaves
-
-
-def _unmatched_spans(leaves: list[tuple], others: list[tuple]) -> list[tuple[int, int]]:
-    unmatched = Counter(digest for digest, _, _ in others)
+def _nodes_within(level: dict, spans: list[tuple[int, int]]) -> list[_Node]:
+    digests, bounds = level["digests"], level["bounds"]
+    return [
+        (digests[node * DIGEST_BYTES : (node + 1) * DIGEST_BYTES], bounds[node], bounds[node + 1])
+        for start, end in spans
+        for node in range(bisect_left(bounds, start), bisect_left(bounds, end))
+    ]
+
+
+def _unmatched_spans(nodes: list[_Node], others: list[_Node]) -> list[tuple[int, int]]:
+    unmatched = Counter([digest for digest, _, _ in others])
     spans = []
-    for digest, start, end in leaves:
+    for digest, start, end in nodes:
         if unmatched.get(digest):
             unmatched[digest] -= 1
         else:
@@ -92,18 +102,19 @@ def _compare(old: dict | None, new: dict | None) -> tuple | None:
         return None
     if old["root"] == new["root"]:
         return True, 1.0, [], []
-    before = _differing_leaves(old["sections"], new["sections"])
-    after = _differing_leaves(new["sections"], old["sections"])
-    removed, added = _unmatched_spans(before, after), _unmatched_spans(after, before)
-    total = sum(sum(section["lengths"]) for section in old["sections"] + new["sections"])
-    return False, 1 - sum(end - start for start, end in removed + added) / total, removed, added
+    lengths = [tree["sections"]["bounds"][-1] for tree in (old, new)]
+    removed, added = ([(0, length)] for length in lengths)
+    for level in LEVELS:
+        before, after = _nodes_within(old[level], removed), _nodes_within(new[level], added)
+        removed, added = _unmatched_spans(before, after), _unmatched_spans(after, before)
+    return False, 1 - sum(end - start for start, end in removed + added) / sum(lengths), removed, added
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """Descend into the branches in which two trees differ. Null if either tree is.
 
-    `removed` and `added` are the spans of code points, in the old and the new text, whose paragraphs the
-    other lacks. `likeness` is the share of both texts outside those spans. Paragraphs that only moved are
+    `removed` and `added` are the spans of code points, in the old and the new text, whose sentences the
+    other lacks. `likeness` is the share of both texts outside those spans. Parts that only moved are
     no edit, so a reordered text has likeness 1 although it is not `equal`.
     """
 

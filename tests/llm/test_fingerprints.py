@@ -2,9 +2,17 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
-from noontable.llm.fingerprints import changed_documents, compare_trees, fingerprint_documents, merkle_tree
+from noontable.llm.fingerprints import (
+    DIGEST_BYTES,
+    LEVELS,
+    changed_documents,
+    compare_trees,
+    fingerprint_documents,
+    merkle_tree,
+)
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose
 
@@ -15,27 +23,29 @@ def compare(spark, pairs: list[tuple]) -> list:
 
 
 def test_roots_are_equal_exactly_where_texts_are(make_docs):
-    rows = ODD_ROWS + list(enumerate(["a\nb", "a\n\nb", "b\na", "a\nb\n", "\na\nb", "ab", "A\nb"], 100))
+    rows = ODD_ROWS + list(enumerate(["a\nb", "a\n\nb", "b\na", "a\nb\n", "\na\nb", "ab", "A\nb", ". a.b ?! . c"], 100))
     trees = [row.tree for row in fingerprint_documents(make_docs(rows)).collect()]
     texts, roots = [text or "" for _, text in rows], [tree.root for tree in trees]
     assert len(set(texts)) == len(set(roots)) == len(set(zip(texts, roots, strict=True)))
-    assert [sum(sum(section.lengths) for section in tree.sections) for tree in trees] == list(map(len, texts))
+    assert [{tree[level].bounds[-1] for level in LEVELS} for tree in trees] == [{len(text)} for text in texts]
 
 
 def test_an_insertion_changes_only_its_own_section_and_a_heading_starts_one(make_docs):
     lines = [f"Line {n}\n" for n in range(400)]
     texts = ["".join(lines), "".join([*lines[:7], "New\n", *lines[7:]]), "# One\n## Two\n### Three"]
-    before, after, headed = (row.tree.sections for row in fingerprint_documents(make_docs([*enumerate(texts)])).collect())
-    assert len(before) > 30 and len({s.digest for s in before} - {s.digest for s in after}) <= 1
-    assert [section.lengths for section in headed] == [[6], [7], [9]]
+    sections = [row.tree.sections for row in fingerprint_documents(make_docs([*enumerate(texts)])).collect()]
+    before, after = (set(np.frombuffer(level.digests, f"S{DIGEST_BYTES}")) for level in sections[:2])
+    assert len(before) > 30 and len(before - after) <= 1
+    assert sections[2].bounds == [0, 6, 13, 22]
 
 
-def test_edits_are_located_by_paragraph_in_code_points(spark):
+def test_edits_are_located_in_code_points(spark):
     cases = {
         ("é👍\nold\nend", "é👍\nnewer\nmore\nend"): (False, 12 / 27, [(3, 7)], [(3, 14)]),
         ("a\nb\nc\n", "a\nc\n"): (False, 0.8, [(2, 4)], []),
         ("a\na\n", "a\n"): (False, 4 / 6, [(2, 4)], []),
         ("a\nb\n", "b\na\n"): (False, 1.0, [], []),
+        ("One. Two! Six", "One. Ten! Six"): (False, 8 / 13, [(5, 10)], [(5, 10)]),
         (None, ""): (True, 1.0, [], []),
         ("", "a"): (False, 0.0, [], [(0, 1)]),
     }
@@ -43,15 +53,16 @@ def test_edits_are_located_by_paragraph_in_code_points(spark):
         assert tuple(found) == (equal, pytest.approx(likeness), removed, added)
 
 
-def test_descending_the_trees_finds_what_comparing_all_paragraphs_finds(spark):
+def test_descending_the_trees_finds_what_comparing_all_sentences_finds(spark):
     rng, pairs = Random(2), []
     for _ in range(40):
-        lines = prose(rng, 150).splitlines(keepends=True)
+        lines = (prose(rng, 150) + "\n").splitlines(keepends=True)
         edited = (rng.choices([line, "", "New " + line, rng.choice(lines)], [20, 1, 1, 1])[0] for line in lines)
         pairs.append(("".join(lines), "".join(edited)))
     for (old, new), found in zip(pairs, compare(spark, pairs)):
-        before, after = (Counter(re.findall(r".+\n*", text)) for text in (old, new))
-        assert Counter(re.findall(r".+\n*", "".join(old[start:end] for start, end in found.removed))) == before - after
+        before, after = (Counter(re.findall(r".+?\.\s", text)) for text in (old, new))
+        removed = "".join(old[start:end] for start, end in found.removed)
+        assert Counter(re.findall(r".+?\.\s", removed)) == before - after
         assert found.likeness == pytest.approx(2 * len("".join((before & after).elements())) / len(old + new))
 
 
