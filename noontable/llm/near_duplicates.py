@@ -185,14 +185,12 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int, block_documents:
     signatures = search.signatures()
     linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
-    copies = materialize(
-        lookup_join(linkable, originals.where("count > 1"), "set_digest").where("doc_id != node").select("doc_id", "node")
-    )
+    repeated = lookup_join(linkable, originals.where("count > 1"), "set_digest")
+    copies = materialize(repeated.where("doc_id != node").select("doc_id", "node"))
     components = search.components(linkable.join(key_table(copies.select("doc_id")), "doc_id", "left_anti"))
     followers = lookup_join(copies, components, "node", "left").selectExpr("doc_id", "coalesce(component, node)")
-    return (
-        signatures.join(components.union(followers).toDF("doc_id", "lower_id"), "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(lower_id, doc_id) AS component_id", "lower_id IS NULL AS kept")
+    return signatures.join(components.union(followers).toDF("doc_id", "lower_id"), "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(lower_id, doc_id) AS component_id", "lower_id IS NULL AS kept"
     )
 
 

@@ -30,7 +30,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, holdout: tuple[int, int]) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").where(~in_fold(*holdout)).selectExpr("doc_id", f"{name} AS label")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~in_fold(*holdout)).selectExpr("doc_id", f"{name} AS label")
 
 
 def _scores(docs: DataFrame, score: Column, threshold: float, holdout: tuple[int, int]) -> DataFrame:

@@ -93,7 +93,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int, *co
     items = itemized.groupBy("item").agg(F.sum("size").alias("size")).toArrow().sort_by("item")
     plan = pa.table({"item": items["item"], "shard": largest_differencing(items["size"].to_pylist(), shards)})
     placed = itemized.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), "item").select(
-        "shard", F.xxhash64("content").alias("identity"), "content"
+        "shard", F.xxhash64(F.to_json("content")).alias("identity"), "content"
     )
     names = [name for name in weighed.schema["content"].dataType.names if name.lower() not in ("shard", "slot")]
     return ranked(placed, "shard", ["identity"], total["count"]).select(

@@ -48,7 +48,7 @@ def test_sketches_estimate_high_similarities_closely_and_pass_pairs_at_the_thres
     errors = {}
     for shared in (160, 196):
         own = (200 - shared) // 2
-        texts = [" ".join(f"{n}-{w}" for w in range(skip, skip + shared + own)) for n in range(400) for skip in (0, own)]
+        texts = [" ".join(f"{n}-{w}" for w in range(at, at + shared + own)) for n in range(400) for at in (0, own)]
         signed = sketches.signatures(pa.array(texts), 1, *sketches.band_shape(0.8))
         bands, folded = (np.array(signed.field(name).to_pylist()) for name in ("bands", "sketch"))
         bits = sketches.differing_bits(folded).diagonal(1)[::2]

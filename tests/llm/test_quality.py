@@ -97,6 +97,7 @@ def test_the_query_is_accurate_on_held_out_labels_and_never_sees_them(spark, sam
     scores = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores)
     truth = {row["doc_id"]: row["quality"] for row in load_rows(sample_dir, "labels")}
-    assert np.mean([truth[row.doc_id] == row.predicted for row in scores if row.held_out and row.doc_id in truth]) > 0.97
+    right = [truth[row.doc_id] == row.predicted for row in scores if row.held_out and row.doc_id in truth]
+    assert len(right) > 80 and np.mean(right) > 0.97
     changed = with_changed_labels(sample_dir, tmp_path, {row.doc_id for row in scores if row.held_out})
     assert_same_rows(queries.quality_scores(spark, changed), scores)

@@ -70,7 +70,8 @@ def test_a_group_with_a_third_of_the_rows_gets_a_shard_and_bundled_groups_balanc
 
     write_shards(one, str(tmp_path / "shards"), rows_per_file=4_000)
     files = sorted((tmp_path / "shards" / "shard=0").rglob("*.parquet"))
-    assert len(files) == 3 and [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(10_000)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) == 3 and slots == list(range(10_000))
 
 
 def test_the_query_balances_bytes_and_keeps_equal_texts_together(spark, sample_dir):
