@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noontable.llm.arrays import lists, map_texts, structs
+from noontable.llm.arrays import CHUNK_BYTES, lists, map_texts, structs
 from noontable.llm.documents import row_key, without_keys
 from noontable.llm.words import NOT_ALPHANUMERIC, Words
-from noontable.operators.skew import lookup_join
+from noontable.operators.skew import lookup_join, spread
 from noontable.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 13
@@ -27,8 +27,6 @@ CONTAMINATED_PERCENT = 5
 # The filter has a 64-bit cell for each benchmark window, up to 32 MB. A fuller one only passes more stretches.
 MAX_FILTER_CELLS = 2**22
 
-_SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
-
 
 def winnow(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the fingerprint of every run of `window` words within one text."""
@@ -55,11 +53,13 @@ def _windows(text: str, sizes: list[int], longest_only: bool = False) -> Column:
         found = np.concatenate(found, axis=1)
         starts, ends, fingerprints = found[:, np.argsort(found[0], kind="stable")]
         first = words.offsets[owners[starts]]
-        phrases = pa.array(map(words.phrase, starts, ends), pa.string())
+        phrases = words.phrases(starts, ends)
         windows = structs(start=starts - first, end=ends - first, fingerprint=fingerprints, words=phrases)
         return lists(windows, np.searchsorted(starts, words.offsets))
 
-    return map_texts(cut, text, "array<struct<start: bigint, end: bigint, fingerprint: bigint, words: string>>")
+    window_type = "array<struct<start: bigint, end: bigint, fingerprint: bigint, words: string>>"
+    # Spelled out, the windows of a text are many times its size.
+    return map_texts(cut, text, window_type, CHUNK_BYTES // 16)
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
@@ -94,17 +94,17 @@ def _scan(texts: pa.Array, sizes: list[int], cells: np.ndarray) -> pa.Array:
     apart[1:-1] = starts[1:] >= ends[:-1]
     starts, ends = starts[apart[:-1]], ends[apart[1:]]
     first = words.offsets[np.searchsorted(words.offsets, starts, side="right") - 1]
-    stretches = structs(first_word=starts - first, stretch=pa.array(map(words.phrase, starts, ends), pa.string()))
+    stretches = structs(first_word=starts - first, stretch=words.phrases(starts, ends))
     return structs(n_words=words.counts, stretches=lists(stretches, np.searchsorted(starts, words.offsets)))
 
 
 def _merged(spans: str) -> str:
     """SQL for the union of an array of spans, as disjoint spans in ascending order."""
-    return f"""aggregate(sort_array({spans}), CAST(array() AS {_SPANS_TYPE}), (merged, span) -> CASE
-        WHEN size(merged) = 0 OR span.start > element_at(merged, -1).end THEN array_append(merged, span)
-        ELSE array_append(slice(merged, 1, size(merged) - 1), named_struct(
-            'start', element_at(merged, -1).start, 'end', greatest(span.end, element_at(merged, -1).end)))
-        END)"""
+    starts = "filter(sorted.starts, (start, i) -> i = 0 OR start > sorted.ends[i - 1])"
+    ends = "filter(sorted.ends, (end, i) -> (get(sorted.starts, i + 1) > end) IS NOT FALSE)"
+    return f"""transform(
+        array(struct(sort_array({spans}.start) AS starts, sort_array({spans}.end) AS ends)),
+        sorted -> zip_with({starts}, {ends}, (start, end) -> named_struct('start', start, 'end', end)))[0]"""
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
@@ -126,8 +126,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, percent: int)
 
     stretches = scanned.selectExpr("key", "inline(stretches)")
     matches = (
-        stretches.select("stretch")
-        .distinct()
+        spread(stretches.select("stretch").distinct(), F.xxhash64("stretch"))
         .select(F.sha2("stretch", 256).alias("digest"), _windows("stretch", sizes).alias("windows"))
         .selectExpr("digest", "inline(windows)")
         .join(item_windows, ["fingerprint", "words"])
@@ -172,4 +171,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
 ) -> DataFrame:
     """The rows, with all their columns, that `find_contamination` does not call contaminated."""
-    return without_keys(docs, row_key(), _overlaps(docs, benchmark, window, percent).where("contaminated").select("key"))
+    contaminated = _overlaps(docs, benchmark, window, percent).where("contaminated")
+    return without_keys(docs, row_key(), contaminated.select("key"))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from noontable.llm.arrays import mix, offsets_of, ranges, utf8
+from noontable.llm.arrays import from_bytes, lists, mix, offsets_of, ranges, utf8
 
 # Sets of separators. A word is a run of any other characters.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -63,9 +63,9 @@ class Words:
         counts = np.maximum(self.counts - size + 1, 0)
         return ranges(self.offsets[:-1], counts), offsets_of(counts)
 
-    def phrase(self, start: int, end: int) -> str:
-        """The words `start : end`, joined by single spaces."""
-        sizes = self.sizes[start:end] + 1
-        joined = self.data[ranges(self.starts[start:end], sizes)]
-        joined[np.cumsum(sizes) - 1] = ord(" ")
-        return joined[:-1].tobytes().decode()
+    def phrases(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The words of each range `start : end`, joined by single spaces."""
+        words = ranges(starts, ends - starts)
+        sizes = self.sizes[words]
+        spelled = from_bytes(self.data[ranges(self.starts[words], sizes)], offsets_of(sizes), pa.string())
+        return pc.binary_join(lists(spelled, offsets_of(ends - starts)), " ")

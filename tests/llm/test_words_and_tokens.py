@@ -23,7 +23,7 @@ TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | s
 def test_words_follow_their_definition_and_only_equal_runs_hash_alike(texts, size):
     words = Words(pa.array(["sliced off", *texts])[1:], NOT_ALPHANUMERIC)
     expected = list(map(plain_words, texts))
-    assert [words.phrase(start, end) for start, end in pairwise(words.offsets)] == list(map(" ".join, expected))
+    assert words.phrases(words.offsets[:-1], words.offsets[1:]).to_pylist() == list(map(" ".join, expected))
     runs = [tuple(own[start : start + size]) for own in expected for start in range(len(own))]
     hashes = words.gram_hashes(size).tolist()
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes, strict=True)))
