@@ -11,12 +11,14 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
 def json_value_sql(text: str, data_type: str) -> str:
     """SQL that parses the expression `text`; null unless all of it is valid JSON of `data_type`.
 
-    Only exactly one JSON value is valid both as a member of an object and as the sole element of an array.
+    The text is parsed as the first of two members of an object. The second is named by a hash of the text, so
+    a text that breaks off, goes on after its value or closes the object itself cannot leave just those two.
     """
-    parsed = f"""from_json(concat('{{"value":', {text}, ',"complete":true}}'),
-                           'value {data_type}, complete boolean, error string', {_STRICT})"""
-    is_valid = f"doc.complete AND doc.error IS NULL AND json_array_length(concat('[', {text}, ']')) = 1"
-    return f"get(filter(array({parsed}), doc -> {is_valid}), 0).value"
+    seal = f"string(xxhash64({text}))"
+    parsed = f"""from_json(concat('{{"members":{{"value":', {text}, ',"', {seal}, '":null}}}}'),
+                           'members map<string, {data_type}>, error string', {_STRICT})"""
+    is_valid = f"doc.error IS NULL AND map_keys(doc.members) = array('value', {seal})"
+    return f"get(filter(array({parsed}), doc -> {is_valid}), 0).members['value']"
 
 
 def without_escapes_sql(text: str) -> str:

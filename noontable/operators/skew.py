@@ -12,6 +12,7 @@ SMALL_TABLE_BYTES = 2 * 2**20
 SMALL_TABLE_FILES = 32
 BROADCAST_KEYS = 1_000_000
 TILE_ROWS = 1_000
+JOINED_ROWS = 20_000
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -31,15 +32,18 @@ def first_per_key(rows: DataFrame, keys: list[str], *order: Column | str) -> Dat
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def joined_in_order(rows: DataFrame, keys: list[str], order: str, text: str) -> DataFrame:
+def joined_in_order(rows: DataFrame, keys: list[str], order: str, text: str, most_rows: int) -> DataFrame:
     """One row per key, with its values of `text` joined by commas in the given order.
 
-    A crowded key is cut into ranges that are sorted and joined in parallel. Its last task only links those up.
+    If the `most_rows` of any key are more than `JOINED_ROWS`, keys are cut into ranges that are sorted and
+    joined in parallel, and the last task only links those up.
     """
 
     def joined(position: str) -> Column:
         return F.expr(f"array_join(sort_array(collect_list(struct({position} AS position, {text} AS item))).item, ',')")
 
+    if most_rows <= JOINED_ROWS:
+        return rows.groupBy(*keys).agg(joined(order).alias(text))
     ranges = rows.repartitionByRange(*keys, order).withColumn("range", F.spark_partition_id())
     return ranges.groupBy(*keys, "range").agg(joined(order).alias(text)).groupBy(*keys).agg(joined("range").alias(text))
 

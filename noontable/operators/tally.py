@@ -14,7 +14,7 @@ from noontable.functions.evaluation import once
 from noontable.operators.ballots import poll_ballots
 from noontable.operators.reactions import READ
 from noontable.operators.skew import joined_in_order, lookup_join
-from noontable.sources.scratch import materialize
+from noontable.sources.scratch import materialize_measured
 
 # What is needed to place the order for a ballot entry.
 ORDER_FIELDS = (
@@ -136,11 +136,11 @@ def tally_rows(counted: DataFrame) -> DataFrame:
 
 def tally_without_multi_voters(ballots: DataFrame, taps: DataFrame) -> DataFrame:
     """The tally under the stricter policy: whoever chose several menus is named but not counted."""
-    ballots = materialize(ballots)
-    by_lowest = with_winner(count_reactions(ballots, taps)).withColumn("lowest_winner", F.col("winner.menu_index"))
+    counted, seen = materialize_measured(count_reactions(ballots, taps), most_votes=F.max("total_votes"))
+    by_lowest = with_winner(counted).withColumn("lowest_winner", F.col("winner.menu_index"))
     entry = [*POLL, "menu_index"]
     dropped = (
-        _personal_choices(ballots, taps.where("size(numbers) > 1"))
+        _personal_choices(counted.select(*POLL, "message_ts", "ballot"), taps.where("size(numbers) > 1"))
         .where("size(chosen) > 1")
         .selectExpr(*POLL, "explode(chosen.menu_index) AS menu_index", "user_id AS dropped_users")
     )
@@ -148,7 +148,7 @@ def tally_without_multi_voters(ballots: DataFrame, taps: DataFrame) -> DataFrame
         with_winner(count_single_choices(by_lowest))
         .selectExpr("*", "inline_outer(ballot)")
         .withColumn("dropped_votes", F.expr(_people_sql("size(c.chosen) > 1 AND array_contains(c.chosen, menu_index)")))
-        .join(joined_in_order(dropped, entry, "dropped_users", "dropped_users"), entry, "left")
+        .join(joined_in_order(dropped, entry, "dropped_users", "dropped_users", seen["most_votes"] or 0), entry, "left")
         .selectExpr(
             *entry,
             "votes",
@@ -244,14 +244,15 @@ def count_with_responses(
     """
     keep_nulls = {"ignoreNullFields": "false"}
     counts = f"transform(ballot, e -> struct(e.menu_index AS index, {choice_text_sql('e')} AS label, e.votes))"
-    counted = materialize(
+    counted, seen = materialize_measured(
         count_reactions(ballots, taps, drop_multi_voters)
         .withColumn("dropped_voters", F.expr(f"{_people_sql('size(c.chosen) > 0')} - total_votes"))
         .withColumn("tally", F.to_json(F.expr(counts), keep_nulls))
-        .drop("patterns", "choices")
+        .drop("patterns", "choices"),
+        most_votes=F.max("total_votes"),
     )
     response = F.to_json(F.struct("user_id", "name", "choice_index", "choice"), keep_nulls)
-    each = responses(counted, taps, chat_users, drop_multi_voters).select(*POLL, "user_id", response.alias("responses"))
-    return counted.join(joined_in_order(each, POLL, "user_id", "responses"), POLL, "left").withColumn(
-        "responses", F.expr("concat_ws('', '[', responses, ']')")
-    )
+    labels = counted.selectExpr(*POLL, "message_ts", "transform(ballot, e -> struct(e.menu_index, e.label)) AS ballot")
+    each = responses(labels, taps, chat_users, drop_multi_voters).select(*POLL, "user_id", response.alias("responses"))
+    joined = joined_in_order(each, POLL, "user_id", "responses", seen["most_votes"] or 0)
+    return counted.join(joined, POLL, "left").withColumn("responses", F.expr("concat_ws('', '[', responses, ']')"))

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from noontable.domain import BRANCH_DAY, CLOSING_TIME, CLOSING_ZONE, POLL
 from noontable.functions.calorie_rules import RULES, RuleBook
 from noontable.functions.dates import at_time, on_days
-from noontable.operators import tally
-from noontable.operators.ballots import poll_ballots
 from noontable.operators.skew import first_per_key
-from noontable.plans import calories, menus, polls, results
+from noontable.plans import calories, menus, polls
 from noontable.sources.datasets import read_for_polls, read_scrape_tables, read_table, read_tables
 from noontable.sources.files import Folder
 from noontable.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-STAGES = ("load_menus", "update_calories", "open_polls", "adopt_messages", "collect_votes", "order_defaults")
+STAGES = ("load_menus", "update_calories", "open_polls", "adopt_messages", "collect_votes")
 DAILY_ORDER = """
     branch_id menu_date entry_count total_votes menu_index menu_slug is_default votes menu_url main_name
     main_option_id side_name side_option_id total_price approx_calories""".split()
@@ -79,18 +77,12 @@ class DailyRun:
         self.store.polls.update(waiting.join(latest.dropna(), BRANCH_DAY), POLL, ["message_ts"])
 
     def collect_votes(self) -> None:
+        """Count the polls and order their winners. One whose reactions could not be read orders its default."""
         waiting = self._own_polls().where("updated_at IS NULL")
         payloads = read_for_polls(self.data_dir, "reaction_payloads", waiting)
         closed_at = at_time("menu_date", CLOSING_TIME, CLOSING_ZONE)
-        polls.collect_polls(self.store, waiting, payloads, *self._read("bots", "chat_users"), closed_at)
-
-    def order_defaults(self) -> None:
-        """A poll whose reactions could not be read stays open, and orders its default until they are."""
-        unread = poll_ballots(self._own_polls().where("updated_at IS NULL"), results.OUTCOME_FIELDS)
-        never = F.lit(None).cast("timestamp").alias("fetched_at")
-        decided = self.store.orders.pin(results.outcomes(tally.with_votes(unread, "0"), never))
-        results.queue_results(self.store, decided)
-        self.store.orders.insert_missing(decided.rows, POLL, decided.partitions)
+        people = self._read("bots", "chat_users")
+        polls.collect_polls(self.store, waiting, payloads, *people, closed_at, order_if_unread=True)
 
     def orders(self) -> DataFrame:
         """What each branch orders on each of the days."""

@@ -98,24 +98,28 @@ def collect_polls(
     clock: dt.datetime | Column,
     drop_multi_voters: bool = False,
     deadline: Column | None = None,
+    order_if_unread: bool = False,
 ) -> DataFrame:
     """Count some stored `polls`, write their results back into the same rows, and hand over their orders.
 
-    A poll is left as it is if it has no ballot, no good read, or none from its `deadline` on. Returns one
-    row per collected poll, with its stored results and its `results.outcomes`.
+    A poll is left as it is if it has no ballot, no good read, or none from its `deadline` on. With
+    `order_if_unread` its default is ordered meanwhile. Returns the `results.outcomes` with the stored results.
     """
     ballots = poll_ballots(polls, (*results.OUTCOME_FIELDS, "label"))
     taps = reactions.current_taps(payloads.join(polls.select(*MESSAGE), MESSAGE, "left_semi"), bots)
     counted = tally.count_with_responses(ballots, taps, chat_users, drop_multi_voters)
     if deadline is not None:
         counted = counted.where(F.col("fetched_at") >= deadline)
+    if order_if_unread:
+        unread = tally.with_votes(ballots.join(counted, POLL, "left_anti"), "0")
+        counted = counted.unionByName(unread, allowMissingColumns=True)
     summary = messages.summary_with_dropped_voters().alias("summary")
-    stamps = (F.lit(clock).alias(name) for name in ("updated_at", "collected_at"))
+    stamps = (F.when(F.isnotnull("fetched_at"), F.lit(clock)).alias(name) for name in ("updated_at", "collected_at"))
     decided = store.polls.pin(results.outcomes(counted, "fetched_at", "responses", "tally", summary, *stamps))
     # The polls go last: once one is marked as collected, no rerun would write its message or its order.
     results.queue_results(store, decided)
     store.orders.replace(decided, POLL)
-    store.polls.update(decided, POLL, RESULT_COLUMNS)
+    store.polls.update(decided._replace(rows=decided.rows.dropna(subset="updated_at")), POLL, RESULT_COLUMNS)
     return decided.rows
 
 

@@ -83,7 +83,8 @@ def test_only_a_whole_json_array_is_read(spark):
         '{"n": 1}': None,
         '[{"n": 1}] x': None,
         '[{"n": 1}],"x":1': None,
-        '[{"n": 1}],"complete":true}': None,
+        '[{"n": 1}],"value":[]': None,
+        '[{"n": 1}],"x":null}}': None,
         '[{"n": 1}]]': None,
         r'["{\"n\":4}", "{\u0022n\u0022:5}", {"m": "\"\\", "\u006e": 6}]': [None, None, 6],
         '[{"n": 1}, {"n": 2': None,

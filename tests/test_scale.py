@@ -87,7 +87,8 @@ def test_counts_gather_no_list_of_voters(spark, small_dir, query):
     assert gathered and not any("user_id" in values for values in gathered)
 
 
-def test_the_voters_of_a_crowded_message_are_joined_in_ranges_and_stay_in_order(spark, set_conf, make_dir):
+def test_the_voters_of_a_crowded_message_are_joined_in_ranges_and_stay_in_order(spark, set_conf, make_dir, monkeypatch):
+    monkeypatch.setattr(skew, "JOINED_ROWS", 1_000)
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     people = [f"U{n}" for n in range(3_000)]
     data_dir = make_dir(polls=[poll([entry(1), entry(2)])], reaction_payloads=[read(one=people, two=people[::2])])
