@@ -2,18 +2,23 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. The two classifiers
 learn from the `documents` and `labels` of the data folder, and `benchmark` holds the items to keep out.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noontable.llm.decontamination import drop_contaminated
 from noontable.llm.documents import read_corpus_table
 from noontable.llm.near_duplicates import drop_near_duplicates
-from noontable.llm.packing import pack
+from noontable.llm.packing import pack, sequences
 from noontable.llm.quality import drop_low_quality
 from noontable.llm.queries import train_quality, train_toxicity, training_pieces
 from noontable.llm.toxicity import drop_toxic
+from noontable.session import build_session
 from noontable.sources.scratch import Passes, scratch_scope
 
 
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    sequences(run(spark, args.data), pad_id=0).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
