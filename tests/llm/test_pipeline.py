@@ -51,6 +51,8 @@ def test_a_run_packs_every_token_of_the_clean_documents(spark, vocabulary, corpu
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", None]], ids=["no rows", "no texts"])
-def test_a_run_without_labels_or_texts(spark, vocabulary, tmp_path, texts):
+def test_the_command_writes_sequences_even_without_labels_or_texts(spark, vocabulary, tmp_path, texts):
     data_dir = write_corpus(tmp_path, documents=[{"doc_id": n or None, "text": text} for n, text in enumerate(texts)])
-    assert [piece.length for piece in corpus_pipeline.run(spark, data_dir).collect()] == [1] * len(texts)
+    corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
+    written = spark.read.parquet(str(tmp_path / "sequences")).select("token_ids", "lengths").collect()
+    assert written == ([(bytes(4 * 1024), [1, 1, 1])] if texts else [])
