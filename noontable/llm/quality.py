@@ -10,13 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noontable.llm.arrays import map_texts, matrix_rows
 from noontable.llm.documents import MAX_EXAMPLES, sample_labels
 from noontable.llm.text_statistics import STATISTICS, text_statistics
-from noontable.sources.scratch import materialize
 
 PASS_SCORE = 0.7
 MAX_PAIRS = 120_000
@@ -91,9 +90,10 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     one document, with the least of their statistics. Without any pair, every text has the strength 0.
     """
     pair = ["winner_id", "loser_id"]
-    pairs = materialize(preferences.select(*pair).dropna().orderBy(F.xxhash64(*pair), *pair).limit(max_pairs))
     # Everything that is broadcast or collected here has at most 2 * max_pairs rows.
-    compared = F.broadcast(pairs.select(F.explode(F.array(*pair)).alias("doc_id")).distinct())
+    pairs = preferences.select(*pair).dropna().orderBy(F.xxhash64(*pair), *pair).limit(max_pairs).toArrow()
+    ends = np.column_stack(pairs.columns)
+    compared = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(ends)})))
     measured = map_texts(lambda texts: matrix_rows(text_statistics(texts)), "text", "array<double>")
     examples = (
         docs.select("doc_id", "text")
@@ -108,22 +108,21 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     statistics = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     knots = np.quantile(statistics, _KNOTS, axis=0) if len(ids) else np.zeros((len(_KNOTS), len(STATISTICS)))
     features = _features(statistics, knots)
-    ends = np.column_stack(pairs.toArrow().sort_by([(name, "ascending") for name in pair]).columns)
     winners, losers = np.searchsorted(ids, ends[np.isin(ends, ids).all(axis=1)]).T
     return Ranker(knots, bradley_terry(features[winners] - features[losers]))
 
 
-def preferences_from_labels(sample: DataFrame, opponents: int = OPPONENTS) -> DataFrame:
-    """Let each document of `sample_labels` meet a few of the other label, drawn by hash. Label 1 wins."""
-    sizes = dict(sample.groupBy("label").count().take(2))
-    seated = sample.withColumn("seat", F.row_number().over(Window.partitionBy("label").orderBy("doc_id")) - 1)
-    draws = sample.selectExpr("doc_id AS challenger", "1 - label AS label", f"explode(sequence(1, {opponents})) AS draw")
-    seats = F.when(F.col("label") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1))
-    return (
-        draws.withColumn("seat", F.pmod(F.xxhash64("challenger", "draw"), seats))
-        .join(seated, ["label", "seat"])
-        .selectExpr("if(label = 1, doc_id, challenger) AS winner_id", "if(label = 1, challenger, doc_id) AS loser_id")
-    )
+def preferences_from_labels(sample: DataFrame, opponents: int = OPPONENTS, seed: int = 0) -> DataFrame:
+    """Let each document of `sample_labels` meet a few of the other label, drawn at random. Label 1 wins."""
+    # The sample is bounded by its `max_examples`.
+    examples = sample.toArrow().sort_by("doc_id")
+    ids, is_good = examples["doc_id"].to_numpy(), examples["label"].to_numpy() == 1
+    good, bad = ids[is_good], ids[~is_good]
+    meetings = opponents if len(good) and len(bad) else 0
+    draw = np.random.default_rng(seed).choice
+    winners = np.concatenate([good.repeat(meetings), draw(good, meetings * len(bad))])
+    losers = np.concatenate([draw(bad, meetings * len(good)), bad.repeat(meetings)])
+    return sample.sparkSession.createDataFrame(pa.table({"winner_id": winners, "loser_id": losers}))
 
 
 def _histogram(docs: DataFrame, ranker: Ranker, label: Column) -> dict[str, np.ndarray]:
