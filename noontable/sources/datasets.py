@@ -24,7 +24,7 @@ LANDING_DAY: dict[str, Callable[[], Column]] = {
 
 def _has_day_folders(table: Folder, name: str) -> bool:
     """Whether a table's subfolders, if it has or gets any, are those of `land` and hold whole rows."""
-    return name in LANDING_DAY and all(entry.startswith("day=") or "=" not in entry for entry in table.names())
+    return name in LANDING_DAY and table.partition_columns() <= {"day"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, days: Iterable[dt.date] | None = None) -> DataFrame:
@@ -33,10 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, days: Iterable[dt.
     With `days`, what has landed for other days is not even listed. Files outside the day folders are always read.
     """
     table, reader = Folder(spark, f"{data_dir}/{name}.parquet"), spark.read.schema(SOURCE_TABLES[name])
-    if not _has_day_folders(table, name) or table.is_file():
+    if not _has_day_folders(table, name):
         return reader.parquet(table.path)
     reader = reader.option("recursiveFileLookup", True)
-    if days is None or table.is_empty():
+    if days is None or not table.partition_columns():
         return reader.parquet(table.path)
     wanted = {f"day={day}" for day in days}
     entries = [entry for entry in table.names() if entry in wanted or not entry.startswith(("day=", "_", "."))]
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, days: Iterable[dt.
 def read_for_polls(data_dir: str, name: str, polls: DataFrame) -> DataFrame:
     """The part of `poll_messages` or `reaction_payloads` that can concern the given polls."""
     spark = polls.sparkSession
-    if not any(entry.startswith("day=") for entry in Folder(spark, data_dir).names(f"{name}.parquet")):
+    if not Folder(spark, f"{data_dir}/{name}.parquet").partition_columns():
         return read_table(spark, data_dir, name)
     return read_table(spark, data_dir, name, polls.agg(F.collect_set(LANDING_DAY[name]())).first()[0])
 

@@ -51,6 +51,10 @@ class Folder:
         entries = self._fs.listStatus(self._resolve(name)) if self.has(name) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def partition_columns(self) -> set[str]:
+        """The columns named by entries of the form `column=value`. Other entries are not fetched, however many."""
+        return {entry.getPath().getName().partition("=")[0] for entry in self._fs.globStatus(self._resolve("*=*"))}
+
     def subfolders(self, name: str) -> list["Folder"]:
         """The folders within the entry `name`; none if it does not exist."""
         return [Folder(self._spark, f"{self.path}/{name}/{entry}") for entry in self.names(name)]
