@@ -17,8 +17,9 @@ _ROW_BYTES = 256
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `chunk_bytes`, with nulls as empty texts. A longer text stays whole."""
     texts = texts.cast(pa.string()).fill_null("")
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // chunk_bytes
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]):
+    filled = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
+    chunk = filled[:-1] * round(filled[-1] / chunk_bytes) // filled[-1]
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(chunk)) + 1, len(texts)]):
         yield texts[start:end]
 
 

@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from noontable.llm.arrays import from_bytes, lists, text_chunks, utf8
+from noontable.llm.arrays import from_bytes, text_chunks, utf8
 
 # Every chunk is looked up together with the remembered parts, so chunks should not be much smaller than they are.
-ENCODE_CHUNK_BYTES = 6 * 2**20
-REMEMBERED_PARTS = 800_000
+ENCODE_CHUNK_BYTES = 4 * 2**20
+REMEMBERED_PARTS = 600_000
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -137,4 +137,6 @@ class Encoder:
         # The parts seen first are mostly the frequent ones. Dropping the rest leaves room for a change of language.
         kept = len(ids) if len(ids) <= self._remembered_parts else self._remembered_parts * 3 // 4
         self._parts, self._ids = coded.dictionary[:kept], ids[:kept]
+        # Arrow would otherwise hold on to the hash table's memory.
+        pa.default_memory_pool().release_unused()
         return ids.take(coded.indices[known:])
