@@ -2,12 +2,14 @@
 
 No step writes out pairs. Documents with equal sets collapse to one first. Band buckets that lead to the same
 lowest id form a *neighbourhood*, which is compared in *tiles* of bounded size, and a tile returns at most one
-link per document. A crowded neighbourhood takes two rounds:
+link per document. A crowded neighbourhood takes two passes:
 
 1. It is dealt into blocks twice, at random, and each block is compared with itself. This connects a group of
    mutually similar documents of any size at a linear cost.
-2. Whatever lies outside its largest component is compared with everything else, block against block. That
-   keeps the result exact, and is the only part whose arithmetic can grow with the square of a group.
+2. To keep the result exact, what lies outside its largest component is compared with the rest. A shingle that no
+   other member has cannot be shared, which gives each document a *reach*: the largest set that it could match.
+   The smaller end of any link is a *hub*, a document that reaches its own size, so only blocks of hubs need
+   partners. Pages of one template have no hub, and loose copies of one original have just that one.
 """
 
 from collections.abc import Callable, Iterator
@@ -87,6 +89,9 @@ class _Search:
         signature = map_texts(lambda texts: sketches.signatures(texts, *settings), "text", sketches.SIGNATURE_TYPE)
         return materialize(self.texts.select("doc_id", signature.alias("signature")).select("doc_id", "signature.*"))
 
+    def _texts_of(self, rows: DataFrame) -> DataFrame:
+        return self.texts.join(key_table(rows.select("doc_id").distinct()), "doc_id", "left_semi")
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / (self.block_documents * _SHINGLES_PER_DOCUMENT))
 
@@ -103,7 +108,8 @@ class _Search:
         weight = F.least(
             F.col("n_shingles") + _SHINGLES_PER_DOCUMENT, F.lit(self.block_documents * _SHINGLES_PER_DOCUMENT // 2)
         )
-        return materialize(members.join(signatures.select("doc_id", weight.alias("weight"), "sketch"), "doc_id"))
+        described = signatures.select("doc_id", "n_shingles", weight.alias("weight"), "sketch")
+        return materialize(members.join(described, "doc_id"))
 
     def crowded(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """The neighbourhoods that need several `blocks`, and whether there are any."""
@@ -124,27 +130,46 @@ class _Search:
             )
         )
 
+    def with_reach(self, members: DataFrame) -> DataFrame:
+        """Add `reach` and `is_hub`. Shingles that many members have are merged before they are shuffled."""
+        size = self.shingle_words
+        shingles = map_texts(lambda texts: sketches.shingle_lists(texts, size), "text", "array<bigint>")
+        unshared = (
+            self._texts_of(members)
+            .select("doc_id", shingles.alias("shingles"))
+            .select("doc_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("unshared"))
+        )
+        reach = f"(n_shingles - coalesce(unshared, 0)) * {100 + self.percent} DIV {self.percent} - n_shingles"
+        return members.join(unshared, "doc_id", "left").selectExpr(
+            *members.columns, f"{reach} AS reach", "reach >= n_shingles AS is_hub"
+        )
+
     def tiles_across_blocks(self, members: DataFrame) -> DataFrame:
-        """Pair each block of outsiders with every block. The blocks of the largest component come last."""
-        layouts = (
+        """Pair the blocks of `with_reach` members so that each tile has outsiders and hubs, on either side."""
+        outlines = (
             members.groupBy("home", "component")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum("weight").alias("weight"), F.expr("min(n_shingles) FILTER (WHERE is_hub) AS smallest_hub"))
             .groupBy("home")
-            .agg(
-                F.max(F.struct("weight", "component"))["component"].alias("largest"),
-                self._blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
-                self._blocks(F.max("weight")).alias("inner_blocks"),
-            )
-            .where("outer_blocks > 0")
+            .agg(F.expr("max(struct(weight, component)).component AS largest"), F.min("smallest_hub").alias("nearest"))
+        )
+        # A block holds one kind of member. The kind has a bit for outsiders and a bit for hubs.
+        candidates = materialize(
+            lookup_join(members, outlines, "home")
+            .where("reach >= nearest")
+            .withColumn("kind", F.expr("bigint(component != largest) + 2 * bigint(is_hub)"))
         )
+        blocks = F.array(*(self._blocks(F.expr(f"sum(if(kind = {kind}, weight, 0))")) for kind in range(4)))
         return (
-            lookup_join(members, layouts, "home")
-            .selectExpr(
-                "*",
-                """if(component = largest, outer_blocks + pmod(xxhash64(doc_id), inner_blocks),
-                    pmod(xxhash64(doc_id), outer_blocks)) AS block""",
-                "explode(sequence(0L, outer_blocks + if(component = largest, 0, inner_blocks) - 1)) AS other",
-            )
+            lookup_join(candidates, candidates.groupBy("home").agg(blocks.alias("blocks")), "home")
+            .withColumn("block", F.expr("4 * pmod(xxhash64(doc_id), blocks[kind]) + kind"))
+            .selectExpr("*", "posexplode(blocks) AS (other_kind, other_blocks)")
+            .where("(kind | other_kind) = 3 AND other_blocks > 0")
+            .withColumn("other", F.expr("explode(sequence(bigint(other_kind), 4 * other_blocks - 1, 4))"))
             .selectExpr(
                 "xxhash64(home, least(block, other), greatest(block, other)) AS tile",
                 "int(sign(block - other)) AS side",
@@ -159,8 +184,7 @@ class _Search:
         most_bits = sketches.most_differing_bits(self.percent / 100)
         settings = (most_bits, self.shingle_words, self.percent)
         screened = materialize(_map_tiles(tiles, lambda tile: _screen(tile, most_bits), tiles.schema.toDDL()))
-        texts = self.texts.join(key_table(screened.select("doc_id").distinct()), "doc_id", "left_semi")
-        with_texts = screened.join(texts, "doc_id")
+        with_texts = screened.join(self._texts_of(screened), "doc_id")
         return _map_tiles(with_texts, lambda tile: _confirm(tile, *settings), "component bigint, joins bigint")
 
     def components(self, signatures: DataFrame) -> DataFrame:
@@ -170,12 +194,13 @@ class _Search:
         found = connected_components(self.links(self.tiles_within_blocks(members, crowded)))
         if not any_crowded:
             return found
-        unsettled = materialize(
+        unsettled = (
             members.join(crowded, "home", "left_semi")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        return connected_components(found.union(self.links(self.tiles_across_blocks(unsettled))))
+        tiles = self.tiles_across_blocks(materialize(self.with_reach(unsettled)))
+        return connected_components(found.union(self.links(tiles)))
 
 
 def _classes(docs: DataFrame, shingle_words: int, percent: int, block_documents: int) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from noontable.llm.arrays import from_bytes, matrix_rows, mix, offsets_of, ranges, run_sets, structs
+from noontable.llm.arrays import from_bytes, lists, matrix_rows, mix, offsets_of, ranges, run_sets, structs
 from noontable.llm.words import WHITE_SPACE, Words
 
 SAMPLES = 256
@@ -34,6 +34,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return run_sets(words.gram_hashes(shingle_words)[ranges(words.offsets[:-1], counts)], offsets_of(counts))
 
 
+def shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """`shingle_sets` as one list of signed integers per text."""
+    shingles, offsets = shingle_sets(texts, shingle_words)
+    return lists(shingles.view(np.int64), offsets)
+
+
 def band_shape(similarity: float) -> tuple[int, int]:
     """The most selective (bands, samples per band) that finds a pair this similar but for `MISS_CHANCE`."""
     for rows in range(SAMPLES, 0, -1):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from noontable.llm import queries, sketches
+from noontable.llm import near_duplicates, queries, sketches
 from noontable.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.building import load_rows
 from tests.comparing import assert_same_rows
@@ -70,6 +70,23 @@ def test_groups_equal_those_of_comparing_all_pairs(make_docs, size, block_docume
     assert_same_rows(find_near_duplicates(make_docs(rows), size, 80, block_documents), brute_force(rows, size))
 
 
+@pytest.mark.parametrize("with_original", [True, False], ids=["loose copies of an original", "pages of a template"])
+def test_a_crowd_that_is_not_mutually_similar_is_not_compared_with_itself(make_docs, monkeypatch, with_original):
+    common = " ".join(made_up_words(Random(9), 100))
+    rows = [(n, common + "".join(f" own-{n}-{word}" for word in range(16))) for n in range(400)]
+    rows += [(999, common)] * with_original
+    links, tile_rows = near_duplicates._Search.links, []
+
+    def counting_links(search, tiles):
+        tile_rows.append(tiles.count())
+        return links(search, tiles)
+
+    monkeypatch.setattr(near_duplicates._Search, "links", counting_links)
+    assert_same_rows(find_near_duplicates(make_docs(rows), block_documents=10), brute_force(rows, 5))
+    within_blocks, across_blocks = tile_rows
+    assert across_blocks <= within_blocks * with_original
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_spaces_are_folded(make_docs):
     texts = ["a b c d e", "a b c d e f", "g h i j", "g h i j k", "Été", "été", " ÉTé\n", "x y", "x y"]
     found = find_near_duplicates(make_docs(list(enumerate(texts))), shingle_words=2)
