@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from noontable.llm.arrays import from_bytes, ranges, text_chunks
 from noontable.llm.ranking import ranked
-from noontable.llm.tokenizing import ENCODE_CHUNK_BYTES, shared_encoder
+from noontable.llm.tokenizing import shared_encoder
 from noontable.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 
+# Executors shuffle all ids while their workers still hold an encoder, so packing uses a leaner one.
+_REMEMBERED_PARTS = 200_000
+_CHUNK_BYTES = 2 * 2**20
 _PIECES_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 
@@ -51,12 +54,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     unsigned 32-bit integers. A null or empty text is a piece of just `end_id`. Every row is cut, whether or
     not its id is null or repeated, and other columns are ignored.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, _REMEMBERED_PARTS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in text_chunks(batch["text"], ENCODE_CHUNK_BYTES):
+            for texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 ids, offsets = encoder().encode(texts, end_id)
                 sizes = np.diff(offsets)
                 pieces = -(-sizes // capacity)
