@@ -24,6 +24,8 @@ OPPONENTS = 4
 # Each statistic bends at these quantiles of its training values, so that too much and too little can both be bad.
 _KNOTS = [0, 0.02, 0.1, 0.5, 0.9, 0.98, 1]
 _RIDGE = 1.0
+# The matrix of all pairs is worked through in this many parts, so that it is never copied whole.
+_PARTS = 16
 # Strengths are rounded to a grid, which makes their histogram exact and bounds it to 16,385 rows.
 _GRID = 64
 _MAX_STRENGTH = 128
@@ -68,12 +70,13 @@ def bradley_terry(differences: np.ndarray) -> np.ndarray:
     """Minimize the ridge-penalized logistic loss on rows of winner's minus loser's features, by Newton's method."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).sum() + _RIDGE * weights @ weights / 2
+        return np.logaddexp(0, differences @ -weights).sum() + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(differences.shape[1])
     while True:
         upset = np.exp(-np.logaddexp(0, differences @ weights))
-        curvature = (differences.T * upset * (1 - upset)) @ differences + _RIDGE * np.eye(len(weights))
+        parts = zip(np.array_split(differences, _PARTS), np.array_split(upset * (1 - upset), _PARTS))
+        curvature = sum((rows.T * variances) @ rows for rows, variances in parts) + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, upset @ differences - _RIDGE * weights)
         before = loss(weights)
         while loss(weights + step) > before:
@@ -109,7 +112,10 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     knots = np.quantile(statistics, _KNOTS, axis=0) if len(ids) else np.zeros((len(_KNOTS), len(STATISTICS)))
     features = _features(statistics, knots)
     winners, losers = np.searchsorted(ids, ends[np.isin(ends, ids).all(axis=1)]).T
-    return Ranker(knots, bradley_terry(features[winners] - features[losers]))
+    differences = features[winners]
+    for rows, own_losers in zip(np.array_split(differences, _PARTS), np.array_split(losers, _PARTS)):
+        rows -= features[own_losers]
+    return Ranker(knots, bradley_terry(differences))
 
 
 def preferences_from_labels(sample: DataFrame, opponents: int = OPPONENTS, seed: int = 0) -> DataFrame:
