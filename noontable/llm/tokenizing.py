@@ -35,7 +35,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
+def shared_encoder(spark: SparkSession, path: str, remembered_parts: int = REMEMBERED_PARTS) -> Callable[[], "Encoder"]:
     """A function by which tasks get their worker's `Encoder`. Only the submitting machine needs the file."""
     # A worker keeps a broadcast value from task to task, and with it all that its encoder remembers.
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
@@ -44,7 +44,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
         if "encoder" not in shared.value:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"], remembered_parts)
         return shared.value["encoder"]
 
     return encoder
