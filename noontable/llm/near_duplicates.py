@@ -6,10 +6,13 @@ link per document. A crowded neighbourhood takes two passes:
 
 1. It is dealt into blocks twice, at random, and each block is compared with itself. This connects a group of
    mutually similar documents of any size at a linear cost.
-2. To keep the result exact, what lies outside its largest component is compared with the rest. A shingle that no
-   other member has cannot be shared, which gives each document a *reach*: the largest set that it could match.
-   The smaller end of any link is a *hub*, a document that reaches its own size, so only blocks of hubs need
-   partners. Pages of one template have no hub, and loose copies of one original have just that one.
+2. To keep the result exact, the components found so far are searched for links between them. Shingles are ordered
+   by how many components hold them. If the rarest shingle that a document shares with another is its k-th
+   commonest, they share k at most, which gives it a *reach* at that shingle: the largest set that it could match.
+   The smaller end of a link is a *hub* there, since it reaches its own size. The crowd is regrouped around the
+   shingles that have a hub, and only blocks with hubs and with outsiders to the largest component need partners.
+   Pages of one template have no hub, loose copies of one original have just that one, and two large groups with
+   a template in common never meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -95,6 +98,13 @@ class _Search:
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / (self.block_documents * _SHINGLES_PER_DOCUMENT))
 
+    def _described(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
+        # A single document fills half a block at most, so that blocks never outnumber documents.
+        weight = F.least(
+            F.col("n_shingles") + _SHINGLES_PER_DOCUMENT, F.lit(self.block_documents * _SHINGLES_PER_DOCUMENT // 2)
+        )
+        return members.join(signatures.select("doc_id", "n_shingles", weight.alias("weight"), "sketch"), "doc_id")
+
     def neighbourhoods(self, signatures: DataFrame) -> DataFrame:
         """The members of each neighbourhood (`home`), with `weight` and `sketch`. Every bucket lies within one."""
         banded = signatures.select("doc_id", F.explode("bands").alias("bucket"))
@@ -104,12 +114,7 @@ class _Search:
         # A group of near copies fills many overlapping buckets. Following each pivot to its own lowest merges them.
         homes = pivots.groupBy("doc_id").agg(F.min("pivot").alias("home")).withColumnRenamed("doc_id", "pivot")
         members = lookup_join(pivots, homes, "pivot").select("home", "doc_id").distinct()
-        # A single document fills half a block at most, so that blocks never outnumber documents.
-        weight = F.least(
-            F.col("n_shingles") + _SHINGLES_PER_DOCUMENT, F.lit(self.block_documents * _SHINGLES_PER_DOCUMENT // 2)
-        )
-        described = signatures.select("doc_id", "n_shingles", weight.alias("weight"), "sketch")
-        return materialize(members.join(described, "doc_id"))
+        return materialize(self._described(members, signatures))
 
     def crowded(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """The neighbourhoods that need several `blocks`, and whether there are any."""
@@ -130,27 +135,51 @@ class _Search:
             )
         )
 
-    def with_reach(self, members: DataFrame) -> DataFrame:
-        """Add `reach` and `is_hub`. Shingles that many members have are merged before they are shuffled."""
-        size = self.shingle_words
+    def rare_shingles(self, members: DataFrame) -> DataFrame:
+        """Each `shingle` that could be the rarest that a member shares with another component, and its `reach`."""
+        size, percent = self.shingle_words, self.percent
         shingles = map_texts(lambda texts: sketches.shingle_lists(texts, size), "text", "array<bigint>")
-        unshared = (
-            self._texts_of(members)
-            .select("doc_id", shingles.alias("shingles"))
-            .select("doc_id", F.explode("shingles").alias("shingle"))
+        sets = self.texts.join(key_table(members), "doc_id").select("doc_id", "component", shingles.alias("shingles"))
+        held = materialize(sets).selectExpr(
+            "doc_id", "component", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle"
+        )
+        crossing = held.groupBy("shingle").agg(F.count_distinct("component").alias("holders")).where("holders > 1")
+        reach = f"(fewest_shared + beyond) * {100 + percent} DIV {percent} - n_shingles"
+        return materialize(
+            held.join(key_table(crossing), "shingle")
+            .groupBy("doc_id", "component", "n_shingles")
+            .agg(F.expr("sort_array(collect_list(struct(holders, shingle)), false).shingle AS commonest_first"))
+            .withColumn("fewest_shared", F.expr(f"(n_shingles * {percent} + 99) DIV 100"))
+            .selectExpr("*", "posexplode(slice(commonest_first, fewest_shared, n_shingles)) AS (beyond, shingle)")
+            .selectExpr("doc_id", "component", "n_shingles", "shingle", f"{reach} AS reach")
+        )
+
+    def regrouped(self, rare_shingles: DataFrame, signatures: DataFrame) -> DataFrame:
+        """The members of new neighbourhoods, with `reach` and `is_hub`. Every link between components lies in one."""
+        homes = (
+            rare_shingles.withColumn("is_hub", F.expr("reach >= n_shingles"))
             .groupBy("shingle")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("unshared"))
+            .agg(
+                F.expr("min(doc_id) FILTER (WHERE is_hub) AS hub"),
+                F.expr("min(component) FILTER (WHERE is_hub) AS hub_component"),
+                F.expr("min(n_shingles) FILTER (WHERE is_hub) AS nearest"),
+                F.expr("min(component) != max(component) AS is_mixed"),
+                F.expr(f"count(*) > {self.block_documents} AS is_crowded"),
+            )
+            .where("is_mixed AND hub IS NOT NULL")
+            # The many shingles of one large group get one home, so that the group is not copied for each of them.
+            .selectExpr("shingle", "nearest", "if(is_crowded, hub_component, hub) AS home")
         )
-        reach = f"(n_shingles - coalesce(unshared, 0)) * {100 + self.percent} DIV {self.percent} - n_shingles"
-        return members.join(unshared, "doc_id", "left").selectExpr(
-            *members.columns, f"{reach} AS reach", "reach >= n_shingles AS is_hub"
+        members = (
+            lookup_join(rare_shingles, homes, "shingle")
+            .where("reach >= nearest")
+            .groupBy("home", "doc_id", "component")
+            .agg(F.max("reach").alias("reach"))
         )
+        return materialize(self._described(members, signatures).withColumn("is_hub", F.expr("reach >= n_shingles")))
 
     def tiles_across_blocks(self, members: DataFrame) -> DataFrame:
-        """Pair the blocks of `with_reach` members so that each tile has outsiders and hubs, on either side."""
+        """Pair the blocks of `regrouped` members so that each tile has outsiders and hubs, on either side."""
         outlines = (
             members.groupBy("home", "component")
             .agg(F.sum("weight").alias("weight"), F.expr("min(n_shingles) FILTER (WHERE is_hub) AS smallest_hub"))
@@ -196,10 +225,12 @@ class _Search:
             return found
         unsettled = (
             members.join(crowded, "home", "left_semi")
+            .select("doc_id")
+            .distinct()
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        tiles = self.tiles_across_blocks(materialize(self.with_reach(unsettled)))
+        tiles = self.tiles_across_blocks(self.regrouped(self.rare_shingles(unsettled), signatures))
         return connected_components(found.union(self.links(tiles)))
 
 

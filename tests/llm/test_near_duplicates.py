@@ -70,23 +70,51 @@ def test_groups_equal_those_of_comparing_all_pairs(make_docs, size, block_docume
     assert_same_rows(find_near_duplicates(make_docs(rows), size, 80, block_documents), brute_force(rows, size))
 
 
-@pytest.mark.parametrize("with_original", [True, False], ids=["loose copies of an original", "pages of a template"])
-def test_a_crowd_that_is_not_mutually_similar_is_not_compared_with_itself(make_docs, monkeypatch, with_original):
-    common = " ".join(made_up_words(Random(9), 100))
-    rows = [(n, common + "".join(f" own-{n}-{word}" for word in range(16))) for n in range(400)]
-    rows += [(999, common)] * with_original
-    links, tile_rows = near_duplicates._Search.links, []
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows in the tiles of each pass of a search."""
+    links, counts = near_duplicates._Search.links, []
 
     def counting_links(search, tiles):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return links(search, tiles)
 
     monkeypatch.setattr(near_duplicates._Search, "links", counting_links)
+    return counts
+
+
+@pytest.mark.parametrize("with_original", [True, False], ids=["loose copies of an original", "pages of a template"])
+def test_a_crowd_that_is_not_mutually_similar_is_not_compared_with_itself(make_docs, tile_rows, with_original):
+    common = " ".join(made_up_words(Random(9), 100))
+    rows = [(n, common + "".join(f" own-{n}-{word}" for word in range(16))) for n in range(400)]
+    rows += [(999, common)] * with_original
     assert_same_rows(find_near_duplicates(make_docs(rows), block_documents=10), brute_force(rows, 5))
     within_blocks, across_blocks = tile_rows
     assert across_blocks <= within_blocks * with_original
 
 
+def test_large_groups_with_a_template_in_common_are_not_compared_with_each_other(make_docs, tile_rows):
+    template = " ".join(made_up_words(Random(9), 100))
+    originals = [template + "".join(f" group-{group}-{word}" for word in range(20)) for group in range(3)]
+    close = [f"{originals[n % 3]} own-{n}" for n in range(600)]
+    loose = [text + "".join(f" loose-{n}-{word}" for word in range(40)) for n, text in enumerate(originals)]
+    rows = list(enumerate(close + loose))
+    assert_same_rows(find_near_duplicates(make_docs(rows), block_documents=20), brute_force(rows, 5))
+    within_blocks, across_blocks = tile_rows
+    assert across_blocks <= within_blocks
+
+
+def test_links_at_the_very_threshold_are_found_between_the_blocks_of_a_crowd(make_docs):
+    # Each pair shares 80 of 100 words, however those beyond are divided, and every third lacks one for a link.
+    template, rows = [f"common-{word}" for word in range(76)], []
+    for pair in range(126):
+        shared = template + [f"pair-{pair}-{word}" for word in range(4)]
+        beyond = [f"own-{pair}-{word}" for word in range(20 + (pair // 21 % 3 == 0))]
+        rows += [" ".join(shared + beyond[: pair % 21]), " ".join(shared + beyond[pair % 21 :])]
+    rows = list(enumerate(rows))
+    assert_same_rows(find_near_duplicates(make_docs(rows), 1, 80, block_documents=4), brute_force(rows, 1))
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_spaces_are_folded(make_docs):
     texts = ["a b c d e", "a b c d e f", "g h i j", "g h i j k", "Été", "été", " ÉTé\n", "x y", "x y"]
     found = find_near_duplicates(make_docs(list(enumerate(texts))), shingle_words=2)
