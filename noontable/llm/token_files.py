@@ -18,6 +18,8 @@ from noontable.llm.tokenizing import ENCODE_CHUNK_BYTES, shared_encoder
 from noontable.operators.skew import BROADCAST_KEYS
 
 _TOKENS_SCHEMA = "doc_id bigint, part int, part_offset bigint, n_tokens bigint, token_ids array<int>"
+# Files may also end between rows that share an id or lack one. This much of a text goes into such a boundary.
+_BOUNDARY_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, l
 
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, _BOUNDARY_CHARACTERS))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )
@@ -116,11 +118,29 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return _with_starts(_stored_tokens(spark, path), spark.read.parquet(f"{path}/parts"))
 
 
+def _overlapping(tokens: DataFrame, parts: DataFrame, start: int, end: int) -> DataFrame:
+    """The documents of `parts` that a range touches, by a filter on stored columns that page indexes can answer."""
+    place = F.struct("part", "part_start")
+    first, last = parts.agg(F.min(place), F.max(place)).first()
+    if first is None:
+        return tokens.where("false")
+    begun = tokens.where(f"part = {first.part} AND part_offset <= {start - first.part_start}")
+    first_offset = begun.agg(F.max("part_offset")).first()[0] or 0
+    return (
+        tokens.where(F.col("part").between(first.part, last.part))
+        .where(f"part > {first.part} OR part_offset >= {first_offset}")
+        .where(f"part < {last.part} OR part_offset < {end - last.part_start}")
+    )
+
+
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
-    """The ids at the positions `start : end` of the whole stream, as rows of `read_tokens` cut to that range."""
+    """The ids at the positions `start : end` of the whole stream, as rows of `read_tokens` cut to that range.
+
+    The range is located in the metadata first, so only the pages that hold its ids are decoded. Positions
+    outside the stream give no rows.
+    """
     parts = spark.read.parquet(f"{path}/parts").where(f"part_start < {end} AND part_start + tokens > {start}")
-    first, last = parts.agg(F.min("part"), F.max("part")).first()
-    tokens = _stored_tokens(spark, path).where(F.col("part").between(first, last))
+    tokens = _overlapping(_stored_tokens(spark, path), parts, start, end)
     return (
         _with_starts(tokens, parts)
         .selectExpr("*", f"greatest(start, {start}) AS first", f"least(start + n_tokens, {end}) - first AS size")
