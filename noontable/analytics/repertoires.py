@@ -1,6 +1,11 @@
-"""Branches that serve much the same dishes: MinHash bands propose pairs, and exact counts confirm them."""
+"""Branches that serve much the same dishes.
+
+MinHash bands propose pairs, one bit of each MinHash value screens them, and exact counts confirm the rest. Most
+proposals are chance meetings, and without the screen each of them would cost a join row for every dish.
+"""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +18,9 @@ from noontable.sources.scratch import materialize, materialize_measured
 BACKGROUND_SIMILARITY = 0.15
 # Dishes of one branch that are hashed in the same task, and so reduced before the shuffle.
 SHARD_DISHES = 10_000
+# The screen compares up to this many 64-bit words, and may cause this share of all misses.
+SKETCH_WORDS = 8
+SCREEN_MISS_SHARE = 0.01
 
 
 def band_layout(repertoires: int, min_similarity: float, miss_chance: float) -> tuple[int, int]:
@@ -25,17 +33,45 @@ def band_layout(repertoires: int, min_similarity: float, miss_chance: float) ->
     return hashes, math.ceil(-math.log(miss_chance) / min_similarity**hashes)
 
 
-def _candidate_pairs(dishes: DataFrame, hashes: int, bands: int) -> DataFrame:
-    minima = ", ".join(f"min(xxhash64(dish_hash, band * {hashes} + {i}))" for i in range(hashes))
-    buckets = materialize(
+def most_differing_bits(bits: int, min_similarity: float, miss_chance: float) -> int:
+    """The number of one-bit MinHash values that a pair at `min_similarity` differs in, but for `miss_chance`."""
+    chance = (1 - min_similarity) / 2
+    binomial = (math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits))
+    return sum(within < 1 - miss_chance for within in accumulate(binomial))
+
+
+def _buckets(dishes: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """Each repertoire's `bucket` in each band, with the lowest `bits` of that band's MinHash values."""
+    minima = [f"min(xxhash64(dish_hash, band * {hashes} + {i}))" for i in range(hashes)]
+    bits = " | ".join(f"shiftleft({minimum} & 1, {i})" for i, minimum in enumerate(minima))
+    bucket = f"xxhash64(band, {', '.join(minima)})"
+    return materialize(
         spread(dishes, "repertoire", F.expr(f"pmod(xxhash64(dish), ceil(size / {SHARD_DISHES}))"))
         .selectExpr("repertoire", "xxhash64(dish) AS dish_hash")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .groupBy("repertoire", "band")
-        .agg(F.expr(f"xxhash64(band, {minima}) AS bucket"), F.count("*").alias("size"))
+        .agg(F.expr(f"{bucket} AS bucket"), F.expr(f"{bits} AS bits"), F.count("*").alias("size"))
+    )
+
+
+def _candidate_pairs(dishes: DataFrame, repertoires: int, min_similarity: float, miss_chance: float) -> DataFrame:
+    hashes, bands = band_layout(repertoires, min_similarity, miss_chance * (1 - SCREEN_MISS_SHARE))
+    buckets = _buckets(dishes, hashes, bands)
+
+    per_word = 64 // hashes
+    sketched_bands = min(bands, SKETCH_WORDS * per_word)
+    words = range(math.ceil(sketched_bands / per_word))
+    packed = f"bit_or(shiftleft(bits, band % {per_word} * {hashes}))"
+    sketch = F.array(*(F.expr(f"{packed} FILTER (WHERE band DIV {per_word} = {word})") for word in words))
+    sketched = lookup_join(buckets, buckets.groupBy("repertoire").agg(sketch.alias("sketch")), "repertoire")
+    first, second = (
+        sketched.selectExpr("bucket", f"repertoire AS {side}", f"size AS size_{side}", f"sketch AS sketch_{side}")
+        for side in "ab"
     )
-    first, second = (buckets.selectExpr("bucket", f"repertoire AS {side}", f"size AS size_{side}") for side in "ab")
-    return tiled_join(first, second, ["bucket"]).where("a < b").drop("bucket").distinct()
+    differing = " + ".join(f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in words)
+    most = most_differing_bits(sketched_bands * hashes, min_similarity, miss_chance * SCREEN_MISS_SHARE)
+    close = tiled_join(first, second, ["bucket"]).where(f"a < b AND {differing} <= {most}")
+    return close.select("a", "b", "size_a", "size_b").distinct()
 
 
 def _repertoire_members(served: DataFrame) -> DataFrame:
@@ -59,7 +95,7 @@ def similar_branches(menus: DataFrame, min_similarity: float = 0.5, miss_chance:
     )
     dishes = served.join(members.where("branch_id = repertoire"), "branch_id")
     similar = (
-        _candidate_pairs(dishes, *band_layout(seen["repertoires"], min_similarity, miss_chance))
+        _candidate_pairs(dishes, seen["repertoires"], min_similarity, miss_chance)
         .where(f"least(size_a, size_b) >= {min_similarity} * greatest(size_a, size_b)")
         .join(dishes.selectExpr("repertoire AS a", "dish"), "a")
         .join(dishes.selectExpr("repertoire AS b", "dish"), ["b", "dish"])

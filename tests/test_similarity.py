@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from noontable.analytics.circles import voter_circles
-from noontable.analytics.repertoires import band_layout
+from noontable.analytics.repertoires import band_layout, most_differing_bits, similar_branches
 from noontable.analytics.spelling import CHUNK_LETTERS
 from noontable.domain import MAIN_GROUP
 from noontable.operators.graph import connected_components
@@ -157,6 +157,26 @@ def test_band_layouts_keep_their_miss_chance(branches):
     assert (1 - 0.5**hashes) ** bands <= 0.01
 
 
+def test_the_screen_allows_as_many_differing_bits_as_its_miss_chance_needs():
+    # At a similarity of a half, more than 0, 1, 2 and 3 of four bits differ in 175, 67, 13 and 1 of 256 cases.
+    assert [most_differing_bits(4, 0.5, cases / 256) for cases in (176, 68, 14, 2, 0.5)] == [0, 1, 2, 3, 4]
+    assert most_differing_bits(512, 1.0, 1e-4) == 0
+
+
+def test_twin_branches_right_at_the_threshold_are_found_among_many(spark):
+    # Each branch has 4 chain-wide dishes, 16 that only its twin shares, and 10 of its own.
+    owner = "CASE WHEN id % 30 < 4 THEN 0 WHEN id % 30 < 20 THEN id DIV 60 ELSE id DIV 30 END"
+    menus = spark.range(2_000 * 30).selectExpr(
+        "id DIV 30 AS branch_id",
+        f"concat(id % 30, '/', {owner}) AS option_name",
+        "true AS is_available",
+        f"'{MAIN_GROUP}' AS group_name",
+        "0D AS option_extra_price",
+    )
+    found = set(sorted_rows(similar_branches(menus)))
+    assert found <= {(first, first + 1, 20, 0.5) for first in range(0, 2_000, 2)} and len(found) >= 975
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_distinct_voter_estimates_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
