@@ -48,6 +48,8 @@ def _buckets(dishes: DataFrame, hashes: int, bands: int) -> DataFrame:
     return materialize(
         spread(dishes, "repertoire", F.expr(f"pmod(xxhash64(dish), ceil(size / {SHARD_DISHES}))"))
         .selectExpr("repertoire", "xxhash64(dish) AS dish_hash")
+        # With one repertoire after another, the minima that are being updated stay in the processor's cache.
+        .sortWithinPartitions("repertoire")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .groupBy("repertoire", "band")
         .agg(F.expr(f"{bucket} AS bucket"), F.expr(f"{bits} AS bits"), F.count("*").alias("size"))
