@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noontable.sources.files import Folder
-from noontable.sources.scratch import materialize_measured
+from noontable.sources.scratch import materialize, materialize_measured
 
 SMALL_TABLE_BYTES = 2 * 2**20
 SMALL_TABLE_FILES = 32
 BROADCAST_KEYS = 1_000_000
 TILE_ROWS = 1_000
 JOINED_ROWS = 20_000
+BITMAP_WORDS = 2**19
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -93,6 +94,38 @@ def key_table(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if seen["count"] <= BROADCAST_KEYS else stored
 
 
+def _word(digest: Column) -> Column:
+    return F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
+
+
+def _bit(digest: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+
+
+def _bitmap(rows: DataFrame, digest: Column) -> DataFrame:
+    """A bit for each row's `digest`, in a table that never has more than `BITMAP_WORDS` rows."""
+    return rows.groupBy(_word(digest).alias("bitmap_word")).agg(F.bit_or(_bit(digest)).alias("bitmap_bits"))
+
+
+def _split(rows: DataFrame, digest: Column, bitmap: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `digest` has its bit set in a `_bitmap`, and the others. Neither part is shuffled."""
+    marked = rows.join(F.broadcast(bitmap), _word(digest) == F.col("bitmap_word"), "left")
+    is_set = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(_bit(digest)) != 0
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its exact `count`, for wide rows of which few are copies. They are read several times.
+
+    Hashes are counted first. Only the rows whose hash may repeat are shuffled and compared in full, and the
+    others stay in the tasks that read them.
+    """
+    digest = F.xxhash64(*rows.columns)
+    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
+    suspects, singles = _split(rows, digest, materialize(_bitmap(repeated, F.col("digest"))))
+    return singles.selectExpr("*", "1L AS count").union(materialize(suspects.groupBy(rows.columns).count()))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many join that cuts crowded keys into tiles of about `tile_rows` rows a side.
 

@@ -7,26 +7,30 @@ from pyspark.sql import functions as F
 
 from noontable.domain import BRANCH_DAY
 from noontable.operators.checks import require_valid_menus
-from noontable.operators.skew import lookup_join, repeat_rows, small_table_join
+from noontable.operators.skew import count_copies, key_table, repeat_rows, small_table_join
 from noontable.sources.scratch import materialize, materialize_measured
 from noontable.sources.store import Store
 from noontable.sources.tables import Pinned
 
 
-def _faulty_days(menus: DataFrame, menu_types: DataFrame) -> DataFrame:
-    """The distinct rows of the branch-days that need a repair, with their `count`, `fault` and `repair_id`."""
-    tracked = menu_types.selectExpr("menu_slug", "true AS is_tracked")
-    rows = materialize(small_table_join(menus.groupBy(menus.columns).count(), tracked, "menu_slug", "left"))
-    days = rows.groupBy(*BRANCH_DAY).agg(
+def _branch_days(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Sum up the counted rows of each branch-day. Its `repair_id` is a digest of their `columns` and counts."""
+    return rows.groupBy(*BRANCH_DAY).agg(
         F.max("scraped_at").alias("last_load"),
-        F.bit_xor(F.xxhash64(*menus.columns, "count")).alias("repair_id"),
+        F.bit_xor(F.xxhash64(*columns, "count")).alias("repair_id"),
         F.expr("min(scraped_at) < max(scraped_at) AS is_reloaded"),
         F.expr("bool_or(menu_id IS NULL OR is_tracked IS NULL OR count > 1) AS has_bad_rows"),
+        F.expr("max(if(menu_id IS NOT NULL AND is_tracked, scraped_at, NULL)) = max(scraped_at) AS keeps_rows"),
     )
+
+
+def _with_fault(rows: DataFrame, branch_days: DataFrame) -> DataFrame:
+    """Add the `fault` for which a row leaves with all its copies; null if one of them stays."""
+    reloads = key_table(branch_days.where("is_reloaded").select(*BRANCH_DAY, "last_load"))
     fault = """CASE WHEN scraped_at < last_load THEN 'superseded'
                     WHEN menu_id IS NULL THEN 'null_menu_id'
                     WHEN is_tracked IS NULL THEN 'unknown_slug' END"""
-    return lookup_join(rows, days.where("is_reloaded OR has_bad_rows"), BRANCH_DAY).withColumn("fault", F.expr(fault))
+    return rows.join(reloads, BRANCH_DAY, "left").withColumn("fault", F.expr(fault))
 
 
 def repair_history(store: Store, menu_types: DataFrame, days: list[dt.date] | None = None) -> None:
@@ -34,15 +38,26 @@ def repair_history(store: Store, menu_types: DataFrame, days: list[dt.date] | No
 
     The quarantine is written first, under a digest of the branch-day as it was found. A run that stops before
     the history is rewritten is thus repeated under the same digest, and replaces its own rows.
+    The history is scanned several times so that its sound rows need not be shuffled.
     """
-    faulty, seen = materialize_measured(
-        _faulty_days(store.menus.ensure().read(days), menu_types),
-        days=F.collect_set("menu_date"),
-        days_with_rows=F.expr("collect_set(if(fault IS NULL, menu_date, NULL))"),
+    menus = store.menus.ensure().read(days)
+    tracked = menu_types.selectExpr("menu_slug", "true AS is_tracked")
+    rows = small_table_join(count_copies(menus.dropna(subset=BRANCH_DAY)), tracked, "menu_slug", "left")
+    branch_days, seen = materialize_measured(
+        _branch_days(rows, menus.columns),
+        faulty_days=F.expr("collect_set(if(is_reloaded OR has_bad_rows, menu_date, NULL))"),
+        days_with_rows=F.expr("collect_set(if(keeps_rows, menu_date, NULL))"),
     )
-    removed = repeat_rows(faulty, F.expr("count - int(fault IS NULL)"))
-    reasoned = removed.withColumn("disposition", F.coalesce("fault", F.lit("copy")))
-    store.quarantine.replace(Pinned(reasoned, set(seen["days"])), [*BRANCH_DAY, "repair_id"])
-    kept = Pinned(faulty.where("fault IS NULL"), set(seen["days_with_rows"]))
-    store.menus.replace(kept, BRANCH_DAY, also_delete=Pinned(faulty, set(seen["days"])))
+    if faulty_days := set(seen["faulty_days"]):
+        on_faulty_days = F.col("menu_date").isin(faulty_days)
+        judged = _with_fault(rows.where(on_faulty_days), branch_days)
+        repair_ids = branch_days.select(*BRANCH_DAY, "repair_id")
+        faulty = materialize(judged.where("fault IS NOT NULL OR count > 1").join(repair_ids, BRANCH_DAY))
+        removed = repeat_rows(faulty, F.expr("count - int(fault IS NULL)"))
+        reasoned = removed.withColumn("disposition", F.coalesce("fault", F.lit("copy")))
+        store.quarantine.replace(Pinned(reasoned, faulty_days), [*BRANCH_DAY, "repair_id"])
+        without_branch = menus.where(on_faulty_days & F.isnull("branch_id"))
+        sound = judged.where("fault IS NULL").select(menus.columns).union(without_branch)
+        kept = Pinned(sound, faulty_days & set(seen["days_with_rows"]))
+        store.menus.replace(kept, ["menu_date"], also_delete=Pinned(faulty, faulty_days))
     require_valid_menus(store.menus.read(days), menu_types)

@@ -7,7 +7,8 @@ rewrite that it finds staged. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +20,8 @@ from noontable.sources.scratch import materialize_measured
 
 # Rows of up to this many partitions are written by the tasks that hold them, without a shuffle.
 _FEW_PARTITIONS = 2
+# A task writes to this many partitions at once. Only beyond that does it sort its rows, which may spill them.
+_OPEN_PARTITIONS = 32
 
 _SCHEMA_FILE = "schema.json"
 _READY_FILE = "ready.json"
@@ -36,6 +39,20 @@ class Pinned(NamedTuple):
     partitions: set
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Apply `_OPEN_PARTITIONS` within the block, unless the session has a number of its own."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, _OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 class Table:
     """Plain Parquet files in `<root>/<name>.parquet`, with the schema and staging area kept beside them."""
 
@@ -87,7 +104,9 @@ class Table:
     def append(self, rows: DataFrame | Pinned) -> None:
         """Add rows without touching stored files. Columns match by name, and missing ones are null."""
         self.ensure()
-        append_parquet(self._writer(self._arrange(rows)), self.data.path)
+        rows = self._arrange(rows)
+        with _unsorted_writes(rows.sparkSession):
+            append_parquet(self._writer(rows), self.data.path)
 
     def insert_missing(self, rows: DataFrame, keys: list[str], partitions: Iterable | None = None) -> None:
         """Add the rows whose keys are not stored yet, looking only in `partitions` if they are given."""
@@ -100,7 +119,7 @@ class Table:
         if self.ensure().data.is_empty():
             self.append(rows)
         else:
-            self._rewrite(rows)
+            self._rewrite(self._arrange(rows))
 
     def pin(self, rows: DataFrame | Pinned) -> Pinned:
         """Compute rows once. A change reads them several times, and must not depend on files it replaces."""
@@ -113,6 +132,8 @@ class Table:
         """Delete the stored rows whose keys occur in `rows` or `also_delete`, then insert `rows`.
 
         A key must always belong to the same partition. Partitions with nothing to delete are not rewritten.
+        If the partition is the only key, nothing is joined or shuffled. `rows` should then lie together by
+        partition, as they do when they are read from the table.
         """
         if self.ensure().data.is_empty():
             self.append(rows)
@@ -122,6 +143,9 @@ class Table:
         if also_delete is not None:
             also_delete, cleared = self.pin(also_delete)
             deleted, touched = deleted.union(also_delete.select(keys)), filled | cleared
+        if touched and keys == [self.partition]:
+            self._rewrite(rows.to(self.schema), may_vanish=self._stored(touched - filled))
+            return
         stale = set()
         if touched := self._stored(touched):
             deleted = deleted.distinct()
@@ -131,7 +155,7 @@ class Table:
         if stale:
             kept = self.read(stale).join(deleted, keys, "left_anti")
             contents = kept.unionByName(rows.where(in_stale).to(self.schema))
-            self._rewrite(Pinned(contents, stale), may_vanish=stale - filled)
+            self._rewrite(self._arrange(Pinned(contents, stale)), may_vanish=stale - filled)
         if filled - stale:
             self.append(Pinned(rows.where(~in_stale), filled - stale))
 
@@ -143,7 +167,7 @@ class Table:
             changes = changes.select(*keys, F.struct(*columns).alias("change"))
             values = {name: F.expr(f"if(change IS NULL, {name}, change.{name})") for name in columns}
             contents = self.ensure().read(touched).join(changes, keys, "left").withColumns(values)
-            self._rewrite(Pinned(contents, touched))
+            self._rewrite(self._arrange(Pinned(contents, touched)))
 
     def _partition_path(self, value: object) -> str:
         return f"{self.data.path}/{self.partition}={value}"
@@ -164,9 +188,9 @@ class Table:
         rows = rows.orderBy(*self.order) if self.order else rows
         return rows.write.partitionBy(self.partition) if self.partition else rows.write
 
-    def _rewrite(self, rows: DataFrame | Pinned, may_vanish: Iterable = ()) -> None:
+    def _rewrite(self, rows: DataFrame, may_vanish: Iterable = ()) -> None:
         staged = NewFolder(self.spark, f"{self.meta.path}/staging")
-        self._arrange(rows).write.parquet(f"{staged.path}/rows")
+        rows.write.parquet(f"{staged.path}/rows")
         staged.create_text(_READY_FILE, json.dumps({"may_vanish": sorted(map(str, may_vanish))}))
         self._publish(staged)
         # The marker goes first, so that a half-removed folder is never taken for a staged rewrite.
@@ -186,4 +210,5 @@ class Table:
         self._overwrite(rows)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.data.path)
+        with _unsorted_writes(rows.sparkSession):
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.data.path)

@@ -3,12 +3,14 @@
 import io
 import math
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from noontable.queries.catalog import plain_sql
 from noontable.sources.schemas import SOURCE_TABLES
@@ -63,3 +65,18 @@ def plan_of(rows: DataFrame) -> str:
 
 def scanned_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (.*)", plan_of(rows)))))
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how much its tasks wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    # A long session forgets its skipped stages first.
+    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))

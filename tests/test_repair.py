@@ -1,15 +1,17 @@
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from noontable.operators import skew
 from noontable.operators.skew import repeat_rows
 from noontable.plans.menus import import_history
 from noontable.plans.repair import repair_history
 from noontable.queries.menus import menu_history_repair
 from noontable.sources.datasets import read_tables
 from tests.building import day, instant, load_rows, main
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_bytes
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "messy_dir"])
@@ -56,3 +58,30 @@ def test_a_repair_that_stopped_is_finished_by_the_next_and_then_left_alone(spark
 def test_rows_are_repeated_exactly_however_the_runs_fall(spark):
     repeated = repeat_rows(spark.range(8), F.col("id"), run_rows=3)
     assert Counter(row.id for row in repeated.collect()) == {n: n for n in range(1, 8)}
+
+
+def test_a_repair_does_not_shuffle_the_sound_rows(spark, store, make_dir):
+    # The names are made-up noise, which a shuffle cannot compress.
+    history = [main(Random(n).randbytes(1_000).hex(), on=n % 4, branch_id=n % 5) for n in range(1_000)]
+    data_dir = make_dir(menu_history=history + history[:20])
+    menus, menu_types = read_tables(spark, data_dir, "menu_history", "menu_types")
+    import_history(store, menus)
+    assert 0 < shuffled_bytes(spark, lambda: repair_history(store, menu_types)) < 400_000
+    assert_same_rows(store.menus.read(), menus.distinct())
+    assert_same_rows(store.quarantine.read().select("option_name"), [(row["option_name"],) for row in history[:20]])
+
+
+def test_a_repair_loses_no_row_that_lacks_a_branch_or_a_load_time(spark, make_dir):
+    history = [main("Şubesiz", branch_id=None), main("Çay", menu_id=None)]
+    history += [main("Saatsiz", on=1, scraped_at=None)] * 2
+    assert_same_rows(
+        menu_history_repair(spark, make_dir(menu_history=history)).select("option_name", "disposition"),
+        [("Şubesiz", "kept"), ("Çay", "null_menu_id"), ("Saatsiz", "kept"), ("Saatsiz", "copy")],
+    )
+
+
+def test_copies_are_counted_exactly_where_hashes_or_bits_collide(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BITMAP_WORDS", 1)
+    values = [("a", None), (None, "a"), (None, None), (None, None), *((str(n % 180), "") for n in range(200))]
+    rows = spark.createDataFrame(values, "first string, second string")
+    assert_same_rows(skew.count_copies(rows), [(*row, count) for row, count in Counter(values).items()])
