@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noontable.operators.skew import first_per_key, key_table
+from noontable.session import limit_arrow_batches
 from noontable.sources.scratch import materialize
 
 CORPUS_TABLES = {
@@ -13,18 +14,11 @@ CORPUS_TABLES = {
 }
 
 MAX_EXAMPLES = 30_000
-ARROW_BATCH_BYTES = 4 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, with its declared columns.
-
-    Unless the session has a limit of its own, this also limits its Arrow batches to `ARROW_BATCH_BYTES`.
-    By default a task and its Python worker would each hold several copies of 64 MB of text.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, ARROW_BATCH_BYTES)
+    """A table of a data folder, with its declared columns. This also applies `limit_arrow_batches`."""
+    limit_arrow_batches(spark)
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

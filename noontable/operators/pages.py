@@ -7,6 +7,7 @@ from noontable.domain import BREAD_GROUP, RUN
 from noontable.functions.markup import page_cards, page_groups
 from noontable.functions.numbers import plain_count, plain_decimal
 from noontable.operators.skew import is_small
+from noontable.session import limit_arrow_batches
 
 
 def with_branch_check(captures: DataFrame, branches: DataFrame) -> DataFrame:
@@ -39,8 +40,10 @@ def wrong_branch_pages(captures: DataFrame, branches: DataFrame) -> DataFrame:
 def parse_pages(captures: DataFrame) -> DataFrame:
     """Replace each capture's HTML and status by `usable`, `cards` and `groups`, bread left out.
 
-    Pages are parsed where they are read, so later shuffles carry only the extracted fields.
+    Pages are parsed where they are read, so later shuffles carry only the extracted fields. They reach
+    Python a few megabytes at a time, see `limit_arrow_batches`.
     """
+    limit_arrow_batches(captures.sparkSession)
     return (
         captures.withColumns(
             {

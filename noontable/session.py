@@ -30,6 +30,18 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to `ARROW_BATCH_BYTES`, unless it has a limit of its own.
+
+    By default a task and its Python worker would each hold several copies of 64 MB of text.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizes and `spark.checkpoint.dir` are left to `spark-submit`."""
