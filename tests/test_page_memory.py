@@ -49,3 +49,7 @@ def test_a_limit_set_by_the_caller_stays(spark, set_conf, empty_dir):
 
 def test_days_are_replaced_from_small_batches(spark, long_pages):
     assert_same_rows(menus.snapshot_replace_day(spark, long_pages).select("option_name"), OPTIONS)
+
+
+def test_cards_are_extracted_from_small_batches(spark, long_pages):
+    assert_same_rows(menus.menu_cards_extract(spark, long_pages).select("capture_id"), [(2 * n,) for n in BRANCHES])
