@@ -53,3 +53,7 @@ def test_days_are_replaced_from_small_batches(spark, long_pages):
 
 def test_cards_are_extracted_from_small_batches(spark, long_pages):
     assert_same_rows(menus.menu_cards_extract(spark, long_pages).select("capture_id"), [(2 * n,) for n in BRANCHES])
+
+
+def test_options_are_extracted_from_small_batches(spark, long_pages):
+    assert_same_rows(menus.menu_options_extract(spark, long_pages).select("option_name"), OPTIONS)
