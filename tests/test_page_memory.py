@@ -57,3 +57,7 @@ def test_cards_are_extracted_from_small_batches(spark, long_pages):
 
 def test_options_are_extracted_from_small_batches(spark, long_pages):
     assert_same_rows(menus.menu_options_extract(spark, long_pages).select("option_name"), OPTIONS)
+
+
+def test_the_snapshot_is_built_from_small_batches(spark, long_pages):
+    assert_same_rows(menus.menu_snapshot(spark, long_pages).select("option_name"), OPTIONS)
