@@ -114,6 +114,16 @@ def _split(rows: DataFrame, digest: Column, bitmap: DataFrame) -> tuple[DataFram
     return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a row of `keys` in its columns, and those that cannot. Only the first need a join.
+
+    Neither part is shuffled. What is broadcast has a fixed greatest size: more keys only let more rows through.
+    """
+    digest = F.xxhash64(*keys.columns)
+    typed = keys.select([F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns])
+    return _split(rows, digest, _bitmap(typed, digest))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its exact `count`, for wide rows of which few are copies. They are read several times.
 

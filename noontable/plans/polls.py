@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from noontable.domain import CLOSING_TIME, CLOSING_ZONE, MESSAGE, POLL
 from noontable.functions.dates import at_time, on_days
 from noontable.operators import messages, reactions, tally
-from noontable.operators.ballots import ballots_to_json, distinct_polls, poll_ballots
+from noontable.operators.ballots import ballots_to_json, poll_ballots
 from noontable.operators.compose import compose_ballots
 from noontable.operators.polls import count_responses
-from noontable.operators.skew import first_per_key
+from noontable.operators.skew import count_copies, first_per_key
 from noontable.plans import results
 from noontable.sources.datasets import read_for_polls, read_tables
 from noontable.sources.scratch import materialize
@@ -29,13 +29,13 @@ RESULT_COLUMNS = ["responses", "tally", "summary", "updated_at"]
 
 def import_polls(store: Store, polls: DataFrame) -> None:
     """Take over polls that were stored elsewhere, each once and with its values unchanged."""
-    store.polls.insert_missing(polls.distinct(), POLL)
+    store.polls.insert_missing(count_copies(polls).drop("count"), POLL)
 
 
 def import_orders(store: Store, polls: DataFrame) -> None:
     """Recover the orders of polls that were collected elsewhere from their stored responses."""
     collected = polls.where("updated_at IS NOT NULL").withColumnRenamed("updated_at", "collected_at")
-    stored = distinct_polls(collected, "menu_date", "message_ts", "menus", "responses", "collected_at")
+    stored = count_copies(collected.select(*POLL, "menu_date", "message_ts", "menus", "responses", "collected_at"))
     counted = count_responses(stored, results.OUTCOME_FIELDS).where("size(ballot) > 0 AND responses IS NOT NULL")
     store.orders.insert_missing(results.outcomes(counted, "collected_at"), POLL)
 

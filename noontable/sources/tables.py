@@ -3,7 +3,8 @@
 Parquet cannot change a row, so a change rewrites the partitions it touches and no others. Spark drops
 a partition before it moves the new files in, and a stop between the two would lose the rows that
 were only carried over. The new contents are therefore staged first, and `ensure` finishes any
-rewrite that it finds staged. A table has one writer at a time.
+rewrite that it finds staged. Rows that a change cannot concern are staged by the tasks that read them,
+without a shuffle. A table has one writer at a time.
 """
 
 import json
@@ -15,13 +16,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from noontable.operators.skew import split_by_keys
 from noontable.sources.files import Folder, NewFolder, append_parquet
 from noontable.sources.scratch import materialize_measured
 
 # Rows of up to this many partitions are written by the tasks that hold them, without a shuffle.
 _FEW_PARTITIONS = 2
-# A task writes to this many partitions at once. Only beyond that does it sort its rows, which may spill them.
-_OPEN_PARTITIONS = 32
+
+_WRITE_DEFAULTS = {
+    # A task writes to this many partitions at once. Only beyond that does it sort its rows, which may spill them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Stored JSON takes less than half the room that it does with Snappy, and a change writes it twice.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _SCHEMA_FILE = "schema.json"
 _READY_FILE = "ready.json"
@@ -40,17 +47,16 @@ class Pinned(NamedTuple):
 
 
 @contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Apply `_OPEN_PARTITIONS` within the block, unless the session has a number of its own."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, _OPEN_PARTITIONS)
+def _write_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply within the block those of the `_WRITE_DEFAULTS` that the session has not set itself."""
+    missing = [setting for setting in _WRITE_DEFAULTS if spark.conf.get(setting, None) is None]
+    for setting in missing:
+        spark.conf.set(setting, _WRITE_DEFAULTS[setting])
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for setting in missing:
+            spark.conf.unset(setting)
 
 
 class Table:
@@ -105,7 +111,7 @@ class Table:
         """Add rows without touching stored files. Columns match by name, and missing ones are null."""
         self.ensure()
         rows = self._arrange(rows)
-        with _unsorted_writes(rows.sparkSession):
+        with _write_defaults(rows.sparkSession):
             append_parquet(self._writer(rows), self.data.path)
 
     def insert_missing(self, rows: DataFrame, keys: list[str], partitions: Iterable | None = None) -> None:
@@ -153,9 +159,9 @@ class Table:
             stale = set(outdated.agg(F.collect_set(self.partition)).first()[0])
         in_stale = F.col(self.partition).isin(stale)
         if stale:
-            kept = self.read(stale).join(deleted, keys, "left_anti")
-            contents = kept.unionByName(rows.where(in_stale).to(self.schema))
-            self._rewrite(self._arrange(Pinned(contents, stale)), may_vanish=stale - filled)
+            affected, others = split_by_keys(self.read(stale), deleted)
+            changed = affected.join(deleted, keys, "left_anti").unionByName(rows.where(in_stale).to(self.schema))
+            self._rewrite(others.union(self._arrange(Pinned(changed, stale))), may_vanish=stale - filled)
         if filled - stale:
             self.append(Pinned(rows.where(~in_stale), filled - stale))
 
@@ -166,8 +172,9 @@ class Table:
         if touched:
             changes = changes.select(*keys, F.struct(*columns).alias("change"))
             values = {name: F.expr(f"if(change IS NULL, {name}, change.{name})") for name in columns}
-            contents = self.ensure().read(touched).join(changes, keys, "left").withColumns(values)
-            self._rewrite(self._arrange(Pinned(contents, touched)))
+            affected, others = split_by_keys(self.ensure().read(touched), changes.select(*dict.fromkeys(keys)))
+            changed = affected.join(changes, keys, "left").withColumns(values)
+            self._rewrite(others.union(self._arrange(Pinned(changed, touched))))
 
     def _partition_path(self, value: object) -> str:
         return f"{self.data.path}/{self.partition}={value}"
@@ -190,7 +197,8 @@ class Table:
 
     def _rewrite(self, rows: DataFrame, may_vanish: Iterable = ()) -> None:
         staged = NewFolder(self.spark, f"{self.meta.path}/staging")
-        rows.write.parquet(f"{staged.path}/rows")
+        with _write_defaults(rows.sparkSession):
+            rows.write.parquet(f"{staged.path}/rows")
         staged.create_text(_READY_FILE, json.dumps({"may_vanish": sorted(map(str, may_vanish))}))
         self._publish(staged)
         # The marker goes first, so that a half-removed folder is never taken for a staged rewrite.
@@ -210,5 +218,5 @@ class Table:
         self._overwrite(rows)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        with _unsorted_writes(rows.sparkSession):
+        with _write_defaults(rows.sparkSession):
             self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.data.path)

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
@@ -14,7 +15,7 @@ from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from tests import brute_force
 from tests.building import BOT, add_file, day, entry, instant, load_rows, main, poll, read, side
-from tests.comparing import assert_same_rows, run_sql, sorted_rows
+from tests.comparing import assert_same_rows, run_sql, shuffled_bytes, sorted_rows
 
 COLLECTOR_TABLES = ("reaction_payloads", "bots", "chat_users")
 
@@ -230,3 +231,17 @@ class TestDailyRun:
         assert self.contents(store) == expected
         DailyRun(store, messy_dir, seed=3).run()
         assert self.contents(store) == expected
+
+
+def test_a_handover_shuffles_the_earlier_ballots_only_to_import_them(spark, set_conf, make_dir):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The notes are 4 MB of made-up noise, which a shuffle cannot compress.
+    ballots = ([entry(1, note=Random(n).randbytes(5_000).hex())] for n in range(400))
+    earlier = [poll(ballot, n % 4, {"U1": 1}, branch_id=n + 2) for n, ballot in enumerate(ballots)]
+    data_dir = make_dir(
+        polls=[*earlier, earlier[0], *(poll([entry(1), entry(2)], on) for on in range(4))],
+        reaction_payloads=[read(on, two=["U1"]) for on in range(4)],
+    )
+    orders = []
+    assert shuffled_bytes(spark, lambda: orders.extend(polls.order_handover(spark, data_dir).collect())) < 6_000_000
+    assert Counter(order.menu_index for order in orders) == {1: 400, 2: 4}
