@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
-from noontable.queries import menus
-from tests.building import branch, valid_run, write_tables
+from noontable.queries import menus, polls
+from tests.building import branch, instant, valid_run, write_tables
 from tests.comparing import assert_same_rows
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -61,3 +61,8 @@ def test_options_are_extracted_from_small_batches(spark, long_pages):
 
 def test_the_snapshot_is_built_from_small_batches(spark, long_pages):
     assert_same_rows(menus.menu_snapshot(spark, long_pages).select("option_name"), OPTIONS)
+
+
+def test_the_morning_loads_its_pages_in_small_batches(spark, long_pages):
+    report = polls.morning_run(spark, long_pages, instant(0, "08:00"))
+    assert_same_rows(report.select("branch_id", "today_rows", "poll_count"), [(n, 2, 1) for n in BRANCHES])
