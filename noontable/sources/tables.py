@@ -23,9 +23,11 @@ from noontable.sources.scratch import materialize_measured
 # Rows of up to this many partitions are written by the tasks that hold them, without a shuffle.
 _FEW_PARTITIONS = 2
 
+_CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 _WRITE_DEFAULTS = {
     # A task writes to this many partitions at once. Only beyond that does it sort its rows, which may spill them.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    _CONCURRENT_WRITERS: "32",
     # Stored JSON takes less than half the room that it does with Snappy, and a change writes it twice.
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -50,6 +52,9 @@ class Pinned(NamedTuple):
 def _write_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply within the block those of the `_WRITE_DEFAULTS` that the session has not set itself."""
     missing = [setting for setting in _WRITE_DEFAULTS if spark.conf.get(setting, None) is None]
+    if spark.sparkContext.getLocalProperty("sql.streaming.queryId"):
+        # A stream has its own copy of the session, whose writer would expect the sort that this setting skips.
+        missing = [setting for setting in missing if setting != _CONCURRENT_WRITERS]
     for setting in missing:
         spark.conf.set(setting, _WRITE_DEFAULTS[setting])
     try:
