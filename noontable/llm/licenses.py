Tokenize only the texts that can hold a license notice

Symptom: license_labels spent most of its CPU on texts that mention no license at all.
Evidence: On 0.10 GB of documents, the two stages that lower-case every text and cut it into words took 52 of 61 JVM CPU seconds; the containment join took about 4.
Fix: Search the raw text for the phrases, and for enough tokens of each template that no match can be missed; only what is found is lower-cased, tokenized and joined. Words are counted on the raw text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 745 -> 365 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5979 -> 1472 s, shuffle 0.22 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.09 GB, longest task 75 -> 20 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 323 -> 264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,11 +4,15 @@ See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008
 block or template are its distinct pairs of adjacent words, ordered from the rarest in the corpus to the
 commonest. If a block holds enough of a template, the two share a token near the front of both orders, so
 only those prefixes are joined. Lengths and positions rule out more, and the rest are counted exactly.
+
+Lower-casing a text and cutting it into words costs far more than that join, so a search first sets aside
+the texts and blocks that cannot match.
 """
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +24,13 @@ from noontable.sources.scratch import materialize, materialize_measured
 
 CONTAINMENT_PERCENT = 85
 BROADCAST_BYTES = 32 * 2**20
+# A search slows down with every token that it looks for. If the templates need more, all blocks go to the join.
+SEARCHED_TOKENS = 256
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks up the listed characters of a class in a table, but tries its ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+_GAP = f"[{_SEPARATORS}]+"
 # A block ends at an empty line or a line that ends a sentence, so a wrapped notice stays in one piece.
 _BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 
@@ -41,6 +49,17 @@ def _words(lowered: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
+def _mentions(text: str, phrases: Iterable[list[str]]) -> Column:
+    """Whether a text has the words of some phrase in a row, in any case of A-Z. The last word may go on."""
+    patterns = sorted({_GAP.join(words) for words in phrases})
+    # Grouped by first letter, most patterns are never tried on a given word.
+    choices = "|".join(
+        f"{letter}(?:{'|'.join(pattern[1:] for pattern in group)})"
+        for letter, group in groupby(patterns, key=lambda pattern: pattern[0])
+    )
+    return F.concat(F.lit(" "), text).rlike(f"(?i)[{_SEPARATORS}](?:{choices})") if patterns else F.lit(False)
+
+
 def _tokens(rows: DataFrame, *keys: str) -> DataFrame:
     """A row for each pair of adjacent words in the column `lowered`."""
     return (
@@ -52,6 +71,26 @@ def _tokens(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _candidate_blocks(docs: DataFrame, template_sets: DataFrame, prefix_tokens: int) -> DataFrame:
+    """The `key`, `block` and `lowered` text of the blocks that may hold enough of a template.
+
+    Such a block lacks at most `size(tokens) - needed` of its tokens, so it has one of any set that is larger.
+    The longest are searched for, since they tend to be rare. That makes `prefix_tokens` for all templates.
+    """
+    may_match = F.lit(True)
+    if prefix_tokens <= SEARCHED_TOKENS:
+        longest_first = "array_sort(sort_array(tokens), (a, b) -> length(b) - length(a))"
+        longest = template_sets.selectExpr(f"explode(slice({longest_first}, 1, size(tokens) - needed + 1)) AS token")
+        may_match = _mentions("text", (row.token.split(" ") for row in longest.collect()))
+    return (
+        docs.where(may_match)
+        .select(row_key().alias("key"), F.split("text", _BLOCK_END).alias("blocks"))
+        .selectExpr("key", "posexplode_outer(blocks) AS (block, text)")
+        .where(may_match)
+        .select("key", "block", _lowered("text").alias("lowered"))
+    )
+
+
 def _matches(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("The containment threshold must be from 1 to 100 percent")
@@ -64,6 +103,7 @@ def _matches(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
         .agg(F.collect_set("token").alias("tokens"))
         .withColumn("needed", F.expr(f"int((size(tokens) * {percent} + 99) DIV 100)")),
         least_needed=F.coalesce(F.min("needed"), F.lit(1)),
+        prefix_tokens=F.expr("coalesce(sum(size(tokens) - needed + 1), 0)"),
         # The largest table made from the templates repeats each of them for every token of its prefix.
         bytes=F.expr("sum((size(tokens) - needed + 1L) * (octet_length(array_join(tokens, '')) + 48 * size(tokens)))"),
     )
@@ -73,9 +113,7 @@ def _matches(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
 
     # A token outside every template adds nothing to any overlap, so it is dropped where the text is read.
     template_tokens = template_sets.selectExpr("label", "template", "needed", "explode(tokens) AS token")
-    blocks = docs.select(row_key().alias("key"), F.split(_lowered("text"), _BLOCK_END).alias("blocks")).selectExpr(
-        "key", "posexplode_outer(blocks) AS (block, lowered)"
-    )
+    blocks = _candidate_blocks(docs, template_sets, seen["prefix_tokens"])
     vocabulary = small(template_tokens.select("token").distinct())
     block_tokens = materialize(_tokens(blocks, "key", "block").join(vocabulary, "token", "left_semi"))
     frequencies = small(materialize(block_tokens.groupBy("token").agg(F.count("*").alias("frequency"))))
@@ -129,12 +167,14 @@ def _phrase_places(docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
         return F.when(present, F.array_compact(F.transform("words", place))).otherwise(F.array())
 
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
+    has_phrase = _mentions("text", (words for words, _ in split if words))
     return (
-        docs.select(row_key().alias("key"), _lowered("text").alias("lowered"))
+        docs.select(row_key().alias("key"), "text")
+        .withColumn("lowered", F.when(has_phrase, _lowered("text")).otherwise(""))
         .withColumn("words", _words("lowered"))
         .select(
             "key",
-            F.size("words").cast("bigint").alias("n_words"),
+            F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint").alias("n_words"),
             F.concat(nowhere, *(places(words, label) for words, label in split if words)).alias("places"),
         )
     )

@@ -1,5 +1,5 @@
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -69,6 +69,34 @@ def test_odd_rows_each_get_their_own_result(make_docs):
     )
 
 
+@pytest.mark.parametrize("searched_tokens, tokenized", [(licenses.SEARCHED_TOKENS, 1), (0, 4)])
+def test_only_blocks_that_may_match_are_cut_into_tokens(make_docs, monkeypatch, searched_tokens, tokenized):
+    inputs, tokens = [], licenses._tokens
+    monkeypatch.setattr(licenses, "SEARCHED_TOKENS", searched_tokens)
+    monkeypatch.setattr(licenses, "_tokens", lambda rows, *keys: inputs.append(rows) or tokens(rows, *keys))
+    docs = make_docs([(1, "This is one of the days."), (2, "Go to the end.\nALL Rights,\nreserved.\nOf the rest")])
+    assert_same_rows(scan_licenses(docs).select("doc_id", "notices.block"), [(1, []), (2, [1])])
+    assert inputs[-1].count() == tokenized
+
+
+def test_a_block_is_found_whichever_tokens_of_a_template_it_lacks(spark, make_docs):
+    pairs = list(pairwise(["Éa", "I", "𝒜b", "x\u00a0y", "longest", "9"]))
+    held = list(combinations(pairs, 3))
+    docs = make_docs([(doc_id, " z ".join(map("_-".join, some))) for doc_id, some in enumerate(held)])
+    template = spark.createDataFrame([("t", "ÉA i 𝒜B X\u00a0Y Longest 9")], "label string, text string")
+    assert_same_rows(matching_blocks(docs, template, 60), [(doc_id, 0, "t", 0.6) for doc_id in range(len(held))])
+
+
+def test_words_are_counted_in_texts_of_any_length_with_null_or_repeated_ids(make_docs):
+    every_character = "".join(f"{chr(code)}É" for code in range(256))
+    texts = [None, " .\n", every_character, *(" " + ", ".join(["Wö𝒜d"] * count) for count in range(100))]
+    rows = [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]
+    assert_same_rows(
+        scan_licenses(make_docs(rows)).select("doc_id", "n_words", "score"),
+        [(doc_id, len(plain_words(text)), 0.0) for doc_id, text in rows],
+    )
+
+
 def test_empty_tables(spark, make_docs):
     assert scan_licenses(make_docs([])).isEmpty()
     found = scan_licenses(make_docs([(1, "MIT License")]), licenses.default_templates(spark).limit(0), phrases={})
