@@ -18,7 +18,7 @@ from noontable.operators.polls import count_responses
 from noontable.operators.skew import count_copies, first_per_key
 from noontable.plans import results
 from noontable.sources.datasets import read_for_polls, read_tables
-from noontable.sources.scratch import materialize
+from noontable.sources.scratch import materialize, reused
 from noontable.sources.store import Store
 
 # When the day's ballots are composed, in UTC.
@@ -105,17 +105,21 @@ def collect_polls(
     A poll is left as it is if it has no ballot, no good read, or none from its `deadline` on. With
     `order_if_unread` its default is ordered meanwhile. Returns the `results.outcomes` with the stored results.
     """
-    ballots = poll_ballots(polls, (*results.OUTCOME_FIELDS, "label"))
-    taps = reactions.current_taps(payloads.join(polls.select(*MESSAGE), MESSAGE, "left_semi"), bots)
-    counted = tally.count_with_responses(ballots, taps, chat_users, drop_multi_voters)
-    if deadline is not None:
-        counted = counted.where(F.col("fetched_at") >= deadline)
-    if order_if_unread:
-        unread = tally.with_votes(ballots.join(counted, POLL, "left_anti"), "0")
-        counted = counted.unionByName(unread, allowMissingColumns=True)
+    wanted = polls if order_if_unread else polls.where("message_ts IS NOT NULL")
     summary = messages.summary_with_dropped_voters().alias("summary")
     stamps = (F.when(F.isnotnull("fetched_at"), F.lit(clock)).alias(name) for name in ("updated_at", "collected_at"))
-    decided = store.polls.pin(results.outcomes(counted, "fetched_at", "responses", "tally", summary, *stamps))
+    # The ballots both select the payloads and are counted, and the taps give both the counts and the responses.
+    with (
+        reused(poll_ballots(wanted, (*results.OUTCOME_FIELDS, "label"))) as ballots,
+        reused(reactions.current_taps(payloads.join(ballots, MESSAGE, "left_semi"), bots)) as taps,
+    ):
+        counted = tally.count_with_responses(ballots, taps, chat_users, drop_multi_voters)
+        if deadline is not None:
+            counted = counted.where(F.col("fetched_at") >= deadline)
+        if order_if_unread:
+            unread = tally.with_votes(ballots.join(counted, POLL, "left_anti"), "0")
+            counted = counted.unionByName(unread, allowMissingColumns=True)
+        decided = store.polls.pin(results.outcomes(counted, "fetched_at", "responses", "tally", summary, *stamps))
     # The polls go last: once one is marked as collected, no rerun would write its message or its order.
     results.queue_results(store, decided)
     store.orders.replace(decided, POLL)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from noontable.sources.files import NewFolder
@@ -65,6 +66,19 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return _write_and_read(rows, scratch_dir(rows.sparkSession), metrics)
 
 
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for all actions within the block, and keep them on the executors' disks until it ends.
+
+    Unlike `materialize`, this keeps their partitioning. What a lost executor held is computed again, so the
+    rows must not be used after their source has changed.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 class Passes:
     """Scratch tables for a loop. Each replaces the one before on disk, however many passes it takes."""
 

@@ -67,8 +67,7 @@ def scanned_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (.*)", plan_of(rows)))))
 
 
-def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
-    """Run a job, and return how much its tasks wrote to shuffles."""
+def _stages_run(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -79,4 +78,14 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
     # A long session forgets its skipped stages first.
-    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+    return [status.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how much its tasks wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how many rows its scans read."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, job))

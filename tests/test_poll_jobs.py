@@ -15,7 +15,7 @@ from noontable.sources.store import Store
 from noontable.sources.tables import Table
 from tests import brute_force
 from tests.building import BOT, add_file, day, entry, instant, load_rows, main, poll, read, side
-from tests.comparing import assert_same_rows, run_sql, shuffled_bytes, sorted_rows
+from tests.comparing import assert_same_rows, rows_read, run_sql, shuffled_bytes, sorted_rows
 
 COLLECTOR_TABLES = ("reaction_payloads", "bots", "chat_users")
 
@@ -110,6 +110,25 @@ def test_a_collection_that_stopped_is_finished_by_the_next_and_then_left_alone(s
     assert_same_rows(store.orders.read().select("collected_at", "votes"), [(instant(3), 1)])
 
 
+def test_a_collection_prepares_ballots_and_reactions_once_and_leaves_odd_polls_open(spark, store, make_dir):
+    many, ballot = 1_000, [entry(1), entry(2)]
+    earlier = [poll(ballot, 0, {"A": 1}, branch_id=n + 10) for n in range(many)]
+    odd = [poll(None, branch_id=2), poll("[]", branch_id=3), poll(ballot, branch_id=4, message_ts=None)]
+    reads = [read(one=["A"]) | {"branch_id": n} for n in (2, 3, 4)] + [read(at="09:00") | {"payload": None}]
+    data_dir = make_dir(
+        polls=[*earlier, *odd, poll(ballot), poll(ballot)], reaction_payloads=reads + [read(two=["A", BOT])] * many
+    )
+    tables = read_tables(spark, data_dir, *COLLECTOR_TABLES)
+    jobs.import_polls(store, read_table(spark, data_dir, "polls"))
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    # Polls are read once to count and three times to rewrite their day, payloads once raw and twice parsed.
+    assert rows_read(spark, lambda: jobs.collect_backlog(store, *tables, instant(1))) < 7.5 * many
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+    assert_same_rows(store.polls.read().where("updated_at IS NULL").select("branch_id"), [(2,), (3,), (4,)])
+    assert_same_rows(store.orders.read().select("branch_id", "menu_index", "total_votes"), [(1, 2, 1)])
+
+
 def test_corrections_are_queued_once_for_each_change_of_the_counts(spark, store, make_dir):
     data_dir = make_dir(polls=[poll([entry(1), entry(2, default=True)])])
     arrivals = [
