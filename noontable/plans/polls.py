@@ -135,10 +135,15 @@ def close_polls(
     zone: str = CLOSING_ZONE,
     drop_multi_voters: bool = False,
     days: list[dt.date] | None = None,
+    already_attached: bool = False,
 ) -> DataFrame:
-    """Record missing message ids, then collect the open polls whose reactions were read after voting ended."""
-    attach_messages(store, read_for_polls(data_dir, "poll_messages", store.polls.ensure().read(days)), days)
-    open_polls = store.polls.read(days).where("updated_at IS NULL")
+    """Record missing message ids, then collect the open polls whose reactions were read after voting ended.
+
+    A caller that has just run `attach_messages` on the same receipts passes `already_attached`, to spare a repeat.
+    """
+    if not already_attached:
+        attach_messages(store, read_for_polls(data_dir, "poll_messages", store.polls.ensure().read(days)), days)
+    open_polls = store.polls.ensure().read(days).where("updated_at IS NULL")
     payloads = read_for_polls(data_dir, "reaction_payloads", open_polls)
     people = read_tables(store.spark, data_dir, "bots", "chat_users")
     deadline = at_time("menu_date", closing_time, zone)

@@ -116,7 +116,7 @@ def order_handover(spark: SparkSession, data_dir: str, clock: dt.datetime = COLL
     store = _store_with_polls(spark, data_dir)
     jobs.attach_messages(store, read_table(spark, data_dir, "poll_messages"))
     jobs.import_orders(store, store.polls.read())
-    jobs.close_polls(store, data_dir, clock)
+    jobs.close_polls(store, data_dir, clock, already_attached=True)
     return store.orders.read().drop("is_default", "entry_count")
 
 

@@ -167,6 +167,22 @@ def test_the_handover_adds_the_winner_of_each_ready_poll_to_the_earlier_orders(s
     assert_same_rows(polls.order_handover(spark, data_dir), [(*row[:3], *stamps[row[:2]], *row[3:]) for row in orders])
 
 
+def test_the_handover_reads_the_receipts_once(spark, make_dir):
+    many, ballot, reactions = 5_000, [entry(1), entry(2)], read(two=["A"])
+    message_ts = reactions["message_ts"]
+    receipt = {"branch_id": 1, "created_at": instant(0), "message_ts": message_ts, "posted_at": instant(0)}
+    waiting, never_posted = (poll(ballot, branch_id=n, message_ts=None) for n in (1, 3))
+    data_dir = make_dir(
+        polls=[waiting, waiting, poll(ballot, 0, {"A": 1}, branch_id=2, message_ts=None), never_posted],
+        poll_messages=[receipt] * many + [receipt | {"branch_id": 2}],
+        reaction_payloads=[reactions],
+    )
+    orders = []
+    assert rows_read(spark, lambda: orders.extend(polls.order_handover(spark, data_dir).collect())) < 2 * many
+    assert sorted((row.branch_id, row.menu_index) for row in orders) == [(1, 2), (2, 1)]
+    assert {row.message_ts for row in orders} == {message_ts}
+
+
 def test_a_morning_changes_only_its_own_day(spark, sample_dir):
     clock = dt.datetime(2025, 4, 22, 20, 59, tzinfo=dt.UTC)
     scraped = brute_force.scrape_results(sample_dir)
